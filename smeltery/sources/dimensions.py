@@ -1,0 +1,109 @@
+"""Stored current-state and history tables, advanced by one batch of changes at a time.
+
+`operators.scd` explains the difference between batch order and commit order.
+"""
+
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType, TimestampType
+
+from smeltery.operators import scd
+from smeltery.sources.tables import Origin, Table, Write
+from smeltery.sources.updates import merge_into, rewrite, same_key
+
+_VERSION = {scd.START: TimestampType(), scd.END: TimestampType(), scd.CURRENT: BooleanType(), scd.OPERATION: StringType()}
+_FLAG = {scd.DELETED: BooleanType()}
+
+
+@dataclass(frozen=True)
+class Dimension(ABC):
+    """A `table` that follows changes of the given `layout`."""
+
+    table: Table
+    layout: scd.ChangeLayout
+
+    @abstractmethod
+    def create(self, changes: StructType) -> None:
+        """Create the typed table for changes with that schema, unless it exists. It refuses null keys."""
+
+    @abstractmethod
+    def apply(self, changes: DataFrame, origin: Origin = Origin()) -> Write:
+        """Apply one batch, unless the table has already taken the one that `origin` names."""
+
+    def _schema(self, changes: StructType, bookkeeping: dict[str, DataType]) -> StructType:
+        carried = [changes[name] for name in (*self.layout.keys, *self.layout.values)]
+        return StructType([*carried, *(StructField(name, data_type) for name, data_type in bookkeeping.items())])
+
+
+class SoftDeleteState(Dimension):
+    """Type 1 in batch order: one row per key, with deleted keys flagged and kept."""
+
+    def create(self, changes: StructType) -> None:
+        stamps = {scd.APPLIED_AT: TimestampType(), scd.PROCESSED_AT: TimestampType()}
+        self.table.create(self._schema(changes, _FLAG | stamps), required=self.layout.keys)
+
+    def apply(self, changes: DataFrame, origin: Origin = Origin()) -> Write:
+        self.create(changes.schema)
+        latest, clauses = scd.latest_changes(changes, self.layout), scd.soft_delete_clauses(self.layout)
+        return merge_into(self.table, latest, self.layout.keys, clauses, unique=True, origin=origin)
+
+
+class AppendedHistory(Dimension):
+    """Type 2 in batch order. Closing and appending are one write, so no reader sees one without the other.
+
+    Closed versions are sorted into files of their own, which no later batch has to touch.
+    """
+
+    def create(self, changes: StructType) -> None:
+        self.table.create(self._schema(changes, _VERSION), required=[*self.layout.keys, scd.START])
+
+    def apply(self, changes: DataFrame, origin: Origin = Origin()) -> Write:
+        self.create(changes.schema)
+        return rewrite(
+            self.table,
+            changes,
+            affected=lambda history, batch: same_key(self.layout.keys)(history.where(scd.CURRENT), batch),
+            change=lambda history, batch: scd.close_and_append(history, batch, self.layout),
+            cluster_by=[scd.CURRENT, *self.layout.keys, scd.START],
+            origin=origin,
+        )
+
+
+class SequencedState(Dimension):
+    """Type 1 in commit order: readers see the keys whose newest change is not a delete."""
+
+    def create(self, changes: StructType) -> None:
+        schema = self._schema(changes, {self.layout.time: TimestampType(), scd.OPERATION: StringType()} | _FLAG)
+        self.table.create(schema, required=self.layout.keys, tombstone=scd.DELETED)
+
+    def apply(self, changes: DataFrame, origin: Origin = Origin()) -> Write:
+        self.create(changes.schema)
+        return rewrite(
+            self.table,
+            changes,
+            affected=same_key(self.layout.keys),
+            change=lambda state, batch: scd.sequenced_state(batch, self.layout, state),
+            cluster_by=self.layout.keys,
+            origin=origin,
+        )
+
+
+class SequencedHistory(Dimension):
+    """Type 2 in commit order: a late change splits the version that it falls into."""
+
+    def create(self, changes: StructType) -> None:
+        schema = self._schema(changes, _VERSION | _FLAG)
+        self.table.create(schema, required=[*self.layout.keys, scd.START], tombstone=scd.DELETED)
+
+    def apply(self, changes: DataFrame, origin: Origin = Origin()) -> Write:
+        self.create(changes.schema)
+        return rewrite(
+            self.table,
+            changes,
+            affected=lambda history, batch: scd.disturbed(history, batch, self.layout),
+            change=lambda history, batch: scd.splice_history(history, batch, self.layout),
+            cluster_by=[*self.layout.keys, scd.START],
+            origin=origin,
+        )

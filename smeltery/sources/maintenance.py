@@ -1,0 +1,71 @@
+"""Looking after stored tables: compaction, comparing versions, and finding files that may go."""
+
+import math
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from smeltery.operators.layout import cluster, z_order
+from smeltery.operators.shaping import stack
+from smeltery.sources.tables import Table, Write
+
+TARGET_FILE_BYTES = 256 * 2**20
+
+
+def stored_bytes(table: Table) -> int:
+    """The size of the current version."""
+    return sum(map(table.storage.size, table.latest().paths))
+
+
+def compact(
+    table: Table,
+    by: Sequence[Column],
+    identity: Sequence[str],
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    *,
+    interleave: bool = False,
+) -> Write:
+    """Rewrite the same rows into files near the target size, sorted on `by` or, with `interleave`, Z-ordered.
+
+    `identity` names columns that tell rows apart.
+    """
+    current = table.latest()
+    files = max(1, math.ceil(stored_bytes(table) / target_file_bytes))
+    arrange = z_order if interleave else cluster
+    return table.overwrite(arrange(table.scan(current.paths, current.schema), by, files, identity), operation="compact")
+
+
+def row_changes(table: Table) -> DataFrame:
+    """For each `version`: its `operation`, `rows_inserted` and `rows_updated`. A compaction does neither."""
+    return table.history().selectExpr(
+        "version",
+        "operation",
+        "if(operation IN ('overwrite', 'append'), rows_written, coalesce(metrics.inserted, 0)) AS rows_inserted",
+        "coalesce(metrics.updated, 0) AS rows_updated",
+    )
+
+
+def measure_versions(table: Table, versions: Sequence[int], **aggregates: Column) -> DataFrame:
+    """One row per version, with `aggregates` over the rows as they stood then."""
+    measures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return stack(table.read(number).agg(F.lit(number).cast("bigint").alias("version"), *measures) for number in versions)
+
+
+def unused_files(table: Table, keep_versions: int = 1) -> list[str]:
+    """The data files that none of the last `keep_versions` versions needs, failed writes included.
+
+    Removing them is left to the owner of the storage. Ask while no write is running, and keep every
+    version that a stream has yet to read.
+    """
+    if keep_versions < 1:
+        raise ValueError("The current version must be kept")
+    newest = table.latest().version
+    kept = range(max(0, newest - keep_versions + 1), newest + 1)
+    needed = {_folder_and_name(unquote(path)) for version in kept for path in table.read(version).inputFiles()}
+    return [path for path in table.storage.glob(table.folder, "data/*/*.parquet") if _folder_and_name(path) not in needed]
+
+
+def _folder_and_name(path: str) -> tuple[str, ...]:
+    return tuple(path.split("/")[-2:])

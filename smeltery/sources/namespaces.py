@@ -1,0 +1,65 @@
+"""A namespace: a folder of tables that jobs find by name."""
+
+from collections.abc import Iterable
+from string import Formatter
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from smeltery.operators.shaping import stack_labelled
+from smeltery.sources.storage import Storage
+from smeltery.sources.tables import SMALL_TABLE_ROWS, Table, Write, derived_from
+
+
+class Namespace:
+    """The tables below `folder`. `name`, as `catalog.schema`, prefixes them in tags and lineage."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str = "shop.retail", small_rows: int = SMALL_TABLE_ROWS):
+        if name.count(".") != 1:
+            raise ValueError(f"A namespace is named catalog.schema, not {name!r}")
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.name = name
+        self._small_rows = small_rows
+        self._tables: dict[str, Table] = {}
+
+    def __getitem__(self, name: str) -> Table:
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, f"{self.folder}/{name}", f"{self.name}.{name}", self._small_rows)
+        return self._tables[name]
+
+    def table_names(self) -> list[str]:
+        """The names of the tables that exist, sorted."""
+        names = (path.split("/")[-2] for path in Storage(self.spark).glob(self.folder, "*/log"))
+        return sorted(name for name in names if self[name].exists())
+
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL in which `{table_name}` stands for the current rows of that table."""
+        return self.spark.sql(query, **{name: self[name].read() for name in _placeholders(query)})
+
+    def save_query(self, name: str, query: str) -> Write:
+        """Create or replace table `name` with the result of `sql(query)`."""
+        return self[name].overwrite(self.sql(query), derived_from(*(self[used] for used in _placeholders(query))))
+
+    def row_counts(self, names: Iterable[str]) -> DataFrame:
+        """`table_name` and `row_count`, counted from the stored rows."""
+        counts = {name: self[name].read().agg(F.count("*").alias("row_count")) for name in names}
+        return stack_labelled(counts, "table_name")
+
+    def lineage(self) -> DataFrame:
+        """One row for each table that a write has read. The source is null for a write from files."""
+        histories = {self[name].name: self[name].history() for name in self.table_names()}
+        return (
+            stack_labelled(histories, "target_table_full_name")
+            .where("size(input_tables) + size(input_files) > 0")
+            .select(
+                F.explode_outer("input_tables").alias("source_table_full_name"),
+                "target_table_full_name",
+                F.lit("JOB").alias("entity_type"),
+                F.col("written_at").alias("event_time"),
+            )
+        )
+
+
+def _placeholders(query: str) -> list[str]:
+    return sorted({name for _, name, _, _ in Formatter().parse(query) if name})

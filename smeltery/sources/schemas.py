@@ -1,0 +1,90 @@
+"""Schemas that grow: adding fields, pinning types, and remembering the result."""
+
+import json
+from collections.abc import Collection, Mapping
+from itertools import chain, count
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
+
+from smeltery.sources.storage import Storage
+
+FieldPath = tuple[str, ...]
+_SENT_AS = "sent_as"
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame, made without starting a Python worker."""
+    return spark.read.schema(schema).parquet()
+
+
+def sent_name(field: StructField) -> str:
+    """The name of `field` in the source files. See `add_fields` for why the column's may differ."""
+    return field.metadata.get(_SENT_AS, field.name)
+
+
+def field_types(schema: StructType) -> dict[str, DataType]:
+    """Every field at any depth, records included, by its dotted path as the files spell it."""
+    types = {}
+    for field in schema:
+        types[sent_name(field)] = field.dataType
+        if isinstance(field.dataType, StructType):
+            types |= {f"{sent_name(field)}.{path}": inner for path, inner in field_types(field.dataType).items()}
+    return types
+
+
+def leaf_paths(schema: StructType) -> list[str]:
+    """The dotted paths of the fields that are not records."""
+    return [path for path, data_type in field_types(schema).items() if not isinstance(data_type, StructType)]
+
+
+def add_fields(schema: StructType, found: Mapping[FieldPath, DataType], reserved: Collection[str] = ()) -> StructType:
+    """`schema` plus those of the nested fields `found` that it lacks. Known fields keep their type.
+
+    Files tell names apart by case, and Spark does not. A name that would clash with a sibling or a
+    `reserved` name gets a number appended, and the original is kept in the field's metadata.
+    """
+    fields = {sent_name(field): field for field in schema}
+    taken = {name.lower() for name in (*schema.names, *reserved, "")}
+    for name in dict.fromkeys(path[0] for path in found):
+        below = {path[1:]: data_type for path, data_type in found.items() if path[0] == name and path[1:]}
+        if name not in fields:
+            spellings = chain([name], (f"{name}_{number}" for number in count(2)))
+            free = next(spelling for spelling in spellings if spelling.lower() not in taken)
+            taken.add(free.lower())
+            data_type = StructType() if below else found[(name,)]
+            fields[name] = StructField(free, data_type, metadata={} if free == name else {_SENT_AS: name})
+        field = fields[name]
+        if isinstance(field.dataType, StructType):
+            fields[name] = StructField(field.name, add_fields(field.dataType, below), metadata=field.metadata)
+    return StructType(list(fields.values()))
+
+
+def from_hints(hints: Mapping[str, DataType]) -> StructType:
+    """The nested schema that dotted paths such as `product.price` describe."""
+    return add_fields(StructType(), {tuple(path.split(".")): data_type for path, data_type in hints.items()})
+
+
+def widen(schema: StructType, other: StructType) -> StructType:
+    """All fields of both schemas, at any depth. A field that has two different types is an error."""
+    fields = {field.name: field for field in schema.toNullable()}
+    for field in other.toNullable():
+        known = fields.setdefault(field.name, field)
+        if isinstance(known.dataType, StructType) and isinstance(field.dataType, StructType):
+            fields[field.name] = StructField(field.name, widen(known.dataType, field.dataType), metadata=known.metadata)
+        elif known.dataType != field.dataType:
+            raise TypeError(f"{field.name} is {known.dataType.simpleString()}, not {field.dataType.simpleString()}")
+    return StructType(list(fields.values()))
+
+
+def save_schema(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Remember `schema` in `folder`, beside those saved earlier."""
+    storage = Storage(spark)
+    storage.publish_text(f"{folder}/{len(storage.glob(folder, '*.json')):010d}.json", schema.json())
+
+
+def load_schema(spark: SparkSession, folder: str) -> StructType:
+    """The schema last saved in `folder`; an empty one if there is none."""
+    storage = Storage(spark)
+    saved = storage.glob(folder, "*.json")
+    return StructType.fromJson(json.loads(storage.read_text(saved[-1]))) if saved else StructType()

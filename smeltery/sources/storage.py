@@ -1,0 +1,89 @@
+"""The few file operations that DataFrames lack, on whichever Hadoop file system a path names.
+
+They handle names, headers and small records only. Nothing here deletes.
+"""
+
+import re
+from collections.abc import Callable, Iterable
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """`paths` escaped for Spark's readers, which treat every path as a glob pattern."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+
+
+class Storage:
+    """Access to files with the Hadoop settings and credentials of a Spark session."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The full paths below `folder` that match `pattern`, sorted."""
+        system, location = self._locate(f"{literal_paths([folder])[0]}/{pattern}")
+        return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
+    def qualified(self, path: str) -> str:
+        """`path` made absolute, with its scheme."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file. An existing target is never replaced."""
+        system, location = self._locate(target)
+        if system.exists(location):
+            raise FileExistsError(target)
+        system.mkdirs(location.getParent())
+        if not system.rename(self._path(source), location):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        system, location = self._locate(path)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a small file that readers see whole or not at all. It must not exist yet."""
+        folder, name = path.rsplit("/", 1)
+        draft = f"{folder}/.{name}.draft"
+        system, location = self._locate(draft)
+        with closing(system.create(location)) as stream:
+            stream.write(text.encode())
+        self.move(draft, path)
+
+    def first_line(self, path: str, wanted: Callable[[str], object]) -> str | None:
+        """The first `wanted` line of a text file, compressed or not. The rest of the file is not read."""
+        system, location = self._locate(path)
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        codec, stream = codecs.getCodec(location), system.open(location)
+        text = getattr(self._jvm, "java.io.InputStreamReader")(
+            codec.createInputStream(stream) if codec else stream, "UTF-8"
+        )
+        with closing(getattr(self._jvm, "java.io.BufferedReader")(text)) as reader:
+            lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
+            return next(filter(wanted, lines), None)
+
+    def _locate(self, path: str):
+        location = self._path(path)
+        return location.getFileSystem(self._settings), location

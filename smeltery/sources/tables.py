@@ -1,0 +1,224 @@
+"""Stored tables: Parquet output folders plus a run log that says which of them are current.
+
+Spark cannot overwrite Parquet that it is reading, and an overwrite that fails destroys the table. So
+every write goes to a new folder, and takes effect when a one-line record is added to the log:
+
+    <table>/data/<random name>/    the Parquet output of one write
+    <table>/log/0000000007.json    version 7: its schema, paths, counts and origin
+
+A failed write is therefore invisible, a repeated batch is recognised, and earlier versions stay
+readable. A table has one writer at a time. Nothing is ever deleted.
+"""
+
+import json
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from smeltery.execution import Tally
+from smeltery.sources.schemas import widen
+from smeltery.sources.storage import Storage, literal_paths
+
+# Up to this many rows, rewriting a table whole is cheaper than finding out which part has changed.
+SMALL_TABLE_ROWS = 2_000_000
+
+_HISTORY_COLUMNS = """version bigint, operation string, written_at timestamp, rows_written bigint, row_count bigint,
+    metrics map<string, bigint>, input_tables array<string>, input_files array<string>"""
+
+
+class TableNotFound(LookupError):
+    """A table, or a version of it, has not been written."""
+
+
+@dataclass(frozen=True)
+class Origin:
+    """Where the rows of a write come from.
+
+    A table takes each `batch` number of a `stream` once, in ascending order, and ignores repeats.
+    """
+
+    tables: Sequence[str] = ()
+    files: Sequence[str] = ()
+    stream: str | None = None
+    batch: int = 0
+
+
+@dataclass(frozen=True)
+class Output:
+    """Rows that have been written to a folder but are not yet part of the table."""
+
+    folder: str
+    schema: StructType
+    rows: int
+    metrics: dict[str, int] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Write:
+    """One record of the run log: what a write did, and what the table consists of after it."""
+
+    version: int = -1
+    operation: str = ""
+    written_at: str = ""
+    added: list[str] = field(default_factory=list)
+    rows_written: int = 0
+    metrics: dict[str, int] = field(default_factory=dict)
+    input_tables: list[str] = field(default_factory=list)
+    input_files: list[str] = field(default_factory=list)
+
+    schema_json: str = StructType().json()
+    paths: list[str] = field(default_factory=list)
+    row_count: int = 0
+    last_batches: dict[str, int] = field(default_factory=dict)
+    required: list[str] = field(default_factory=list)
+    tombstone: str | None = None
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of the table in this version."""
+        return StructType.fromJson(json.loads(self.schema_json))
+
+
+class Table:
+    """The table stored in `folder`. `name` is how lineage and messages call it."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str = "", small_rows: int = SMALL_TABLE_ROWS):
+        self.spark = spark
+        self.storage = Storage(spark)
+        self.folder = self.storage.qualified(folder)
+        self.log_folder = f"{self.folder}/log"
+        self.name = name or self.folder
+        self.small_rows = small_rows
+        self._newest_seen = Write()
+
+    def latest(self) -> Write:
+        """The newest record of the log; its version is -1 if the table does not exist."""
+        newest = self._newest_seen
+        version, stride = newest.version, 1
+        while stride:
+            if self.storage.exists(self._record_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version != newest.version:
+            newest = self._newest_seen = self.record(version)
+        return newest
+
+    def record(self, version: int) -> Write:
+        """The log record of `version`."""
+        if not self.storage.exists(self._record_path(version)):
+            raise TableNotFound(f"{self.name} has no version {version}")
+        return Write(**json.loads(self.storage.read_text(self._record_path(version))))
+
+    def exists(self) -> bool:
+        """Whether the table has been created or written."""
+        return self.latest().version >= 0
+
+    def has_taken(self, origin: Origin) -> bool:
+        """Whether the batch that `origin` names has been applied already."""
+        taken = self.latest().last_batches
+        return origin.stream in taken and taken[origin.stream] >= origin.batch
+
+    def checkpoint(self, purpose: str) -> str:
+        """The checkpoint folder for a stream that writes this table."""
+        return f"{self.folder}/checkpoints/{purpose}"
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as they stand now, or as they stood in `version`. Later writes do not affect the frame."""
+        write = self.latest() if version is None else self.record(version)
+        if write.version < 0:
+            raise TableNotFound(f"{self.name} does not exist")
+        rows = self.scan(write.paths, write.schema)
+        return rows.where(~F.col(write.tombstone)).drop(write.tombstone) if write.tombstone else rows
+
+    def scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """All rows in `paths`, tombstones included. Files from before a column was added give null for it."""
+        return self.spark.read.schema(schema).parquet(*literal_paths(paths))
+
+    def history(self) -> DataFrame:
+        """One row per write: version, operation, time, row counts, metrics and inputs."""
+        return self.spark.read.schema(_HISTORY_COLUMNS).json(literal_paths([self.log_folder]))
+
+    def create(self, schema: StructType, required: Sequence[str] = (), tombstone: str | None = None) -> None:
+        """Create the table without rows, unless it exists.
+
+        Every later write fails on a null in a `required` column. Rows that are true in the column
+        `tombstone` are stored but hidden from `read`.
+        """
+        if not self.exists():
+            blank = Write(required=list(required), tombstone=tombstone)
+            self.publish(blank, Output("", schema, 0), "create", Origin())
+
+    def adopt(self, path: str) -> Write:
+        """Make existing Parquet data the content of the table, without copying it."""
+        rows = self.spark.read.parquet(path)
+        output = Output(self.storage.qualified(path), rows.schema, rows.count())
+        return self.publish(_emptied(self.latest()), output, "overwrite", Origin(files=[path]))
+
+    def overwrite(
+        self, rows: DataFrame, origin: Origin = Origin(), tally: Tally = Tally(), operation: str = "overwrite"
+    ) -> Write:
+        """Replace the rows and the schema."""
+        base = self.latest()
+        if self.has_taken(origin):
+            return base
+        return self.publish(_emptied(base), self.stage(rows, tally), operation, origin)
+
+    def append(self, rows: DataFrame, origin: Origin = Origin(), tally: Tally = Tally()) -> Write:
+        """Add rows. New columns widen the table; older files are not rewritten."""
+        base = self.latest()
+        if self.has_taken(origin):
+            return base
+        return self.publish(base, self.stage(rows, tally), "append", origin)
+
+    def stage(self, rows: DataFrame, tally: Tally = Tally()) -> Output:
+        """Write `rows` to a new folder, counting them on the way. The table does not change."""
+        keep = F.lit(True) if tally.keep is None else tally.keep
+        observation = Observation()
+        counts = F.array(*map(F.count_if, [keep, *tally.counts.values()]))
+        rows = rows.observe(observation, counts.alias("counts")).where(keep).drop(*tally.helpers)
+        for name in self.latest().required:
+            rows = rows.withColumn(name, F.coalesce(name, F.raise_error(f"{self.name} refuses a null {name}")))
+        folder = f"{self.folder}/data/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        written, *counted = observation.get["counts"]
+        return Output(folder, rows.schema, written, dict(zip(tally.counts, counted)))
+
+    def publish(self, base: Write, output: Output, operation: str, origin: Origin) -> Write:
+        """Record the version that follows `base`: the paths that `base` lists, plus `output`."""
+        added = [output.folder] if output.rows else []
+        write = replace(
+            base,
+            version=base.version + 1,
+            operation=operation,
+            written_at=datetime.now(timezone.utc).isoformat(),
+            added=added,
+            rows_written=output.rows,
+            metrics=output.metrics,
+            input_tables=list(origin.tables),
+            input_files=list(origin.files),
+            schema_json=widen(base.schema, output.schema).json(),
+            paths=base.paths + added,
+            row_count=base.row_count + output.rows,
+            last_batches=base.last_batches | ({origin.stream: origin.batch} if origin.stream else {}),
+        )
+        self.storage.publish_text(self._record_path(write.version), json.dumps(asdict(write)))
+        self._newest_seen = write
+        return write
+
+    def _record_path(self, version: int) -> str:
+        return f"{self.log_folder}/{version:010d}.json"
+
+
+def derived_from(*tables: Table) -> Origin:
+    """The origin of rows computed from `tables`."""
+    return Origin(tables=[table.name for table in tables])
+
+
+def _emptied(write: Write) -> Write:
+    return replace(write, schema_json=StructType().json(), paths=[], row_count=0)

@@ -1,0 +1,114 @@
+"""Changing part of a stored table: upserts, conditional merges and replaced groups."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from smeltery.execution import Tally
+from smeltery.operators import merge
+from smeltery.operators.dedup import keep_latest
+from smeltery.operators.joins import join_null_safe
+from smeltery.operators.shaping import stack
+from smeltery.sources.tables import Origin, Table, Write
+
+# A function of (stored rows, source rows).
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def rewrite(
+    table: Table,
+    source: DataFrame,
+    *,
+    affected: Combine,
+    change: Combine,
+    cluster_by: Sequence[str],
+    origin: Origin = Origin(),
+    tally: Tally = Tally(),
+) -> Write:
+    """Apply `change` to the files that hold an `affected` row, and leave all other files alone.
+
+    The search reads only the columns that `affected` needs. The new files are sorted on `cluster_by`,
+    so recent keys, which change most, gather in few files, and the cost of a batch follows the batch
+    rather than the table. A small table is simply rewritten whole.
+    """
+    base = table.latest()
+    if table.has_taken(origin):
+        return base
+    if base.row_count <= table.small_rows:
+        output = table.stage(change(table.scan(base.paths, base.schema), source), tally)
+        return table.publish(replace(base, paths=[], row_count=0), output, "merge", origin)
+
+    # Filling the cache tells the optimizer the true size of the source, so that it broadcasts a small
+    # one instead of shuffling the keys of the whole table.
+    source.persist().count()
+    try:
+        stored = table.scan(base.paths, base.schema)
+        hits = affected(stored.withColumn("_file", F.col("_metadata.file_name")), source)
+        names = {unquote(row["_file"]) for row in hits.select("_file").distinct().collect()}
+        touched, kept = [], []
+        for path in sorted(map(unquote, stored.inputFiles())):
+            (touched if path.rsplit("/", 1)[-1] in names else kept).append(path)
+        old_rows = table.scan(touched, base.schema)
+        new_rows = change(old_rows, source).repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        rest = replace(base, paths=kept if touched else base.paths, row_count=base.row_count - old_rows.count())
+        return table.publish(rest, table.stage(new_rows, tally), "merge", origin)
+    finally:
+        source.unpersist()
+
+
+def same_key(keys: Sequence[str]) -> Combine:
+    """The usual `affected` of `rewrite`: the stored rows whose key occurs in the source."""
+    return lambda stored, source: join_null_safe(stored, source.select(*keys).distinct(), keys, "left_semi")
+
+
+def merge_into(
+    table: Table,
+    source: DataFrame,
+    keys: Sequence[str],
+    clauses: Sequence[merge.Clause] = merge.UPSERT,
+    *,
+    unique: bool = False,
+    origin: Origin = Origin(),
+) -> Write:
+    """Merge `source` into the table, as `merge.classify` describes. The write's metrics count each case."""
+    table.create(source.schema)
+    return rewrite(
+        table,
+        source,
+        affected=same_key(keys),
+        change=lambda stored, arrived: merge.classify(stored, arrived, keys, clauses, unique=unique),
+        cluster_by=keys,
+        origin=origin,
+        tally=merge.counting(clauses),
+    )
+
+
+def upsert_latest(
+    table: Table, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], origin: Origin = Origin()
+) -> Write:
+    """Keep the winner of `keep_latest` among stored and new rows, whatever order they arrive in."""
+    table.create(rows.schema)
+    return rewrite(
+        table,
+        rows,
+        affected=same_key(keys),
+        change=lambda stored, arrived: keep_latest(stack([stored, arrived]), keys, order_by),
+        cluster_by=keys,
+        origin=origin,
+    )
+
+
+def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, origin: Origin = Origin()) -> Write:
+    """Remove the stored rows that match a row of `groups` in its columns, and add `rows` in their place."""
+    table.create(rows.schema)
+    return rewrite(
+        table,
+        groups,
+        affected=same_key(groups.columns),
+        change=lambda stored, gone: stack([join_null_safe(stored, gone, groups.columns, "left_anti"), rows]),
+        cluster_by=groups.columns,
+        origin=origin,
+    )
