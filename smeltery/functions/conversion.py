@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegralType, StringType, TimestampType
 
 _WHOLE_NUMBER = r"[+-]?\d+"
-_DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_DECIMAL_NUMBER = r"[+-]?[0123456789.]++(?:[eE][+-]?\d++)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -34,17 +34,19 @@ def finite(number: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """A finite decimal number, sign and exponent allowed."""
-    return finite(F.when(_spelled(text, _DECIMAL_NUMBER), text).try_cast("double"))
+    return F.when(_spelled(text, _DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
 def to_timestamp(text: Column) -> Column:
     """An ISO date with optional time, fraction and zone. No time means midnight; no zone, UTC."""
+    # Reading a zone triples the cost of the cast, so a session that is in UTC anyway goes without.
+    utc = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), "").otherwise("Z")
     missing_part = (
-        F.when(_spelled(text, _DATE + _TIME), "Z")
+        F.when(_spelled(text, _DATE + _TIME), utc)
         .when(_spelled(text, _DATE + _TIME + _ZONE), "")
         .when(_spelled(text, _DATE), " 00:00:00Z")
     )
-    return F.concat(F.trim(text), missing_part).try_cast(TimestampType())
+    return F.concat(F.trim(text), missing_part).try_cast("timestamp_ltz")
 
 
 def to_boolean(text: Column) -> Column:

@@ -2,11 +2,11 @@
 
 from smeltery.jobs import names
 from smeltery.retail import formats
+from smeltery.sinks.namespaces import Namespace
+from smeltery.sinks.tables import Origin, Write
 from smeltery.sources.delimited import DelimitedFiles, FixedColumns
 from smeltery.sources.loading import list_files, load_new_files, paths_of
-from smeltery.sources.namespaces import Namespace
 from smeltery.sources.provenance import SOURCE_FILE
-from smeltery.sources.tables import Origin, Write
 from smeltery.streaming.ingest import ingest_files
 
 # The columns of the event snapshot, with the place of each in an event.

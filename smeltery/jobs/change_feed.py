@@ -2,8 +2,8 @@
 
 from smeltery.jobs import bronze, names
 from smeltery.retail.changes import ORDER_CHANGES, flat_changes
-from smeltery.sources.dimensions import AppendedHistory, SoftDeleteState
-from smeltery.sources.namespaces import Namespace
+from smeltery.sinks.dimensions import AppendedHistory, SoftDeleteState
+from smeltery.sinks.namespaces import Namespace
 from smeltery.streaming.changes import follow_changes
 from smeltery.streaming.feeds import TableFeed
 

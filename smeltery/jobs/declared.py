@@ -16,9 +16,9 @@ from smeltery.operators.quality import rule_totals
 from smeltery.operators.shaping import stack_labelled
 from smeltery.retail import events, orders, products, revenue
 from smeltery.retail.changes import ORDER_CHANGES, flat_changes
-from smeltery.sources.dimensions import SequencedHistory, SequencedState
-from smeltery.sources.namespaces import Namespace
-from smeltery.sources.tables import Origin
+from smeltery.sinks.dimensions import SequencedHistory, SequencedState
+from smeltery.sinks.namespaces import Namespace
+from smeltery.sinks.tables import Origin
 from smeltery.streaming.changes import follow_changes
 from smeltery.streaming.feeds import TableFeed
 from smeltery.streaming.summaries import Summary, refresh_summary

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from smeltery.execution import in_parallel
 from smeltery.jobs import bronze, change_feed, declared, gold, silver, table_checks
 from smeltery.jobs.names import Sources
-from smeltery.sources.namespaces import Namespace
+from smeltery.sinks.namespaces import Namespace
 
 
 def load_sources(sources: Sources, target: Namespace) -> None:

@@ -13,10 +13,10 @@ from smeltery.functions.exact import total
 from smeltery.jobs import names
 from smeltery.operators.shaping import stack, stack_labelled
 from smeltery.retail import customers, products, revenue
-from smeltery.sources.maintenance import TARGET_FILE_BYTES, compact
-from smeltery.sources.namespaces import Namespace
-from smeltery.sources.tables import Origin, Table, Write, derived_from
-from smeltery.sources.updates import merge_into, replace_groups
+from smeltery.sinks.maintenance import TARGET_FILE_BYTES, compact
+from smeltery.sinks.namespaces import Namespace
+from smeltery.sinks.tables import Origin, Table, Write, derived_from
+from smeltery.sinks.updates import merge_into, replace_groups
 
 PROCESSED_AT = "_gold_timestamp"
 _REVENUE_COLUMNS = {

@@ -11,10 +11,10 @@ from smeltery.jobs import names
 from smeltery.operators.policies import Policy
 from smeltery.retail.access import ORDER_POLICY
 from smeltery.retail.orders import ORDER_KEY
-from smeltery.sources.namespaces import Namespace
+from smeltery.sinks.namespaces import Namespace
+from smeltery.sinks.tables import Origin, Write
+from smeltery.sinks.updates import upsert_latest
 from smeltery.sources.provenance import RESCUED
-from smeltery.sources.tables import Origin, Write
-from smeltery.sources.updates import upsert_latest
 
 GOVERNED_VIEW = "governed_orders"
 # How the order tables and their personal columns are classified.

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from smeltery.execution import in_parallel
 from smeltery.jobs import names
 from smeltery.retail import events, orders, products
-from smeltery.sources.namespaces import Namespace
+from smeltery.sinks.namespaces import Namespace
+from smeltery.sinks.tables import Origin, Write, derived_from
+from smeltery.sinks.updates import upsert_latest
 from smeltery.sources.provenance import INGESTED_AT
-from smeltery.sources.tables import Origin, Write, derived_from
-from smeltery.sources.updates import upsert_latest
 from smeltery.streaming.feeds import Feed
 from smeltery.streaming.ingest import append_valid_rows
 

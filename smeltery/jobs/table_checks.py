@@ -11,7 +11,7 @@ from smeltery.jobs import names
 from smeltery.operators import scd
 from smeltery.operators.dedup import repeated_keys
 from smeltery.retail.orders import ORDER_KEY
-from smeltery.sources.namespaces import Namespace
+from smeltery.sinks.namespaces import Namespace
 
 _TABLES = {
     "silver": names.SILVER_ORDERS,

@@ -15,8 +15,8 @@ from smeltery.operators import merge, scd
 from smeltery.plans.extract import DELIVERY, Extract, deliveries, feed_by_delivery
 from smeltery.retail import changes
 from smeltery.retail.changes import FLAT_CHANGE, ORDER_CHANGES
-from smeltery.sources.dimensions import AppendedHistory, Dimension, SequencedHistory, SequencedState, SoftDeleteState
-from smeltery.sources.tables import Origin, Table
+from smeltery.sinks.dimensions import AppendedHistory, Dimension, SequencedHistory, SequencedState, SoftDeleteState
+from smeltery.sinks.tables import Origin, Table
 from smeltery.streaming.changes import follow_changes
 
 START_OF_MARCH = datetime(2026, 3, 1, tzinfo=timezone.utc)

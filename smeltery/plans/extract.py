@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from smeltery.execution import scratch_folder, settle
 from smeltery.jobs import names
 from smeltery.retail import changes, orders, products
+from smeltery.sinks.namespaces import Namespace
+from smeltery.sinks.tables import Table
 from smeltery.sources.archive import Redelivery
-from smeltery.sources.namespaces import Namespace
-from smeltery.sources.tables import Table
 from smeltery.streaming.feeds import StreamFeed, TableFeed, parquet_feed
 
 DELIVERY = "delivery_no"

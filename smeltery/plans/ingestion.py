@@ -12,12 +12,12 @@ from smeltery.jobs import bronze, names
 from smeltery.operators.shaping import conform
 from smeltery.plans.extract import Extract, after_each_delivery
 from smeltery.retail import events, formats
+from smeltery.schemas import add_fields, leaf_paths, save_schema
+from smeltery.sinks.namespaces import Namespace
 from smeltery.sources import archive, loading
 from smeltery.sources.delimited import read_cells
 from smeltery.sources.inference import TYPES
-from smeltery.sources.namespaces import Namespace
 from smeltery.sources.provenance import SOURCE_FILE, data_fields, rescued_values, was_rescued
-from smeltery.sources.schemas import add_fields, leaf_paths, save_schema
 
 
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:

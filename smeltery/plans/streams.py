@@ -9,7 +9,7 @@ from smeltery.execution import in_parallel
 from smeltery.jobs import declared, names, silver
 from smeltery.plans.extract import Extract, feed_in_batches
 from smeltery.retail import events
-from smeltery.sources.namespaces import Namespace
+from smeltery.sinks.namespaces import Namespace
 from smeltery.sources.provenance import INGESTED_AT
 from smeltery.streaming.summaries import keep_aggregate
 

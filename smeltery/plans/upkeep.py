@@ -14,9 +14,9 @@ from smeltery.operators.joins import differences
 from smeltery.plans.extract import DELIVERY, Extract
 from smeltery.retail import orders, revenue
 from smeltery.retail.changes import ORDER_CHANGES
-from smeltery.sources import maintenance
+from smeltery.sinks import maintenance
+from smeltery.sinks.tables import Table
 from smeltery.sources.provenance import INGESTED_AT
-from smeltery.sources.tables import Table
 
 PREVIOUS_RUN = datetime(2026, 3, 16, tzinfo=timezone.utc)
 

@@ -7,7 +7,7 @@ from itertools import chain, count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-from smeltery.sources.storage import Storage
+from smeltery.storage import Storage
 
 FieldPath = tuple[str, ...]
 _SENT_AS = "sent_as"

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType, TimestampType
 
 from smeltery.operators import scd
-from smeltery.sources.tables import Origin, Table, Write
-from smeltery.sources.updates import merge_into, rewrite, same_key
+from smeltery.sinks.tables import Origin, Table, Write
+from smeltery.sinks.updates import merge_into, rewrite, same_key
 
 _VERSION = {scd.START: TimestampType(), scd.END: TimestampType(), scd.CURRENT: BooleanType(), scd.OPERATION: StringType()}
 _FLAG = {scd.DELETED: BooleanType()}

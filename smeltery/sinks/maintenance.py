@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.layout import cluster, z_order
 from smeltery.operators.shaping import stack
-from smeltery.sources.tables import Table, Write
+from smeltery.sinks.tables import Table, Write
 
 TARGET_FILE_BYTES = 256 * 2**20
 

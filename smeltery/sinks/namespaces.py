@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.shaping import stack_labelled
-from smeltery.sources.storage import Storage
-from smeltery.sources.tables import SMALL_TABLE_ROWS, Table, Write, derived_from
+from smeltery.sinks.tables import SMALL_TABLE_ROWS, Table, Write, derived_from
+from smeltery.storage import Storage
 
 
 class Namespace:

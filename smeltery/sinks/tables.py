@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.execution import Tally
-from smeltery.sources.schemas import widen
-from smeltery.sources.storage import Storage, literal_paths
+from smeltery.schemas import widen
+from smeltery.storage import Storage, literal_paths
 
 # Up to this many rows, rewriting a table whole is cheaper than finding out which part has changed.
 SMALL_TABLE_ROWS = 2_000_000

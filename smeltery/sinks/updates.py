@@ -12,7 +12,7 @@ from smeltery.operators import merge
 from smeltery.operators.dedup import keep_latest
 from smeltery.operators.joins import join_null_safe
 from smeltery.operators.shaping import stack
-from smeltery.sources.tables import Origin, Table, Write
+from smeltery.sinks.tables import Origin, Table, Write
 
 # A function of (stored rows, source rows).
 Combine = Callable[[DataFrame, DataFrame], DataFrame]

@@ -1 +1 @@
-"""Where rows come from and where they go: landed files and stored tables."""
+"""Where rows come from: delimited and JSON files as they land, with drifting columns and misfit values."""

@@ -16,7 +16,7 @@ from smeltery.execution import scratch_folder, settle, settle_and_measure
 from smeltery.sources.delimited import NOT_BLANK, split_line
 from smeltery.sources.inference import profile_cells, profile_json, type_name
 from smeltery.sources.json_lines import object_members
-from smeltery.sources.storage import Storage
+from smeltery.storage import Storage
 
 # A file name has at most 255 bytes, so the list of this many files stays below about 30 MB.
 _BROADCAST_FILES = 100_000

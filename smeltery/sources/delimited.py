@@ -21,11 +21,11 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from smeltery.functions.columns import quoted
 from smeltery.functions.conversion import convert
 from smeltery.operators.shaping import conform, stack
+from smeltery.schemas import add_fields, no_rows, sent_name, widen
+from smeltery.sinks.tables import Output, Table
 from smeltery.sources import provenance
 from smeltery.sources.inference import TYPES, profile_cells, type_name
-from smeltery.sources.schemas import add_fields, no_rows, sent_name, widen
-from smeltery.sources.storage import Storage, literal_paths
-from smeltery.sources.tables import Output, Table
+from smeltery.storage import Storage, literal_paths
 
 # A line counts if it has a character above the space; Spark's CSV reader skips all others.
 NOT_BLANK = r"[^\x00-\x20]"

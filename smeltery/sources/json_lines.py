@@ -15,11 +15,11 @@ from pyspark.sql.types import MapType, StringType, StructType
 
 from smeltery.execution import Tally
 from smeltery.functions.conversion import convert
+from smeltery.schemas import add_fields, leaf_paths, sent_name, widen
+from smeltery.sinks.tables import Output, Table
 from smeltery.sources import provenance
 from smeltery.sources.inference import TYPES, profile_json
-from smeltery.sources.schemas import add_fields, leaf_paths, sent_name, widen
-from smeltery.sources.storage import literal_paths
-from smeltery.sources.tables import Output, Table
+from smeltery.storage import literal_paths
 
 _MEMBERS = MapType(StringType(), StringType())
 _HAS_UNKNOWN = "_has_unknown_fields"

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.sources.storage import literal_paths
-from smeltery.sources.tables import Origin, Output, Table, Write
+from smeltery.sinks.tables import Origin, Output, Table, Write
+from smeltery.storage import literal_paths
 
 
 class FileFormat(Protocol):

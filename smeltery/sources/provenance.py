@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from smeltery.sources.schemas import field_types
+from smeltery.schemas import field_types
 
 RESCUED = "_rescued_data"
 SOURCE_FILE = "_source_file"

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from smeltery.execution import in_parallel
-from smeltery.sources.dimensions import Dimension
-from smeltery.sources.tables import Origin
+from smeltery.sinks.dimensions import Dimension
+from smeltery.sinks.tables import Origin
 from smeltery.streaming.feeds import Feed
 
 

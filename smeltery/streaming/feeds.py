@@ -10,10 +10,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.schemas import no_rows
+from smeltery.sinks.tables import Origin, Table
 from smeltery.sources.loading import paths_of
-from smeltery.sources.schemas import no_rows
-from smeltery.sources.storage import literal_paths
-from smeltery.sources.tables import Origin, Table
+from smeltery.storage import literal_paths
 
 Step = Callable[[DataFrame], DataFrame]
 Handler = Callable[[DataFrame, Origin], object]

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from smeltery.operators.quality import Rule, enforcing
+from smeltery.sinks.tables import Table
 from smeltery.sources.loading import FileFormat, append_files
-from smeltery.sources.tables import Table
 from smeltery.streaming.feeds import Feed, drain_new_files
 
 

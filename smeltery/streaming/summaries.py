@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from smeltery.execution import settle_and_measure
 from smeltery.functions.dates import period_start, utc_day, utc_midnight
-from smeltery.sources.tables import Origin, Table
-from smeltery.sources.updates import merge_into
+from smeltery.sinks.tables import Origin, Table
+from smeltery.sinks.updates import merge_into
 from smeltery.streaming.feeds import NotAppendOnly, StreamFeed, appended_rows
 
 
