@@ -1,7 +1,7 @@
 """Small helpers for naming columns and combining predicates."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -23,6 +23,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once. Spark would repeat it in every conditional branch that uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def file_name(path: Column | str) -> Column:
     """The last segment of a path."""
     return F.substring_index(path, "/", -1)

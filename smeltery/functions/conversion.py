@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegralType, StringType, TimestampType
 
 _WHOLE_NUMBER = r"[+-]?\d+"
-_DECIMAL_NUMBER = r"[+-]?[0123456789.]++(?:[eE][+-]?\d++)?"
+_DECIMAL_NUMBER = r"[+-]?[\d.]++(?:[eE][+-]?\d++)?"
+# The usual spelling of an amount, which is too short to overflow.
+_PLAIN_NUMBER = r"\d{1,99}+(?:\.\d++)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -34,7 +36,8 @@ def finite(number: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """A finite decimal number, sign and exponent allowed."""
-    return F.when(_spelled(text, _DECIMAL_NUMBER), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(_spelled(text, _PLAIN_NUMBER), number).when(_spelled(text, _DECIMAL_NUMBER), finite(number))
 
 
 def to_timestamp(text: Column) -> Column:

@@ -10,7 +10,7 @@ _FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
 def utc_day(instant: Column | str) -> Column:
     """The date on which `instant` falls in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(span_number(instant, _SECONDS_PER_DAY).cast("int"))
 
 
 def utc_midnight(day: Column | str) -> Column:
@@ -23,9 +23,9 @@ def period_start(day: Column, grain: str) -> Column:
     return day if grain == "day" else F.trunc(day, grain)
 
 
-def epoch_hour(instant: Column | str) -> Column:
-    """The number of whole hours from 1970 to `instant`."""
-    return F.floor(F.unix_seconds(instant) / 3600)
+def span_number(instant: Column | str, seconds: int) -> Column:
+    """How many whole spans of `seconds` lie between 1970 and `instant`."""
+    return F.floor(F.unix_seconds(instant) / seconds)
 
 
 def from_epoch_millis(millis: Column) -> Column:

@@ -12,15 +12,26 @@ _SOURCE, _TARGET = "source_table_full_name", "target_table_full_name"
 
 def recent_writes(lineage: DataFrame, namespace: str, records: int = 50) -> DataFrame:
     """The latest `records` records whose target lies in the `catalog.schema` called `namespace`."""
-    within = lineage.where(F.col(_TARGET).startswith(f"{namespace}.")).select(_SOURCE, _TARGET, "entity_type", "event_time")
-    return top_rows(within, [F.desc("event_time"), *map(F.asc, (_SOURCE, _TARGET, "entity_type"))], records)
+    identity = [_SOURCE, _TARGET, "entity_type"]
+    within = lineage.where(F.col(_TARGET).startswith(f"{namespace}.")).select(*identity, "event_time")
+    return top_rows(within, [F.desc("event_time"), *map(F.asc, identity)], records)
+
+
+def dependencies(recorded: DataFrame) -> DataFrame:
+    """The distinct pairs in a `Namespace.lineage`, with their number of `writes` and the rows the last one left."""
+    return recorded.groupBy(_SOURCE, _TARGET).agg(
+        F.count("*").alias("writes"), F.max_by("target_rows", "event_time").alias("target_rows")
+    )
 
 
 def downstream_tables(lineage: DataFrame, table: str) -> DataFrame:
     """Every table built from `table`, directly or not, with its distance and the table it is reached through."""
-    start = lineage.sparkSession.range(1, numPartitions=1).select(F.lit(table))
-    found = reachable(lineage.select(_SOURCE, _TARGET), start)
-    return found.where("hops > 0").selectExpr("node AS table_full_name", "hops", "via AS via_table")
+    return _walk(lineage.select(_SOURCE, _TARGET), table)
+
+
+def upstream_tables(lineage: DataFrame, table: str) -> DataFrame:
+    """Every table that `table` is built from, directly or not, with its distance and the next table on the way."""
+    return _walk(lineage.select(_TARGET, _SOURCE), table)
 
 
 def pii_exposure(lineage: DataFrame, settings: DataFrame) -> DataFrame:
@@ -39,3 +50,8 @@ def pii_exposure(lineage: DataFrame, settings: DataFrame) -> DataFrame:
         "pii_level",
         "coalesce(pii_level = 'none', true) AS needs_review",
     )
+
+
+def _walk(edges: DataFrame, table: str) -> DataFrame:
+    start = edges.sparkSession.range(1, numPartitions=1).select(F.lit(table))
+    return reachable(edges, start).where("hops > 0").selectExpr("node AS table_full_name", "hops", "via AS via_table")

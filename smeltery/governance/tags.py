@@ -59,7 +59,8 @@ def table_tags(settings: DataFrame, schema_name: str | None = None) -> DataFrame
 def pii_columns(settings: DataFrame, schema_name: str | None = None) -> DataFrame:
     """The columns tagged `pii`, with the current value of that tag as `pii_type`."""
     on_columns = _in_schema(settings, schema_name).where("column_name IS NOT NULL AND tag_name = 'pii'")
-    return keep_latest(on_columns, TAG_KEY, SETTING_ORDER).selectExpr(*TABLE_KEY, "column_name", "tag_value AS pii_type")
+    current = keep_latest(on_columns, TAG_KEY, SETTING_ORDER)
+    return current.selectExpr(*TABLE_KEY, "column_name", "tag_value AS pii_type")
 
 
 def redact(rows: DataFrame, settings: DataFrame, table: str, keep: Collection[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loading landed files. Bronze keeps every line, repeats and broken ones included."""
 
+from smeltery.execution import in_parallel
 from smeltery.jobs import names
 from smeltery.retail import formats
 from smeltery.sinks.namespaces import Namespace
@@ -32,6 +33,13 @@ def ingest_events(folder: str, target: Namespace) -> None:
     ingest_files(target[names.BRONZE_EVENTS], folder, formats.EVENT_FILES)
 
 
+def ingest_orders_and_events(sources: names.Sources, target: Namespace) -> None:
+    """Both loads that Silver is built from, side by side."""
+    in_parallel(
+        target.spark, lambda: ingest_orders(sources.orders, target), lambda: ingest_events(sources.events, target)
+    )
+
+
 def ingest_changes(folder: str, target: Namespace) -> None:
     """Append new change files to Bronze as whole envelopes."""
     ingest_files(target[names.BRONZE_CHANGES], folder, formats.CHANGE_FILES)

@@ -12,7 +12,7 @@ def load_sources(sources: Sources, target: Namespace) -> None:
     """Only the loads of `run_all`, for running after every delivery when reports are rebuilt less often."""
     in_parallel(
         target.spark,
-        lambda: _load_orders_and_events(sources, target),
+        lambda: bronze.ingest_orders_and_events(sources, target),
         lambda: change_feed.apply_change_feed(sources.changes, target),
     )
 
@@ -24,12 +24,12 @@ def run_all(sources: Sources, target: Namespace, declared_target: Namespace | No
     last writes to `declared_target`, by default `target` with `_declared` appended to folder and name.
     After a stop, run the job again: loads resume from their checkpoints and rebuilds are atomic.
     """
-    declared_target = declared_target or Namespace(target.spark, f"{target.folder}_declared", f"{target.name}_declared")
+    declared_target = declared_target or target.sibling("_declared")
     if declared_target.folder == target.folder:
         raise ValueError("The two flows share table names and need different folders")
 
     def batch_flow() -> None:
-        _load_orders_and_events(sources, target)
+        bronze.ingest_orders_and_events(sources, target)
         silver.build_silver(sources.catalog, target)
         gold.build_gold(target)
 
@@ -40,11 +40,3 @@ def run_all(sources: Sources, target: Namespace, declared_target: Namespace | No
         lambda: declared.refresh_declared(sources, declared_target),
     )
     return table_checks.enforce_checks(target)
-
-
-def _load_orders_and_events(sources: Sources, target: Namespace) -> None:
-    in_parallel(
-        target.spark,
-        lambda: bronze.ingest_orders(sources.orders, target),
-        lambda: bronze.ingest_events(sources.events, target),
-    )

@@ -87,9 +87,8 @@ def refresh_latest_month(orders: DataFrame, daily: Table, origin: Origin = Origi
     `refresh_changed_days` does both.
     """
     month = revenue.latest_month(orders)
-    if month is None:
-        return MonthRefresh(None, 0)
-    counts = merge_into(daily, _stamped_revenue(revenue.in_month(orders, month)), revenue.DAILY_KEY, origin=origin).metrics
+    recomputed = _stamped_revenue(revenue.in_month(orders, month))
+    counts = merge_into(daily, recomputed, revenue.DAILY_KEY, origin=origin).metrics
     refresh = MonthRefresh(month, counts["inserted"] + counts["updated"])
     _log.info("%s took %d rows for the month of %s", daily.name, refresh.rows_merged, month)
     return refresh

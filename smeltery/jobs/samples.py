@@ -1,0 +1,33 @@
+"""Filling the landing folders with made-up data, so that every job can be tried without a real shop."""
+
+from datetime import datetime, timedelta, timezone
+
+from smeltery.execution import in_parallel
+from smeltery.jobs.names import Sources
+from smeltery.retail.formats import ORDER_SEPARATOR
+from smeltery.retail.samples import SampleShop
+
+OPENING_DAY = datetime(2025, 1, 1, tzinfo=timezone.utc)
+_DAYS_PER_DELIVERY = 90
+# The one delivery whose order files have an additional column, so that the schema has to follow.
+_DELIVERY_WITH_DISCOUNT = 3
+
+
+def deliver_samples(shop: SampleShop, sources: Sources, delivery: int = 1, rows: int = 5_000) -> None:
+    """Land `rows` orders, events and changes, which continue those of the delivery before, and the catalog.
+
+    What is already there is left as it is.
+    """
+    numbers = range((delivery - 1) * rows, delivery * rows)
+    start = OPENING_DAY + timedelta(days=(delivery - 1) * _DAYS_PER_DELIVERY)
+    orders = shop.orders(numbers, start, _DAYS_PER_DELIVERY, with_discount=delivery == _DELIVERY_WITH_DISCOUNT)
+    events = shop.events(numbers, start, _DAYS_PER_DELIVERY)
+    changes = shop.changes(numbers, OPENING_DAY, orders=max(rows // 2, 1))
+    folder = f"delivery-{delivery}"
+    in_parallel(
+        shop.spark,
+        lambda: orders.write.csv(f"{sources.orders}/{folder}", "ignore", sep=ORDER_SEPARATOR, header=True),
+        lambda: events.write.json(f"{sources.events}/{folder}", "ignore"),
+        lambda: changes.write.json(f"{sources.changes}/{folder}", "ignore"),
+        lambda: shop.catalog(OPENING_DAY).write.parquet(sources.catalog, "ignore"),
+    )

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.execution import Tally
+from smeltery.execution import Tally, settle
 from smeltery.functions.columns import all_of
 
 Test = Callable[[Column], Column]
@@ -59,10 +59,9 @@ def failed_rules(rules: Sequence[Rule]) -> Column:
 
 
 def enforcing(rules: Sequence[Rule]) -> Tally:
-    """For a write: store the valid rows, and count `passed:<rule>` and `failed:<rule>` over all rows."""
-    passed = {f"passed:{rule.name}": rule.outcome for rule in rules}
+    """For a write: store the valid rows, and count all rows as `judged` and the failures as `failed:<rule>`."""
     failed = {f"failed:{rule.name}": rule.failed for rule in rules}
-    return Tally(passed | failed, keep=is_valid(rules))
+    return Tally({"judged": F.lit(True)} | failed, keep=is_valid(rules))
 
 
 def rule_totals(history: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -75,7 +74,7 @@ def rule_totals(history: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         F.struct(
             F.lit(rule.name).alias("rule_name"),
             F.lit(rule.action).alias("action"),
-            summed(f"passed:{rule.name}").alias("passed_rows"),
+            (summed("judged") - summed(f"failed:{rule.name}")).alias("passed_rows"),
             summed(f"failed:{rule.name}").alias("failed_rows"),
         )
         for rule in rules
@@ -96,3 +95,24 @@ def count_violations(rows: DataFrame, checks: Sequence[Rule]) -> DataFrame:
         .select(F.inline("counts"), "total_rows")
         .withColumn("status", F.expr("if(bad_rows > 0, 'WARN', 'PASS')"))
     )
+
+
+def null_surges(rows: DataFrame, batch: str, columns: Sequence[str], margin: float, min_rows: int) -> DataFrame:
+    """The batches in which a column is null far more often than it is overall, as when a producer drops a field.
+
+    One row per `batch` and `column_name` with at least `min_rows` `null_rows`, whose `null_share` exceeds the
+    `usual_share` by more than `margin`.
+    """
+    nulls = [
+        F.struct(F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("null_rows")) for name in columns
+    ]
+    batches = rows.groupBy(batch).agg(F.array(*nulls).alias("nulls"), F.count("*").alias("total_rows"))
+    counts = settle(batches).select(batch, F.inline("nulls"), "total_rows")
+    # One row per listed column, which bounds the broadcast.
+    usual = counts.groupBy("column_name").agg(F.expr("sum(null_rows) / sum(total_rows) AS usual_share"))
+    return (
+        counts.withColumn("null_share", F.expr("null_rows / total_rows"))
+        .join(F.broadcast(usual), "column_name")
+        .where((F.col("null_rows") >= min_rows) & (F.col("null_share") > F.col("usual_share") + margin))
+        .select(*counts.columns, "null_share", "usual_share")
+    )

@@ -1,16 +1,18 @@
 """Ranks and quantile scores that never sort a whole table, or a whole group, in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from smeltery.execution import settle
-from smeltery.operators.joins import join_null_safe
+from smeltery.operators.joins import Lookup, join_null_safe
 
 # Values within about 0.4% of each other share a band.
 _BANDS_PER_LOG_UNIT = 256
+# An estimated tile boundary is off by at most one in this many rows.
+_QUANTILE_ACCURACY = 10_000
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
@@ -36,8 +38,8 @@ def with_rank(rows: DataFrame, groups: Sequence[str], value: str, name: str) ->
         .select(*band, rows_above(groups, "_band").alias("_shift"))
     )
     rank = (F.col("_shift") + rows_above(band, value) + 1).cast("int")
-    ranks = join_null_safe(steps, shifts, band).select(*groups, value, rank.alias(name))
-    return join_null_safe(rows, ranks, [*groups, value])
+    ranks = join_null_safe(steps, shifts, band).select(*groups, value, "_rows", rank.alias(name))
+    return Lookup(ranks, [*groups, value], weight="_rows").attach(rows).drop("_rows")
 
 
 def top_ranks(rows: DataFrame, groups: Sequence[str], value: str, name: str, ranks: int) -> DataFrame:
@@ -90,22 +92,14 @@ def with_tiles(rows: DataFrame, measures: Mapping[str, Column], identifier: str,
     return rows.withColumns({name: tile(measure) for measure, name in enumerate(measures)})
 
 
-def with_approximate_tiles(
-    rows: DataFrame, measures: Mapping[str, Column], tiles: int, accuracy: int = 10_000
-) -> DataFrame:
-    """Like `with_tiles`, but without a sort, and equal values always get equal scores.
-
-    The boundaries come from a quantile sketch and are off by at most `1 / accuracy` of the rows.
-    """
-    shares = [tile / tiles for tile in range(1, tiles)]
-    bounds = rows.agg(*(F.percentile_approx(value, shares, accuracy).alias(name) for name, value in measures.items()))
-    found = bounds.first()
-    return rows.withColumns(
-        {
-            name: sum(((value > bound).cast("int") for bound in found[name] or ()), F.lit(1))
-            for name, value in measures.items()
-        }
-    )
+def approximate_tiles(rows: DataFrame, measures: Collection[Column], tiles: int) -> list[Column]:
+    """For each measure, its tile as in `with_tiles`, but found without a sort; equal values share a tile."""
+    shares = [tile / tiles for tile in range(1, tiles + 1)]
+    ends = rows.agg(*(F.percentile_approx(measure, shares, _QUANTILE_ACCURACY) for measure in measures)).first()
+    return [
+        sum(((measure > end).cast("int") for end in (tile_ends or ())[:-1]), F.lit(1))
+        for measure, tile_ends in zip(measures, ends)
+    ]
 
 
 def _tile_starts(runs: Sequence[Row], tiles: int) -> list[int]:

@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.columns import all_of
 from smeltery.operators.dedup import keep_latest
+from smeltery.operators.joins import Lookup
 from smeltery.operators.merge import Clause, incoming, stored
 from smeltery.operators.shaping import stack
 from smeltery.operators.timelines import count_overlaps, with_next
@@ -192,6 +193,34 @@ def state_at(changes: DataFrame, layout: ChangeLayout, instant: datetime) -> Dat
     return without_tombstones(latest).select(*layout.keys, *layout.values, F.col(layout.time).alias(START))
 
 
+def lateness(changes: DataFrame, layout: ChangeLayout, batch: str) -> DataFrame:
+    """Per `batch`, how many usable `changes` are no newer than one of their key that an earlier batch brought.
+
+    Batch order is only safe without such `late_changes`. `late_keys` counts their keys, and `max_lag_ms` says
+    how far the worst one lies behind.
+    """
+    arrival = [*layout.keys, batch]
+    instants = usable(changes, layout).groupBy(*arrival, layout.time).agg(F.count("*").alias("copies"))
+    earlier = Window.partitionBy(*layout.keys).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    frontiers = (
+        instants.groupBy(*arrival)
+        .agg(F.max(layout.time).alias("_newest"), F.count("*").alias("_instants"))
+        .withColumn("_newest", F.max("_newest").over(earlier))
+    )
+    lag = F.unix_millis("_newest") - F.unix_millis(layout.time)
+    return (
+        Lookup(frontiers, arrival, weight="_instants")
+        .attach(instants)
+        .groupBy(batch)
+        .agg(
+            F.sum("copies").alias("changes"),
+            F.sum(F.when(lag >= 0, F.col("copies")).otherwise(0)).alias("late_changes"),
+            F.count_distinct(F.when(lag >= 0, F.struct(*layout.keys))).alias("late_keys"),
+            F.max(F.when(lag >= 0, lag)).alias("max_lag_ms"),
+        )
+    )
+
+
 def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose versions are damaged, with a count of each kind of fault."""
     starts = count_overlaps(history, keys, START, END).select(

@@ -35,6 +35,17 @@ def conform(rows: DataFrame, fields: Iterable[StructField], *, strict: bool = Fa
     return rows.select(*selected, *map(quoted, present))
 
 
+def computed_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same rows, but a later filter on the costly columns `names` reuses their values.
+
+    Spark pushes a filter below the projection that defines its columns, and so evaluates each of them up to
+    three times. It does not push through a generator. Filters on other columns still reach the scan.
+    """
+    costly = f"inline(array(struct({', '.join(map(quoted, names))})))"
+    others = [quoted(name) for name in rows.columns if name not in names]
+    return rows.selectExpr(*others, costly).selectExpr(*map(quoted, rows.columns))
+
+
 def lift(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Turn nested fields, given by dotted path, into named columns in place of the records that held them.
 
@@ -59,6 +70,8 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def _has(data_type: DataType, path: Sequence[str]) -> bool:
-    if not path:
-        return True
-    return isinstance(data_type, StructType) and path[0] in data_type.names and _has(data_type[path[0]].dataType, path[1:])
+    for name in path:
+        if not isinstance(data_type, StructType) or name not in data_type.names:
+            return False
+        data_type = data_type[name].dataType
+    return True

@@ -1,8 +1,8 @@
 """Windows along the timeline of a key that stay parallel when one key holds most of the rows.
 
 A window partitioned by the key alone would put that key's whole history into one task. Here a key's
-rows are cut into hours. Each hour is handled by itself, and only one or two rows per hour meet in
-a second, small window that carries the result across the cuts.
+rows are cut into short spans of time. Each span is handled by itself, and only one or two rows per span
+meet in a second, small window that carries the result across the cuts.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.dates import epoch_hour
+from smeltery.functions.dates import span_number
 from smeltery.operators.joins import join_null_safe
 
+# With times in milliseconds, one key has at most 300,000 rows in a span, and at most 210,000 per year in
+# the window across spans, however large the table is.
+_SPAN_SECONDS = 300
+
 
 def with_next(
     rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str, *, batch: Sequence[str] = ()
@@ -23,16 +27,16 @@ def with_next(
     of ties and nulls within a key, and `value` must not be null.
     """
     order = [*batch, time]
-    in_span = Window.partitionBy(*keys, *batch, "_hour").orderBy(time)
+    in_span = Window.partitionBy(*keys, *batch, "_span").orderBy(time)
     # The first and last row of every span share lane null, where a last row is followed by the
     # first row of the next span. Inner rows already know their successor and stay apart.
     is_inner = (F.row_number().over(in_span) > 1) & F.lead("_value").over(in_span).isNotNull()
     across_spans = Window.partitionBy(*keys, "_lane").orderBy(*order)
     return (
-        rows.withColumns({"_hour": epoch_hour(time), "_value": value})
-        .withColumns({name: F.lead("_value").over(in_span), "_lane": F.when(is_inner, F.col("_hour"))})
+        rows.withColumns({"_span": span_number(time, _SPAN_SECONDS), "_value": value})
+        .withColumns({name: F.lead("_value").over(in_span), "_lane": F.when(is_inner, F.col("_span"))})
         .withColumn(name, F.coalesce(name, F.lead("_value").over(across_spans)))
-        .drop("_hour", "_value", "_lane")
+        .drop("_span", "_value", "_lane")
     )
 
 
@@ -52,7 +56,7 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: s
             F.count_if(covers).alias("_covering"),
             F.max(F.when(covers, reach)).alias("_reach"),
         )
-        .withColumns({"_hour": epoch_hour(start), "_begin": F.when(F.col("_covering") > 0, begin)})
+        .withColumns({"_span": span_number(start, _SPAN_SECONDS), "_begin": F.when(F.col("_covering") > 0, begin)})
     )
 
     def with_neighbours(frame: DataFrame, partition: Sequence[str], position: str, suffix: str) -> DataFrame:
@@ -64,14 +68,14 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: s
             }
         )
 
-    span = [*keys, "_hour"]
-    hours = starts.groupBy(*span).agg(F.max("_reach").alias("_reach"), F.min("_begin").alias("_begin"))
-    other_hours = with_neighbours(hours, keys, "_hour", "_hour").drop("_reach", "_begin")
+    span = [*keys, "_span"]
+    spans = starts.groupBy(*span).agg(F.max("_reach").alias("_reach"), F.min("_begin").alias("_begin"))
+    other_spans = with_neighbours(spans, keys, "_span", "_span").drop("_reach", "_begin")
     overlaps = (
         (F.col("_covering") > 1)
-        | (F.greatest("_reach_before", "_reach_before_hour") > F.col("_begin"))
-        | (F.coalesce("_begin_after", "_begin_after_hour") < F.col("_reach"))
+        | (F.greatest("_reach_before", "_reach_before_span") > F.col("_begin"))
+        | (F.coalesce("_begin_after", "_begin_after_span") < F.col("_reach"))
     )
-    return join_null_safe(with_neighbours(starts, span, start, ""), other_hours, span).select(
+    return join_null_safe(with_neighbours(starts, span, start, ""), other_spans, span).select(
         *keys, start, "intervals", F.when(overlaps, F.col("_covering")).otherwise(0).alias("overlapping")
     )

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from smeltery.execution import settle
 from smeltery.jobs import names
 from smeltery.operators import merge, scd
-from smeltery.plans.extract import DELIVERY, Extract, deliveries, feed_by_delivery
+from smeltery.plans.extract import DELIVERY, Extract
 from smeltery.retail import changes
 from smeltery.retail.changes import FLAT_CHANGE, ORDER_CHANGES
 from smeltery.sinks.dimensions import AppendedHistory, Dimension, SequencedHistory, SequencedState, SoftDeleteState
 from smeltery.sinks.tables import Origin, Table
 from smeltery.streaming.changes import follow_changes
+from smeltery.streaming.replay import after_each_delivery
 
 START_OF_MARCH = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
@@ -106,6 +107,11 @@ def audit_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd.audit_history(intervals, ORDER_CHANGES.keys)
 
 
+def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many changes of each delivery came late or again, which tells whether batch order can be trusted."""
+    return scd.lateness(flat_changes(spark, data_dir), ORDER_CHANGES, DELIVERY)
+
+
 def orders_as_of(spark: SparkSession, data_dir: str, instant: datetime = START_OF_MARCH) -> DataFrame:
     """The order table as it stood at `instant`, by commit time."""
     return scd.state_at(_flat(spark, data_dir), ORDER_CHANGES, instant)
@@ -133,14 +139,14 @@ def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
 def _apply_deliveries(extract: Extract, kind: type[Dimension], name: str) -> tuple[Table, list[int]]:
     dimension, rows = kind(extract.workspace()[name], ORDER_CHANGES), extract.changes()
     dimension.create(rows.schema)
-    numbers = deliveries(rows)
+    numbers = sorted(number for (number,) in rows.select(DELIVERY).distinct().collect())
     for number in numbers:
         dimension.apply(rows.where(F.col(DELIVERY) == number), Origin(stream="deliveries", batch=number))
     return dimension.table, numbers
 
 
 def _stream_deliveries(extract: Extract, kind: type[Dimension], name: str) -> DataFrame:
-    target = extract.workspace()
-    feed = feed_by_delivery(extract.read("order_changes"), target[names.BRONZE_CHANGES])
-    follow_changes(feed.transform(changes.flat_changes), kind(target[name], ORDER_CHANGES))
-    return target[name].read().drop(scd.OPERATION)
+    table, arrivals = extract.workspace()[name], extract.replay_table("order_changes", F.col(DELIVERY))
+    feed = arrivals.feed().transform(changes.flat_changes)
+    after_each_delivery(lambda: follow_changes(feed, kind(table, ORDER_CHANGES)), arrivals)
+    return table.read().drop(scd.OPERATION)

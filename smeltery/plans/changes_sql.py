@@ -40,7 +40,8 @@ FROM born b"""
 
 SCD1_SOFT_DELETE = f"""
 WITH applied AS (SELECT * FROM ({_MERGE_STEPS}) WHERE step IN ('inserted', 'updated', 'soft_deleted')),
-content AS (SELECT * FROM applied WHERE op <> 'DELETE' QUALIFY delivery_no = max(delivery_no) OVER (PARTITION BY order_id)),
+content AS (
+    SELECT * FROM applied WHERE op <> 'DELETE' QUALIFY delivery_no = max(delivery_no) OVER (PARTITION BY order_id)),
 marks AS (SELECT * FROM applied QUALIFY delivery_no = max(delivery_no) OVER (PARTITION BY order_id))
 SELECT order_id, content.customer_id, content.status, content.total_amount, content.updated_at,
     marks.op = 'DELETE' AS _is_deleted, marks.event_ts AS _event_ts
@@ -94,6 +95,16 @@ SELECT order_id, count(*) AS versions, count(*) FILTER (is_current) AS current_v
 FROM marked GROUP BY 1
 HAVING current_versions > 1 OR inverted_versions > 0 OR repeated_starts > 0 OR overlapping_versions > 0"""
 
+LATE_CHANGES = f"""
+WITH log AS ({_BATCH_LOG}),
+lagged AS (
+    SELECT *, (SELECT max(e.ts_ms) FROM log e WHERE e.order_id = c.order_id AND e.delivery_no < c.delivery_no) - ts_ms
+        AS behind
+    FROM log c)
+SELECT delivery_no, sum(copies)::BIGINT AS changes, sum(if(behind >= 0, copies, 0))::BIGINT AS late_changes,
+    count(DISTINCT order_id) FILTER (behind >= 0) AS late_keys, max(behind) FILTER (behind >= 0) AS max_lag_ms
+FROM lagged GROUP BY 1"""
+
 ORDERS_AS_OF = f"""
 SELECT * EXCLUDE (effective_end, is_current) FROM ({SCD2_SEQUENCED})
 WHERE effective_start <= TIMESTAMP '2026-03-01' AND (is_current OR effective_end > TIMESTAMP '2026-03-01')"""

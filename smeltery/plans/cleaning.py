@@ -68,16 +68,20 @@ def order_load_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.load_accounting(Extract(spark, data_dir).read("raw_orders"))
 
 
+def order_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly loads in which a column was missing unusually often."""
+    return orders.load_alerts(Extract(spark, data_dir).read("raw_orders"))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that repeat in the raw orders, the raw events and the product dimension."""
     extract = Extract(spark, data_dir)
-    keyed = {
-        "raw_orders": (extract.read("raw_orders"), "order_id"),
-        "raw_events": (extract.read("raw_events"), "event_id"),
-        "silver_products": (extract.silver_products(), "product_id"),
+    keys = {
+        "raw_orders": extract.read("raw_orders").selectExpr("order_id AS key_value"),
+        "raw_events": extract.read("raw_events").selectExpr("event_id AS key_value"),
+        "silver_products": extract.silver_products().selectExpr("product_id AS key_value"),
     }
-    repeats = {name: repeated_keys(rows, [key]).withColumnRenamed(key, "key_value") for name, (rows, key) in keyed.items()}
-    return stack_labelled(repeats, "dataset")
+    return repeated_keys(stack_labelled(keys, "dataset"), ["dataset", "key_value"])
 
 
 def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

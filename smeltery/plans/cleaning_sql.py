@@ -135,6 +135,15 @@ SELECT _ingest_timestamp, count(*) AS rows_in, count(*) FILTER (NOT is_valid) AS
     count(*) FILTER (is_valid AND order_date < _ingest_timestamp - INTERVAL 48 HOUR) AS rows_late
 FROM judged GROUP BY 1"""
 
+ORDER_LOAD_ALERTS = f"""
+SELECT {in_utc("_ingest_timestamp")} AS _ingest_timestamp, column_name, count(*) - count(cell) AS null_rows,
+    count(*) AS total_rows, null_rows / total_rows AS null_share,
+    sum(null_rows) OVER all_loads / sum(total_rows) OVER all_loads AS usual_share
+FROM (SELECT * EXCLUDE (discount_pct, _source_file) FROM raw_orders)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (_ingest_timestamp))))
+GROUP BY 1, 2 WINDOW all_loads AS (PARTITION BY column_name)
+QUALIFY null_rows >= 3 AND null_share > usual_share + 0.1"""
+
 DUPLICATE_KEYS = f"""
 SELECT dataset, key_value, count(*) AS row_count
 FROM (SELECT 'raw_orders' AS dataset, order_id AS key_value FROM raw_orders

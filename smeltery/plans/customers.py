@@ -30,6 +30,11 @@ def segment_migration(spark: SparkSession, data_dir: str, since: datetime = NEW_
     return customers.segment_migration(Extract(spark, data_dir).settled_sales(*customers.ORDER_COLUMNS), since)
 
 
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the customers won in each month still buy in the months after."""
+    return customers.customer_cohorts(Extract(spark, data_dir).sales())
+
+
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer groups learned from recency, frequency and spend."""
     return customer_models.customer_clusters(Extract(spark, data_dir).sales())

@@ -30,3 +30,13 @@ SEGMENT_MIGRATION = f"""
 SELECT coalesce(earlier.customer_segment, 'New') AS from_segment, today.customer_segment AS to_segment,
     count(*) AS customers
 FROM ({CUSTOMER_SEGMENTS}) today LEFT JOIN ({_EARLIER_SEGMENTS}) earlier USING (customer_id) GROUP BY 1, 2"""
+
+CUSTOMER_COHORTS = f"""
+WITH placed AS (
+    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    FROM ({SILVER_ORDERS}) WHERE is_fulfilled),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS members FROM placed GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, order_date)::INTEGER AS months_since,
+    count(DISTINCT customer_id) AS customers, count(*) AS orders,
+    (20000 * customers + members) // (2 * members) / 1e4 AS retention_rate
+FROM placed JOIN sizes USING (cohort_month) GROUP BY 1, 2, members"""

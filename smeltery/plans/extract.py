@@ -1,18 +1,15 @@
 """An extract of the shop's data: a folder with one `<name>.parquet` per table."""
 
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.execution import scratch_folder, settle
 from smeltery.jobs import names
 from smeltery.retail import changes, orders, products
 from smeltery.sinks.namespaces import Namespace
-from smeltery.sinks.tables import Table
-from smeltery.sources.archive import Redelivery
-from smeltery.streaming.feeds import StreamFeed, TableFeed, parquet_feed
+from smeltery.streaming.feeds import StreamFeed, parquet_feed
+from smeltery.streaming.replay import FileReplay, TableReplay
 
 DELIVERY = "delivery_no"
 _BRONZE_TABLES = {"raw_orders": names.BRONZE_ORDERS, "raw_events": names.BRONZE_EVENTS}
@@ -64,38 +61,16 @@ class Extract:
             target[_BRONZE_TABLES[table]].adopt(self.path(table))
         return target
 
-    def redelivery(self, archive: str) -> Redelivery:
+    def replay_table(self, table: str, delivery: Column) -> TableReplay:
+        """The rows of `table`, ready to land in a new folder in the order of `delivery`."""
+        return TableReplay(self.read(table), scratch_folder(self.spark), delivery)
+
+    def replay_files(self, archive: str) -> FileReplay:
         """The files kept in the table `archive`, ready to land in a new folder."""
-        return Redelivery(self.read(archive), scratch_folder(self.spark), has_header=archive == "order_file_lines")
+        return FileReplay(self.read(archive), scratch_folder(self.spark), has_header=archive == "order_file_lines")
 
     def landed(self, archive: str) -> str:
         """A new folder with all the files kept in the table `archive`."""
-        files = self.redelivery(archive)
+        files = self.replay_files(archive)
         files.land()
         return files.folder
-
-
-def deliveries(rows: DataFrame) -> list[int]:
-    """The distinct delivery numbers of `rows`, ascending."""
-    return sorted(row[0] for row in rows.select(DELIVERY).distinct().collect())
-
-
-def after_each_delivery(job: Callable[[], object], *arrivals: Redelivery) -> None:
-    """Let the deliveries land in order, running `job` after each; once if there is none."""
-    for delivery in sorted({number for files in arrivals for number in files.deliveries}) or [None]:
-        for files in arrivals:
-            files.land(delivery)
-        job()
-
-
-def feed_in_batches(rows: DataFrame, batches: Iterable[Column], bronze: Table) -> TableFeed:
-    """Append `rows` to `bronze` in the `batches` that the predicates select, and stream them in those batches."""
-    bronze.create(rows.schema)
-    for batch in batches:
-        bronze.append(rows.where(batch))
-    return TableFeed(bronze, one_by_one=True)
-
-
-def feed_by_delivery(rows: DataFrame, bronze: Table) -> TableFeed:
-    """`feed_in_batches` with one batch per delivery."""
-    return feed_in_batches(rows, (F.col(DELIVERY) == number for number in deliveries(rows)), bronze)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.execution import scratch_folder
 from smeltery.governance import lineage, tags
-from smeltery.jobs import governance, names
+from smeltery.jobs import gold, governance, names, silver
 from smeltery.plans.extract import Extract
 from smeltery.retail import access
+from smeltery.sinks.namespaces import DEFAULT_NAME as SHOP
 
-SHOP = "shop.retail"
 _SHOWN = ["order_id", "customer_id", "order_date", "total_amount", "customer_email", "customer_city", "customer_state"]
 
 
@@ -52,7 +52,8 @@ def pii_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_tagged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export Silver orders with their tagged columns redacted, and return the export."""
     extract, export = Extract(spark, data_dir), scratch_folder(spark)
-    governance.export_redacted_orders(extract.silver_orders().select(_SHOWN), extract.read("tag_settings"), SHOP, export)
+    orders = extract.silver_orders().select(_SHOWN)
+    governance.export_redacted_orders(orders, extract.read("tag_settings"), SHOP, export)
     return spark.read.parquet(export)
 
 
@@ -66,6 +67,20 @@ def downstream_tables(spark: SparkSession, data_dir: str, table: str = f"{SHOP}.
     return lineage.downstream_tables(Extract(spark, data_dir).read("table_lineage"), table)
 
 
+def upstream_tables(spark: SparkSession, data_dir: str, table: str = f"{SHOP}.{names.EXECUTIVE_SUMMARY}") -> DataFrame:
+    """Every table in which a wrong figure in `table` could have its cause."""
+    return lineage.upstream_tables(Extract(spark, data_dir).read("table_lineage"), table)
+
+
+def job_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the Silver and Gold jobs, and list which table they built from which, as their own run logs tell."""
+    extract = Extract(spark, data_dir)
+    target = extract.workspace("raw_orders", "raw_events")
+    silver.build_silver(extract.path("product_catalog"), target)
+    gold.build_gold(target)
+    return lineage.dependencies(target.lineage())
+
+
 def pii_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table that may hold personal data, and whether its classification admits that."""
     extract = Extract(spark, data_dir)

@@ -1,6 +1,8 @@
 """The results of `governance`, stated in DuckDB's SQL."""
 
-from smeltery.plans.cleaning_sql import SILVER_ORDERS, in_utc
+from smeltery.plans.cleaning_sql import ORDER_QUALITY_METRICS, SILVER_EVENTS, SILVER_ORDERS, SILVER_PRODUCTS, in_utc
+from smeltery.plans.customers_sql import CUSTOMER_SEGMENTS
+from smeltery.plans.sales_sql import DAILY_REVENUE, EXECUTIVE_SUMMARY, PRODUCT_PERFORMANCE
 
 _IN_THE_EAST = "customer_state IN ('NY', 'NJ', 'CT', 'MA', 'PA', 'MD', 'VA', 'NC', 'SC', 'GA', 'FL')"
 
@@ -34,7 +36,8 @@ FROM ({_SEEN_BY_READERS}) WHERE order_id IS NOT NULL GROUP BY reader_name, custo
 
 _CURRENT_SETTINGS = """
 SELECT * FROM tag_settings QUALIFY row_number() OVER (
-    PARTITION BY catalog_name, schema_name, table_name, column_name, tag_name ORDER BY set_at DESC, setting_id DESC) = 1"""
+    PARTITION BY catalog_name, schema_name, table_name, column_name, tag_name
+    ORDER BY set_at DESC, setting_id DESC) = 1"""
 
 CURRENT_TABLE_TAGS = f"""
 SELECT catalog_name, schema_name, table_name, tag_name, tag_value, {in_utc("set_at")} AS set_at
@@ -66,14 +69,14 @@ SELECT row_number() OVER (ORDER BY event_time DESC, source_table_full_name NULLS
 FROM table_lineage WHERE starts_with(target_table_full_name, 'shop.retail.') QUALIFY row_no <= 50"""
 
 
-def _walk(origins: str) -> str:
+def _walk(origins: str, near: str = "source_table_full_name", far: str = "target_table_full_name") -> str:
     return f"""
 WITH RECURSIVE reached (node, hops, origin, via) USING KEY (node) AS (
     SELECT DISTINCT node, 0, node, NULL::VARCHAR FROM ({origins}) origins (node)
     UNION ALL
-    SELECT target_table_full_name, min(hops) + 1, min(origin), min(node)
-    FROM reached JOIN table_lineage ON node = source_table_full_name
-    WHERE target_table_full_name NOT IN (SELECT node FROM recurring.reached) GROUP BY 1)
+    SELECT {far}, min(hops) + 1, min(origin), min(node)
+    FROM reached JOIN table_lineage ON node = {near}
+    WHERE {far} NOT IN (SELECT node FROM recurring.reached) GROUP BY 1)
 SELECT * FROM reached"""
 
 
@@ -81,6 +84,32 @@ DOWNSTREAM_TABLES = f"""
 SELECT node AS table_full_name, hops, via AS via_table
 FROM ({_walk("SELECT 'shop.retail.bronze_sales_orders'")}) WHERE hops > 0"""
 
+UPSTREAM_TABLES = f"""
+SELECT node AS table_full_name, hops, via AS via_table
+FROM ({_walk("SELECT 'shop.retail.gold_executive_summary'", "target_table_full_name", "source_table_full_name")})
+WHERE hops > 0"""
+
+# Each table of the batch flow: its rows, the tables that it is built from, and how often it is written.
+_BUILT = {
+    "bronze_sales_orders": ("FROM raw_orders", "NULL", 1),
+    "bronze_customer_events": ("FROM raw_events", "NULL", 1),
+    "silver_sales_orders": (SILVER_ORDERS, "'bronze_sales_orders'", 1),
+    "silver_dq_log": (ORDER_QUALITY_METRICS, "'bronze_sales_orders'", 1),
+    "silver_customer_events": (SILVER_EVENTS, "'bronze_customer_events'", 1),
+    "silver_products": (SILVER_PRODUCTS, "NULL", 1),
+    "gold_daily_revenue": (DAILY_REVENUE, "'silver_sales_orders'", 2),
+    "gold_product_performance": (PRODUCT_PERFORMANCE, "'silver_sales_orders', 'silver_products'", 1),
+    "gold_customer_segments": (CUSTOMER_SEGMENTS, "'silver_sales_orders'", 1),
+    "gold_executive_summary": (EXECUTIVE_SUMMARY, "'silver_sales_orders', 'gold_customer_segments'", 1),
+}
+
+JOB_LINEAGE = " UNION ALL ".join(
+    f"""SELECT 'shop.retail.' || unnest([{sources}]::VARCHAR[]) AS source_table_full_name,
+        'shop.retail.{name}' AS target_table_full_name, {writes}::BIGINT AS writes, count(*) AS target_rows
+    FROM ({rows})"""
+    for name, (rows, sources, writes) in _BUILT.items()
+)
+
 _FULL_NAME = "catalog_name || '.' || schema_name || '.' || table_name"
 
 PII_EXPOSURE = f"""

@@ -10,7 +10,7 @@ from smeltery.execution import scratch_folder, settle
 from smeltery.functions.columns import file_name
 from smeltery.jobs import bronze, names
 from smeltery.operators.shaping import conform
-from smeltery.plans.extract import Extract, after_each_delivery
+from smeltery.plans.extract import Extract
 from smeltery.retail import events, formats
 from smeltery.schemas import add_fields, leaf_paths, save_schema
 from smeltery.sinks.namespaces import Namespace
@@ -18,6 +18,7 @@ from smeltery.sources import archive, loading
 from smeltery.sources.delimited import read_cells
 from smeltery.sources.inference import TYPES
 from smeltery.sources.provenance import SOURCE_FILE, data_fields, rescued_values, was_rescued
+from smeltery.streaming.replay import after_each_delivery
 
 
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +58,15 @@ def snapshot_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_new_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch-load the order folder after each delivery and once more, and report each run from the history."""
     extract = Extract(spark, data_dir)
-    files, target = extract.redelivery("order_file_lines"), extract.workspace()
+    files, target = extract.replay_files("order_file_lines"), extract.workspace()
     runs = []
     for delivery in [*files.deliveries, None]:
         files.land(delivery)
         runs.append(bronze.load_orders(files.folder, target))
 
     table = target[names.LOADED_ORDERS]
-    loaded = loading.loaded_files(table).groupBy("version").agg(F.count_distinct(file_name("path")).alias("files_loaded"))
+    files_loaded = F.count_distinct(file_name("path")).alias("files_loaded")
+    loaded = loading.loaded_files(table).groupBy("version").agg(files_loaded)
     widths = F.lit([len(data_fields(run.schema)) for run in runs])
     run_no = F.col("version").cast("int")
     return (
@@ -86,7 +88,8 @@ def load_new_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_order_files(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """A few lines of the order files as text cells, without loading anything."""
     files = loading.paths_of(loading.list_files(spark, Extract(spark, data_dir).landed("order_file_lines")))
-    return read_cells(spark, files, formats.ORDER_SEPARATOR, formats.ORDER.names).select(formats.ORDER.names).limit(rows)
+    cells = read_cells(spark, files, formats.ORDER_SEPARATOR, formats.ORDER.names)
+    return cells.select(formats.ORDER.names).limit(rows)
 
 
 def rescued_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +120,7 @@ def infer_event_file_schema(spark: SparkSession, data_dir: str, schema_folder: s
 
 
 def _ingest(extract: Extract, archive_name: str, job: Callable[[str, Namespace], object]) -> Namespace:
-    files, target = extract.redelivery(archive_name), extract.workspace()
+    files, target = extract.replay_files(archive_name), extract.workspace()
     after_each_delivery(lambda: job(files.folder, target), files)
     return target
 

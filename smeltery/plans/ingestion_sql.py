@@ -48,7 +48,8 @@ RESCUED_ORDER_VALUES = f"WITH lines AS ({ORDER_CELLS}) " + " UNION ALL ".join(
 )
 
 _HEADERS = """
-SELECT file_name, min(delivery_no) AS delivery_no, greatest(count(*) FILTER (trim(line_text) <> '') - 1, 0) AS data_lines,
+SELECT file_name, min(delivery_no) AS delivery_no,
+    greatest(count(*) FILTER (trim(line_text) <> '') - 1, 0) AS data_lines,
     coalesce(string_split(arg_min(line_text, line_no) FILTER (trim(line_text) <> ''), '|'), []) AS header
 FROM order_file_lines GROUP BY 1"""
 
@@ -83,12 +84,14 @@ _NARROWEST_TYPE = f"""CASE WHEN count(cell) = 0 THEN 'string'
 
 INFER_ORDER_FILE_TYPES = f"""
 WITH named AS (SELECT *, unnest(list_distinct(header)) AS column_name FROM ({_SPLIT_LINES})),
-bound AS (SELECT delivery_no, column_name, if(is_data, cells[list_position(header, column_name)], NULL) AS cell FROM named),
+bound AS (
+    SELECT delivery_no, column_name, if(is_data, cells[list_position(header, column_name)], NULL) AS cell FROM named),
 own AS (
     SELECT delivery_no, column_name, count(cell) AS filled_cells, {_NARROWEST_TYPE} AS inferred_type
     FROM bound GROUP BY 1, 2)
 SELECT own.*, {_NARROWEST_TYPE} AS merged_type
-FROM own JOIN bound ON bound.column_name = own.column_name AND bound.delivery_no <= own.delivery_no GROUP BY 1, 2, 3, 4"""
+FROM own JOIN bound ON bound.column_name = own.column_name AND bound.delivery_no <= own.delivery_no
+GROUP BY 1, 2, 3, 4"""
 
 
 def _objects(archive: str) -> str:

@@ -16,7 +16,8 @@ def money(amount: str = "total_amount") -> str:
 
 def quotient(top: str, bottom: str, places: int) -> str:
     """SQL for the quotient of two whole numbers, rounded half up; null if `bottom` is 0."""
-    return f"(2 * {10**places} * ({top})::HUGEINT + ({bottom})::HUGEINT) // nullif(2 * ({bottom})::HUGEINT, 0) / 1e{places}"
+    top, bottom = f"({top})::HUGEINT", f"({bottom})::HUGEINT"
+    return f"(2 * {10**places} * {top} + {bottom}) // nullif(2 * {bottom}, 0) / 1e{places}"
 
 
 def fulfilled_share(places: int) -> str:

@@ -1,16 +1,16 @@
 """Silver and Gold tables kept up to date from streams of Bronze rows."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.execution import in_parallel
 from smeltery.jobs import declared, names, silver
-from smeltery.plans.extract import Extract, feed_in_batches
+from smeltery.operators.ranking import approximate_tiles
+from smeltery.plans.extract import Extract
 from smeltery.retail import events
 from smeltery.sinks.namespaces import Namespace
 from smeltery.sources.provenance import INGESTED_AT
+from smeltery.streaming.replay import after_each_delivery
 from smeltery.streaming.summaries import keep_aggregate
 
 
@@ -54,10 +54,9 @@ def event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_orders(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Upsert the raw orders into Silver in `batches` runs of consecutive loads, and return that table."""
     extract = Extract(spark, data_dir)
-    raw, target, loaded = extract.read("raw_orders"), extract.workspace(), F.unix_micros(INGESTED_AT)
-    ends = raw.agg(F.percentile_approx(loaded, [(batch + 1) / batches for batch in range(batches)])).first()[0] or []
-    spans = [(loaded > start) & (loaded <= end) for start, end in pairwise([-(2**63), *ends[:-1], 2**63 - 1])]
-    silver.upsert_orders(feed_in_batches(raw, spans, target[names.BRONZE_ORDERS]), target)
+    (batch,) = approximate_tiles(extract.read("raw_orders"), [F.unix_micros(INGESTED_AT)], batches)
+    target, arrivals = extract.workspace(), extract.replay_table("raw_orders", batch)
+    after_each_delivery(lambda: silver.upsert_orders(arrivals.feed(), target), arrivals)
     return target[names.SILVER_ORDERS].read()
 
 

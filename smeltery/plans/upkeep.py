@@ -1,9 +1,8 @@
 """Building, refreshing, compacting and checking stored tables."""
 
-import math
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.execution import in_parallel, settle
@@ -52,9 +51,11 @@ def refresh_changed_days(spark: SparkSession, data_dir: str, previous_run: datet
     extract = Extract(spark, data_dir)
     raw, daily = extract.read("raw_orders"), extract.workspace()[names.DAILY_REVENUE]
     is_new = F.col(INGESTED_AT) >= previous_run
-    earlier, arrived = (
-        settle(orders.clean_sales(raw.where(part)).select("order_id", *revenue.ORDER_COLUMNS)) for part in (~is_new, is_new)
-    )
+
+    def silver_of(loads: Column) -> DataFrame:
+        return settle(orders.clean_sales(raw.where(loads)).select("order_id", *revenue.ORDER_COLUMNS))
+
+    earlier, arrived = in_parallel(spark, lambda: silver_of(~is_new), lambda: silver_of(is_new))
     gold.store_daily_revenue(earlier, daily)
     days = gold.refresh_changed_days(earlier, arrived, daily).withColumn("is_refreshed", F.lit(True))
     return daily.read().drop(gold.PROCESSED_AT).join(days, "order_date", "left").fillna({"is_refreshed": False})
@@ -75,8 +76,8 @@ def diff_table_versions(spark: SparkSession, data_dir: str, previous_run: dateti
     extract = Extract(spark, data_dir)
     daily = _stored_at(extract, previous_run)
     newest = gold.store_daily_revenue(extract.sales(), daily).version
-    restated = differences(daily.read(newest - 1), daily.read(newest), revenue.DAILY_KEY, ["order_count", "total_revenue"])
-    return restated.selectExpr(
+    old, new = daily.read(newest - 1), daily.read(newest)
+    return differences(old, new, revenue.DAILY_KEY, ["order_count", "total_revenue"]).selectExpr(
         *revenue.DAILY_KEY,
         "change_type",
         "old.order_count AS old_order_count",
@@ -96,9 +97,11 @@ def cluster_orders_table(spark: SparkSession, data_dir: str, target_file_bytes:
     usual_files = table.storage.size(extract.path("raw_orders")) // maintenance.TARGET_FILE_BYTES
     table.overwrite(extract.silver_orders().repartition(4 * max(cores, usual_files), *orders.ORDER_KEY))
 
-    size = target_file_bytes or min(maintenance.TARGET_FILE_BYTES, math.ceil((maintenance.stored_bytes(table) + 1) / cores))
+    bytes_per_core = maintenance.stored_bytes(table) // cores + 1
+    size = target_file_bytes or min(maintenance.TARGET_FILE_BYTES, bytes_per_core)
     maintenance.compact(table, [F.col("channel_group"), utc_day("order_date")], orders.ORDER_KEY, size)
-    return table.read().selectExpr("order_id", "order_date", "channel_group", "total_amount", "_metadata.file_name AS data_file")
+    data_file = F.col("_metadata.file_name").alias("data_file")
+    return table.read().select("order_id", "order_date", "channel_group", "total_amount", data_file)
 
 
 def check_table_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

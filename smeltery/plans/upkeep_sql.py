@@ -13,7 +13,8 @@ from smeltery.plans.sales_sql import (
 )
 
 BUILD_GOLD_LAYER = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count, coalesce({money('t.' + column)}, 0) AS revenue FROM ({rows}) t"
+    f"""SELECT '{name}' AS table_name, count(*) AS row_count, coalesce({money("t." + column)}, 0) AS revenue
+    FROM ({rows}) t"""
     for name, column, rows in [
         ("gold_daily_revenue", "total_revenue", DAILY_REVENUE),
         ("gold_product_performance", "revenue", PRODUCT_PERFORMANCE),

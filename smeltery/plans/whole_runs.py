@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.execution import in_parallel
 from smeltery.jobs import change_feed, declared, end_to_end, names
-from smeltery.plans.extract import Extract, after_each_delivery
+from smeltery.plans.extract import Extract
 from smeltery.retail.changes import order_overview
-from smeltery.sources.archive import Redelivery
+from smeltery.streaming.replay import FileReplay, after_each_delivery
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +31,12 @@ def refresh_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change files after each delivery, and return each order's state with a digest of its history."""
     extract = Extract(spark, data_dir)
-    files, target = extract.redelivery("change_file_lines"), extract.workspace()
+    files, target = extract.replay_files("change_file_lines"), extract.workspace()
     after_each_delivery(lambda: change_feed.apply_change_feed(files.folder, target), files)
     return order_overview(target[names.ORDER_STATE].read(), target[names.ORDER_HISTORY].read())
 
 
-def _sources(extract: Extract) -> tuple[names.Sources, list[Redelivery]]:
+def _sources(extract: Extract) -> tuple[names.Sources, list[FileReplay]]:
     archives = ("order_file_lines", "event_file_lines", "change_file_lines")
-    arrivals = in_parallel(extract.spark, *(partial(extract.redelivery, archive) for archive in archives))
+    arrivals = in_parallel(extract.spark, *(partial(extract.replay_files, archive) for archive in archives))
     return names.Sources(*(files.folder for files in arrivals), extract.path("product_catalog")), arrivals

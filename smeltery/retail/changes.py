@@ -65,10 +65,8 @@ def status_backlog(timeline: DataFrame) -> DataFrame:
     """
     weight = (~F.col(scd.DELETED)).cast("int")
     moves = F.stack(F.lit(2), utc_day(scd.START), weight, utc_day(scd.END), -weight).alias("day", "move")
-    balances, last_day = settle_and_measure(
-        timeline.select("status", moves).where("day IS NOT NULL").groupBy("status", "day").agg(F.sum("move").alias("move")),
-        F.max("day"),
-    )
+    daily_moves = timeline.select("status", moves).where("day IS NOT NULL").groupBy("status", "day")
+    balances, last_day = settle_and_measure(daily_moves.agg(F.sum("move").alias("move")), F.max("day"))
     by_day = Window.partitionBy("status").orderBy("day")
     until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day))
     return (
@@ -102,7 +100,9 @@ def reconcile_with_orders(changes: DataFrame, orders: DataFrame) -> DataFrame:
     feed = scd.latest_changes(changes, ORDER_CHANGES).selectExpr(
         "order_id", scd.DELETED, "status AS feed_status", "total_amount AS feed_amount"
     )
-    silver = orders.selectExpr("order_id", "true AS in_silver", "status AS silver_status", "total_amount AS silver_amount")
+    silver = orders.selectExpr(
+        "order_id", "true AS in_silver", "status AS silver_status", "total_amount AS silver_amount"
+    )
     deleted, in_silver = F.col(scd.DELETED), F.col("in_silver").isNotNull()
     agrees = F.expr("feed_status <=> silver_status") & (F.expr("abs(feed_amount - silver_amount)") < _SAME_AMOUNT)
     verdict = (

@@ -2,13 +2,14 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.execution import in_parallel, settle_and_measure
-from smeltery.functions.dates import utc_day
+from smeltery.functions.dates import period_start, utc_day
+from smeltery.functions.exact import ratio
 from smeltery.functions.labels import by_threshold
-from smeltery.operators.ranking import with_approximate_tiles, with_tiles
+from smeltery.operators.ranking import approximate_tiles, with_tiles
 from smeltery.retail.revenue import measures
 
 # The least RFM score of each segment above Lost.
@@ -43,7 +44,9 @@ def customer_segments(orders: DataFrame, as_of: date | None = None) -> DataFrame
 
 def approximate_segments(orders: DataFrame, as_of: date | None = None) -> DataFrame:
     """Like `customer_segments`, but by estimated boundaries. Equal values get equal scores."""
-    return _with_segment(with_approximate_tiles(customer_measures(orders, as_of), _merits(), _SCORES_PER_MEASURE))
+    customers, merits = customer_measures(orders, as_of), _merits()
+    scores = approximate_tiles(customers, merits.values(), _SCORES_PER_MEASURE)
+    return _with_segment(customers.withColumns(dict(zip(merits, scores))))
 
 
 def segment_sizes(segments: DataFrame) -> DataFrame:
@@ -67,6 +70,24 @@ def segment_migration(orders: DataFrame, since: datetime) -> DataFrame:
     )
 
 
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Retention: of the customers whose first fulfilled order fell in a month, how many bought in each later one.
+
+    Orders are reduced to one row per customer and month first, so the calendar bounds both windows.
+    """
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return (
+        orders.where(F.col("is_fulfilled"))
+        .groupBy("customer_id", period_start(utc_day("order_date"), "month").alias("month"))
+        .agg(*measures(orders="orders"))
+        .withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("customers"), F.sum("orders").alias("orders"))
+        .withColumn("retention_rate", ratio("customers", cohort_size, 4))
+    )
+
+
 def _merits() -> dict[str, Column]:
     """For each score, the value of which more is better."""
     return {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}

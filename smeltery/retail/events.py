@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, TimestampType
 
-from smeltery.execution import settle
 from smeltery.functions.dates import utc_day
 from smeltery.functions.exact import ratio
 from smeltery.functions.sketches import distinct_sketch
 from smeltery.operators.dedup import keep_latest
-from smeltery.operators.joins import join_null_safe
+from smeltery.operators.joins import Lookup, join_null_safe
 from smeltery.operators.quality import Rule, is_valid, one_of, present
-from smeltery.operators.shaping import conform, lift
+from smeltery.operators.shaping import computed_once, conform, lift
 from smeltery.retail.formats import EVENT, KNOWN_CODES, record
 from smeltery.sources.provenance import INGESTED_AT
 
@@ -35,7 +34,9 @@ ACTIVITY_KEY = ("event_date", "event_type", "device_type")
 
 _RENAMED = {"price": "unit_price"}
 _NESTED_PATHS = {
-    _RENAMED.get(name, name): f"{parent}.{name}" for parent in ("user", "product") for name in EVENT[parent].dataType.names
+    _RENAMED.get(name, name): f"{parent}.{name}"
+    for parent in ("user", "product")
+    for name in EVENT[parent].dataType.names
 }
 
 
@@ -46,7 +47,7 @@ def flat_events(bronze: DataFrame, *, strict: bool = False) -> DataFrame:
 
 def valid_events(bronze: DataFrame) -> DataFrame:
     """The flat rows that have an id, a user and a time, repeats included."""
-    return flat_events(bronze).where(is_valid(EVENT_RULES))
+    return computed_once(flat_events(bronze), ["event_time"]).where(is_valid(EVENT_RULES))
 
 
 def clean_events(bronze: DataFrame, through: str | None = None) -> DataFrame:
@@ -100,24 +101,24 @@ def session_funnel(events: DataFrame) -> DataFrame:
     """
     session, kind, time = ["user_id", "session_id"], F.col("event_type"), F.col("event_time")
     steps = events.where(F.col("session_id").isNotNull() & kind.isin(VIEW, CART, PURCHASE))
-    sessions = settle(
+    journeys = (
         steps.groupBy(*session)
         .agg(
             F.min(F.when(kind == VIEW, F.struct(time, "event_id", "device_type"))).alias("view"),
+            F.count_if(kind == CART).alias("additions"),
             F.max(F.when(kind == CART, time)).alias("last_cart"),
             F.max(F.when(kind == PURCHASE, time)).alias("last_purchase"),
         )
         .where("view IS NOT NULL")
-        .selectExpr(*session, "view.device_type", "view.event_time AS first_view", "last_cart", "last_purchase")
+        .selectExpr("* EXCEPT (view)", "view.device_type", "view.event_time AS first_view")
         .withColumn("event_date", utc_day("first_view"))
     )
-    started = sessions.groupBy(*FUNNEL_KEY).agg(
+    sessions = Lookup(journeys, session, weight="additions")
+    started = sessions.facts.groupBy(*FUNNEL_KEY).agg(
         F.count("*").alias("sessions"), F.expr("count_if(last_cart >= first_view)").alias("cart_sessions")
     )
     finished = (
-        steps.where(kind == CART)
-        .select(*session, time)
-        .join(sessions.where("last_purchase >= first_view"), session)
+        sessions.attach(steps.where(kind == CART).select(*session, "event_id", time))
         .where("event_time BETWEEN first_view AND last_purchase")
         .groupBy(*FUNNEL_KEY)
         .agg(F.count_distinct(*session).alias("purchase_sessions"))

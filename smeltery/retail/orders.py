@@ -9,7 +9,7 @@ from smeltery.functions.labels import by_membership, by_threshold
 from smeltery.operators import quality
 from smeltery.operators.dedup import keep_latest
 from smeltery.operators.quality import Rule, one_of, positive, present
-from smeltery.operators.shaping import conform
+from smeltery.operators.shaping import computed_once, conform
 from smeltery.retail.formats import KNOWN_CODES, ORDER, ORDER_WITH_DISCOUNT
 from smeltery.sources.provenance import INGESTED_AT
 
@@ -30,6 +30,7 @@ ORDER_RULES = (
     Rule("known_channel", "channel", one_of(KNOWN_CODES["channel"]), "warn"),
 )
 
+_CONVERTED = ("quantity", "unit_price", "total_amount", "order_date")
 # The Bronze columns under each kind of quality check.
 _CHECKED_FOR_NULL = ("order_id", "customer_id", "product_id", "total_amount", "order_date")
 _CHECKED_FOR_SIGN = ("quantity", "unit_price")
@@ -38,8 +39,8 @@ _CHECKED_FOR_CODE = ("status", "payment_type", "channel")
 
 def typed_orders(bronze: DataFrame, *, strict: bool = False) -> DataFrame:
     """Every Bronze row with numbers and time converted. It takes Bronze as text or already typed."""
-    already_double = {name: finite(F.col(name)) for name, kind in bronze.dtypes if kind == "double" and name in ORDER.names}
-    return conform(bronze.withColumns(already_double), ORDER_WITH_DISCOUNT, strict=strict)
+    doubles = {name: finite(F.col(name)) for name, kind in bronze.dtypes if kind == "double" and name in _CONVERTED}
+    return conform(bronze.withColumns(doubles), ORDER_WITH_DISCOUNT, strict=strict)
 
 
 def with_business_columns(orders: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def with_business_columns(orders: DataFrame) -> DataFrame:
 
 def valid_orders(bronze: DataFrame) -> DataFrame:
     """The typed rows that pass the drop rules, repeats included."""
-    return typed_orders(bronze).where(quality.is_valid(ORDER_RULES))
+    return _for_validation(bronze).where(quality.is_valid(ORDER_RULES))
 
 
 def clean_orders(bronze: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def clean_sales(bronze: DataFrame) -> DataFrame:
     Those columns only break ties between rows that agree in all earlier ones, so the rest is the same.
     """
     wanted = ORDER.names[: ORDER.names.index("channel") + 1]
-    return with_business_columns(keep_latest(valid_orders(bronze).select(*wanted, INGESTED_AT), ORDER_KEY, [INGESTED_AT]))
+    candidates = valid_orders(bronze).select(*wanted, INGESTED_AT)
+    return with_business_columns(keep_latest(candidates, ORDER_KEY, [INGESTED_AT]))
 
 
 def rejected_orders(bronze: DataFrame) -> DataFrame:
@@ -89,18 +91,27 @@ def rejected_orders(bronze: DataFrame) -> DataFrame:
 
 
 def quality_metrics(bronze: DataFrame) -> DataFrame:
-    """The violations of each Bronze check. Junk text is neither null nor a number, so it violates none."""
+    """The violations of each Bronze check.
+
+    Junk text is neither null nor a number, so it violates none. A column that no file has sent is null.
+    """
+    prepared = [field for field in ORDER if field.name in _CHECKED_FOR_SIGN or field.name not in bronze.columns]
     checks = [
         *(Rule(f"not_null:{name}", name, present) for name in _CHECKED_FOR_NULL),
         *(Rule(f"positive:{name}", name, positive) for name in _CHECKED_FOR_SIGN),
         *(Rule(f"accepted_values:{name}", name, one_of(KNOWN_CODES[name])) for name in _CHECKED_FOR_CODE),
     ]
-    return quality.count_violations(conform(bronze, [ORDER[name] for name in _CHECKED_FOR_SIGN]), checks)
+    return quality.count_violations(conform(bronze, prepared), checks)
+
+
+def load_alerts(bronze: DataFrame, margin: float = 0.1, min_rows: int = 3) -> DataFrame:
+    """The loads that lack the values of a column far more often than usual. Totals over all loads hide those."""
+    return quality.null_surges(bronze, INGESTED_AT, ORDER.names, margin, min_rows)
 
 
 def load_accounting(bronze: DataFrame, late_after_hours: int = 48) -> DataFrame:
     """Per load, how many rows were invalid, kept or superseded, and how many valid ones came late."""
-    rows, is_valid = typed_orders(bronze), quality.is_valid(ORDER_RULES)
+    rows, is_valid = _for_validation(bronze), quality.is_valid(ORDER_RULES)
     is_late = F.unix_micros(INGESTED_AT) - F.unix_micros("order_date") > late_after_hours * 3600 * 10**6
     loads = rows.groupBy(INGESTED_AT).agg(
         F.count("*").alias("rows_in"),
@@ -127,3 +138,7 @@ def load_accounting(bronze: DataFrame, late_after_hours: int = 48) -> DataFrame:
             "rows_late",
         )
     )
+
+
+def _for_validation(bronze: DataFrame) -> DataFrame:
+    return computed_once(typed_orders(bronze), [rule.column for rule in ORDER_RULES if rule.column in _CONVERTED])

@@ -7,7 +7,7 @@ from smeltery.execution import settle
 from smeltery.functions.dates import period_start, utc_day, utc_midnight
 from smeltery.functions.exact import ratio, total
 from smeltery.operators.dedup import keep_latest
-from smeltery.operators.joins import join_null_safe
+from smeltery.operators.joins import Lookup
 from smeltery.operators.ranking import top_ranks, with_rank
 from smeltery.operators.shaping import stack
 from smeltery.retail.events import CART, VIEW
@@ -62,10 +62,14 @@ def product_performance(orders: DataFrame, products: DataFrame, top: int | None
     the aggregation, where a best seller is one row per quarter instead of a hot key.
     """
     sales = settle(quarterly_sales(orders))
-    ranked = with_rank(sales, _PEERS, "revenue", _RANK) if top is None else top_ranks(sales, _PEERS, "revenue", _RANK, top)
-    categories = sales.groupBy(*_PEERS).agg(total("revenue").alias("category_revenue"))
+    if top is None:
+        ranked = with_rank(sales, _PEERS, "revenue", _RANK)
+    else:
+        ranked = top_ranks(sales, _PEERS, "revenue", _RANK, top)
+    categories = sales.groupBy(*_PEERS).agg(total("revenue").alias("category_revenue"), F.count("*").alias("peers"))
     return (
-        join_null_safe(ranked, categories, _PEERS)
+        Lookup(categories, _PEERS, weight="peers")
+        .attach(ranked)
         .join(stock_levels(products), "product_id", "left")
         .select(*sales.columns, "current_stock", _RANK, ratio("revenue", "category_revenue", 4).alias("category_share"))
     )

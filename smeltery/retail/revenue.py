@@ -59,7 +59,8 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
 def daily_channel_revenue(orders: DataFrame) -> DataFrame:
     """Orders, revenue, customers and fulfilment by day and channel group."""
     figures = measures(orders="orders", revenue="revenue", customers="customers")
-    return by_day(orders).groupBy(*CHANNEL_DAY_KEY).agg(*figures, true_share("is_fulfilled", 4).alias("fulfillment_rate"))
+    fulfilment = true_share("is_fulfilled", 4).alias("fulfillment_rate")
+    return by_day(orders).groupBy(*CHANNEL_DAY_KEY).agg(*figures, fulfilment)
 
 
 def quarterly_channel_revenue(orders: DataFrame) -> DataFrame:
@@ -93,9 +94,9 @@ def latest_month(orders: DataFrame) -> date | None:
     return orders.agg(period_start(utc_day(F.max("order_date")), "month")).first()[0]
 
 
-def in_month(orders: DataFrame, month: date) -> DataFrame:
-    """The orders of the month that begins on `month`. The filter is a time range, which a scan can use."""
-    first_day = F.lit(month)
+def in_month(orders: DataFrame, month: date | None) -> DataFrame:
+    """The orders of the month that begins on `month`, if any. The filter is a time range, which a scan can use."""
+    first_day = F.lit(month).cast("date")
     placed = F.col("order_date")
     return orders.where((placed >= utc_midnight(first_day)) & (placed < utc_midnight(F.add_months(first_day, 1))))
 

@@ -1,0 +1,186 @@
+"""Made-up shop data of any size, for demonstrations and load tests.
+
+Every value is a hash of the seed, the name of its field and the number of its row. So rows are made in
+parallel, and come out the same on every run and on any number of executors.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from smeltery.functions.dates import utc_day
+from smeltery.functions.labels import by_threshold
+from smeltery.retail.formats import KNOWN_CODES, ORDER, ORDER_WITH_DISCOUNT
+
+# Invented words from which names and places are put together.
+_CATEGORIES = ("Bath", "Garden", "Kitchen", "Lighting", "Luggage", "Workshop")
+_MATERIALS = ("Birch", "Brass", "Canvas", "Clay", "Linen", "Slate", "Wicker")
+_ARTICLES = ("Basket", "Bowl", "Caddy", "Hook", "Rack", "Stand", "Tray")
+_TOWNS = ("Ashmere", "Brindlewick", "Corvale", "Dunhollow", "Elmstow", "Farrowgate")
+_STATES = ("CA", "FL", "IL", "MA", "NY", "OH", "TX", "WA")
+_COUNTRIES = ("BR", "CA", "DE", "IN", "JP", "US")
+
+# The codes of the click stream, per field.
+_EVENT_CODES = {
+    "event_type": KNOWN_CODES["event_type"],
+    "platform": ("web", "ios_app", "android_app"),
+    "device_type": ("mobile", "desktop", "tablet"),
+    "browser": ("Chrome", "Safari", "Firefox", "Edge"),
+    "referrer": ("direct", "newsletter", "search_ad", "social", None),
+}
+_EVENTS_PER_SESSION = 8
+# The least of a hundred equally likely numbers that makes a change a delete, or else an update.
+_OPERATION_FROM = {"DELETE": 86, "UPDATE": 51}
+_MILLIS_PER_CHANGE = 5_000
+
+
+@dataclass(frozen=True)
+class SampleShop:
+    """A shop with so many `products` and `customers`. Rows are asked for by a range of their numbers."""
+
+    spark: SparkSession
+    seed: int = 0
+    products: int = 200
+    customers: int = 5_000
+
+    def orders(self, numbers: range, start: datetime, days: int = 90, *, with_discount: bool = False) -> DataFrame:
+        """Valid orders, placed within `days` of `start`, at up to 15% off or above the list price."""
+        customer, product = self._draw("customer", 1, self.customers), self._product()
+        quantity = self._draw("quantity", 1, 5).cast("int")
+        cents = F.round(product["price"] * self._draw("markup", 85, 115))
+        rows = self._rows(numbers).withColumns(
+            {
+                "order_id": _order_id(F.col("id")),
+                "customer_id": _customer_id(customer),
+                **product,
+                "quantity": quantity,
+                "unit_price": cents / 100,
+                "total_amount": cents * quantity / 100,
+                "order_date": F.timestamp_seconds(self._second_within(start, days)),
+                **{name: self._pick(name, KNOWN_CODES[name]) for name in ("status", "payment_type", "channel")},
+                "customer_email": F.format_string("buyer%d@shop.example", customer),
+                "customer_city": self._pick("town", _TOWNS, customer),
+                "customer_state": self._pick("state", _STATES, customer),
+                "discount_pct": (5 * self._draw("discount", 0, 4)).cast("int"),
+            }
+        )
+        return rows.select((ORDER_WITH_DISCOUNT if with_discount else ORDER).names)
+
+    def events(self, numbers: range, start: datetime, days: int = 30) -> DataFrame:
+        """Nested click events. Runs of consecutive numbers form sessions, a second apart."""
+        session = F.expr(f"id div {_EVENTS_PER_SESSION}")
+        visitor = self._draw("visitor", 1, 2 * self.customers, session)
+        second = self._second_within(start, days, session) + F.col("id") % _EVENTS_PER_SESSION
+
+        def code(name: str, of: Column | str = "id") -> Column:
+            return self._pick(name, _EVENT_CODES[name], of)
+
+        user = _struct(
+            user_id=F.format_string("USR%09d", visitor),
+            session_id=F.hex(F.xxhash64(F.lit(self.seed), session)),
+            device_type=code("device_type", session),
+            browser=code("browser", visitor),
+            country=self._pick("country", _COUNTRIES, visitor),
+            city=self._pick("town", _TOWNS, visitor),
+        )
+        event = _struct(
+            event_id=F.format_string("EVT%012d", "id"),
+            event_type=code("event_type"),
+            event_time=F.timestamp_seconds(second),
+            platform=code("platform", session),
+            user=user,
+            product=_struct(**self._product(), in_stock=self._draw("in_stock", 1, 4) > 1),
+            search_query=F.when(code("event_type") == "search", F.lower(self._pick("search", _ARTICLES))),
+            referrer=code("referrer", session),
+        )
+        return self._rows(numbers).select(F.inline(F.array(event)))
+
+    def catalog(self, as_of: datetime) -> DataFrame:
+        """One to three supplier offers for every product, last updated in the half year before `as_of`."""
+        suppliers = F.sequence(F.lit(1), self._draw("suppliers", 1, 3))
+        offers = self._rows(range(1, self.products + 1)).withColumn("offer", F.explode(suppliers))
+        offer, product = F.struct("id", "offer"), self._product(F.col("id"))
+        supplier = self._draw("supplier", 0, 299) * 3 + F.col("offer")
+        base_price = product.pop("price")
+        row = _struct(
+            **product,
+            base_price=base_price,
+            supplier_id=F.format_string("SUP%04d", supplier),
+            supplier_name=F.concat(self._pick("town", _TOWNS, supplier), F.lit(" Trading")),
+            warehouse_qty=self._draw("stock", 0, 500, offer),
+            reorder_point=self._draw("reorder", 20, 100, offer),
+            lead_days=self._draw("lead", 3, 30, offer),
+            is_active=self._draw("active", 1, 4, offer) > 1,
+            last_updated=utc_day(F.timestamp_seconds(self._second_within(as_of, -180, offer))).cast("string"),
+            weight_kg=self._draw("weight", 10, 1000) / 100,
+            country_origin=self._pick("country", _COUNTRIES, supplier),
+        )
+        return offers.select(F.inline(F.array(row)))
+
+    def changes(self, numbers: range, start: datetime, orders: int = 2_000) -> DataFrame:
+        """Change envelopes for the first `orders` orders. Commit times rise with the number, from `start` at 0.
+
+        Operations are drawn independently, so an update or delete may well precede its insert.
+        """
+        operation = by_threshold(self._draw("operation", 1, 100), _OPERATION_FROM, otherwise="INSERT")
+        slot = F.unix_millis(F.lit(start)) + F.col("id") * _MILLIS_PER_CHANGE
+        committed = slot + self._draw("jitter", 0, _MILLIS_PER_CHANGE - 1)
+        order = self._draw("order", 0, orders - 1)
+
+        def image(side: str) -> Column:
+            return _struct(
+                order_id=_order_id(order),
+                customer_id=_customer_id(self._draw("customer", 1, self.customers, order)),
+                status=self._pick(f"{side} status", KNOWN_CODES["status"]),
+                total_amount=self._draw(f"{side} amount", 1_000, 50_000) / 100,
+                updated_at=F.timestamp_millis(committed),
+            )
+
+        envelope = _struct(
+            op=operation,
+            ts_ms=committed,
+            before=F.when(operation != "INSERT", image("before")),
+            after=F.when(operation != "DELETE", image("after")),
+            source=_struct(db=F.lit("sample_shop"), schema=F.lit("sales"), table=F.lit("orders")),
+        )
+        return self._rows(numbers).select(F.inline(F.array(envelope)))
+
+    def _rows(self, numbers: range) -> DataFrame:
+        return self.spark.range(numbers.start, numbers.stop, numbers.step)
+
+    def _draw(self, field: str, low: int, high: int, of: Column | str = "id") -> Column:
+        """A whole number from `low` to `high` that depends only on the seed, `field` and `of`."""
+        return F.pmod(F.xxhash64(F.lit(self.seed), F.lit(field), of), F.lit(high - low + 1)) + low
+
+    def _pick(self, field: str, choices: Sequence[str | None], of: Column | str = "id") -> Column:
+        return F.get(F.lit(list(choices)), self._draw(field, 0, len(choices) - 1, of).cast("int"))
+
+    def _second_within(self, start: datetime, days: int, of: Column | str = "id") -> Column:
+        first, last = sorted((0, days * 86_400))
+        return F.unix_seconds(F.lit(start)) + self._draw("second", first, last - 1, of)
+
+    def _product(self, number: Column | None = None) -> dict[str, Column]:
+        """The fields of product `number`, or of a drawn one. They agree in orders, events and catalog."""
+        number = self._draw("product", 1, self.products) if number is None else number
+        words = self._pick("material", _MATERIALS, number), self._pick("article", _ARTICLES, number)
+        return {
+            "product_id": F.format_string("P%07d", number),
+            "product_name": F.concat_ws(" ", *words),
+            "category": self._pick("category", _CATEGORIES, number),
+            "price": (self._draw("price", 5, 200, number) * 100 - 1) / 100,
+        }
+
+
+def _order_id(number: Column) -> Column:
+    return F.format_string("ORD%012d", number)
+
+
+def _customer_id(number: Column) -> Column:
+    return F.format_string("CUST%09d", number)
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -13,7 +13,12 @@ from smeltery.operators import scd
 from smeltery.sinks.tables import Origin, Table, Write
 from smeltery.sinks.updates import merge_into, rewrite, same_key
 
-_VERSION = {scd.START: TimestampType(), scd.END: TimestampType(), scd.CURRENT: BooleanType(), scd.OPERATION: StringType()}
+_VERSION = {
+    scd.START: TimestampType(),
+    scd.END: TimestampType(),
+    scd.CURRENT: BooleanType(),
+    scd.OPERATION: StringType(),
+}
 _FLAG = {scd.DELETED: BooleanType()}
 
 

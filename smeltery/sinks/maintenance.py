@@ -50,7 +50,9 @@ def row_changes(table: Table) -> DataFrame:
 def measure_versions(table: Table, versions: Sequence[int], **aggregates: Column) -> DataFrame:
     """One row per version, with `aggregates` over the rows as they stood then."""
     measures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return stack(table.read(number).agg(F.lit(number).cast("bigint").alias("version"), *measures) for number in versions)
+    return stack(
+        table.read(version).agg(F.lit(version).cast("bigint").alias("version"), *measures) for version in versions
+    )
 
 
 def unused_files(table: Table, keep_versions: int = 1) -> list[str]:
@@ -64,7 +66,8 @@ def unused_files(table: Table, keep_versions: int = 1) -> list[str]:
     newest = table.latest().version
     kept = range(max(0, newest - keep_versions + 1), newest + 1)
     needed = {_folder_and_name(unquote(path)) for version in kept for path in table.read(version).inputFiles()}
-    return [path for path in table.storage.glob(table.folder, "data/*/*.parquet") if _folder_and_name(path) not in needed]
+    stored = table.storage.glob(table.folder, "data/*/*.parquet")
+    return [path for path in stored if _folder_and_name(path) not in needed]
 
 
 def _folder_and_name(path: str) -> tuple[str, ...]:

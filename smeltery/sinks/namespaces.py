@@ -10,11 +10,13 @@ from smeltery.operators.shaping import stack_labelled
 from smeltery.sinks.tables import SMALL_TABLE_ROWS, Table, Write, derived_from
 from smeltery.storage import Storage
 
+DEFAULT_NAME = "shop.retail"
+
 
 class Namespace:
     """The tables below `folder`. `name`, as `catalog.schema`, prefixes them in tags and lineage."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str = "shop.retail", small_rows: int = SMALL_TABLE_ROWS):
+    def __init__(self, spark: SparkSession, folder: str, name: str = DEFAULT_NAME, small_rows: int = SMALL_TABLE_ROWS):
         if name.count(".") != 1:
             raise ValueError(f"A namespace is named catalog.schema, not {name!r}")
         self.spark = spark
@@ -28,6 +30,10 @@ class Namespace:
             self._tables[name] = Table(self.spark, f"{self.folder}/{name}", f"{self.name}.{name}", self._small_rows)
         return self._tables[name]
 
+    def sibling(self, suffix: str) -> "Namespace":
+        """The namespace beside this one whose folder and name end in `suffix`."""
+        return Namespace(self.spark, self.folder + suffix, self.name + suffix, self._small_rows)
+
     def table_names(self) -> list[str]:
         """The names of the tables that exist, sorted."""
         names = (path.split("/")[-2] for path in Storage(self.spark).glob(self.folder, "*/log"))
@@ -37,6 +43,11 @@ class Namespace:
         """Run Spark SQL in which `{table_name}` stands for the current rows of that table."""
         return self.spark.sql(query, **{name: self[name].read() for name in _placeholders(query)})
 
+    def create_views(self) -> None:
+        """Make the current rows of every table a view of the session, for `spark.table` and plain `spark.sql`."""
+        for name in self.table_names():
+            self[name].read().createOrReplaceTempView(name)
+
     def save_query(self, name: str, query: str) -> Write:
         """Create or replace table `name` with the result of `sql(query)`."""
         return self[name].overwrite(self.sql(query), derived_from(*(self[used] for used in _placeholders(query))))
@@ -57,6 +68,7 @@ class Namespace:
                 "target_table_full_name",
                 F.lit("JOB").alias("entity_type"),
                 F.col("written_at").alias("event_time"),
+                F.col("row_count").alias("target_rows"),
             )
         )
 

@@ -11,6 +11,7 @@ readable. A table has one writer at a time. Nothing is ever deleted.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -29,6 +30,7 @@ SMALL_TABLE_ROWS = 2_000_000
 
 _HISTORY_COLUMNS = """version bigint, operation string, written_at timestamp, rows_written bigint, row_count bigint,
     metrics map<string, bigint>, input_tables array<string>, input_files array<string>"""
+_log = logging.getLogger(__name__)
 
 
 class TableNotFound(LookupError):
@@ -142,6 +144,8 @@ class Table:
 
     def history(self) -> DataFrame:
         """One row per write: version, operation, time, row counts, metrics and inputs."""
+        if not self.exists():
+            raise TableNotFound(f"{self.name} does not exist")
         return self.spark.read.schema(_HISTORY_COLUMNS).json(literal_paths([self.log_folder]))
 
     def create(self, schema: StructType, required: Sequence[str] = (), tombstone: str | None = None) -> None:
@@ -155,7 +159,7 @@ class Table:
             self.publish(blank, Output("", schema, 0), "create", Origin())
 
     def adopt(self, path: str) -> Write:
-        """Make existing Parquet data the content of the table, without copying it."""
+        """Make existing, unpartitioned Parquet data the content of the table, without copying it."""
         rows = self.spark.read.parquet(path)
         output = Output(self.storage.qualified(path), rows.schema, rows.count())
         return self.publish(_emptied(self.latest()), output, "overwrite", Origin(files=[path]))
@@ -209,6 +213,7 @@ class Table:
         )
         self.storage.publish_text(self._record_path(write.version), json.dumps(asdict(write)))
         self._newest_seen = write
+        _log.info("%s version %d: %s wrote %d rows", self.name, write.version, operation, output.rows)
         return write
 
     def _record_path(self, version: int) -> str:

@@ -1,6 +1,7 @@
 """Changing part of a stored table: upserts, conditional merges and replaced groups."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence, Set
 from dataclasses import replace
 from urllib.parse import unquote
 
@@ -48,12 +49,10 @@ def rewrite(
         stored = table.scan(base.paths, base.schema)
         hits = affected(stored.withColumn("_file", F.col("_metadata.file_name")), source)
         names = {unquote(row["_file"]) for row in hits.select("_file").distinct().collect()}
-        touched, kept = [], []
-        for path in sorted(map(unquote, stored.inputFiles())):
-            (touched if path.rsplit("/", 1)[-1] in names else kept).append(path)
+        touched, kept = _divide(table, base.paths, map(unquote, stored.inputFiles()), names)
         old_rows = table.scan(touched, base.schema)
         new_rows = change(old_rows, source).repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        rest = replace(base, paths=kept if touched else base.paths, row_count=base.row_count - old_rows.count())
+        rest = replace(base, paths=kept, row_count=base.row_count - old_rows.count())
         return table.publish(rest, table.stage(new_rows, tally), "merge", origin)
     finally:
         source.unpersist()
@@ -112,3 +111,20 @@ def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, origin: Ori
         cluster_by=groups.columns,
         origin=origin,
     )
+
+
+def _divide(table: Table, paths: Sequence[str], files: Iterable[str], hit: Set[str]) -> tuple[list[str], list[str]]:
+    """The `files` whose name is in `hit`, and what is left of `paths`. A folder without a hit stays one path."""
+    by_folder, whole = defaultdict(list), set(paths)
+    for file in sorted(files):
+        folder, name = file.rsplit("/", 1)
+        by_folder[folder].append(name)
+    touched, kept = [], []
+    for folder, names in by_folder.items():
+        folder = table.storage.qualified(folder)
+        if folder in whole and hit.isdisjoint(names):
+            kept.append(folder)
+        else:
+            touched += [f"{folder}/{name}" for name in names if name in hit]
+            kept += [f"{folder}/{name}" for name in names if name not in hit]
+    return touched, kept

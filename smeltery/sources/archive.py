@@ -1,39 +1,36 @@
-"""An archive of delivered text files, kept as a table of lines: auditing it, and delivering it again.
+"""Audits of delivered text files that are archived as a table of lines.
 
 The table has the columns `file_name`, `line_no`, `delivery_no` and `line_text`. A file belongs to the
 lowest delivery among its lines.
 """
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from smeltery.execution import scratch_folder, settle, settle_and_measure
+from smeltery.execution import settle, settle_and_measure
+from smeltery.operators.joins import Lookup
 from smeltery.sources.delimited import NOT_BLANK, split_line
 from smeltery.sources.inference import profile_cells, profile_json, type_name
 from smeltery.sources.json_lines import object_members
-from smeltery.storage import Storage
 
-# A file name has at most 255 bytes, so the list of this many files stays below about 30 MB.
-_BROADCAST_FILES = 100_000
-LINES_PER_PIECE = 2_000_000
 
-
-def archived_files(lines: DataFrame) -> DataFrame:
-    """One row per `file_name`: its `delivery_no`, `line_count`, and first non-blank line `header_no`."""
-    files, count = settle_and_measure(
+def archived_files(lines: DataFrame) -> Lookup:
+    """Per `file_name`: its `delivery_no`, `line_count`, and first non-blank line `header_no`."""
+    return _by_file(
         lines.groupBy("file_name").agg(
             F.min("delivery_no").alias("delivery_no"),
             F.count("*").alias("line_count"),
             F.min(F.when(F.col("line_text").rlike(NOT_BLANK), F.col("line_no"))).alias("header_no"),
-        ),
-        F.count("*"),
+        )
     )
-    return F.broadcast(files) if count <= _BROADCAST_FILES else files
+
+
+def with_files(lines: DataFrame, files: Lookup | None = None) -> DataFrame:
+    """Every line with what is known about its file, by default by `archived_files`."""
+    return (files or archived_files(lines)).attach(lines.drop("delivery_no"))
 
 
 def header_drift(lines: DataFrame, separator: str) -> DataFrame:
@@ -43,9 +40,9 @@ def header_drift(lines: DataFrame, separator: str) -> DataFrame:
     """
     files = archived_files(lines)
     names = F.coalesce(F.split("line_text", rf"\Q{separator}\E"), F.array())
+    first_lines = with_files(lines, files).where("line_no = header_no").select("file_name", "line_text")
     headers = settle(
-        files.join(_with_files(lines, files).where("line_no = header_no").select("file_name", "line_text"), "file_name", "left")
-        .select("file_name", "delivery_no", names.alias("names"))
+        files.facts.join(first_lines, "file_name", "left").select("file_name", "delivery_no", names.alias("names"))
     )
     debuts = (
         headers.select(F.explode("names").alias("name"), "delivery_no")
@@ -71,21 +68,20 @@ def header_drift(lines: DataFrame, separator: str) -> DataFrame:
 
 def column_types(lines: DataFrame, separator: str) -> DataFrame:
     """Per delivery and column of delimited files: the type of its cells there, and in all deliveries so far."""
-    placed = _with_files(lines, archived_files(lines))
     text = F.col("line_text")
     headers, width = settle_and_measure(
-        placed.where("line_no = header_no").select("file_name", text),
-        F.max(F.size(F.split(text, rf"\Q{separator}\E"))),
+        with_files(lines).where("line_no = header_no"), F.max(F.size(F.split(text, rf"\Q{separator}\E")))
     )
     cells = split_line(text, separator, width or 1)
-    # A header line stays, with null cells, so that a file without data still reports its columns.
+    first_mentions = F.expr("transform(names, (name, i) -> if(array_position(names, name) = i + 1, name, NULL))")
+    files = _by_file(headers.withColumn("names", cells).withColumn("names", first_mentions).drop("line_no", text))
+    # A header line stays, without cells, so that a file without data still reports its columns.
     bound = (
-        placed.where(text.rlike(NOT_BLANK))
-        .join(headers.select("file_name", cells.alias("names")), "file_name")
-        .select("delivery_no", "names", cells.alias("cells"), F.expr("line_no > header_no").alias("is_data"))
+        with_files(lines.where(text.rlike(NOT_BLANK)), files)
+        .select("delivery_no", "names", F.when(F.expr("line_no > header_no"), cells).alias("cells"))
         .select("*", F.posexplode("names").alias("position", "column_name"))
-        .where("array_position(names, column_name) = position + 1")
-        .selectExpr("delivery_no", "column_name", "if(is_data, cells[position], NULL) AS cell")
+        .where("column_name <> ''")
+        .selectExpr("delivery_no", "column_name", "nullif(get(cells, position), '') AS cell")
     )
     so_far = Window.partitionBy("column_name").orderBy("delivery_no")
     return profile_cells(bound, ["delivery_no", "column_name"]).select(
@@ -99,7 +95,7 @@ def column_types(lines: DataFrame, separator: str) -> DataFrame:
 
 def json_field_types(lines: DataFrame, hints: Mapping[str, DataType]) -> DataFrame:
     """Per field of JSON files: when it first came, its inferred type, and its type after `hints`."""
-    objects = _with_files(lines, archived_files(lines)).where(object_members(F.col("line_text")).isNotNull())
+    objects = with_files(lines).where(object_members(F.col("line_text")).isNotNull())
     dotted = F.array_join("path", ".")
     pinned = [F.when(dotted == path, data_type.simpleString()) for path, data_type in hints.items()]
     return profile_json(objects, "line_text", F.col("delivery_no")).select(
@@ -112,51 +108,5 @@ def json_field_types(lines: DataFrame, hints: Mapping[str, DataType]) -> DataFra
     )
 
 
-class Redelivery:
-    """Turns an archive back into files and lets them land in `folder`, one delivery at a time.
-
-    That serves to rebuild tables from scratch, or to try a changed job on what really arrived.
-
-    Only one task can write a file. So a file of more than `lines_per_piece` lines is written as
-    several of the same name in numbered subfolders, each with the header if `has_header`.
-    """
-
-    def __init__(self, lines: DataFrame, folder: str, has_header: bool, lines_per_piece: int = LINES_PER_PIECE):
-        self.folder = folder
-        self._storage = Storage(lines.sparkSession)
-        self._waiting = scratch_folder(lines.sparkSession)
-        pieces = F.ceil(F.col("line_count") / lines_per_piece)
-        in_every_piece = F.lit(has_header) & (F.col("line_no") == F.col("header_no"))
-        own_piece = F.pmod(F.xxhash64("line_no"), pieces)
-        targets = F.when(in_every_piece, F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(own_piece))
-        layout = ["delivery_no", "file_name", "piece"]
-        (
-            _with_files(lines, archived_files(lines))
-            .select("delivery_no", "file_name", F.explode(targets).alias("piece"), "line_no", "line_text")
-            .repartition(*layout)
-            .sortWithinPartitions(*layout, "line_no")
-            .drop("line_no")
-            .write.partitionBy(*layout)
-            .option("maxRecordsPerFile", 0)
-            .text(self._waiting)
-        )
-        self._storage.make_folder(folder)
-        self.deliveries = sorted(int(_value(path)) for path in self._storage.glob(self._waiting, "delivery_no=*"))
-
-    def land(self, delivery: int | None = None) -> None:
-        """Move the files of one delivery, or all that are still waiting, into the landing folder."""
-        waiting = self._storage.glob(self._waiting, f"delivery_no={'*' if delivery is None else delivery}/*/*/part-*")
-        with ThreadPoolExecutor(16) as pool:
-            list(pool.map(self._land_file, waiting))
-
-    def _land_file(self, path: str) -> None:
-        name, piece = map(_value, path.split("/")[-3:-1])
-        self._storage.move(path, f"{self.folder}/{name}" if piece == "0" else f"{self.folder}/piece-{piece}/{name}")
-
-
-def _with_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    return lines.drop("delivery_no").join(files, "file_name")
-
-
-def _value(partition_folder: str) -> str:
-    return unquote(partition_folder.rsplit("=", 1)[1])
+def _by_file(facts: DataFrame) -> Lookup:
+    return Lookup(facts, ["file_name"], weight="line_count")

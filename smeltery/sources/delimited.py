@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from smeltery.functions.columns import quoted
+from smeltery.functions.columns import let, quoted
 from smeltery.functions.conversion import convert
 from smeltery.operators.shaping import conform, stack
 from smeltery.schemas import add_fields, no_rows, sent_name, widen
@@ -36,10 +36,14 @@ Header = tuple[str, ...]
 
 
 def split_line(line: Column, separator: str, width: int) -> Column:
-    """The first `width` cells of a line as an array, parsed as in a file; empty and missing cells are null."""
+    """At least the first `width` cells that a line has, as an array. An empty cell is null or empty text.
+
+    Only a line with a quote needs the CSV parser; the others are simply split.
+    """
     names = [f"c{position}" for position in range(width)]
-    cells = F.from_csv(line, ", ".join(f"{name} string" for name in names), _dialect(separator))
-    return F.array(*(cells[name] for name in names))
+    record = F.from_csv(line, ", ".join(f"{name} string" for name in names), _dialect(separator))
+    unquoted = let(record, lambda cells: F.array(*(cells[name] for name in names)))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, re.escape(separator)))
 
 
 def group_by_header(

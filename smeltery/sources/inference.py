@@ -32,7 +32,8 @@ def type_name(bits: Column | str) -> Column:
 def profile_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of text values `cell`: the count `filled_cells`, and `type_bits`, null if none is filled."""
     cell = F.col("cell")
-    bits = F.when(cell.isNull(), None)
+    # Numbers and dates begin with a space, sign, point or digit, all of which sort before the colon.
+    bits = F.when(cell.isNull(), None).when(cell >= ":", _BITS["string"])
     for name in ("int", "bigint", "double", "timestamp"):
         bits = bits.when(convert(cell, TYPES[name]).isNotNull(), _BITS[name])
     return cells.groupBy(*by).agg(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
 from smeltery.execution import Tally
+from smeltery.functions.columns import let
 from smeltery.functions.conversion import convert
 from smeltery.schemas import add_fields, leaf_paths, sent_name, widen
 from smeltery.sinks.tables import Output, Table
@@ -23,17 +24,18 @@ from smeltery.storage import literal_paths
 
 _MEMBERS = MapType(StringType(), StringType())
 _HAS_UNKNOWN = "_has_unknown_fields"
+_UNKNOWN_ROWS = "rows_with_unknown_fields"
 
 
 def object_members(line: Column) -> Column:
     """The members of `line` as a map of texts; null unless the line is exactly one complete JSON object.
 
-    The parser stops at the end of the first value. Brackets around the line make it read on, so that
-    it notices a second object or trailing junk.
+    The parser stops at the end of the first value. Making the line the first of two array elements has it
+    read on, so that it notices a second object or trailing junk.
     """
-    bracketed = F.concat(F.lit("["), line, F.lit("]"))
+    bracketed = F.concat(F.lit("["), line, F.lit(",null]"))
     objects = F.from_json(bracketed, "array<map<string, string>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(objects) == 1, F.get(objects, 0))
+    return let(objects, lambda found: F.when((F.size(found) == 2) & F.get(found, 1).isNull(), F.get(found, 0)))
 
 
 def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
@@ -53,9 +55,7 @@ def parse(lines: DataFrame, schema: StructType) -> DataFrame:
     unknown = {}
 
     def bind(record: StructType, members: Column, prefix: str) -> list[Column]:
-        names = [sent_name(member) for member in record]
-        strangers = F.map_filter(members, lambda name, text: text.isNotNull() & ~name.isin(names))
-        unknown[f"{prefix}*"] = F.when(F.size(strangers) > 0, F.to_json(strangers))
+        unknown[f"{prefix}*"] = _other_members(members, [sent_name(member) for member in record])
         values = []
         for member in record:
             value = text = members[sent_name(member)]
@@ -123,11 +123,18 @@ class JsonLines:
 
         def attempt(schema: StructType) -> Output:
             rows = parse(lines, schema).withColumn(provenance.INGESTED_AT, F.lit(ingested_at))
-            return table.stage(rows, Tally({"rows_with_unknown_fields": F.col(_HAS_UNKNOWN)}, helpers=[_HAS_UNKNOWN]))
+            return table.stage(rows, Tally({_UNKNOWN_ROWS: F.col(_HAS_UNKNOWN)}, helpers=[_HAS_UNKNOWN]))
 
         known = widen(provenance.data_fields(table.latest().schema), self.hints)
         output = attempt(known)
-        if not output.metrics["rows_with_unknown_fields"]:
+        if not output.metrics[_UNKNOWN_ROWS]:
             return output
         widened = self.discover(lines, known)
         return output if widened == known else attempt(widened)
+
+
+def _other_members(members: Column, known: list[str]) -> Column:
+    """The non-null members that are not `known`, as JSON; null if there is none. Most lines need only the key test."""
+    has_other_keys = F.size(F.array_except(F.map_keys(members), F.lit(known))) > 0
+    others = F.map_filter(members, lambda name, text: text.isNotNull() & ~name.isin(known))
+    return F.when(has_other_keys & (F.size(others) > 0), F.to_json(others))

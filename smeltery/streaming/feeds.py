@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from smeltery.schemas import no_rows
 from smeltery.sinks.tables import Origin, Table
@@ -105,11 +106,13 @@ def appended_rows(table: Table, versions: Sequence[int]) -> DataFrame | None:
     return table.scan(added, writes[-1].schema) if added else None
 
 
-def parquet_feed(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> StreamFeed:
-    """The rows of a Parquet file, or of a folder to which files are added."""
+def parquet_feed(
+    spark: SparkSession, path: str, schema: StructType | None = None, max_files_per_batch: int | None = None
+) -> StreamFeed:
+    """The rows of a Parquet file, or of a folder to which files are added. An empty folder needs a `schema`."""
     # The file source wants a folder or a pattern. Braces make a pattern of a single file's name.
     parent, name = literal_paths([path.rstrip("/")])[0].rsplit("/", 1)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).options(**_options(max_files_per_batch))
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema).options(**_options(max_files_per_batch))
     return StreamFeed(reader.parquet(f"{parent}/{{{name}}}"))
 
 
