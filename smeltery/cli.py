@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     job("bronze", "load new order and event files", lambda o: bronze.ingest_orders_and_events(o.sources, o.target))
     job("silver", "log Bronze quality and rebuild Silver", lambda o: silver.build_silver(o.sources.catalog, o.target))
     command("gold", "rebuild Gold from Silver", lambda o: gold.build_gold(o.target), "--target")
+    job("update", "take new orders through to daily revenue", lambda o: end_to_end.update_revenue(o.sources, o.target))
     job("changes", "apply new change files", lambda o: change_feed.apply_change_feed(o.sources.changes, o.target))
     job("refresh", "refresh the fully incremental flow", lambda o: declared.refresh_declared(o.sources, o.target))
     command("check", "run the table checks", lambda o: table_checks.enforce_checks(o.target), "--target")

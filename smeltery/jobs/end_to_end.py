@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from smeltery.execution import in_parallel
 from smeltery.jobs import bronze, change_feed, declared, gold, silver, table_checks
-from smeltery.jobs.names import Sources
+from smeltery.jobs.names import BRONZE_ORDERS, Sources
 from smeltery.sinks.namespaces import Namespace
+from smeltery.streaming.feeds import TableFeed
 
 
 def load_sources(sources: Sources, target: Namespace) -> None:
@@ -17,6 +18,13 @@ def load_sources(sources: Sources, target: Namespace) -> None:
     )
 
 
+def update_revenue(sources: Sources, target: Namespace) -> None:
+    """Take new order files through to daily revenue. The figures are those of a rebuild; the work is not."""
+    bronze.ingest_orders(sources.orders, target)
+    silver.upsert_orders(TableFeed(target[BRONZE_ORDERS]), target)
+    gold.update_daily_revenue(target)
+
+
 def run_all(sources: Sources, target: Namespace, declared_target: Namespace | None = None) -> DataFrame:
     """Run every task and return the report of the final checks. A failed task or check fails the run.
 

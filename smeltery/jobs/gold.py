@@ -15,8 +15,9 @@ from smeltery.operators.shaping import stack, stack_labelled
 from smeltery.retail import customers, products, revenue
 from smeltery.sinks.maintenance import TARGET_FILE_BYTES, compact
 from smeltery.sinks.namespaces import Namespace
-from smeltery.sinks.tables import Origin, Table, Write, derived_from
+from smeltery.sinks.tables import Origin, Table, Write, derived_from, following
 from smeltery.sinks.updates import merge_into, replace_groups
+from smeltery.sources.provenance import INGESTED_AT
 
 PROCESSED_AT = "_gold_timestamp"
 _REVENUE_COLUMNS = {
@@ -42,8 +43,9 @@ def build_gold(target: Namespace) -> None:
     orders = silver.read()
 
     def build_revenue() -> None:
-        daily = target[names.DAILY_REVENUE]
-        store_daily_revenue(orders, daily, derived_from(silver))
+        daily, origin = target[names.DAILY_REVENUE], following(silver)
+        # A rebuild takes place even if the table already reflects this version of Silver.
+        store_daily_revenue(orders, daily, derived_from(silver) if daily.has_taken(origin) else origin)
         refresh_latest_month(orders, daily, derived_from(silver))
         compact_daily_revenue(daily)
 
@@ -114,5 +116,22 @@ def refresh_changed_days(earlier: DataFrame, arrived: DataFrame, daily: Table, o
     return days
 
 
+def update_daily_revenue(target: Namespace) -> None:
+    """Bring daily revenue up to date with Silver by `refresh_changed_days`. The first run computes all days."""
+    silver, daily = target[names.SILVER_ORDERS], target[names.DAILY_REVENUE]
+    origin = following(silver)
+    if daily.has_taken(origin):
+        return
+    orders, seen = silver.read(origin.batch), daily.latest().last_batches.get(origin.stream)
+    if seen is None:
+        store_daily_revenue(orders, daily, origin)
+        return
+    earlier = silver.read(seen)
+    # The newest load that was seen is taken again, because it may have been seen only in part.
+    newest_load = earlier.agg(F.max(F.unix_micros(INGESTED_AT))).first()[0] or 0
+    arrived = orders.where(F.col(INGESTED_AT) >= F.timestamp_micros(F.lit(newest_load)))
+    refresh_changed_days(earlier, arrived, daily, origin)
+
+
 def _stamped_revenue(orders: DataFrame) -> DataFrame:
     return revenue.daily_revenue(orders).withColumn(PROCESSED_AT, F.current_timestamp())

@@ -25,7 +25,7 @@ def build_silver(catalog_path: str, target: Namespace) -> None:
     bronze_orders, bronze_events = target[names.BRONZE_ORDERS], target[names.BRONZE_EVENTS]
 
     def store(name: str, rows: DataFrame, origin: Origin) -> None:
-        target[name].overwrite(rows.withColumn(PROCESSED_AT, F.current_timestamp()), origin)
+        target[name].overwrite(_stamped(rows), origin)
 
     def rebuild_orders() -> None:
         rows = orders.clean_orders(bronze_orders.read()).sortWithinPartitions("order_date")
@@ -70,9 +70,13 @@ def stream_events(bronze: Feed, target: Namespace) -> None:
 def upsert_orders(bronze: Feed, target: Namespace) -> None:
     """Keep one Silver row per order by upserting each new batch. The result is that of a full rebuild."""
     silver = target[names.SILVER_ORDERS]
-    candidates = bronze.transform(orders.valid_orders).transform(orders.with_business_columns)
+    candidates = bronze.transform(orders.valid_orders).transform(orders.with_business_columns).transform(_stamped)
     silver.create(candidates.blank().schema)
     candidates.drain(
         silver.checkpoint("upserts"),
         lambda rows, origin: upsert_latest(silver, rows, orders.ORDER_KEY, [INGESTED_AT], origin),
     )
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PROCESSED_AT, F.current_timestamp())

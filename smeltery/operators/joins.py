@@ -1,20 +1,17 @@
 """Joins on grouping keys, where null is a value like any other and one key may hold most of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.execution import settle_and_measure
 from smeltery.functions.columns import all_of, quoted
+from smeltery.operators.skew import find_hot_keys, lane_count
 
 # The measured size up to which a lookup is sent to every executor.
 BROADCAST_BYTES = 32 * 2**20
-# How many rows of one key a task is given when a lookup is too large for that.
-ROWS_PER_LANE = 100_000
-# Only this many of the heaviest keys are spread over lanes, which bounds the list of them. Any other key
-# holds less than a ten-thousandth of the rows.
-_SPREAD_KEYS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,39 +24,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-class Lookup:
-    """`facts` with one row per `keys`, computed once, to be joined to the rows that they describe.
+def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key occurs in `others`, however often."""
+    return join_null_safe(rows, others.select(*keys).distinct(), keys, "left_semi")
 
-    The column `weight` says how many of those rows have the key.
-    """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], weight: str):
+class Lookup:
+    """`facts` with one row per `keys`, computed once and measured, to be joined to the many rows they describe."""
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str]):
         self.facts, self._bytes = settle_and_measure(facts, F.zeroifnull(F.sum(_row_bytes(facts))))
         self._keys = keys
-        self._weight = F.col(weight)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """The inner `join_null_safe` of `rows` with the facts, in which no task gets a whole hot key.
+    def attach(self, rows: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+        """The `join_null_safe` of `rows` with the facts, in which no task gets a whole hot key.
 
-        Small facts are broadcast. Otherwise a heavy key is copied into as many lanes as its weight calls for,
-        and each of its rows picks a lane by its own hash, so that a retried task picks the same.
+        Small facts are broadcast. Otherwise the facts of a hot key are copied into many lanes, and each of its
+        rows picks a lane by its own hash, so that a retried task picks the same.
         """
         if self._bytes <= BROADCAST_BYTES:
-            return join_null_safe(rows, F.broadcast(self.facts), self._keys)
-        heavy = F.broadcast(
-            self.facts.where(self._weight > ROWS_PER_LANE)
-            .orderBy(self._weight.desc(), *self._keys)
-            .limit(_SPREAD_KEYS)
-            .select(*self._keys, F.ceil(self._weight / ROWS_PER_LANE).alias("_lanes"))
-        )
-
-        def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-            return join_null_safe(side, heavy, self._keys, "left").withColumn("_lane", lane).drop("_lanes")
-
-        lanes = F.coalesce("_lanes", F.lit(1))
-        scattered = in_lanes(rows, F.pmod(F.xxhash64(*map(quoted, rows.columns)), lanes))
-        copied = in_lanes(self.facts, F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return join_null_safe(scattered, copied, [*self._keys, "_lane"]).drop("_lane")
+            return join_null_safe(rows, F.broadcast(self.facts), self._keys, how)
+        is_hot = find_hot_keys(rows, self._keys)
+        if is_hot is None:
+            return join_null_safe(rows, self.facts, self._keys, how)
+        lanes = F.when(is_hot, lane_count(rows)).otherwise(1)
+        scattered = rows.withColumn("_lane", F.pmod(F.hash(*map(quoted, rows.columns)), lanes))
+        copied = self.facts.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return join_null_safe(scattered, copied, [*self._keys, "_lane"], how).drop("_lane")
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:

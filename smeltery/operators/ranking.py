@@ -38,8 +38,8 @@ def with_rank(rows: DataFrame, groups: Sequence[str], value: str, name: str) ->
         .select(*band, rows_above(groups, "_band").alias("_shift"))
     )
     rank = (F.col("_shift") + rows_above(band, value) + 1).cast("int")
-    ranks = join_null_safe(steps, shifts, band).select(*groups, value, "_rows", rank.alias(name))
-    return Lookup(ranks, [*groups, value], weight="_rows").attach(rows).drop("_rows")
+    ranks = join_null_safe(steps, shifts, band).select(*groups, value, rank.alias(name))
+    return Lookup(ranks, [*groups, value]).attach(rows)
 
 
 def top_ranks(rows: DataFrame, groups: Sequence[str], value: str, name: str, ranks: int) -> DataFrame:

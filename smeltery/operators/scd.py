@@ -5,15 +5,16 @@ There are two families:
 * **Batch order** (`soft_delete_clauses`, `close_and_append`) trusts that batches arrive in commit
   order. It never revisits closed versions, and its results depend on where the batches were cut.
   `replay_state` and `replay_history` give the outcome of many batches in a single pass.
-* **Commit order** (`sequenced_state`, `splice_history`) gives the same result for any batching,
+* **Commit order** (`sequenced_state`, `Splice`) gives the same result for any batching,
   arrival order or replay. For that it keeps deletes as tombstones.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.columns import all_of
@@ -21,6 +22,7 @@ from smeltery.operators.dedup import keep_latest
 from smeltery.operators.joins import Lookup
 from smeltery.operators.merge import Clause, incoming, stored
 from smeltery.operators.shaping import stack
+from smeltery.operators.skew import per_key
 from smeltery.operators.timelines import count_overlaps, with_next
 
 DELETED = "_is_deleted"
@@ -111,10 +113,21 @@ def replay_state(changes: DataFrame, layout: ChangeLayout, batch: str) -> DataFr
     )
 
 
+def chained_log(
+    changes: DataFrame, layout: ChangeLayout, value: Column, name: str, batch: Sequence[str] = ()
+) -> DataFrame:
+    """The `change_log`, in which every change has the non-null `value` of its key's next change as `name`."""
+
+    def chain(part: DataFrame, is_hot: bool) -> DataFrame:
+        log = change_log(part, layout, batch)
+        return with_next(log, layout.keys, layout.time, value, name, batch=batch, split=is_hot)
+
+    return per_key(_essentials(usable(changes, layout), layout, *batch), layout.keys, chain)
+
+
 def timeline(changes: DataFrame, layout: ChangeLayout, batch: Sequence[str] = ()) -> DataFrame:
     """Every change as an interval that lasts until the key's next one. Deletes stay, as tombstones."""
-    log = change_log(_essentials(changes, layout, *batch), layout, batch)
-    return with_next(log, layout.keys, layout.time, F.col(layout.time), END, batch=batch).select(
+    return chained_log(changes, layout, F.col(layout.time), END, batch).select(
         *layout.keys,
         *layout.values,
         F.col(layout.time).alias(START),
@@ -161,25 +174,31 @@ def sequenced_state(changes: DataFrame, layout: ChangeLayout, state: DataFrame |
     )
 
 
-def disturbed(history: DataFrame, changes: DataFrame, layout: ChangeLayout, how: str = "left_semi") -> DataFrame:
-    """The intervals that `changes` may alter: those that end after their key's first new change.
+@dataclass(frozen=True)
+class Splice:
+    """Slotting a batch of `changes` into a stored `timeline`, however late they are."""
 
-    With `how="left_anti"`, all the others.
-    """
-    twins = {key: f"_changed_{key}" for key in layout.keys}
-    same_key = all_of(F.col(key) == F.col(twin) for key, twin in twins.items())
-    ends_later = F.col(CURRENT) | (F.col(END) > F.col(FIRST_CHANGE))
-    return history.join(first_changes(changes, layout).withColumnsRenamed(twins), same_key & ends_later, how)
+    changes: DataFrame
+    layout: ChangeLayout
 
+    def disturbed(self, history: DataFrame) -> DataFrame:
+        """The intervals that the changes may alter: those that end after their key's first new change."""
+        return self._marked(history).where("_is_disturbed").select(history.columns)
 
-def splice_history(history: DataFrame, changes: DataFrame, layout: ChangeLayout) -> DataFrame:
-    """A stored `timeline` with `changes` slotted into their places, however late they are.
+    def into(self, history: DataFrame) -> DataFrame:
+        """`history` with the changes in their places. Only the disturbed tail of each key is chained anew."""
+        layout = self.layout
+        tails = self.disturbed(history).withColumnsRenamed({START: layout.time, OPERATION: layout.operation})
+        rechained = timeline(stack([_essentials(tails, layout), _essentials(self.changes, layout)]), layout)
+        return stack([self._marked(history).where("NOT _is_disturbed").select(history.columns), rechained])
 
-    Only the disturbed tail of each changed key is chained anew.
-    """
-    tails = disturbed(history, changes, layout).withColumnsRenamed({START: layout.time, OPERATION: layout.operation})
-    rechained = timeline(stack([_essentials(tails, layout), _essentials(changes, layout)]), layout)
-    return stack([disturbed(history, changes, layout, "left_anti"), rechained])
+    @cached_property
+    def _first_changes(self) -> Lookup:
+        return Lookup(first_changes(self.changes, self.layout), self.layout.keys)
+
+    def _marked(self, history: DataFrame) -> DataFrame:
+        ends_later = F.col(FIRST_CHANGE).isNotNull() & (F.col(CURRENT) | (F.col(END) > F.col(FIRST_CHANGE)))
+        return self._first_changes.attach(history, "left").withColumn("_is_disturbed", ends_later)
 
 
 def as_of(history: DataFrame, instant: datetime) -> DataFrame:
@@ -204,12 +223,12 @@ def lateness(changes: DataFrame, layout: ChangeLayout, batch: str) -> DataFrame:
     earlier = Window.partitionBy(*layout.keys).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
     frontiers = (
         instants.groupBy(*arrival)
-        .agg(F.max(layout.time).alias("_newest"), F.count("*").alias("_instants"))
+        .agg(F.max(layout.time).alias("_newest"))
         .withColumn("_newest", F.max("_newest").over(earlier))
     )
     lag = F.unix_millis("_newest") - F.unix_millis(layout.time)
     return (
-        Lookup(frontiers, arrival, weight="_instants")
+        Lookup(frontiers, arrival)
         .attach(instants)
         .groupBy(batch)
         .agg(
@@ -223,25 +242,20 @@ def lateness(changes: DataFrame, layout: ChangeLayout, batch: str) -> DataFrame:
 
 def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose versions are damaged, with a count of each kind of fault."""
-    starts = count_overlaps(history, keys, START, END).select(
-        *keys,
-        F.col("intervals").alias("versions"),
-        (F.col("intervals") - 1).alias("repeated_starts"),
-        F.col("overlapping").alias("overlapping_versions"),
-    )
-    is_inverted = F.col(END) < F.col(START)
-    flagged = history.where(F.col(CURRENT) | is_inverted).select(
-        *keys,
-        F.col(CURRENT).cast("bigint").alias("current_versions"),
-        is_inverted.cast("bigint").alias("inverted_versions"),
-    )
-    counts = ["versions", "current_versions", "inverted_versions", "repeated_starts", "overlapping_versions"]
-    return (
-        stack([starts, flagged])
-        .groupBy(*keys)
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
-        .where("current_versions > 1 OR inverted_versions + repeated_starts + overlapping_versions > 0")
-    )
+
+    def audit(part: DataFrame, is_hot: bool) -> DataFrame:
+        flags = {"open": F.count_if(CURRENT), "inverted": F.count_if(F.col(END) < F.col(START))}
+        starts = count_overlaps(part, keys, START, END, split=is_hot, **flags)
+        return starts.groupBy(*keys).agg(
+            F.sum("intervals").alias("versions"),
+            F.sum("open").alias("current_versions"),
+            F.sum("inverted").alias("inverted_versions"),
+            F.sum(F.col("intervals") - 1).alias("repeated_starts"),
+            F.sum("overlapping").alias("overlapping_versions"),
+        )
+
+    is_damaged = "current_versions > 1 OR inverted_versions + repeated_starts + overlapping_versions > 0"
+    return per_key(history, keys, audit).where(is_damaged)
 
 
 def _essentials(changes: DataFrame, layout: ChangeLayout, *batch: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Row-by-row reshaping. Everything here works on streams as well."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +60,12 @@ def lift(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name. Columns that a frame lacks are null."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+    first, *others = frames
+    if not others:
+        return first
+    # Halving keeps the time to analyse the plan from growing with the square of the number of frames.
+    middle = len(others) // 2
+    return stack([first, *others[:middle]]).unionByName(stack(others[middle:]), allowMissingColumns=True)
 
 
 def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

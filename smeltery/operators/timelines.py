@@ -1,8 +1,8 @@
 """Windows along the timeline of a key that stay parallel when one key holds most of the rows.
 
-A window partitioned by the key alone would put that key's whole history into one task. Here a key's
-rows are cut into short spans of time. Each span is handled by itself, and only one or two rows per span
-meet in a second, small window that carries the result across the cuts.
+A window partitioned by the key alone puts that key's whole history into one task. With `split`, a key's
+rows are cut into spans of time instead. Each span is handled by itself, and only one or two of its rows
+go on to a wider window that carries the result across the cuts.
 """
 
 from collections.abc import Sequence
@@ -13,35 +13,39 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import span_number
 from smeltery.operators.joins import join_null_safe
 
-# With times in milliseconds, one key has at most 300,000 rows in a span, and at most 210,000 per year in
-# the window across spans, however large the table is.
-_SPAN_SECONDS = 300
+# With times in milliseconds, one key has at most 60,000 rows in a minute.
+_MINUTE, _DAY = 60, 86_400
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str, *, batch: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str, *, batch: Sequence[str] = (), split: bool
 ) -> DataFrame:
     """Add `value` of the key's next row as `name`; null in the key's last row.
 
     Rows are ordered by the `batch` columns, then by the timestamp `time`. That order must be free
     of ties and nulls within a key, and `value` must not be null.
     """
-    order = [*batch, time]
-    in_span = Window.partitionBy(*keys, *batch, "_span").orderBy(time)
-    # The first and last row of every span share lane null, where a last row is followed by the
-    # first row of the next span. Inner rows already know their successor and stay apart.
-    is_inner = (F.row_number().over(in_span) > 1) & F.lead("_value").over(in_span).isNotNull()
-    across_spans = Window.partitionBy(*keys, "_lane").orderBy(*order)
-    return (
-        rows.withColumns({"_span": span_number(time, _SPAN_SECONDS), "_value": value})
-        .withColumns({name: F.lead("_value").over(in_span), "_lane": F.when(is_inner, F.col("_span"))})
-        .withColumn(name, F.coalesce(name, F.lead("_value").over(across_spans)))
-        .drop("_span", "_value", "_lane")
-    )
+    if not split:
+        return rows.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(*batch, time)))
+
+    # The first and last row of a span stay in lane null, where a last row is followed by the first row
+    # of the next span. Inner rows know their successor, and leave for a lane of their own.
+    rows = rows.withColumns({"_value": value, name: F.lit(None), "_lane": F.lit(None).cast("bigint")})
+    for seconds in (_MINUTE, _DAY):
+        in_span = Window.partitionBy(*keys, *batch, "_lane", "_span").orderBy(time)
+        following = F.lead("_value").over(in_span)
+        own_lane = F.when((F.row_number().over(in_span) > 1) & following.isNotNull(), F.col("_span"))
+        rows = rows.withColumn("_span", span_number(time, seconds)).withColumns(
+            {name: F.coalesce(name, following), "_lane": F.coalesce("_lane", own_lane)}
+        )
+    across_spans = F.lead("_value").over(Window.partitionBy(*keys, "_lane").orderBy(*batch, time))
+    return rows.withColumn(name, F.coalesce(name, across_spans)).drop("_span", "_value", "_lane")
 
 
-def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per key and distinct `start`: `intervals` that start there, and how many are `overlapping`.
+def count_overlaps(
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, *, split: bool, **also: Column
+) -> DataFrame:
+    """Per key and distinct `start`: `intervals` that start there, how many are `overlapping`, and aggregates `also`.
 
     An interval overlaps if it shares an instant with another one of its key. It covers its start up
     to but not including its end; a null end never comes. Empty and inverted intervals cover nothing.
@@ -49,33 +53,36 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: s
     never = 2**63 - 1
     begin, reach = F.unix_micros(start), F.coalesce(F.unix_micros(end), F.lit(never))
     covers = reach > begin
-    starts = (
-        intervals.groupBy(*keys, start)
-        .agg(
-            F.count("*").alias("intervals"),
-            F.count_if(covers).alias("_covering"),
-            F.max(F.when(covers, reach)).alias("_reach"),
-        )
-        .withColumns({"_span": span_number(start, _SPAN_SECONDS), "_begin": F.when(F.col("_covering") > 0, begin)})
+    starts = intervals.groupBy(*keys, start).agg(
+        F.count("*").alias("intervals"),
+        F.count_if(covers).alias("_covering"),
+        F.min(F.when(covers, begin)).alias("_begin"),
+        F.max(F.when(covers, reach)).alias("_reach"),
+        *(aggregate.alias(name) for name, aggregate in also.items()),
     )
+    placed = _with_neighbours_in_spans(starts, keys, start) if split else _with_neighbours(starts, keys, start)
+    overlapping = "if(_covering > 1 OR _reach_before > _begin OR _begin_after < _reach, _covering, 0) AS overlapping"
+    return placed.select(*keys, start, "intervals", F.expr(overlapping), *also)
 
-    def with_neighbours(frame: DataFrame, partition: Sequence[str], position: str, suffix: str) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(position)
-        return frame.withColumns(
-            {
-                f"_reach_before{suffix}": F.max("_reach").over(window.rowsBetween(Window.unboundedPreceding, -1)),
-                f"_begin_after{suffix}": F.expr("lead(_begin) IGNORE NULLS").over(window),
-            }
-        )
 
-    span = [*keys, "_span"]
-    spans = starts.groupBy(*span).agg(F.max("_reach").alias("_reach"), F.min("_begin").alias("_begin"))
-    other_spans = with_neighbours(spans, keys, "_span", "_span").drop("_reach", "_begin")
-    overlaps = (
-        (F.col("_covering") > 1)
-        | (F.greatest("_reach_before", "_reach_before_span") > F.col("_begin"))
-        | (F.coalesce("_begin_after", "_begin_after_span") < F.col("_reach"))
+def _with_neighbours(starts: DataFrame, partition: Sequence[str], position: str) -> DataFrame:
+    """Add how far the earlier rows reach, and where the next row that covers anything begins."""
+    window = Window.partitionBy(*partition).orderBy(position)
+    return starts.withColumns(
+        {
+            "_reach_before": F.max("_reach").over(window.rowsBetween(Window.unboundedPreceding, -1)),
+            "_begin_after": F.expr("lead(_begin) IGNORE NULLS").over(window),
+        }
     )
-    return join_null_safe(with_neighbours(starts, span, start, ""), other_spans, span).select(
-        *keys, start, "intervals", F.when(overlaps, F.col("_covering")).otherwise(0).alias("overlapping")
+
+
+def _with_neighbours_in_spans(starts: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
+    span, starts = [*keys, "_span"], starts.withColumn("_span", span_number(start, 10 * _MINUTE))
+    extents = starts.groupBy(*span).agg(F.max("_reach").alias("_reach"), F.min("_begin").alias("_begin"))
+    outside = _with_neighbours(extents, keys, "_span").select(*span, F.struct("*").alias("_outside"))
+    return join_null_safe(_with_neighbours(starts, span, start), outside, span).withColumns(
+        {
+            "_reach_before": F.greatest("_reach_before", "_outside._reach_before"),
+            "_begin_after": F.coalesce("_begin_after", "_outside._begin_after"),
+        }
     )

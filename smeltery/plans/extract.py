@@ -1,4 +1,11 @@
-"""An extract of the shop's data: a folder with one `<name>.parquet` per table."""
+"""An extract of the shop's data: a folder with one `<name>.parquet` per table.
+
+* `raw_orders`, `raw_events`, `order_changes`: Bronze rows, with their repeats and junk.
+* `product_catalog`: one row per offer of a product by a supplier.
+* `order_file_lines`, `event_file_lines`, `change_file_lines`: delivered files, as in `sources.archive`.
+* `table_lineage`, `tag_settings`, `reader_groups`: which table was built from which, every setting of a tag,
+  and who belongs to which access group.
+"""
 
 from dataclasses import dataclass
 

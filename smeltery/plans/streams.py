@@ -57,7 +57,7 @@ def stream_upsert_orders(spark: SparkSession, data_dir: str, batches: int = 3) -
     (batch,) = approximate_tiles(extract.read("raw_orders"), [F.unix_micros(INGESTED_AT)], batches)
     target, arrivals = extract.workspace(), extract.replay_table("raw_orders", batch)
     after_each_delivery(lambda: silver.upsert_orders(arrivals.feed(), target), arrivals)
-    return target[names.SILVER_ORDERS].read()
+    return target[names.SILVER_ORDERS].read().drop(silver.PROCESSED_AT)
 
 
 def stream_approx_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from smeltery.execution import settle_and_measure
 from smeltery.functions.dates import from_epoch_millis, utc_day
 from smeltery.operators import scd
 from smeltery.operators.shaping import conform, lift
-from smeltery.operators.timelines import with_next
 from smeltery.retail.formats import record
 
 ORDER_CHANGES = scd.ChangeLayout(keys=("order_id",), values=("customer_id", "status", "total_amount", "updated_at"))
@@ -79,14 +78,12 @@ def status_backlog(timeline: DataFrame) -> DataFrame:
 
 def status_transitions(changes: DataFrame) -> DataFrame:
     """How often, for how many orders and after how long one state is followed by another."""
-    log = scd.change_log(changes, ORDER_CHANGES).select(
-        "order_id", "event_ts", F.when(F.col(scd.DELETED), "(deleted)").otherwise(F.col("status")).alias("state")
-    )
+    state = F.when(F.col(scd.DELETED), "(deleted)").otherwise(F.col("status"))
     waited_millis = (F.unix_millis("next.event_ts") - F.unix_millis("event_ts")).cast("decimal(18,0)")
     return (
-        with_next(log, ORDER_CHANGES.keys, "event_ts", F.struct("event_ts", "state"), "next")
+        scd.chained_log(changes, ORDER_CHANGES, F.struct("event_ts", state.alias("state")), "next")
         .where(F.col("next").isNotNull())
-        .groupBy(F.col("state").alias("from_state"), F.col("next.state").alias("to_state"))
+        .groupBy(state.alias("from_state"), F.col("next.state").alias("to_state"))
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("order_id").alias("orders"),

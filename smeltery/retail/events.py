@@ -105,7 +105,6 @@ def session_funnel(events: DataFrame) -> DataFrame:
         steps.groupBy(*session)
         .agg(
             F.min(F.when(kind == VIEW, F.struct(time, "event_id", "device_type"))).alias("view"),
-            F.count_if(kind == CART).alias("additions"),
             F.max(F.when(kind == CART, time)).alias("last_cart"),
             F.max(F.when(kind == PURCHASE, time)).alias("last_purchase"),
         )
@@ -113,7 +112,7 @@ def session_funnel(events: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (view)", "view.device_type", "view.event_time AS first_view")
         .withColumn("event_date", utc_day("first_view"))
     )
-    sessions = Lookup(journeys, session, weight="additions")
+    sessions = Lookup(journeys, session)
     started = sessions.facts.groupBy(*FUNNEL_KEY).agg(
         F.count("*").alias("sessions"), F.expr("count_if(last_cart >= first_view)").alias("cart_sessions")
     )

@@ -66,9 +66,9 @@ def product_performance(orders: DataFrame, products: DataFrame, top: int | None
         ranked = with_rank(sales, _PEERS, "revenue", _RANK)
     else:
         ranked = top_ranks(sales, _PEERS, "revenue", _RANK, top)
-    categories = sales.groupBy(*_PEERS).agg(total("revenue").alias("category_revenue"), F.count("*").alias("peers"))
+    categories = sales.groupBy(*_PEERS).agg(total("revenue").alias("category_revenue"))
     return (
-        Lookup(categories, _PEERS, weight="peers")
+        Lookup(categories, _PEERS)
         .attach(ranked)
         .join(stock_levels(products), "product_id", "left")
         .select(*sales.columns, "current_stock", _RANK, ratio("revenue", "category_revenue", 4).alias("category_share"))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType, TimestampType
 
 from smeltery.operators import scd
+from smeltery.operators.joins import with_key_in
 from smeltery.sinks.tables import Origin, Table, Write
-from smeltery.sinks.updates import merge_into, rewrite, same_key
+from smeltery.sinks.updates import merge_into, rewrite
 
 _VERSION = {
     scd.START: TimestampType(),
@@ -69,8 +70,9 @@ class AppendedHistory(Dimension):
         return rewrite(
             self.table,
             changes,
-            affected=lambda history, batch: same_key(self.layout.keys)(history.where(scd.CURRENT), batch),
-            change=lambda history, batch: scd.close_and_append(history, batch, self.layout),
+            self.layout.keys,
+            lambda history: scd.close_and_append(history, changes, self.layout),
+            affected=lambda history: with_key_in(history.where(scd.CURRENT), changes, self.layout.keys),
             cluster_by=[scd.CURRENT, *self.layout.keys, scd.START],
             origin=origin,
         )
@@ -88,9 +90,8 @@ class SequencedState(Dimension):
         return rewrite(
             self.table,
             changes,
-            affected=same_key(self.layout.keys),
-            change=lambda state, batch: scd.sequenced_state(batch, self.layout, state),
-            cluster_by=self.layout.keys,
+            self.layout.keys,
+            lambda state: scd.sequenced_state(changes, self.layout, state),
             origin=origin,
         )
 
@@ -104,11 +105,13 @@ class SequencedHistory(Dimension):
 
     def apply(self, changes: DataFrame, origin: Origin = Origin()) -> Write:
         self.create(changes.schema)
+        splice = scd.Splice(changes, self.layout)
         return rewrite(
             self.table,
             changes,
-            affected=lambda history, batch: scd.disturbed(history, batch, self.layout),
-            change=lambda history, batch: scd.splice_history(history, batch, self.layout),
+            self.layout.keys,
+            splice.into,
+            affected=lambda history: splice.disturbed(history.drop(*self.layout.values)),
             cluster_by=[*self.layout.keys, scd.START],
             origin=origin,
         )

@@ -225,5 +225,10 @@ def derived_from(*tables: Table) -> Origin:
     return Origin(tables=[table.name for table in tables])
 
 
+def following(source: Table) -> Origin:
+    """The origin of rows that reflect the current version of `source`, which the written table then remembers."""
+    return Origin(tables=[source.name], stream=source.folder, batch=source.latest().version)
+
+
 def _emptied(write: Write) -> Write:
     return replace(write, schema_json=StructType().json(), paths=[], row_count=0)

@@ -5,64 +5,60 @@ from collections.abc import Callable, Iterable, Sequence, Set
 from dataclasses import replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from smeltery.execution import Tally
 from smeltery.operators import merge
 from smeltery.operators.dedup import keep_latest
-from smeltery.operators.joins import join_null_safe
+from smeltery.operators.joins import join_null_safe, with_key_in
 from smeltery.operators.shaping import stack
 from smeltery.sinks.tables import Origin, Table, Write
 
-# A function of (stored rows, source rows).
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 def rewrite(
     table: Table,
     source: DataFrame,
+    keys: Sequence[str],
+    change: Callable[[DataFrame], DataFrame],
     *,
-    affected: Combine,
-    change: Combine,
-    cluster_by: Sequence[str],
+    affected: Callable[[DataFrame], DataFrame] | None = None,
+    cluster_by: Sequence[str] = (),
     origin: Origin = Origin(),
     tally: Tally = Tally(),
 ) -> Write:
-    """Apply `change` to the files that hold an `affected` row, and leave all other files alone.
+    """Apply `change` to the files that hold one of the source's `keys`, and leave all other files alone.
 
-    The search reads only the columns that `affected` needs. The new files are sorted on `cluster_by`,
-    so recent keys, which change most, gather in few files, and the cost of a batch follows the batch
-    rather than the table. A small table is simply rewritten whole.
+    `affected` can narrow down which of the rows with those keys count. The search reads only the source's
+    range of the first key, and only the columns that it needs. The new files are sorted on `cluster_by`, by
+    default the keys. So recent keys, which change most, gather in few files, and the cost of a batch
+    follows the batch rather than the table. A small table is simply rewritten whole.
     """
     base = table.latest()
     if table.has_taken(origin):
         return base
     if base.row_count <= table.small_rows:
-        output = table.stage(change(table.scan(base.paths, base.schema), source), tally)
+        output = table.stage(change(table.scan(base.paths, base.schema)), tally)
         return table.publish(replace(base, paths=[], row_count=0), output, "merge", origin)
 
     # Filling the cache tells the optimizer the true size of the source, so that it broadcasts a small
     # one instead of shuffling the keys of the whole table.
-    source.persist().count()
+    source.persist()
     try:
         stored = table.scan(base.paths, base.schema)
-        hits = affected(stored.withColumn("_file", F.col("_metadata.file_name")), source)
+        candidates = stored.where(_in_range_of(source, keys[0])).withColumn("_file", F.col("_metadata.file_name"))
+        hits = affected(candidates) if affected else with_key_in(candidates, source, keys)
         names = {unquote(row["_file"]) for row in hits.select("_file").distinct().collect()}
         touched, kept = _divide(table, base.paths, map(unquote, stored.inputFiles()), names)
-        old_rows = table.scan(touched, base.schema)
-        new_rows = change(old_rows, source).repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        old_rows, order = table.scan(touched, base.schema), cluster_by or keys
+        new_rows = change(old_rows).repartitionByRange(*order).sortWithinPartitions(*order)
         rest = replace(base, paths=kept, row_count=base.row_count - old_rows.count())
         return table.publish(rest, table.stage(new_rows, tally), "merge", origin)
     finally:
         source.unpersist()
 
 
-def same_key(keys: Sequence[str]) -> Combine:
-    """The usual `affected` of `rewrite`: the stored rows whose key occurs in the source."""
-    return lambda stored, source: join_null_safe(stored, source.select(*keys).distinct(), keys, "left_semi")
-
-
 def merge_into(
     table: Table,
     source: DataFrame,
@@ -77,9 +73,8 @@ def merge_into(
     return rewrite(
         table,
         source,
-        affected=same_key(keys),
-        change=lambda stored, arrived: merge.classify(stored, arrived, keys, clauses, unique=unique),
-        cluster_by=keys,
+        keys,
+        lambda stored: merge.classify(stored, source, keys, clauses, unique=unique),
         origin=origin,
         tally=merge.counting(clauses),
     )
@@ -90,14 +85,7 @@ def upsert_latest(
 ) -> Write:
     """Keep the winner of `keep_latest` among stored and new rows, whatever order they arrive in."""
     table.create(rows.schema)
-    return rewrite(
-        table,
-        rows,
-        affected=same_key(keys),
-        change=lambda stored, arrived: keep_latest(stack([stored, arrived]), keys, order_by),
-        cluster_by=keys,
-        origin=origin,
-    )
+    return rewrite(table, rows, keys, lambda stored: keep_latest(stack([stored, rows]), keys, order_by), origin=origin)
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, origin: Origin = Origin()) -> Write:
@@ -106,13 +94,21 @@ def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, origin: Ori
     return rewrite(
         table,
         groups,
-        affected=same_key(groups.columns),
-        change=lambda stored, gone: stack([join_null_safe(stored, gone, groups.columns, "left_anti"), rows]),
-        cluster_by=groups.columns,
+        groups.columns,
+        lambda stored: stack([join_null_safe(stored, groups, groups.columns, "left_anti"), rows]),
         origin=origin,
     )
 
 
+def _in_range_of(source: DataFrame, key: str) -> Column:
+    """A test that Parquet's statistics can decide, and that every `key` of the source passes."""
+    least, greatest, has_null = source.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
+    if not isinstance(source.schema[key].dataType, (StringType, IntegralType, DateType)):
+        return F.lit(True)
+    in_range = F.col(key).between(least, greatest)
+    return in_range | F.isnull(key) if has_null else in_range
+
+
 def _divide(table: Table, paths: Sequence[str], files: Iterable[str], hit: Set[str]) -> tuple[list[str], list[str]]:
     """The `files` whose name is in `hit`, and what is left of `paths`. A folder without a hit stays one path."""
     by_folder, whole = defaultdict(list), set(paths)

@@ -14,7 +14,6 @@ from smeltery.execution import settle, settle_and_measure
 from smeltery.operators.joins import Lookup
 from smeltery.sources.delimited import NOT_BLANK, split_line
 from smeltery.sources.inference import profile_cells, profile_json, type_name
-from smeltery.sources.json_lines import object_members
 
 
 def archived_files(lines: DataFrame) -> Lookup:
@@ -95,10 +94,9 @@ def column_types(lines: DataFrame, separator: str) -> DataFrame:
 
 def json_field_types(lines: DataFrame, hints: Mapping[str, DataType]) -> DataFrame:
     """Per field of JSON files: when it first came, its inferred type, and its type after `hints`."""
-    objects = with_files(lines).where(object_members(F.col("line_text")).isNotNull())
     dotted = F.array_join("path", ".")
     pinned = [F.when(dotted == path, data_type.simpleString()) for path, data_type in hints.items()]
-    return profile_json(objects, "line_text", F.col("delivery_no")).select(
+    return profile_json(with_files(lines), "line_text", F.col("delivery_no")).select(
         "path",
         dotted.alias("field_path"),
         "filled_lines",
@@ -109,4 +107,4 @@ def json_field_types(lines: DataFrame, hints: Mapping[str, DataType]) -> DataFra
 
 
 def _by_file(facts: DataFrame) -> Lookup:
-    return Lookup(facts, ["file_name"], weight="line_count")
+    return Lookup(facts, ["file_name"])

@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 
 from smeltery.execution import settle_and_measure
 from smeltery.functions.conversion import convert
+from smeltery.functions.json_text import whole_value
 
 TYPES = {
     "int": IntegerType(),
@@ -41,16 +42,17 @@ def profile_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def profile_json(objects: DataFrame, text: str, position: Column | None = None) -> DataFrame:
+def profile_json(lines: DataFrame, text: str, position: Column | None = None) -> DataFrame:
     """One row per `path` (an array of keys) that holds a value other than null or an object.
 
     `filled_lines` counts the lines with such a value, `first_position` is their least `position`, and
     `inferred_type` goes by JSON's own types, so a quoted number is text. Arrays are not entered.
 
     Lines are first grouped by their shape. Only one line per shape is then taken apart, level by level.
+    A line that is not exactly one JSON object is ignored.
     """
     fields = (
-        objects.select(F.try_parse_json(text).alias("value"), F.lit(position).alias("position"))
+        lines.select(whole_value(F.col(text)).alias("value"), F.lit(position).alias("position"))
         .select(F.schema_of_variant("value").alias("shape"), "value", "position")
         .groupBy("shape")
         .agg(F.first("value").alias("value"), F.count("*").alias("lines"), F.min("position").alias("position"))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
 from smeltery.execution import Tally
-from smeltery.functions.columns import let
 from smeltery.functions.conversion import convert
+from smeltery.functions.json_text import object_members
 from smeltery.schemas import add_fields, leaf_paths, sent_name, widen
 from smeltery.sinks.tables import Output, Table
 from smeltery.sources import provenance
@@ -27,17 +27,6 @@ _HAS_UNKNOWN = "_has_unknown_fields"
 _UNKNOWN_ROWS = "rows_with_unknown_fields"
 
 
-def object_members(line: Column) -> Column:
-    """The members of `line` as a map of texts; null unless the line is exactly one complete JSON object.
-
-    The parser stops at the end of the first value. Making the line the first of two array elements has it
-    read on, so that it notices a second object or trailing junk.
-    """
-    bracketed = F.concat(F.lit("["), line, F.lit(",null]"))
-    objects = F.from_json(bracketed, "array<map<string, string>>", {"allowSingleQuotes": "false"})
-    return let(objects, lambda found: F.when((F.size(found) == 2) & F.get(found, 1).isNull(), F.get(found, 0)))
-
-
 def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """The non-blank lines of `files` in column `_line`, with file path and time."""
     return (
@@ -101,8 +90,7 @@ class JsonLines:
 
     def discover(self, lines: DataFrame, known: StructType) -> StructType:
         """`known` plus the new fields in the result of `read_lines`."""
-        objects = lines.where(object_members(F.col(provenance.WHOLE_LINE)).isNotNull())
-        profile = profile_json(objects, provenance.WHOLE_LINE)
+        profile = profile_json(lines, provenance.WHOLE_LINE)
         new = profile.where(~F.array_join("path", ".").isin(leaf_paths(known)))
         chosen = sorted(new.orderBy(F.desc("filled_lines"), "path").head(self.max_new_fields))
         found = {tuple(row.path): TYPES[row.inferred_type] for row in chosen}

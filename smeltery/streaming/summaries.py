@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.execution import settle_and_measure
 from smeltery.functions.dates import period_start, utc_day, utc_midnight
-from smeltery.sinks.tables import Origin, Table
+from smeltery.sinks.tables import Table, following
 from smeltery.sinks.updates import merge_into
 from smeltery.streaming.feeds import NotAppendOnly, StreamFeed, appended_rows
 
@@ -33,11 +33,11 @@ def refresh_summary(summary: Summary, source: Table, target: Table) -> None:
     Late rows refresh their own period. Everything is recomputed the first time, while the source is
     small, and after the source was changed other than by appending.
     """
-    current = source.latest()
-    origin = Origin(tables=[source.name], stream=source.folder, batch=current.version)
+    origin = following(source)
     if target.has_taken(origin):
         return
-    rows, seen = source.read(current.version), target.latest().last_batches.get(source.folder)
+    current = source.record(origin.batch)
+    rows, seen = source.read(current.version), target.latest().last_batches.get(origin.stream)
     if seen is not None and current.row_count > source.small_rows:
         try:
             arrived = appended_rows(source, range(seen + 1, current.version + 1))

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from smeltery.operators import joins, skew
 from smeltery.session import build_session
 from smeltery.sinks.namespaces import Namespace
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_extract import write_extract
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,17 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def extracts(data_root, tmp_path_factory):
+    shop = data_root / "sf0.001"
+    return {
+        "shop": shop,
+        "large shop": data_root / "sf0.1",
+        "awkward": write_extract(tmp_path_factory.mktemp("awkward"), like=shop),
+        "empty": write_extract(tmp_path_factory.mktemp("empty"), like=shop, empty=True),
+    }
+
+
 @pytest.fixture
 def target(spark, tmp_path):
     return Namespace(spark, str(tmp_path / "tables"))
@@ -39,8 +50,11 @@ def large_target(spark, tmp_path):
 
 
 @pytest.fixture
-def spread_out(spark):
-    """Keep Spark from merging small partitions or broadcasting small tables, as it could not on large data."""
+def spread_out(spark, monkeypatch):
+    """Treat small data as if it were large: partitions stay apart, nothing is broadcast, and hot keys are split."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)

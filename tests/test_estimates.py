@@ -1,6 +1,8 @@
 """The queries without a single right answer, against exact figures, held-out outcomes and their own laws."""
 
+import random
 from collections import Counter
+from datetime import timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -10,12 +12,12 @@ from pyspark.sql import functions as F
 from smeltery.plans import cleaning_sql, customers, customers_sql, ingestion, ingestion_sql, sales, streams, upkeep
 from smeltery.plans.extract import Extract
 from smeltery.retail import customer_models
-from tests.support import assert_rows, cross_check, tuples
+from tests.support import assert_rows, cross_check, frame, tuples, utc
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    return str(data_root / "sf0.1")
+@pytest.fixture(scope="module", params=["awkward", "large shop"])
+def data_dir(request, extracts):
+    return str(extracts[request.param])
 
 
 @pytest.fixture(scope="module")
@@ -80,9 +82,23 @@ def test_clusters_are_settled_and_tighter_than_the_fixed_segments(spark, data_di
     assert to_own.sum() <= distances(segments.customer_segment.to_numpy())[0].sum()
 
 
+@pytest.fixture(scope="module", params=["habits", "large shop"])
+def purchases(request, spark, extracts):
+    """Silver orders: those of an extract, or of made-up customers who buy at their own pace until they leave."""
+    if request.param in extracts:
+        return Extract(spark, str(extracts[request.param])).sales()
+    draw, year_start = random.Random(6), utc("2025-01-01")
+    rows = [("", year_start, True)] * 500 + [("unfulfilled", year_start, None), ("new", customers.NEW_YEAR, True)]
+    for customer in range(1500):
+        pace, leaves = draw.choice([0.003, 0.01, 0.04]), draw.randrange(900)
+        days = [day for day in range(min(leaves, 460)) if draw.random() < pace]
+        rows += [(str(customer), year_start + timedelta(day), True) for day in days]
+    return frame(spark, "customer_id string, order_date timestamp, is_fulfilled boolean", rows)
+
+
 @pytest.fixture(scope="module")
-def forecast(spark, data_dir):
-    return by_customer(customers.repeat_purchase_model(spark, data_dir))
+def forecast(purchases):
+    return by_customer(customer_models.repeat_purchase_model(purchases, customers.NEW_YEAR))
 
 
 def test_the_forecast_beats_simple_guesses_on_later_orders(forecast):
@@ -91,33 +107,31 @@ def test_the_forecast_beats_simple_guesses_on_later_orders(forecast):
     def area_under_curve(score):
         return (score.rank()[bought].mean() - (bought.sum() + 1) / 2) / (~bought).sum()
 
-    assert forecast.repeat_probability.between(0, 1).all()
+    assert forecast.repeat_probability.between(0, 1).all() and (forecast.frequency > 0).all()
     assert area_under_curve(forecast.repeat_probability) >= area_under_curve(-forecast.recency_days)
     assert ((forecast.repeat_probability - bought) ** 2).mean() <= bought.var(ddof=0)
 
 
-def test_later_orders_do_not_influence_the_forecast(spark, data_dir, forecast):
-    history = Extract(spark, data_dir).sales().where(F.col("order_date") < customers.NEW_YEAR)
+def test_later_orders_do_not_influence_the_forecast(purchases, forecast):
+    history = purchases.where(F.col("order_date") < customers.NEW_YEAR)
     blind = by_customer(customer_models.repeat_purchase_model(history, customers.NEW_YEAR))
     assert not blind.bought_again.any()
     assert np.allclose(blind.repeat_probability, forecast.repeat_probability, rtol=0, atol=2e-6)
 
 
-def test_clustered_files_hold_all_orders_and_share_at_most_a_day(spark, data_root):
-    data_dir = data_root / "sf0.01"
-    rows = tuples(upkeep.cluster_orders_table(spark, str(data_dir), target_file_bytes=50_000))
+def test_clustered_files_hold_all_orders_and_share_at_most_a_day(spark, data_dir):
+    rows = tuples(upkeep.cluster_orders_table(spark, data_dir))
     wanted = f"SELECT order_id, order_date, channel_group, total_amount FROM ({cleaning_sql.SILVER_ORDERS})"
     assert_rows([row[:4] for row in rows], cross_check(wanted, data_dir))
     days = {}
     for _, placed, group, _, file in rows:
         days.setdefault((group, file), []).append(placed.date())
     ranges = sorted((group, min(found), max(found)) for (group, _), found in days.items())
-    assert len(ranges) > 6
+    assert len({file for _, file in days}) == spark.sparkContext.defaultParallelism
     assert all(group != next_group or last <= first for (group, _, last), (next_group, first, _) in pairwise(ranges))
 
 
-def test_a_preview_shows_ten_real_lines(spark, data_root):
-    data_dir = data_root / "sf0.001"
-    preview = Counter(tuples(ingestion.preview_order_files(spark, str(data_dir))))
+def test_a_preview_shows_ten_real_lines(spark, data_dir):
+    preview = Counter(tuples(ingestion.preview_order_files(spark, data_dir)))
     lines = Counter(row[:15] for row in tuples(cross_check(ingestion_sql.ORDER_CELLS, data_dir)))
     assert preview.total() == 10 and preview <= lines

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from smeltery import cli
 from smeltery.governance import tags
-from smeltery.jobs import gold, governance, names, silver, table_checks
+from smeltery.jobs import end_to_end, gold, governance, names, silver, table_checks
+from smeltery.retail import orders, revenue
 from smeltery.retail.access import EAST_ANALYSTS, EASTERN_STATES, ORDER_POLICY
 from smeltery.sinks.namespaces import Namespace
 from smeltery.sources.provenance import RESCUED
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, land, tuples
 
 ROWS = 200
 
@@ -76,6 +77,23 @@ def test_results_are_printed_or_written(spark, shop, tmp_path, capsys):
     assert cli.main(["show", "--target", shop.folder, names.DAILY_REVENUE, "--version", "9"]) == 1
 
 
+def test_an_update_gives_the_figures_of_a_rebuild_and_leaves_other_days_alone(large_target, tmp_path):
+    sources, header = names.Sources.under(str(tmp_path)), "order_id|customer_id|quantity|total_amount|order_date"
+    deliveries = [
+        ["stays|C1|1|10|2026-01-01", "moves|C1|1|20|2026-01-02", "shares a day|C2|1|5|2026-01-03"],
+        ["new|C3|1|30|2026-02-01"],
+        ["moves|C1|1|25|2026-01-03", "stays|C1|0|10|2026-01-01"],
+    ]
+    for number, lines in enumerate(deliveries):
+        land(tmp_path / "orders", f"{number}.csv", header, *lines)
+        end_to_end.update_revenue(sources, large_target)
+
+    daily = large_target[names.DAILY_REVENUE]
+    rebuilt = revenue.daily_revenue(orders.clean_orders(large_target[names.BRONZE_ORDERS].read()))
+    assert_rows(daily.read().drop(gold.PROCESSED_AT), rebuilt)
+    assert_rows(daily.read().intersect(daily.read(1)).selectExpr("string(order_date)"), [("2026-01-01",)])
+
+
 def test_all_checks_run_before_a_failure_is_signalled_and_missing_tables_are_skipped(spark, target):
     tables = {
         names.SILVER_ORDERS: ("order_id string, total_amount double", [("a", 5.0), ("a", 0.0), (None, 1.0)]),

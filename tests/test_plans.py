@@ -5,9 +5,12 @@ from datetime import date
 
 import pytest
 
+from smeltery.operators import scd
 from smeltery.plans import cleaning
 from smeltery.plans.catalog import ready_made_queries
+from smeltery.plans.extract import Extract
 from smeltery.retail import revenue
+from smeltery.retail.changes import ORDER_CHANGES
 
 # The number of shuffles that each of these single-plan queries needs.
 SHUFFLES = {
@@ -50,6 +53,11 @@ def test_shuffles_are_few_and_none_gathers_all_rows(plan_of, name):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_versions_of_ordinary_keys_are_chained_in_one_shuffle_and_one_sort(plan_of, spark, data_root):
+    plan = plan_of(scd.timeline(Extract(spark, str(data_root / "sf0.001")).changes(), ORDER_CHANGES))
+    assert re.findall(r"^\(\d+\) (Exchange|Sort)$", plan, re.MULTILINE) == ["Exchange", "Sort"]
+
+
 def test_copies_are_reduced_before_the_shuffle(plan_of):
     assert "partial_max" in plan_of("silver_orders")
 

@@ -7,7 +7,6 @@ import pytest
 
 from smeltery.jobs.table_checks import ChecksFailed
 from smeltery.plans.catalog import ready_made_queries
-from tests.awkward_extract import write_extract
 from tests.support import assert_rows, cross_check
 
 QUERIES = ready_made_queries()
@@ -24,16 +23,6 @@ OPEN_ENDED = {
 }
 
 
-@pytest.fixture(scope="module")
-def extracts(data_root, tmp_path_factory):
-    shop = data_root / "sf0.001"
-    return {
-        "shop": shop,
-        "awkward": write_extract(tmp_path_factory.mktemp("awkward"), like=shop),
-        "empty": write_extract(tmp_path_factory.mktemp("empty"), like=shop, empty=True),
-    }
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, extracts):
     """The future result of each selected case. Queries this small mostly wait, so several run at a time."""

@@ -10,6 +10,7 @@ from smeltery.operators import joins
 from smeltery.operators.graph import reachable
 from smeltery.operators.layout import cluster, z_order
 from smeltery.operators.ranking import top_ranks, with_rank, with_tiles
+from smeltery.operators.skew import per_key
 from smeltery.operators.timelines import count_overlaps, with_next
 from tests.support import assert_rows, frame, largest_share, second, tuples
 
@@ -18,22 +19,32 @@ pytestmark = pytest.mark.usefixtures("spread_out")
 
 @pytest.fixture(params=["broadcast", "lanes"])
 def either_lookup(request, monkeypatch):
-    if request.param == "lanes":
-        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-        monkeypatch.setattr(joins, "ROWS_PER_LANE", 20)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2**20 if request.param == "broadcast" else 0)
 
 
 def test_a_lookup_keeps_every_row_and_spreads_a_hot_null_key(spark, either_lookup):
     rows = spark.range(3000).selectExpr("id", "if(id % 10 > 0, NULL, id % 70) AS key")
-    joined = joins.Lookup(rows.groupBy("key").count(), ["key"], weight="count").attach(rows)
+    joined = joins.Lookup(rows.groupBy("key").count(), ["key"]).attach(rows)
     assert_rows(joined, rows.withColumn("count", F.count("*").over(Window.partitionBy("key"))))
     assert largest_share(joined) < 0.4
 
 
+def test_a_left_lookup_keeps_a_hot_key_that_has_no_facts(spark, either_lookup):
+    rows = spark.range(300).selectExpr("id", "least(id, 100) AS key")
+    facts = spark.range(50).selectExpr("id AS key", "1 AS fact")
+    assert_rows(joins.Lookup(facts, ["key"]).attach(rows, "left"), rows.selectExpr("*", "if(key < 50, 1, NULL)"))
+
+
+def test_only_hot_keys_take_the_split_path(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id % 100) AS key")
+    paths = per_key(rows, ["key"], lambda part, is_hot: part.withColumn("is_hot", F.lit(is_hot)))
+    assert_rows(paths.groupBy("is_hot", F.isnull("key")).count(), [(True, True, 1000), (False, False, 2000)])
+
+
 def test_a_few_wide_rows_are_too_large_to_broadcast(spark, monkeypatch, capsys):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
-    facts = spark.range(3).selectExpr("id", "1 AS weight", "repeat('x', 5000) AS text")
-    joins.Lookup(facts, ["id"], "weight").attach(spark.range(3)).explain()
+    facts = spark.range(3).selectExpr("id", "repeat('x', 5000) AS text")
+    joins.Lookup(facts, ["id"]).attach(spark.range(3)).explain()
     assert "SortMergeJoin" in capsys.readouterr().out
 
 
@@ -56,16 +67,17 @@ def test_tiles_equal_ntile(spark, size):
 
 
 @pytest.mark.parametrize("batch", [[], ["batch"]])
-def test_next_equals_lead(spark, batch):
-    rows = spark.range(6000).selectExpr(
-        "id", "if(id % 10 > 0, -1, id % 300) AS key", "pmod(hash(id), 3) AS batch", "timestamp_seconds(id - 99) AS time"
-    )
-    chained = with_next(rows, ["key"], "time", F.col("id"), "next", batch=batch)
+@pytest.mark.parametrize("seconds_apart", [1, 600])
+def test_next_equals_lead(spark, batch, seconds_apart):
+    time = f"timestamp_seconds((id - 99) * {seconds_apart}) AS time"
+    rows = spark.range(6000).selectExpr("id", "if(id % 10 > 0, -1, id % 300) AS key", "hash(id) % 2 AS batch", time)
+    chained = with_next(rows, ["key"], "time", F.col("id"), "next", batch=batch, split=True)
     assert_rows(chained, rows.withColumn("next", F.lead("id").over(Window.partitionBy("key").orderBy(*batch, "time"))))
     assert largest_share(chained) < 0.5
 
 
-def test_overlaps_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("split", [False, True])
+def test_overlaps_equal_a_comparison_of_all_pairs(spark, split):
     draw = random.Random(3)
     starts = [(draw.randrange(25), draw.randrange(40) * 100) for _ in range(300)]
     lengths = [None, -100, 0, 900, *[50, 100] * 8]
@@ -78,7 +90,7 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark):
 
     rows = frame(spark, "key int, start timestamp, end timestamp", [(k, second(s), second(e)) for k, s, e in intervals])
     assert_rows(
-        count_overlaps(rows, ["key"], "start", "end"),
+        count_overlaps(rows, ["key"], "start", "end", split=split),
         [(key, second(start), len(flags), sum(flags)) for (key, start), flags in expected.items()],
     )
 
