@@ -7,12 +7,16 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smeltery.functions.columns import quoted
+from smeltery.governance.lineage import dependencies
 from smeltery.jobs import bronze, change_feed, declared, end_to_end, gold, governance, samples, silver, table_checks
 from smeltery.jobs.names import Sources
 from smeltery.plans.catalog import ready_made_queries
 from smeltery.retail.samples import SampleShop
 from smeltery.session import build_session
+from smeltery.sinks import maintenance
 from smeltery.sinks.namespaces import DEFAULT_NAME, Namespace
 from smeltery.sinks.tables import TableNotFound
 
@@ -69,18 +73,34 @@ def _parser() -> argparse.ArgumentParser:
     def job(name: str, purpose: str, action: Action) -> None:
         command(name, purpose, action, "--sources", "--target")
 
-    job("run", "run every job, then the table checks", lambda o: end_to_end.run_all(o.sources, o.target))
+    def table_job(name: str, purpose: str, function: Callable[[Namespace], object]) -> None:
+        command(name, purpose, lambda o: function(o.target), "--target")
+
+    job("run", "run both flows, then the table checks", lambda o: end_to_end.run_all(o.sources, o.target))
     job("bronze", "load new order and event files", lambda o: bronze.ingest_orders_and_events(o.sources, o.target))
     job("silver", "log Bronze quality and rebuild Silver", lambda o: silver.build_silver(o.sources.catalog, o.target))
-    command("gold", "rebuild Gold from Silver", lambda o: gold.build_gold(o.target), "--target")
+    table_job("gold", "rebuild Gold from Silver", gold.build_gold)
     job("update", "take new orders through to daily revenue", lambda o: end_to_end.update_revenue(o.sources, o.target))
     job("changes", "apply new change files", lambda o: change_feed.apply_change_feed(o.sources.changes, o.target))
     job("refresh", "refresh the fully incremental flow", lambda o: declared.refresh_declared(o.sources, o.target))
-    command("check", "run the table checks", lambda o: table_checks.enforce_checks(o.target), "--target")
+    table_job("check", "run the table checks", table_checks.enforce_checks)
+
+    job("load", "load new order files, inferring all types", lambda o: bronze.load_orders(o.sources.orders, o.target))
+    job("snapshot", "replace the flat event snapshot", lambda o: bronze.snapshot_events(o.sources.events, o.target))
+    typed = command("typed", "load new order files into fixed columns", _typed, "--sources", "--target")
+    typed.add_argument("--strict", action="store_true", help="fail on a value that does not fit its type")
+    table_job("quarantine", "set the invalid Bronze orders aside", silver.quarantine_orders)
 
+    table_job("rules", "count the failures of the incremental flow's rules", declared.rule_report)
+    table_job("lineage", "list which table was built from which", lambda target: dependencies(target.lineage()))
     publish = command("publish", "show Silver orders as a reader may see them", _publish, "--target")
     publish.add_argument("--group", action="append", default=[], help="a group of the reader; may be repeated")
 
+    compact = command("compact", "rewrite a table into few, sorted files", _compact, "--target")
+    compact.add_argument("table")
+    compact.add_argument("columns", nargs="+", help="the columns that reads filter by")
+    compact.add_argument("--z-order", action="store_true", help="favour all of them equally, not the first")
+
     history = command("history", "list the writes of a table", _history, "--target")
     history.add_argument("table")
 
@@ -103,6 +123,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _typed(options: argparse.Namespace) -> None:
+    bronze.refresh_typed_orders(options.sources.orders, options.target, strict=options.strict)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    table, by = options.target[options.table], [F.col(name) for name in options.columns]
+    maintenance.compact(table, by, list(map(quoted, table.read().columns)), interleave=options.z_order)
+
+
 def _publish(options: argparse.Namespace) -> DataFrame:
     return governance.publish_orders(options.target, options.group)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.execution import settle
 from smeltery.operators.joins import Lookup, join_null_safe
+from smeltery.operators.skew import per_key
 
 # Values within about 0.4% of each other share a band.
 _BANDS_PER_LOG_UNIT = 256
@@ -18,28 +19,14 @@ _QUANTILE_ACCURACY = 10_000
 def with_rank(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows of the same group with a greater `value`, as SQL's `RANK` does.
 
-    With few groups, a plain window would use as few tasks. Instead equal values are collapsed, and
-    the distinct ones are cut into narrow logarithmic bands. Each band is ranked by itself and shifted
-    by the size of the bands above it. `rows` is read several times, so pass it stored or settled.
+    Small groups take a plain window, and large ones are ranked in bands. `rows` is read several times, so
+    pass it stored or settled.
     """
-    band = [*groups, "_band"]
-    steps = (
-        rows.groupBy(*groups, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT + 1))
-    )
 
-    def rows_above(partition: Sequence[str], position: str) -> Column:
-        return F.sum("_rows").over(Window.partitionBy(*partition).orderBy(F.desc(position))) - F.col("_rows")
+    def rank(part: DataFrame, is_hot: bool) -> DataFrame:
+        return _with_rank_in_bands(part, groups, value, name) if is_hot else part.withColumn(name, _rank(groups, value))
 
-    shifts = (
-        steps.groupBy(*band)
-        .agg(F.sum("_rows").alias("_rows"))
-        .select(*band, rows_above(groups, "_band").alias("_shift"))
-    )
-    rank = (F.col("_shift") + rows_above(band, value) + 1).cast("int")
-    ranks = join_null_safe(steps, shifts, band).select(*groups, value, rank.alias(name))
-    return Lookup(ranks, [*groups, value]).attach(rows)
+    return per_key(rows, groups, rank)
 
 
 def top_ranks(rows: DataFrame, groups: Sequence[str], value: str, name: str, ranks: int) -> DataFrame:
@@ -47,8 +34,7 @@ def top_ranks(rows: DataFrame, groups: Sequence[str], value: str, name: str, ran
 
     Because the filter follows the window directly, every task drops its losers before the shuffle.
     """
-    by_value = Window.partitionBy(*groups).orderBy(F.desc(value))
-    return rows.withColumn(name, F.rank().over(by_value)).where(F.col(name) <= ranks)
+    return rows.withColumn(name, _rank(groups, value)).where(F.col(name) <= ranks)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
@@ -72,6 +58,7 @@ def with_tiles(rows: DataFrame, measures: Mapping[str, Column], identifier: str,
         .sortWithinPartitions(*order)
         .withColumns({"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
+    # What is collected is one row per partition and measure, and then one per tile and measure.
     runs = points.groupBy("measure", "slice").agg(F.min("serial").alias("first"), F.count("*").alias("size")).collect()
     serials = [
         serial
@@ -102,6 +89,35 @@ def approximate_tiles(rows: DataFrame, measures: Collection[Column], tiles: int)
     ]
 
 
+def _rank(groups: Sequence[str], value: str) -> Column:
+    return F.rank().over(Window.partitionBy(*groups).orderBy(F.desc(value)))
+
+
+def _with_rank_in_bands(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
+    """Collapse equal values, and cut the distinct ones into narrow logarithmic bands.
+
+    Each band is ranked by itself and shifted by the size of the bands above it.
+    """
+    band = [*groups, "_band"]
+    steps = (
+        rows.groupBy(*groups, value)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_band", F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT + 1))
+    )
+
+    def rows_above(partition: Sequence[str], position: str) -> Column:
+        return F.sum("_rows").over(Window.partitionBy(*partition).orderBy(F.desc(position))) - F.col("_rows")
+
+    shifts = (
+        steps.groupBy(*band)
+        .agg(F.sum("_rows").alias("_rows"))
+        .select(*band, rows_above(groups, "_band").alias("_shift"))
+    )
+    rank = (F.col("_shift") + rows_above(band, value) + 1).cast("int")
+    ranks = join_null_safe(steps, shifts, band).select(*groups, value, rank.alias(name))
+    return Lookup(ranks, [*groups, value]).attach(rows)
+
+
 def _tile_starts(runs: Sequence[Row], tiles: int) -> list[int]:
     """The serial numbers of the rows that open tiles 2 and up. A run is one partition's sorted share."""
     runs = sorted(runs, key=lambda run: run.first)

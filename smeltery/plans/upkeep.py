@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.execution import in_parallel, settle
+from smeltery.functions.columns import file_name
 from smeltery.functions.dates import utc_day
 from smeltery.jobs import gold, names, table_checks
 from smeltery.operators import scd
@@ -100,7 +101,7 @@ def cluster_orders_table(spark: SparkSession, data_dir: str, target_file_bytes:
     bytes_per_core = maintenance.stored_bytes(table) // cores + 1
     size = target_file_bytes or min(maintenance.TARGET_FILE_BYTES, bytes_per_core)
     maintenance.compact(table, [F.col("channel_group"), utc_day("order_date")], orders.ORDER_KEY, size)
-    data_file = F.col("_metadata.file_name").alias("data_file")
+    data_file = file_name(F.input_file_name()).alias("data_file")
     return table.read().select("order_id", "order_date", "channel_group", "total_amount", data_file)
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.dates import period_start, utc_day, utc_midnight
+from smeltery.functions.dates import period_start, utc_day
 from smeltery.functions.exact import mean, ratio, total, true_share
 from smeltery.functions.sketches import distinct_sketch
 
@@ -91,14 +91,13 @@ def executive_summary(orders: DataFrame, segments: DataFrame) -> DataFrame:
 
 def latest_month(orders: DataFrame) -> date | None:
     """The first day of the last month with an order; None without orders."""
-    return orders.agg(period_start(utc_day(F.max("order_date")), "month")).first()[0]
+    return orders.agg(F.max(F.make_date(*MONTH, F.lit(1)))).first()[0]
 
 
 def in_month(orders: DataFrame, month: date | None) -> DataFrame:
-    """The orders of the month that begins on `month`, if any. The filter is a time range, which a scan can use."""
-    first_day = F.lit(month).cast("date")
-    placed = F.col("order_date")
-    return orders.where((placed >= utc_midnight(first_day)) & (placed < utc_midnight(F.add_months(first_day, 1))))
+    """The orders of `month`, if there is one. The filter compares stored columns, so a scan can skip by it."""
+    year, number = (month.year, month.month) if month else (None, None)
+    return orders.where((F.col("order_year") == year) & (F.col("order_month") == number))
 
 
 def reconcile_months(orders: DataFrame, daily: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Collection, Mapping
 from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from smeltery.storage import Storage
 
@@ -13,9 +14,9 @@ FieldPath = tuple[str, ...]
 _SENT_AS = "sent_as"
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame, made without starting a Python worker."""
-    return spark.read.schema(schema).parquet()
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, made without starting a Python worker."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema.toNullable())))).limit(0)
 
 
 def sent_name(field: StructField) -> str:

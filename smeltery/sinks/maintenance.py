@@ -29,11 +29,11 @@ def compact(
 ) -> Write:
     """Rewrite the same rows into files near the target size, sorted on `by` or, with `interleave`, Z-ordered.
 
-    `identity` names columns that tell rows apart.
+    `identity` names columns that tell rows apart. A table that fits one file is simply sorted.
     """
     current = table.latest()
     files = max(1, math.ceil(stored_bytes(table) / target_file_bytes))
-    arrange = z_order if interleave else cluster
+    arrange = z_order if interleave and files > 1 else cluster
     return table.overwrite(arrange(table.scan(current.paths, current.schema), by, files, identity), operation="compact")
 
 

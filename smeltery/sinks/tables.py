@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.execution import Tally
-from smeltery.schemas import widen
+from smeltery.schemas import no_rows, widen
 from smeltery.storage import Storage, literal_paths
 
 # Up to this many rows, rewriting a table whole is cheaper than finding out which part has changed.
@@ -140,7 +140,7 @@ class Table:
 
     def scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         """All rows in `paths`, tombstones included. Files from before a column was added give null for it."""
-        return self.spark.read.schema(schema).parquet(*literal_paths(paths))
+        return self.spark.read.schema(schema).parquet(*literal_paths(paths)) if paths else no_rows(self.spark, schema)
 
     def history(self) -> DataFrame:
         """One row per write: version, operation, time, row counts, metrics and inputs."""

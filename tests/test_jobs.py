@@ -1,5 +1,7 @@
 """Whole jobs, called as a scheduler would call them, on deliveries of the made-up shop."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ def shop(spark, tmp_path_factory):
     return Namespace(spark, str(root / "tables"))
 
 
+def landing_of(shop):
+    return str(Path(shop.folder).with_name("landing"))
+
+
 def test_every_line_reaches_bronze_once_and_fits(shop):
     for name in (names.BRONZE_ORDERS, names.BRONZE_EVENTS, names.BRONZE_CHANGES):
         assert tuples(shop[name].read().agg(F.count("*"), F.count(RESCUED))) == [(2 * ROWS, 0)]
@@ -40,7 +46,8 @@ def test_both_flows_agree_on_clean_input(shop):
 
 def test_gold_is_rebuilt_merged_and_compacted_without_changing_a_figure(shop):
     daily = shop[names.DAILY_REVENUE]
-    assert_rows(daily.history().select("version", "operation"), [(0, "overwrite"), (1, "merge"), (2, "compact")])
+    steps = daily.history().selectExpr("version % 3", "operation").distinct()
+    assert_rows(steps, [(0, "overwrite"), (1, "merge"), (2, "compact")])
     assert_rows(daily.read().drop(gold.PROCESSED_AT), daily.read(0).drop(gold.PROCESSED_AT))
 
 
@@ -50,8 +57,10 @@ def test_the_incremental_tables_are_labelled_with_their_tier(shop):
 
 
 def test_the_quality_log_keeps_earlier_runs(shop):
-    silver.log_order_quality(shop)
-    assert_rows(shop[names.QUALITY_LOG].read().groupBy("run_ts", "status").count().drop("run_ts"), [("PASS", 10)] * 2)
+    runs = silver.log_order_quality(shop).version + 1
+    entries = shop[names.QUALITY_LOG].read().groupBy("run_ts", "status").count()
+    assert runs > 1
+    assert_rows(entries.drop("run_ts"), [("PASS", 10)] * runs)
 
 
 def test_lifting_the_policy_shows_the_stored_rows_again(spark, shop):
@@ -77,6 +86,37 @@ def test_results_are_printed_or_written(spark, shop, tmp_path, capsys):
     assert cli.main(["show", "--target", shop.folder, names.DAILY_REVENUE, "--version", "9"]) == 1
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [("typed --strict", names.TYPED_ORDERS), ("load", names.LOADED_ORDERS), ("snapshot", names.EVENT_SNAPSHOT)],
+)
+def test_running_a_load_twice_repeats_no_row(shop, job, table):
+    for _ in range(2):
+        assert cli.main([*job.split(), "--sources", landing_of(shop), "--target", shop.folder]) == 0
+    assert shop[table].read().count() == 2 * ROWS
+
+
+def test_reports_on_the_runs(shop, capsys):
+    assert cli.main(["rules", "--target", shop.sibling("_declared").folder]) == 0
+    assert cli.main(["quarantine", "--target", shop.folder]) == 0
+    assert cli.main(["lineage", "--target", shop.folder]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert f"|known_channel|warn|{2 * ROWS}|0|" in printed
+    assert "|shop.retail.bronze_sales_orders|shop.retail.quarantined_orders|1|0|" in printed
+
+
+def test_a_second_run_after_a_compaction_changes_no_count(shop):
+    def counts():
+        flows = shop, shop.sibling("_declared")
+        return {flow[name].name: flow[name].read().count() for flow in flows for name in flow.table_names()}
+
+    before = counts()
+    assert cli.main(["compact", "--target", shop.folder, names.BRONZE_CHANGES, "ts_ms"]) == 0
+    assert cli.main(["run", "--sources", landing_of(shop), "--target", shop.folder]) == 0
+    log = shop[names.QUALITY_LOG].name
+    assert counts() == before | {log: before[log] + 10}
+
+
 def test_an_update_gives_the_figures_of_a_rebuild_and_leaves_other_days_alone(large_target, tmp_path):
     sources, header = names.Sources.under(str(tmp_path)), "order_id|customer_id|quantity|total_amount|order_date"
     deliveries = [

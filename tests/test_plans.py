@@ -79,4 +79,4 @@ def test_filters_reach_the_scan(plan_of, spark, data_root, target):
     assert "StringStartsWith" in scan_detail(plan_of("recent_lineage"), "PushedFilters")
     target["silver"].overwrite(cleaning.silver_orders(spark, str(data_root / "sf0.001")))
     one_month = revenue.in_month(target["silver"].read(), date(2026, 3, 1))
-    assert "GreaterThanOrEqual(order_date" in scan_detail(plan_of(one_month), "PushedFilters")
+    assert "EqualTo(order_year,2026), EqualTo(order_month,3)" in scan_detail(plan_of(one_month), "PushedFilters")

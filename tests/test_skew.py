@@ -51,7 +51,7 @@ def test_a_few_wide_rows_are_too_large_to_broadcast(spark, monkeypatch, capsys):
 def test_rank_equals_the_window_function(spark, either_lookup):
     draw = random.Random(2)
     values = [None, 0.0, -0.001, -7.5, 1e15, *[25.0] * 10, *(100 + cents / 100 for cents in range(20))]
-    picks = [(number, draw.choice(["a", "b", None]), draw.choice(values)) for number in range(600)]
+    picks = [(number, draw.choice(["a", None, str(number % 40)]), draw.choice(values)) for number in range(600)]
     rows = frame(spark, "id int, peers string, value double", picks)
     expected = rows.withColumn("place", F.rank().over(Window.partitionBy("peers").orderBy(F.desc("value"))))
     assert_rows(with_rank(rows, ["peers"], "value", "place"), expected)

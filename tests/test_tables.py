@@ -102,6 +102,15 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, target):
     assert_rows(table.read(), table.read(0))
 
 
+def test_z_ordered_compaction_keeps_the_rows_and_follows_the_file_size(spark, target):
+    table = target["grid"]
+    table.append(spark.range(1000).selectExpr("id", "id % 10 AS x", "nullif(id div 100, 3) AS y"))
+    quarter = maintenance.stored_bytes(table) // 4 + 1
+    maintenance.compact(table, [F.col("x"), F.col("y")], ["id"], quarter, interleave=True)
+    assert len(table.read().inputFiles()) == 4
+    assert_rows(table.read(), table.read(0))
+
+
 def test_sql_finds_tables_by_name_and_leaves_lineage(spark, target):
     target["numbers"].overwrite(spark.range(4))
     target.save_query("total", "SELECT sum(id) AS total FROM {numbers}")
