@@ -100,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("table")
     compact.add_argument("columns", nargs="+", help="the columns that reads filter by")
     compact.add_argument("--z-order", action="store_true", help="favour all of them equally, not the first")
+    compact.add_argument("--small-only", action="store_true", help="leave the files that are large enough")
 
     history = command("history", "list the writes of a table", _history, "--target")
     history.add_argument("table")
@@ -129,7 +130,8 @@ def _typed(options: argparse.Namespace) -> None:
 
 def _compact(options: argparse.Namespace) -> None:
     table, by = options.target[options.table], [F.col(name) for name in options.columns]
-    maintenance.compact(table, by, list(map(quoted, table.read().columns)), interleave=options.z_order)
+    all_columns = list(map(quoted, table.read().columns))
+    maintenance.compact(table, by, all_columns, interleave=options.z_order, small_only=options.small_only)
 
 
 def _publish(options: argparse.Namespace) -> DataFrame:

@@ -127,9 +127,8 @@ def update_daily_revenue(target: Namespace) -> None:
         store_daily_revenue(orders, daily, origin)
         return
     earlier = silver.read(seen)
-    # The newest load that was seen is taken again, because it may have been seen only in part.
     newest_load = earlier.agg(F.max(F.unix_micros(INGESTED_AT))).first()[0] or 0
-    arrived = orders.where(F.col(INGESTED_AT) >= F.timestamp_micros(F.lit(newest_load)))
+    arrived = orders.where(F.col(INGESTED_AT) > F.timestamp_micros(F.lit(newest_load)))
     refresh_changed_days(earlier, arrived, daily, origin)
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +10,21 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.layout import cluster, z_order
 from smeltery.operators.shaping import stack
-from smeltery.sinks.tables import Table, Write
+from smeltery.sinks.tables import Origin, Table, Write
+from smeltery.storage import literal_paths
 
 TARGET_FILE_BYTES = 256 * 2**20
 
 
+def file_sizes(table: Table) -> dict[str, int]:
+    """The bytes in each file of the current version."""
+    paths = literal_paths(table.latest().paths)
+    return dict(table.spark.read.load(paths, format="binaryFile").select("path", "length").collect()) if paths else {}
+
+
 def stored_bytes(table: Table) -> int:
     """The size of the current version."""
-    return sum(map(table.storage.size, table.latest().paths))
+    return sum(file_sizes(table).values())
 
 
 def compact(
@@ -26,15 +34,21 @@ def compact(
     target_file_bytes: int = TARGET_FILE_BYTES,
     *,
     interleave: bool = False,
+    small_only: bool = False,
 ) -> Write:
     """Rewrite the same rows into files near the target size, sorted on `by` or, with `interleave`, Z-ordered.
 
-    `identity` names columns that tell rows apart. A table that fits one file is simply sorted.
+    `identity` names columns that tell rows apart. What fits one file is simply sorted. With `small_only`,
+    files of at least half the target size stay, so the cost follows what was appended since the last time.
     """
-    current = table.latest()
-    files = max(1, math.ceil(stored_bytes(table) / target_file_bytes))
+    current, sizes = table.latest(), file_sizes(table)
+    kept = {path for path, size in sizes.items() if small_only and 2 * size >= target_file_bytes}
+    rewritten = sorted(sizes.keys() - kept)
+    files = max(1, math.ceil(sum(map(sizes.get, rewritten)) / target_file_bytes))
     arrange = z_order if interleave and files > 1 else cluster
-    return table.overwrite(arrange(table.scan(current.paths, current.schema), by, files, identity), operation="compact")
+    output = table.stage(arrange(table.scan(rewritten if kept else current.paths, current.schema), by, files, identity))
+    rest = replace(current, paths=sorted(kept), row_count=current.row_count - output.rows)
+    return table.publish(rest, output, "compact", Origin())
 
 
 def row_changes(table: Table) -> DataFrame:

@@ -40,8 +40,9 @@ class Namespace:
         return sorted(name for name in names if self[name].exists())
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL in which `{table_name}` stands for the current rows of that table."""
-        return self.spark.sql(query, **{name: self[name].read() for name in _placeholders(query)})
+        """Run Spark SQL in which `{orders}` stands for the rows of that table, and `{orders@3}` for its version 3."""
+        tables = {text: self[name].read(version) for text, (name, version) in _placeholders(query).items()}
+        return self.spark.sql(query, **tables)
 
     def create_views(self) -> None:
         """Make the current rows of every table a view of the session, for `spark.table` and plain `spark.sql`."""
@@ -50,7 +51,8 @@ class Namespace:
 
     def save_query(self, name: str, query: str) -> Write:
         """Create or replace table `name` with the result of `sql(query)`."""
-        return self[name].overwrite(self.sql(query), derived_from(*(self[used] for used in _placeholders(query))))
+        inputs = sorted({used for used, _ in _placeholders(query).values()})
+        return self[name].overwrite(self.sql(query), derived_from(*(self[used] for used in inputs)))
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """`table_name` and `row_count`, counted from the stored rows."""
@@ -73,5 +75,7 @@ class Namespace:
         )
 
 
-def _placeholders(query: str) -> list[str]:
-    return sorted({name for _, name, _, _ in Formatter().parse(query) if name})
+def _placeholders(query: str) -> dict[str, tuple[str, int | None]]:
+    """The table and version that each placeholder names."""
+    parts = {text: text.partition("@") for _, text, _, _ in Formatter().parse(query) if text}
+    return {text: (name, int(version) if version else None) for text, (name, _, version) in parts.items()}

@@ -164,14 +164,12 @@ class Table:
         output = Output(self.storage.qualified(path), rows.schema, rows.count())
         return self.publish(_emptied(self.latest()), output, "overwrite", Origin(files=[path]))
 
-    def overwrite(
-        self, rows: DataFrame, origin: Origin = Origin(), tally: Tally = Tally(), operation: str = "overwrite"
-    ) -> Write:
+    def overwrite(self, rows: DataFrame, origin: Origin = Origin(), tally: Tally = Tally()) -> Write:
         """Replace the rows and the schema."""
         base = self.latest()
         if self.has_taken(origin):
             return base
-        return self.publish(_emptied(base), self.stage(rows, tally), operation, origin)
+        return self.publish(_emptied(base), self.stage(rows, tally), "overwrite", origin)
 
     def append(self, rows: DataFrame, origin: Origin = Origin(), tally: Tally = Tally()) -> Write:
         """Add rows. New columns widen the table; older files are not rewritten."""

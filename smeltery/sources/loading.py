@@ -38,14 +38,15 @@ def loaded_files(table: Table) -> DataFrame:
     return table.history().select("version", F.explode("input_files").alias("path"))
 
 
-def append_files(
-    table: Table, files: Sequence[str], file_format: FileFormat, ingested_at: datetime, origin: Origin = Origin()
-) -> Write:
-    """Append the rows of `files`. Rows, widened schema and file names take effect together or not at all."""
+def append_files(table: Table, files: Sequence[str], file_format: FileFormat, origin: Origin = Origin()) -> Write:
+    """Append the rows of `files`, all with the same ingest time.
+
+    Rows, widened schema and file names take effect together or not at all.
+    """
     base = table.latest()
     if table.has_taken(origin):
         return base
-    output = file_format.stage(table, files, ingested_at) if files else Output("", base.schema, 0)
+    output = file_format.stage(table, files, datetime.now(timezone.utc)) if files else Output("", base.schema, 0)
     return table.publish(base, output, "append", replace(origin, files=files))
 
 
@@ -53,4 +54,4 @@ def load_new_files(table: Table, folder: str, file_format: FileFormat) -> Write:
     """Append the files below `folder` that the table's history does not list. No checkpoint is needed."""
     table.create(file_format.initial_schema())
     unseen = list_files(table.spark, folder).join(loaded_files(table), "path", "left_anti")
-    return append_files(table, paths_of(unseen), file_format, datetime.now(timezone.utc))
+    return append_files(table, paths_of(unseen), file_format)

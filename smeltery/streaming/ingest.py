@@ -1,7 +1,6 @@
 """Streaming files into a table, and one table's new rows into the next."""
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from smeltery.operators.quality import Rule, enforcing
 from smeltery.sinks.tables import Table
@@ -12,16 +11,15 @@ from smeltery.streaming.feeds import Feed, drain_new_files
 def ingest_files(table: Table, folder: str, file_format: FileFormat, max_files_per_batch: int | None = None) -> None:
     """Append the files that have landed below `folder` since the last run, then stop.
 
-    All rows of a run get the same ingest time. A run is one atomic batch, unless `max_files_per_batch`
-    cuts a large backlog into several, so that a stop loses less work.
+    The new files are one atomic batch, unless `max_files_per_batch` cuts a large backlog into several, so
+    that a stop loses less work. A batch that a stop interrupted is loaded first, by itself.
     """
     table.create(file_format.initial_schema())
-    started = datetime.now(timezone.utc)
     drain_new_files(
         table.spark,
         folder,
         table.checkpoint("files"),
-        lambda files, origin: append_files(table, files, file_format, started, origin),
+        lambda files, origin: append_files(table, files, file_format, origin),
         max_files_per_batch,
     )
 

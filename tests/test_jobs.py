@@ -122,7 +122,8 @@ def test_an_update_gives_the_figures_of_a_rebuild_and_leaves_other_days_alone(la
     deliveries = [
         ["stays|C1|1|10|2026-01-01", "moves|C1|1|20|2026-01-02", "shares a day|C2|1|5|2026-01-03"],
         ["new|C3|1|30|2026-02-01"],
-        ["moves|C1|1|25|2026-01-03", "stays|C1|0|10|2026-01-01"],
+        ["moves|C1|1|25|2026-01-03"],
+        ["stays|C1|0|10|2026-01-01"],
     ]
     for number, lines in enumerate(deliveries):
         land(tmp_path / "orders", f"{number}.csv", header, *lines)
@@ -131,7 +132,8 @@ def test_an_update_gives_the_figures_of_a_rebuild_and_leaves_other_days_alone(la
     daily = large_target[names.DAILY_REVENUE]
     rebuilt = revenue.daily_revenue(orders.clean_orders(large_target[names.BRONZE_ORDERS].read()))
     assert_rows(daily.read().drop(gold.PROCESSED_AT), rebuilt)
-    assert_rows(daily.read().intersect(daily.read(1)).selectExpr("string(order_date)"), [("2026-01-01",)])
+    with_old_stamp = daily.read().intersect(daily.read(1))
+    assert_rows(with_old_stamp.selectExpr("string(order_date)"), [("2026-01-01",), ("2026-02-01",)])
 
 
 def test_all_checks_run_before_a_failure_is_signalled_and_missing_tables_are_skipped(spark, target):

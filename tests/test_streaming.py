@@ -14,11 +14,12 @@ from smeltery.sinks.dimensions import AppendedHistory, SoftDeleteState
 from smeltery.sinks.maintenance import compact
 from smeltery.sinks.tables import Table
 from smeltery.sources.delimited import DelimitedFiles, FixedColumns
+from smeltery.sources.provenance import INGESTED_AT
 from smeltery.streaming.changes import follow_changes
 from smeltery.streaming.feeds import TableFeed, parquet_feed
 from smeltery.streaming.ingest import append_valid_rows, ingest_files
 from smeltery.streaming.summaries import Summary, keep_aggregate, refresh_summary
-from tests.support import assert_rows, frame, land, second, utc
+from tests.support import assert_rows, frame, land, second, tuples, utc
 
 
 @pytest.fixture(params=["before", "after"])
@@ -42,7 +43,7 @@ def stopping(request):
     return around
 
 
-def test_every_file_is_loaded_once_across_a_stop(target, tmp_path, stopping):
+def test_every_file_is_loaded_once_and_in_order_across_a_stop(target, tmp_path, stopping):
     table, folder = target["bronze"], tmp_path / "landing"
     land(folder, "b.csv", "n", 1, 1)
     with stopping(table):
@@ -51,6 +52,8 @@ def test_every_file_is_loaded_once_across_a_stop(target, tmp_path, stopping):
     for _ in range(2):
         ingest_files(table, str(folder), DelimitedFiles())
     assert_rows(table.read().select("n", "extra"), [(1, None), (1, None), (2, "x")])
+    loaded_at = dict(tuples(table.read().select("n", INGESTED_AT)))
+    assert loaded_at[1] < loaded_at[2]
 
 
 def test_a_file_with_an_old_date_is_still_loaded(target, tmp_path):

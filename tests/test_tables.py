@@ -102,6 +102,16 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, target):
     assert_rows(table.read(), table.read(0))
 
 
+def test_compacting_only_small_files_leaves_a_large_one_alone(spark, large_target):
+    table = large_target["numbers"]
+    table.append(spark.range(10_000, numPartitions=1))
+    (large_file,), size = table.read().inputFiles(), maintenance.stored_bytes(table)
+    table.append(spark.range(10, numPartitions=5))
+    assert maintenance.compact(table, [F.col("id")], ["id"], size, small_only=True).row_count == 10_010
+    assert large_file in table.read().inputFiles() and len(table.read().inputFiles()) == 2
+    assert_rows(table.read(), table.read(1))
+
+
 def test_z_ordered_compaction_keeps_the_rows_and_follows_the_file_size(spark, target):
     table = target["grid"]
     table.append(spark.range(1000).selectExpr("id", "id % 10 AS x", "nullif(id div 100, 3) AS y"))
@@ -119,6 +129,13 @@ def test_sql_finds_tables_by_name_and_leaves_lineage(spark, target):
     assert [row[:2] for row in tuples(target.lineage())] == [("shop.retail.numbers", "shop.retail.total")]
 
 
+def test_sql_reads_earlier_versions(spark, target):
+    for size in (2, 3):
+        target["numbers"].overwrite(spark.range(size))
+    counts = target.sql("SELECT (SELECT count(*) FROM {numbers@0}) AS old, (SELECT count(*) FROM {numbers}) AS new")
+    assert tuples(counts) == [(2, 3)]
+
+
 def test_scratch_space_lies_in_the_configured_shared_folder(spark, tmp_path):
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": f"{tmp_path}/"}, sparkContext=spark.sparkContext)
     shared_folder(spark)
