@@ -32,8 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a table is missing or a check fails."""
     options = _parser().parse_args(arguments)
     if options.command == "queries":
-        for name, query in ready_made_queries().items():
-            print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in ready_made_queries().items()}
+        sys.stdout.write("".join(f"{name:31}{purpose}\n" for name, purpose in purposes.items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(message)s")

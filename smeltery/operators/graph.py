@@ -2,52 +2,51 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.execution import settle, settle_and_measure
+from smeltery.operators.skew import lanes_per_key
 
-# A node's outgoing edges are spread over this many join keys, so that a hub occupies many tasks.
-_LANES = 16
 # Hops chained into one plan before its lineage is cut and the search asks whether it is finished.
 _HOPS_PER_CHECKPOINT = 4
 
 
 def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Breadth-first search from all `origins` (node) along `edges` (source, target), to any depth.
+    """Breadth-first search from all `origins` (node) along `edges` (source, target, of one type), to any depth.
 
     Returns each `node` reached, origins included, with the fewest `hops` to it, the smallest
     `origin` at that distance, and the smallest predecessor `via` that lies one hop nearer. Cycles,
     loops and repeated edges are harmless.
     """
-    links = settle(
-        edges.toDF("_source", "_target")
-        .where("_source <> _target")
-        .distinct()
-        .withColumn("_link_lane", F.pmod(F.hash("_target"), F.lit(_LANES)))
-    )
+    pairs = settle(edges.toDF("node", "_target").where("node <> _target").distinct())
+    # The edges of a hub are spread over many join keys, so that it occupies many tasks.
+    lanes = lanes_per_key(pairs, ["node"])
+    links = pairs.withColumn("_link_lane", F.pmod(F.hash("_target"), lanes)).withColumnRenamed("node", "_source")
     reached = (
         origins.toDF("node")
+        .select(F.col("node").cast(pairs.schema["node"].dataType))
         .where("node IS NOT NULL")
         .distinct()
         .selectExpr("node", "0 AS hops", "node AS origin", "if(false, node, NULL) AS via")
     )
     for depth in count(1):
-        reached = _advance(reached, links, depth)
+        reached = _advance(reached, links, lanes, depth)
         if depth % _HOPS_PER_CHECKPOINT == 0:
             reached, frontier = settle_and_measure(reached, F.count_if(F.col("hops") == depth))
             if frontier == 0:
                 return reached
 
 
-def _advance(reached: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+def _advance(reached: DataFrame, links: DataFrame, lanes: Column, depth: int) -> DataFrame:
     """Add the nodes at `depth`.
 
     Every node travels through lane -1, which no edge uses, and so stays in the result; the frontier
-    also enters all other lanes. `reached` is used only once, which keeps a chain of hops linear.
+    also enters the `lanes` of its edges. `reached` is used only once, which keeps a chain of hops linear.
     """
+    last_lane = F.when(F.col("hops") == depth - 1, lanes - 1).otherwise(-1)
     return (
-        reached.selectExpr("*", f"explode(sequence(-1, if(hops = {depth - 1}, {_LANES - 1}, -1))) AS _lane")
+        reached.withColumn("_lane", F.explode(F.sequence(F.lit(-1), last_lane)))
         .join(links, F.expr("node = _source AND _lane = _link_lane"), "left")
         .where("_lane = -1 OR _target IS NOT NULL")
         .selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.execution import settle_and_measure
 from smeltery.functions.columns import all_of, quoted
-from smeltery.operators.skew import find_hot_keys, lane_count
+from smeltery.operators.skew import lanes_per_key
 
 # The measured size up to which a lookup is sent to every executor.
 BROADCAST_BYTES = 32 * 2**20
@@ -42,12 +42,12 @@ class Lookup:
         Small facts are broadcast. Otherwise the facts of a hot key are copied into many lanes, and each of its
         rows picks a lane by its own hash, so that a retried task picks the same.
         """
+        # Hot keys are recognised by their hash, which differs between types.
+        if rows.select(*self._keys).dtypes != self.facts.select(*self._keys).dtypes:
+            raise TypeError(f"{self._keys} must have the same types on both sides")
         if self._bytes <= BROADCAST_BYTES:
             return join_null_safe(rows, F.broadcast(self.facts), self._keys, how)
-        is_hot = find_hot_keys(rows, self._keys)
-        if is_hot is None:
-            return join_null_safe(rows, self.facts, self._keys, how)
-        lanes = F.when(is_hot, lane_count(rows)).otherwise(1)
+        lanes = lanes_per_key(rows, self._keys)
         scattered = rows.withColumn("_lane", F.pmod(F.hash(*map(quoted, rows.columns)), lanes))
         copied = self.facts.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         return join_null_safe(scattered, copied, [*self._keys, "_lane"], how).drop("_lane")

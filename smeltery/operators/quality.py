@@ -59,9 +59,9 @@ def failed_rules(rules: Sequence[Rule]) -> Column:
 
 
 def enforcing(rules: Sequence[Rule]) -> Tally:
-    """For a write: store the valid rows, and count all rows as `judged` and the failures as `failed:<rule>`."""
+    """For a write: store the valid rows, and count all rows as `checked` and the failures as `failed:<rule>`."""
     failed = {f"failed:{rule.name}": rule.failed for rule in rules}
-    return Tally({"judged": F.lit(True)} | failed, keep=is_valid(rules))
+    return Tally({"checked": F.lit(True)} | failed, keep=is_valid(rules))
 
 
 def rule_totals(history: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -74,7 +74,7 @@ def rule_totals(history: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         F.struct(
             F.lit(rule.name).alias("rule_name"),
             F.lit(rule.action).alias("action"),
-            (summed("judged") - summed(f"failed:{rule.name}")).alias("passed_rows"),
+            (summed("checked") - summed(f"failed:{rule.name}")).alias("passed_rows"),
             summed(f"failed:{rule.name}").alias("failed_rows"),
         )
         for rule in rules

@@ -39,6 +39,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
+def lanes_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """For salting a join: `lane_count` for the keys that are hot in `rows`, and 1 for all others."""
+    is_hot = find_hot_keys(rows, keys)
+    return F.lit(1) if is_hot is None else F.when(is_hot, lane_count(rows)).otherwise(1)
+
+
 def per_key(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """Run `compute(part, is_hot)`, which treats every key by itself, on the ordinary and on the hot keys.
 

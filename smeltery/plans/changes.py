@@ -24,22 +24,34 @@ START_OF_MARCH = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
 def flat_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change envelope as a flat row."""
+    """Every change envelope as a flat row.
+
+    Broken and repeated changes stay; `change_log` decides which of them count.
+    """
     return Extract(spark, data_dir).changes()
 
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable changes, one per order and commit time."""
+    """The usable changes, one per order and commit time.
+
+    A delete wins a tie. `copies` tells how many rows of the feed the change stands for.
+    """
     return scd.change_log(_flat(spark, data_dir), ORDER_CHANGES).drop(scd.DELETED)
 
 
 def change_op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw changes per operation."""
+    """The raw changes per operation.
+
+    Only `DELETE` deletes, so an unexpected spelling here means deletes that are taken for updates.
+    """
     return changes.operation_counts(Extract(spark, data_dir).read("order_changes"))
 
 
 def latest_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's latest change, and the time of its first."""
+    """Each order's latest change, and the time of its first.
+
+    That is what a merge needs: one source row per key, and the instant at which an open version ends.
+    """
     return scd.latest_changes(_flat(spark, data_dir), ORDER_CHANGES).drop(scd.DELETED)
 
 
@@ -95,7 +107,10 @@ def current_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_order_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All versions in `scd2_close_append` of the three most often changed orders."""
+    """All versions in `scd2_close_append` of the three most often changed orders.
+
+    Those are where a looping writer or a monitoring probe shows.
+    """
     history = scd.replay_history(flat_changes(spark, data_dir), ORDER_CHANGES, DELIVERY)
     return changes.busiest_histories(settle(history.drop("customer_id", "updated_at")))
 
@@ -113,7 +128,10 @@ def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_as_of(spark: SparkSession, data_dir: str, instant: datetime = START_OF_MARCH) -> DataFrame:
-    """The order table as it stood at `instant`, by commit time."""
+    """The order table as it stood at `instant`, by commit time.
+
+    A change that happened before it counts even if it was delivered after it.
+    """
     return scd.state_at(_flat(spark, data_dir), ORDER_CHANGES, instant)
 
 
@@ -128,7 +146,10 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_orders_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the orders loaded from files agree with the order database's latest state."""
+    """Whether the orders loaded from files agree with the order database's latest state.
+
+    The two come by different routes, so a difference points to a missing file or a missed change.
+    """
     return changes.reconcile_with_orders(_flat(spark, data_dir), Extract(spark, data_dir).sales())
 
 

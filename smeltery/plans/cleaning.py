@@ -12,12 +12,18 @@ from smeltery.sources.provenance import SOURCE_FILE
 
 
 def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw order with its numbers and time converted; junk becomes null."""
+    """Every raw order with its numbers and time converted; junk becomes null.
+
+    No row is dropped, so that the rules that follow can count and explain what was wrong.
+    """
     return orders.typed_orders(Extract(spark, data_dir).read("raw_orders"))
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest valid row of each order, with the business columns."""
+    """The latest valid row of each order, with the business columns.
+
+    Orders are sent again, corrected or not. Reports start here so that each order counts once.
+    """
     return Extract(spark, data_dir).silver_orders()
 
 
@@ -27,17 +33,26 @@ def flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest valid row of each event."""
+    """The latest valid row of each event.
+
+    Clients retry, so an event may arrive several times and with different times.
+    """
     return events.clean_events(Extract(spark, data_dir).read("raw_events"))
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products with their stock, number of suppliers and shortest lead time."""
+    """Products with their stock, number of suppliers and shortest lead time.
+
+    The catalog has a row per supplier, which would multiply revenue in a join with orders.
+    """
     return Extract(spark, data_dir).silver_products()
 
 
 def latest_supplier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest offer of each product by each supplier."""
+    """The latest offer of each product by each supplier.
+
+    Suppliers restate their offers, and the catalog keeps the old ones too.
+    """
     return products.latest_offers(Extract(spark, data_dir).read("product_catalog"))
 
 
@@ -50,21 +65,30 @@ def build_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log the quality checks of the raw orders, and return the log without the run time."""
+    """Log the quality checks of the raw orders, and return the log without the run time.
+
+    The checks look at Bronze, because a decline at the source cannot be seen after cleaning.
+    """
     target = Extract(spark, data_dir).workspace("raw_orders")
     silver.log_order_quality(target)
     return target[names.QUALITY_LOG].read().drop("run_ts")
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the invalid raw orders aside, and return them with the rules that they broke."""
+    """Set the invalid raw orders aside, and return them with the rules that they broke.
+
+    The values stay as they were sent, so that the sender can find and correct them.
+    """
     target = Extract(spark, data_dir).workspace("raw_orders")
     silver.quarantine_orders(target)
     return target[names.QUARANTINE].read()
 
 
 def order_load_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of the rows of each nightly load."""
+    """What became of the rows of each nightly load.
+
+    Every row is invalid, kept or superseded, so a bad, repeated or late load stands out.
+    """
     return orders.load_accounting(Extract(spark, data_dir).read("raw_orders"))
 
 
@@ -74,7 +98,10 @@ def order_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that repeat in the raw orders, the raw events and the product dimension."""
+    """The keys that repeat in the raw orders, the raw events and the product dimension.
+
+    A join on one of these keys would multiply rows.
+    """
     extract = Extract(spark, data_dir)
     keys = {
         "raw_orders": extract.read("raw_orders").selectExpr("order_id AS key_value"),
@@ -85,7 +112,10 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many Bronze rows each source file gave."""
+    """How many Bronze rows each source file gave.
+
+    The counts can be compared with the sender's, to find a file that was cut short or loaded twice.
+    """
     extract = Extract(spark, data_dir)
     files = {name: extract.read(name).select(SOURCE_FILE) for name in ("raw_orders", "raw_events", "order_changes")}
     return stack_labelled(files, "table_name").groupBy("table_name", SOURCE_FILE).agg(F.count("*").alias("row_count"))

@@ -126,14 +126,14 @@ SELECT * REPLACE ({in_utc("_ingest_timestamp")} AS _ingest_timestamp), concat_ws
 FROM raw_orders WHERE failed_rules <> ''"""
 
 ORDER_LOAD_ACCOUNTING = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT *, {IS_VALID_ORDER} AS is_valid,
         row_number() OVER (PARTITION BY order_id, {IS_VALID_ORDER} ORDER BY _ingest_timestamp DESC) = 1 AS is_last
     FROM ({TYPED_ORDERS}))
 SELECT _ingest_timestamp, count(*) AS rows_in, count(*) FILTER (NOT is_valid) AS rows_invalid,
     count(*) FILTER (is_valid AND is_last) AS rows_kept, count(*) FILTER (is_valid AND NOT is_last) AS rows_superseded,
     count(*) FILTER (is_valid AND order_date < _ingest_timestamp - INTERVAL 48 HOUR) AS rows_late
-FROM judged GROUP BY 1"""
+FROM assessed GROUP BY 1"""
 
 ORDER_LOAD_ALERTS = f"""
 SELECT {in_utc("_ingest_timestamp")} AS _ingest_timestamp, column_name, count(*) - count(cell) AS null_rows,

@@ -11,12 +11,18 @@ NEW_YEAR = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
-    """Every customer's exact recency, frequency and spend quintiles, and their segment."""
+    """Every customer's exact recency, frequency and spend quintiles, and their segment.
+
+    Only fulfilled orders count. Recency runs up to `as_of`, by default the last day that has one.
+    """
     return customers.customer_segments(Extract(spark, data_dir).sales(), as_of)
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`customer_segments` by estimated quintile boundaries, with equal scores for equal values."""
+    """`customer_segments` by estimated quintile boundaries, with equal scores for equal values.
+
+    It needs no sort, but where many customers share a value, the five groups differ in size.
+    """
     return customers.approximate_segments(Extract(spark, data_dir).sales())
 
 
@@ -26,7 +32,10 @@ def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_migration(spark: SparkSession, data_dir: str, since: datetime = NEW_YEAR) -> DataFrame:
-    """How customers have moved between segments."""
+    """How customers have moved between segments.
+
+    The segments at `since` are computed from the orders before it alone. Later customers come from `New`.
+    """
     return customers.segment_migration(Extract(spark, data_dir).settled_sales(*customers.ORDER_COLUMNS), since)
 
 
@@ -36,7 +45,10 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five customer groups learned from recency, frequency and spend."""
+    """Five customer groups learned from recency, frequency and spend.
+
+    They follow the data where the fixed thresholds of `customer_segments` cut through natural groups.
+    """
     return customer_models.customer_clusters(Extract(spark, data_dir).sales())
 
 

@@ -41,9 +41,9 @@ class Extract:
         """The rows of `table` as a stream."""
         return parquet_feed(self.spark, self.path(table))
 
-    def silver_orders(self) -> DataFrame:
-        """The cleaned orders with all columns."""
-        return orders.clean_orders(self.read("raw_orders"))
+    def silver_orders(self, through: str | None = None) -> DataFrame:
+        """The cleaned orders, with all columns or those up to `through`."""
+        return orders.clean_orders(self.read("raw_orders"), through)
 
     def sales(self) -> DataFrame:
         """The cleaned orders without contact details, for reports."""

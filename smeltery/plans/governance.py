@@ -20,20 +20,23 @@ def publish_governed_orders(
     """Store and classify Silver orders, publish them to a reader in `groups`, and return what that reader sees."""
     extract = Extract(spark, data_dir)
     target = extract.workspace()
-    target[names.SILVER_ORDERS].overwrite(extract.silver_orders().select(_SHOWN))
+    target[names.SILVER_ORDERS].overwrite(_with_contact_details(extract).select(_SHOWN))
     return governance.publish_orders(target, groups)
 
 
 def reader_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders and distinct emails each reader would see."""
+    """How many orders and distinct emails each reader would see.
+
+    It shows the effect of group memberships before any data is handed out.
+    """
     extract = Extract(spark, data_dir)
-    return access.reader_visibility(extract.silver_orders(), extract.read("reader_groups"))
+    return access.reader_visibility(_with_contact_details(extract), extract.read("reader_groups"))
 
 
 def top_visible_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reader, the ten states with the most orders that they may see."""
     extract = Extract(spark, data_dir)
-    return access.top_visible_states(extract.silver_orders(), extract.read("reader_groups"))
+    return access.top_visible_states(_with_contact_details(extract), extract.read("reader_groups"))
 
 
 def current_table_tags(spark: SparkSession, data_dir: str, schema_name: str | None = None) -> DataFrame:
@@ -50,9 +53,12 @@ def pii_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_tagged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export Silver orders with their tagged columns redacted, and return the export."""
+    """Export Silver orders with their tagged columns redacted, and return the export.
+
+    The tags decide, so classifying another column protects it without a change of code.
+    """
     extract, export = Extract(spark, data_dir), scratch_folder(spark)
-    orders = extract.silver_orders().select(_SHOWN)
+    orders = _with_contact_details(extract).select(_SHOWN)
     governance.export_redacted_orders(orders, extract.read("tag_settings"), SHOP, export)
     return spark.read.parquet(export)
 
@@ -82,6 +88,13 @@ def job_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pii_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every table that may hold personal data, and whether its classification admits that."""
+    """Every table that may hold personal data, and whether its classification admits that.
+
+    Whatever is built from a table with a `pii` column may have copied it, however far away.
+    """
     extract = Extract(spark, data_dir)
     return lineage.pii_exposure(extract.read("table_lineage"), extract.read("tag_settings"))
+
+
+def _with_contact_details(extract: Extract) -> DataFrame:
+    return extract.silver_orders(through="customer_state")

@@ -22,14 +22,20 @@ from smeltery.streaming.replay import after_each_delivery
 
 
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the order files delivery by delivery, and return the Bronze table."""
+    """Ingest the order files delivery by delivery, and return the Bronze table.
+
+    Files may add, lack or reorder columns. `is_rescued` marks the rows with a cell that did not fit its type.
+    """
     loaded = _ingest(Extract(spark, data_dir), "order_file_lines", bronze.ingest_orders)[names.BRONZE_ORDERS].read()
     columns = formats.ORDER_WITH_DISCOUNT
     return conform(loaded, columns).select(*columns.names, *_load_marks(columns))
 
 
 def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the event files delivery by delivery, and return the Bronze table, flattened."""
+    """Ingest the event files delivery by delivery, and return the Bronze table, flattened.
+
+    `is_rescued` marks a line with a misfit value, or one that is no JSON object at all.
+    """
     loaded = _ingest(Extract(spark, data_dir), "event_file_lines", bronze.ingest_events)[names.BRONZE_EVENTS].read()
     return events.flat_events(loaded).select(*events.FLAT_EVENT.names, *_load_marks(formats.EVENT))
 
@@ -100,7 +106,10 @@ def rescued_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which order files add, lack or reorder columns."""
+    """Which order files add, lack or reorder columns.
+
+    Loading absorbs all three silently, so this is where a change at the sender can be seen.
+    """
     return archive.header_drift(Extract(spark, data_dir).read("order_file_lines"), formats.ORDER_SEPARATOR)
 
 

@@ -9,7 +9,10 @@ from smeltery.retail import customers, events, orders, products, revenue
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue figures by day, channel group, category and revenue band."""
+    """Revenue figures by day, channel group, category and revenue band.
+
+    This is the finest grain that dashboards read. Its order counts add up to the number of Silver orders.
+    """
     return revenue.daily_revenue(Extract(spark, data_dir).sales())
 
 
@@ -32,7 +35,10 @@ def compare_flow_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a customer sketch per day and channel group, and estimate all periods from those alone."""
+    """Store a customer sketch per day and channel group, and estimate all periods from those alone.
+
+    Exact distinct counts cannot be added across days or channels; sketches can.
+    """
     extract = Extract(spark, data_dir)
     sketches = extract.workspace()[names.CUSTOMER_SKETCHES]
     sketches.overwrite(revenue.customer_sketches(extract.sales()))
@@ -46,7 +52,10 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, data_dir: str, ranks: int = 3) -> DataFrame:
-    """The best-ranked rows of `product_performance` in each category and quarter, ties kept."""
+    """The best-ranked rows of `product_performance` in each category and quarter, ties kept.
+
+    Shares still refer to the whole category.
+    """
     extract = Extract(spark, data_dir)
     return products.product_performance(extract.sales(), extract.silver_products(), top=ranks)
 
@@ -59,18 +68,27 @@ def stock_cover(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame
 
 
 def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's monthly views and cart additions beside its orders and revenue."""
+    """Each product's monthly views and cart additions beside its orders and revenue.
+
+    Visitors and customers have unrelated ids, so interest and sales can only be compared per product.
+    """
     extract = Extract(spark, data_dir)
     return products.product_conversion(extract.sales(), events.clean_events(extract.read("raw_events"), "product_id"))
 
 
 def event_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw events and distinct users by event type and device."""
+    """Raw events and distinct users by event type and device.
+
+    It reads Bronze, so unknown types and devices show up before any rule has dropped them.
+    """
     return events.device_counts(events.flat_events(Extract(spark, data_dir).read("raw_events")))
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions that view, then add to the cart, then purchase, by device and day."""
+    """Sessions that view, then add to the cart, then purchase, by device and day.
+
+    Unlike `event_funnel` it follows journeys, so no stage can be larger than the one before.
+    """
     silver = events.clean_events(Extract(spark, data_dir).read("raw_events"), "device_type")
     steps = silver.select("event_id", "event_type", "event_time", "user_id", "session_id", "device_type")
     return events.session_funnel(settle(steps))

@@ -52,7 +52,10 @@ def event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_orders(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Upsert the raw orders into Silver in `batches` runs of consecutive loads, and return that table."""
+    """Upsert the raw orders into Silver in `batches` runs of consecutive loads, and return that table.
+
+    The result equals `silver_orders`, however the rows are cut into batches.
+    """
     extract = Extract(spark, data_dir)
     (batch,) = approximate_tiles(extract.read("raw_orders"), [F.unix_micros(INGESTED_AT)], batches)
     target, arrivals = extract.workspace(), extract.replay_table("raw_orders", batch)

@@ -36,7 +36,10 @@ def build_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_latest_month(spark: SparkSession, data_dir: str, previous_run: datetime = PREVIOUS_RUN) -> DataFrame:
-    """Daily revenue as stored at `previous_run`, after upserting only the latest month."""
+    """Daily revenue as stored at `previous_run`, after upserting only the latest month.
+
+    This is cheap, but late orders of earlier months and groups that vanished stay as they were.
+    """
     daily, _ = _after_month_refresh(Extract(spark, data_dir), previous_run)
     return daily.read().drop(gold.PROCESSED_AT)
 
@@ -48,7 +51,10 @@ def reconcile_gold_with_silver(spark: SparkSession, data_dir: str, previous_run:
 
 
 def refresh_changed_days(spark: SparkSession, data_dir: str, previous_run: datetime = PREVIOUS_RUN) -> DataFrame:
-    """Daily revenue as stored at `previous_run`, after replacing the days touched since, which are flagged."""
+    """Daily revenue as stored at `previous_run`, after replacing the days touched since, which are flagged.
+
+    The figures are those of a full rebuild.
+    """
     extract = Extract(spark, data_dir)
     raw, daily = extract.read("raw_orders"), extract.workspace()[names.DAILY_REVENUE]
     is_new = F.col(INGESTED_AT) >= previous_run

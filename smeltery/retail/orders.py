@@ -63,22 +63,23 @@ def valid_orders(bronze: DataFrame) -> DataFrame:
     return _for_validation(bronze).where(quality.is_valid(ORDER_RULES))
 
 
-def clean_orders(bronze: DataFrame) -> DataFrame:
+def clean_orders(bronze: DataFrame, through: str | None = None) -> DataFrame:
     """Silver orders: of the valid rows of each order the one ingested last, with the business columns.
 
     Validation comes first, so a broken resend never displaces a good row.
+
+    `through` leaves out the columns after the named one, which only break ties among rows that agree
+    in all earlier columns. They are then neither read nor shuffled.
     """
-    return with_business_columns(keep_latest(valid_orders(bronze), ORDER_KEY, [INGESTED_AT]))
+    rows = valid_orders(bronze)
+    if through:
+        rows = rows.select(*ORDER.names[: ORDER.names.index(through) + 1], INGESTED_AT)
+    return with_business_columns(keep_latest(rows, ORDER_KEY, [INGESTED_AT]))
 
 
 def clean_sales(bronze: DataFrame) -> DataFrame:
-    """`clean_orders` without the columns after `channel`, which are then neither read nor shuffled.
-
-    Those columns only break ties between rows that agree in all earlier ones, so the rest is the same.
-    """
-    wanted = ORDER.names[: ORDER.names.index("channel") + 1]
-    candidates = valid_orders(bronze).select(*wanted, INGESTED_AT)
-    return with_business_columns(keep_latest(candidates, ORDER_KEY, [INGESTED_AT]))
+    """`clean_orders` without contact details, which is all that reports need."""
+    return clean_orders(bronze, through="channel")
 
 
 def rejected_orders(bronze: DataFrame) -> DataFrame:

@@ -42,8 +42,8 @@ def rewrite(
         output = table.stage(change(table.scan(base.paths, base.schema)), tally)
         return table.publish(replace(base, paths=[], row_count=0), output, "merge", origin)
 
-    # Filling the cache tells the optimizer the true size of the source, so that it broadcasts a small
-    # one instead of shuffling the keys of the whole table.
+    # Finding the key range fills the cache. That tells the optimizer the true size of the source, so that
+    # it broadcasts a small one instead of shuffling the keys of the whole table.
     source.persist()
     try:
         stored = table.scan(base.paths, base.schema)

@@ -43,6 +43,7 @@ def header_drift(lines: DataFrame, separator: str) -> DataFrame:
     headers = settle(
         files.facts.join(first_lines, "file_name", "left").select("file_name", "delivery_no", names.alias("names"))
     )
+    # One entry per distinct column name, so the list is as large as the schema of the loaded table.
     debuts = (
         headers.select(F.explode("names").alias("name"), "delivery_no")
         .groupBy("name")

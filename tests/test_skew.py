@@ -35,6 +35,11 @@ def test_a_left_lookup_keeps_a_hot_key_that_has_no_facts(spark, either_lookup):
     assert_rows(joins.Lookup(facts, ["key"]).attach(rows, "left"), rows.selectExpr("*", "if(key < 50, 1, NULL)"))
 
 
+def test_a_lookup_refuses_keys_of_another_type(spark):
+    with pytest.raises(TypeError, match="same types"):
+        joins.Lookup(spark.range(3), ["id"]).attach(spark.range(3).selectExpr("int(id) AS id"))
+
+
 def test_only_hot_keys_take_the_split_path(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id % 100) AS key")
     paths = per_key(rows, ["key"], lambda part, is_hot: part.withColumn("is_hot", F.lit(is_hot)))
