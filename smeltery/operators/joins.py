@@ -24,11 +24,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose key occurs in `others`, however often."""
-    return join_null_safe(rows, others.select(*keys).distinct(), keys, "left_semi")
-
-
 class Lookup:
     """`facts` with one row per `keys`, computed once and measured, to be joined to the many rows they describe."""
 

@@ -81,7 +81,8 @@ def counting(clauses: Sequence[Clause]) -> Tally:
     action = F.col(ACTION)
     labels = [*(clause.label for clause in clauses), MATCH_IGNORED, NEW_IGNORED]
     gone = [NEW_IGNORED, *(clause.label for clause in clauses if clause.kind == "delete")]
-    return Tally({label: action == label for label in labels}, keep=~action.isin(*gone), helpers=[ACTION])
+    remains = ~action.isin(*gone).eqNullSafe(True)
+    return Tally({label: action == label for label in labels}, keep=remains, helpers=[ACTION])
 
 
 def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], clauses: Sequence[Clause] = UPSERT) -> DataFrame:

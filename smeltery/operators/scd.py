@@ -5,14 +5,13 @@ There are two families:
 * **Batch order** (`soft_delete_clauses`, `close_and_append`) trusts that batches arrive in commit
   order. It never revisits closed versions, and its results depend on where the batches were cut.
   `replay_state` and `replay_history` give the outcome of many batches in a single pass.
-* **Commit order** (`sequenced_state`, `Splice`) gives the same result for any batching,
+* **Commit order** (`sequenced_state`, `splice_history`) gives the same result for any batching,
   arrival order or replay. For that it keeps deletes as tombstones.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -174,31 +173,18 @@ def sequenced_state(changes: DataFrame, layout: ChangeLayout, state: DataFrame |
     )
 
 
-@dataclass(frozen=True)
-class Splice:
-    """Slotting a batch of `changes` into a stored `timeline`, however late they are."""
-
-    changes: DataFrame
-    layout: ChangeLayout
-
-    def disturbed(self, history: DataFrame) -> DataFrame:
-        """The intervals that the changes may alter: those that end after their key's first new change."""
-        return self._marked(history).where("_is_disturbed").select(history.columns)
-
-    def into(self, history: DataFrame) -> DataFrame:
-        """`history` with the changes in their places. Only the disturbed tail of each key is chained anew."""
-        layout = self.layout
-        tails = self.disturbed(history).withColumnsRenamed({START: layout.time, OPERATION: layout.operation})
-        rechained = timeline(stack([_essentials(tails, layout), _essentials(self.changes, layout)]), layout)
-        return stack([self._marked(history).where("NOT _is_disturbed").select(history.columns), rechained])
-
-    @cached_property
-    def _first_changes(self) -> Lookup:
-        return Lookup(first_changes(self.changes, self.layout), self.layout.keys)
-
-    def _marked(self, history: DataFrame) -> DataFrame:
-        ends_later = F.col(FIRST_CHANGE).isNotNull() & (F.col(CURRENT) | (F.col(END) > F.col(FIRST_CHANGE)))
-        return self._first_changes.attach(history, "left").withColumn("_is_disturbed", ends_later)
+def splice_history(history: DataFrame, changes: DataFrame, layout: ChangeLayout) -> DataFrame:
+    """A stored `timeline` with `changes` slotted into their places, however late they are.
+
+    It is enough to pass the intervals for which `is_disturbed` holds; the others stay as they are.
+    """
+    earlier = history.withColumnsRenamed({START: layout.time, OPERATION: layout.operation})
+    return timeline(stack([_essentials(earlier, layout), _essentials(changes, layout)]), layout)
+
+
+def is_disturbed() -> Column:
+    """For an interval beside its key's row of `first_changes`: whether the new changes may alter it."""
+    return F.col(CURRENT) | (F.col(END) > F.col(FIRST_CHANGE))
 
 
 def as_of(history: DataFrame, instant: datetime) -> DataFrame:

@@ -7,10 +7,10 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType, TimestampType
 
 from smeltery.operators import scd
-from smeltery.operators.joins import with_key_in
 from smeltery.sinks.tables import Origin, Table, Write
 from smeltery.sinks.updates import merge_into, rewrite
 
@@ -69,10 +69,10 @@ class AppendedHistory(Dimension):
         self.create(changes.schema)
         return rewrite(
             self.table,
-            changes,
+            scd.first_changes(changes, self.layout),
             self.layout.keys,
             lambda history: scd.close_and_append(history, changes, self.layout),
-            affected=lambda history: with_key_in(history.where(scd.CURRENT), changes, self.layout.keys),
+            only_if=F.col(scd.CURRENT),
             cluster_by=[scd.CURRENT, *self.layout.keys, scd.START],
             origin=origin,
         )
@@ -89,7 +89,7 @@ class SequencedState(Dimension):
         self.create(changes.schema)
         return rewrite(
             self.table,
-            changes,
+            scd.first_changes(changes, self.layout),
             self.layout.keys,
             lambda state: scd.sequenced_state(changes, self.layout, state),
             origin=origin,
@@ -105,13 +105,12 @@ class SequencedHistory(Dimension):
 
     def apply(self, changes: DataFrame, origin: Origin = Origin()) -> Write:
         self.create(changes.schema)
-        splice = scd.Splice(changes, self.layout)
         return rewrite(
             self.table,
-            changes,
+            scd.first_changes(changes, self.layout),
             self.layout.keys,
-            splice.into,
-            affected=lambda history: splice.disturbed(history.drop(*self.layout.values)),
+            lambda history: scd.splice_history(history, changes, self.layout),
+            only_if=scd.is_disturbed(),
             cluster_by=[*self.layout.keys, scd.START],
             origin=origin,
         )

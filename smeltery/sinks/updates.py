@@ -10,53 +10,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
 from smeltery.execution import Tally
+from smeltery.functions.columns import quoted
 from smeltery.operators import merge
 from smeltery.operators.dedup import keep_latest
-from smeltery.operators.joins import join_null_safe, with_key_in
+from smeltery.operators.joins import Lookup, join_null_safe
 from smeltery.operators.shaping import stack
 from smeltery.sinks.tables import Origin, Table, Write
 
 
 def rewrite(
     table: Table,
-    source: DataFrame,
+    arrivals: DataFrame,
     keys: Sequence[str],
     change: Callable[[DataFrame], DataFrame],
     *,
-    affected: Callable[[DataFrame], DataFrame] | None = None,
+    only_if: Column | None = None,
     cluster_by: Sequence[str] = (),
     origin: Origin = Origin(),
     tally: Tally = Tally(),
 ) -> Write:
-    """Apply `change` to the files that hold one of the source's `keys`, and leave all other files alone.
+    """Replace the stored rows that a batch affects by what `change` makes of them.
+
+    `arrivals` has one row for each of the batch's `keys`. A stored row is affected if it has such a key and,
+    together with that row, passes `only_if`. `change` must let any other row that it is given through as it
+    is, because a small table is simply rewritten whole.
 
-    `affected` can narrow down which of the rows with those keys count. The search reads only the source's
-    range of the first key, and only the columns that it needs. The new files are sorted on `cluster_by`, by
-    default the keys. So recent keys, which change most, gather in few files, and the cost of a batch
-    follows the batch rather than the table. A small table is simply rewritten whole.
+    Of a large table, only the files with an affected row are rewritten. The new files are sorted on
+    `cluster_by`, by default the keys. So recent keys, which change most, gather in few files, and the cost of
+    a batch follows the batch rather than the table.
     """
     base = table.latest()
     if table.has_taken(origin):
         return base
+    stored = table.scan(base.paths, base.schema)
     if base.row_count <= table.small_rows:
-        output = table.stage(change(table.scan(base.paths, base.schema)), tally)
-        return table.publish(replace(base, paths=[], row_count=0), output, "merge", origin)
-
-    # Finding the key range fills the cache. That tells the optimizer the true size of the source, so that
-    # it broadcasts a small one instead of shuffling the keys of the whole table.
-    source.persist()
-    try:
-        stored = table.scan(base.paths, base.schema)
-        candidates = stored.where(_in_range_of(source, keys[0])).withColumn("_file", F.col("_metadata.file_name"))
-        hits = affected(candidates) if affected else with_key_in(candidates, source, keys)
-        names = {unquote(row["_file"]) for row in hits.select("_file").distinct().collect()}
-        touched, kept = _divide(table, base.paths, map(unquote, stored.inputFiles()), names)
-        old_rows, order = table.scan(touched, base.schema), cluster_by or keys
-        new_rows = change(old_rows).repartitionByRange(*order).sortWithinPartitions(*order)
-        rest = replace(base, paths=kept, row_count=base.row_count - old_rows.count())
-        return table.publish(rest, table.stage(new_rows, tally), "merge", origin)
-    finally:
-        source.unpersist()
+        return table.publish(replace(base, paths=[], row_count=0), table.stage(change(stored), tally), "merge", origin)
+
+    arrived = Lookup(arrivals.withColumn("_arrived", F.lit(True)), keys)
+    is_affected = (F.col("_arrived") if only_if is None else F.col("_arrived") & only_if).eqNullSafe(True)
+    candidates = stored.where(_in_range_of(arrived.facts, keys[0])).withColumn("_file", F.col("_metadata.file_name"))
+    hit_files = arrived.attach(candidates).where(is_affected).select("_file").distinct().collect()
+    touched, kept = _divide(table, base.paths, stored.inputFiles(), {unquote(name) for (name,) in hit_files})
+
+    old_rows, order = table.scan(touched, base.schema), cluster_by or keys
+    marked, columns = arrived.attach(old_rows, "left"), list(map(quoted, stored.columns))
+    new_rows = stack([marked.where(~is_affected).select(columns), change(marked.where(is_affected).select(columns))])
+    output = table.stage(new_rows.repartitionByRange(*order).sortWithinPartitions(*order), tally)
+    rest = replace(base, paths=kept, row_count=base.row_count - old_rows.count())
+    return table.publish(rest, output, "merge", origin)
 
 
 def merge_into(
@@ -68,11 +69,14 @@ def merge_into(
     unique: bool = False,
     origin: Origin = Origin(),
 ) -> Write:
-    """Merge `source` into the table, as `merge.classify` describes. The write's metrics count each case."""
+    """Merge `source` into the table, as `merge.classify` describes. The write's metrics count each case.
+
+    `source` may be read twice, and must give the same keys both times.
+    """
     table.create(source.schema)
     return rewrite(
         table,
-        source,
+        source.select(*keys).distinct(),
         keys,
         lambda stored: merge.classify(stored, source, keys, clauses, unique=unique),
         origin=origin,
@@ -85,7 +89,13 @@ def upsert_latest(
 ) -> Write:
     """Keep the winner of `keep_latest` among stored and new rows, whatever order they arrive in."""
     table.create(rows.schema)
-    return rewrite(table, rows, keys, lambda stored: keep_latest(stack([stored, rows]), keys, order_by), origin=origin)
+    return rewrite(
+        table,
+        rows.select(*keys).distinct(),
+        keys,
+        lambda stored: keep_latest(stack([stored, rows]), keys, order_by),
+        origin=origin,
+    )
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, origin: Origin = Origin()) -> Write:
@@ -93,7 +103,7 @@ def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, origin: Ori
     table.create(rows.schema)
     return rewrite(
         table,
-        groups,
+        groups.distinct(),
         groups.columns,
         lambda stored: stack([join_null_safe(stored, groups, groups.columns, "left_anti"), rows]),
         origin=origin,
@@ -112,7 +122,7 @@ def _in_range_of(source: DataFrame, key: str) -> Column:
 def _divide(table: Table, paths: Sequence[str], files: Iterable[str], hit: Set[str]) -> tuple[list[str], list[str]]:
     """The `files` whose name is in `hit`, and what is left of `paths`. A folder without a hit stays one path."""
     by_folder, whole = defaultdict(list), set(paths)
-    for file in sorted(files):
+    for file in sorted(map(unquote, files)):
         folder, name = file.rsplit("/", 1)
         by_folder[folder].append(name)
     touched, kept = [], []

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.execution import settle_and_measure
+from smeltery.execution import settle, settle_and_measure
 from smeltery.functions.dates import period_start, utc_day, utc_midnight
 from smeltery.sinks.tables import Table, following
 from smeltery.sinks.updates import merge_into
@@ -52,11 +52,14 @@ def refresh_summary(summary: Summary, source: Table, target: Table) -> None:
 
 
 def keep_aggregate(aggregate: DataFrame, table: Table, keys: Sequence[str]) -> None:
-    """Run a streaming aggregation over what has arrived, upserting the groups that each batch changes."""
+    """Run a streaming aggregation over what has arrived, upserting the groups that each batch changes.
+
+    Computing a batch advances the stream's state, so each is settled first, and a repeated one is not skipped.
+    """
     table.create(aggregate.schema)
     StreamFeed(aggregate).drain(
         table.checkpoint("aggregate"),
-        lambda changed, origin: merge_into(table, changed, keys, unique=True),
+        lambda changed, origin: merge_into(table, settle(changed), keys, unique=True),
         output_mode="update",
     )
 
