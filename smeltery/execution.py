@@ -1,7 +1,6 @@
 """Running plans: shared scratch space, reliable checkpoints, counting in passing, concurrent jobs."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -10,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from smeltery.storage import Storage, literal_paths
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
@@ -28,8 +29,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/smeltery-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses. What is written there goes when the application ends."""
+    return f"{Storage(spark).make_transient_folder(shared_folder(spark))}/work"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """`settle` for large results: as Parquet they are compressed, and later steps read only the parts they need."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(*literal_paths([folder]))
 
 
 def settle(rows: DataFrame) -> DataFrame:

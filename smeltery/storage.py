@@ -1,9 +1,10 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system a path names.
 
-They handle names, headers and small records only. Nothing here deletes.
+They handle names, headers and small records only, and never delete a path that they are given.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Iterable
 from contextlib import closing
 
@@ -48,6 +49,14 @@ class Storage:
         system, location = self._locate(path)
         system.mkdirs(location)
 
+    def make_transient_folder(self, parent: str) -> str:
+        """Create a folder with a new name in `parent`. Only that new folder is removed when the application ends."""
+        path = f"{parent}/smeltery-{uuid.uuid4().hex}"
+        system, location = self._locate(path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return path
+
     def move(self, source: str, target: str) -> None:
         """Rename a file. An existing target is never replaced."""
         system, location = self._locate(target)
