@@ -28,7 +28,9 @@ MAX_STEMS = 2_000
 # A stem's frequency is taken per hundred words, with this many words added so that short texts do not jump.
 _ADDED_WORDS = 50
 _MIN_SUPPORT = 3
-_PENALTY, _STEPS, _RATE = 2e-5, 300, 0.3
+# A unit of weight costs as much as missing this many confirmed examples.
+_WEIGHT_COST = 0.1
+_STEPS, _RATE = 400, 0.3
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,8 @@ def fit_toxicity_model(
     unlabelled = training_sample(docs, docs.select("doc_id"), max_documents, max_bytes)
     sample = confirmed.select("text", F.lit(True).alias("is_confirmed")).union(unlabelled.select("text", F.lit(False)))
     stems = _telling_stems(sample, prior)
+    if not len(stems):
+        return ToxicityModel(stems, np.zeros(0), -np.inf)
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
@@ -109,12 +113,14 @@ class _Examples:
 
 
 def _minimise_risk(examples: _Examples, stems: np.ndarray, prior: float) -> ToxicityModel:
+    penalty = _WEIGHT_COST * prior / max(examples.is_confirmed.sum(), 1)
+
     def gradient(parameters: np.ndarray) -> np.ndarray:
         products = parameters[examples.stems] * examples.frequencies
         log_odds = parameters[-1] + np.bincount(examples.rows, products, len(examples.is_confirmed))
         slopes = risk_slopes(log_odds, examples.is_confirmed, prior)
         by_stem = np.bincount(examples.stems, slopes[examples.rows] * examples.frequencies, len(stems))
-        return np.append(by_stem + _PENALTY, slopes.sum())
+        return np.append(by_stem + penalty, slopes.sum())
 
     floor = np.append(np.zeros(len(stems)), -np.inf)
     parameters = descend(gradient, np.zeros(len(stems) + 1), _STEPS, _RATE, floor)
