@@ -23,7 +23,7 @@ def overlaps_by_sliding(docs, items):
             have, want = text.split(), item.split()
             needed = min(13, len(want))
             for shift in range(-len(want), len(have)):
-                equal = [at for at, token in enumerate(have) if 0 <= at - shift < len(want) and token == want[at - shift]]
+                equal = [at for at, token in enumerate(want, shift) if 0 <= at < len(have) and token == have[at]]
                 dense = [rank for rank in range(len(equal) - needed + 1) if equal[rank + needed - 1] - equal[rank] < 16]
                 if dense and len(want) >= 8:
                     last = dense[-1] + needed - 1
@@ -55,7 +55,8 @@ def test_overlaps_equal_those_of_sliding_comparison(spark, spread_out):
 def test_odd_rows(spark):
     disguised = "!!\n".join(ITEM).upper()
     docs = documents(spark, [*ODD_ROWS, (20, disguised), (20, disguised), (21, prose(1, 20_000) + " " + disguised)])
-    items = benchmark(spark, [(1, None), (2, ""), (3, "one"), (5, " ".join(ITEM)), (4, disguised), (None, "again " * 9)])
+    too_short = [(1, None), (2, ""), (3, "one")]
+    items = benchmark(spark, [*too_short, (5, " ".join(ITEM)), (4, disguised), (None, "again " * 9)])
     flags = flag_contaminated(docs, items)
     assert_native(flags)
     assert flags.count() == docs.count()

@@ -34,7 +34,8 @@ def exact_score(text, training, order):
         for n in range(1, order):
             history = quantised(tuple(padded[end - n : end]))
             weight = HISTORY_WEIGHT / (history + HISTORY_DOUBT)
-            chance = weight * min(quantised(tuple(padded[end - n : end + 1])), history) + (1 - weight * history) * chance
+            count = min(quantised(tuple(padded[end - n : end + 1])), history)
+            chance = weight * count + (1 - weight * history) * chance
         score += math.log10(chance)
     return score
 

@@ -44,7 +44,8 @@ def test_neighbouring_lines_correct_a_noisy_feature():
 
 def test_a_mixed_text_scores_its_share_of_good_lines_and_odd_rows_score_too(spark):
     rows = [(100 + n, prose(n, 120) if n % 4 else f"{prose(n, 12)}\n{junk(n, 120)}") for n in range(80)] + ODD_ROWS
-    labels = frame(spark, LABELS, [(100 + n, int(n % 4 > 0)) for n in range(80)] + [(1, 1), (1, 0), (4, None), (None, 0)])
+    odd_labels = [(1, 1), (1, 0), (4, None), (None, 0)]
+    labels = frame(spark, LABELS, [(100 + n, int(n % 4 > 0)) for n in range(80)] + odd_labels)
     model = fit_line_model(documents(spark, rows), labels)
 
     good, bad = prose(1, 72), junk(2, 48)

@@ -66,5 +66,5 @@ def test_layout_and_other_columns_stay_and_repeats_are_maximal(spark):
 
 def test_the_query_equals_its_sql_and_shuffles_the_text_once(spark, data_root):
     result = queries.substring_dedup(spark, data_root / "sf0.001")
-    assert_rows([tuple(row) for row in result.collect()], cross_check(queries_sql.SUBSTRING_DEDUP, data_root / "sf0.001"))
+    assert_rows(list(map(tuple, result.collect())), cross_check(queries_sql.SUBSTRING_DEDUP, data_root / "sf0.001"))
     assert executed_plan(result).split("Initial Plan")[0].count("FileScan") == 1

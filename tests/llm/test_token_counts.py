@@ -15,8 +15,8 @@ FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　᠎.,!'aZ1é́Σ日", "'s", "'ll", "
 
 
 def counted_directly(path, rows):
-    encode = Tokenizer.from_file(path).encode
-    return [(doc_id, len((text or "").encode()), len(encode(text or "", add_special_tokens=False))) for doc_id, text in rows]
+    encode, texts = Tokenizer.from_file(path).encode, [(doc_id, text or "") for doc_id, text in rows]
+    return [(doc_id, len(text.encode()), len(encode(text, add_special_tokens=False))) for doc_id, text in texts]
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)

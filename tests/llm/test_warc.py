@@ -51,8 +51,9 @@ def test_the_query_describes_every_page(spark, tmp_path, spread_out, pages):
 def test_payloads_come_back_exactly_through_small_splits(spark, tmp_path):
     folder = str(tmp_path / "crawl [1] 100%")
     write_warc(frame(spark, PAGES, ODD_PAGES).repartition(2), folder, min_revisit_bytes=10**9)
-    records = read_warc(spark, folder, split_bytes=500).selectExpr("bigint(fields['page-id'])", "record_type", "payload")
-    assert_rows(records, [(page_id, "response", (html or "").encode()) for page_id, _, html in ODD_PAGES])
+    records = read_warc(spark, folder, split_bytes=500)
+    contents = records.selectExpr("bigint(fields['page-id'])", "record_type", "payload")
+    assert_rows(contents, [(page_id, "response", (html or "").encode()) for page_id, _, html in ODD_PAGES])
 
 
 @pytest.mark.parametrize("split_bytes", [16, 10**6])
