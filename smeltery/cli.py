@@ -5,16 +5,18 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.columns import quoted
 from smeltery.governance.lineage import dependencies
-from smeltery.jobs import bronze, change_feed, declared, end_to_end, gold, governance, samples, silver, table_checks
+from smeltery.jobs import bronze, change_feed, corrections, declared, end_to_end, gold, governance, silver, table_checks
 from smeltery.jobs.names import Sources
 from smeltery.plans.catalog import ready_made_queries
-from smeltery.retail.samples import SampleShop
+from smeltery.retail.access import POLICIES
+from smeltery.retail.formats import INFERRED_FILES
 from smeltery.session import build_session
 from smeltery.sinks import maintenance
 from smeltery.sinks.namespaces import DEFAULT_NAME, Namespace
@@ -80,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     job("bronze", "load new order and event files", lambda o: bronze.ingest_orders_and_events(o.sources, o.target))
     job("silver", "log Bronze quality and rebuild Silver", lambda o: silver.build_silver(o.sources.catalog, o.target))
     table_job("gold", "rebuild Gold from Silver", gold.build_gold)
-    job("update", "take new orders through to daily revenue", lambda o: end_to_end.update_revenue(o.sources, o.target))
+    job("update", "take new orders through Silver to Gold", lambda o: end_to_end.update_orders(o.sources, o.target))
     job("changes", "apply new change files", lambda o: change_feed.apply_change_feed(o.sources.changes, o.target))
     job("refresh", "refresh the fully incremental flow", lambda o: declared.refresh_declared(o.sources, o.target))
     table_job("check", "run the table checks", table_checks.enforce_checks)
@@ -90,17 +92,30 @@ def _parser() -> argparse.ArgumentParser:
     typed = command("typed", "load new order files into fixed columns", _typed, "--sources", "--target")
     typed.add_argument("--strict", action="store_true", help="fail on a value that does not fit its type")
     table_job("quarantine", "set the invalid Bronze orders aside", silver.quarantine_orders)
+    ingest = command("ingest", "load new files, typed by a saved schema", _ingest, "--sources", "--target")
+    ingest.add_argument("dataset", choices=INFERRED_FILES)
+    ingest.add_argument("table")
+    ingest.add_argument("--schema", required=True, help="the folder of the saved schema; it may be empty")
+
+    withdraw = command("withdraw", "back bad order loads out of all layers", _withdraw, "--target")
+    withdraw.add_argument("start", type=_instant, help="the first ingest time to withdraw, by default in UTC")
+    withdraw.add_argument("end", type=_instant, help="the first ingest time to keep again")
+    erase = command("erase", "erase the personal data of inactive customers", _erase, "--target")
+    erase.add_argument("cutoff", type=_instant, help="customers with a row ingested since then keep their data")
+    erase.add_argument("columns", nargs="*", default=corrections.PERSONAL_COLUMNS, help="the personal columns")
 
     table_job("rules", "count the failures of the incremental flow's rules", declared.rule_report)
     table_job("lineage", "list which table was built from which", lambda target: dependencies(target.lineage()))
     publish = command("publish", "show Silver orders as a reader may see them", _publish, "--target")
     publish.add_argument("--group", action="append", default=[], help="a group of the reader; may be repeated")
+    attach = command("attach", "set the masks and row filters of a table", _attach, "--target")
+    attach.add_argument("table")
+    attach.add_argument("--policy", action="append", default=[], choices=POLICIES, help="without any, all are lifted")
 
     compact = command("compact", "rewrite a table into few, sorted files", _compact, "--target")
     compact.add_argument("table")
     compact.add_argument("columns", nargs="+", help="the columns that reads filter by")
     compact.add_argument("--z-order", action="store_true", help="favour all of them equally, not the first")
-    compact.add_argument("--small-only", action="store_true", help="leave the files that are large enough")
 
     history = command("history", "list the writes of a table", _history, "--target")
     history.add_argument("table")
@@ -109,13 +124,13 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table")
     show.add_argument("--version", type=int, help="read the table as it stood after that write")
 
-    sql = command("sql", "run Spark SQL on the tables", _sql, "--target")
-    sql.add_argument("statement")
+    sql = command("sql", "run a reader's SQL query under the tables' masks and row filters", _sql, "--target")
+    sql.add_argument("query")
+    sql.add_argument("--group", action="append", default=[], help="a group of the reader; may be repeated")
 
-    sample = command("sample", "land a delivery of made-up data", _sample, "--sources")
-    sample.add_argument("--delivery", type=int, default=1)
-    sample.add_argument("--rows", type=int, default=5_000, help="rows per source; keep it equal across deliveries")
-    sample.add_argument("--seed", type=int, default=0)
+    create = command("create", "create or replace a table from SQL", _create, "--target")
+    create.add_argument("table")
+    create.add_argument("query")
 
     commands.add_parser("queries", help="list the ready-made queries")
     query = command("query", "run a ready-made query", lambda o: ready_made_queries()[o.name](o.spark, o.data_dir))
@@ -131,7 +146,7 @@ def _typed(options: argparse.Namespace) -> None:
 def _compact(options: argparse.Namespace) -> None:
     table, by = options.target[options.table], [F.col(name) for name in options.columns]
     all_columns = list(map(quoted, table.read().columns))
-    maintenance.compact(table, by, all_columns, interleave=options.z_order, small_only=options.small_only)
+    maintenance.compact(table, by, all_columns, interleave=options.z_order)
 
 
 def _publish(options: argparse.Namespace) -> DataFrame:
@@ -143,13 +158,34 @@ def _history(options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(options: argparse.Namespace) -> DataFrame:
-    options.target.create_views()
-    return options.spark.sql(options.statement)
+    return governance.reader_sql(options.target, options.query, options.group)
 
 
-def _sample(options: argparse.Namespace) -> None:
-    shop = SampleShop(options.spark, options.seed, products=options.rows // 25 + 1, customers=options.rows // 3 + 1)
-    samples.deliver_samples(shop, options.sources, options.delivery, options.rows)
+def _create(options: argparse.Namespace) -> None:
+    options.target.save_query(options.table, options.query)
+
+
+def _attach(options: argparse.Namespace) -> None:
+    governance.attach_policies(options.target[options.table], options.policy)
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    folder, table = getattr(options.sources, options.dataset), options.target[options.table]
+    bronze.ingest_by_saved_schema(folder, options.schema, INFERRED_FILES[options.dataset], table)
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    corrections.withdraw_loads(options.target, options.start, options.end)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    if folders := corrections.erase_expired(options.target, options.cutoff, options.columns):
+        print("Earlier versions still hold the values. To complete the erasure, remove:", *folders, sep="\n")
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 
 def _deliver(result: object, options: argparse.Namespace) -> None:

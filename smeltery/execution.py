@@ -58,6 +58,12 @@ def settle_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any
     return settled, observation.get["measure"]
 
 
+def first_of_each_partition(rows: DataFrame) -> DataFrame:
+    """The half of `limit(1)` that stops each task after one row. The DataFrame API does not offer it by itself."""
+    spark, local_limit = rows.sparkSession, rows.limit(1)._jdf.logicalPlan().child()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, local_limit), spark)
+
+
 @dataclass(frozen=True)
 class Tally:
     """What to count while rows are being written, so that metrics cost no second pass.

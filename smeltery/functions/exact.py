@@ -20,16 +20,27 @@ def decimal_sum(amount: Column | str) -> Column:
     return F.sum(_column(amount).try_cast(_TERM))
 
 
+def outsized_sum(amount: Column | str) -> Column:
+    """Aggregate: the sum of the amounts that `decimal_sum` leaves out; null if there is none."""
+    return F.sum(F.when(F.abs(amount) >= _OUTSIZED, _column(amount)))
+
+
 def total(amount: Column | str, places: int = 2) -> Column:
     """Aggregate: the sum as a double; null without a value."""
-    regular, outsized = F.round(decimal_sum(amount), places).cast("double"), _outsized_sum(amount)
+    regular, outsized = F.round(decimal_sum(amount), places).cast("double"), outsized_sum(amount)
     return F.coalesce(regular + outsized, regular, outsized)
 
 
+def total_sql(amount: str, over: str = "") -> str:
+    """`total` for a SQL statement, optionally with the window clause `over`."""
+    regular = f"double(round(sum(try_cast({amount} AS {_TERM})) {over}, 2))"
+    return f"zeroifnull({regular}) + sum(if(abs({amount}) >= {_OUTSIZED}, {amount}, 0 * {amount})) {over}"
+
+
 def mean(amount: Column | str, places: int = 2) -> Column:
     """Aggregate: the mean of the non-null amounts as a double."""
     terms = F.count(amount)
-    return F.when(_outsized_sum(amount).isNull(), ratio(decimal_sum(amount), terms, places)).otherwise(
+    return F.when(outsized_sum(amount).isNull(), ratio(decimal_sum(amount), terms, places)).otherwise(
         F.try_divide(total(amount), terms)
     )
 
@@ -50,9 +61,5 @@ def ratio(numerator: Column | str, denominator: Column | str, places: int) -> Co
     return F.coalesce(exact, F.round(rough, places))
 
 
-def _outsized_sum(amount: Column | str) -> Column:
-    return F.sum(F.when(F.abs(amount) >= _OUTSIZED, _column(amount)))
-
-
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -1,26 +1,57 @@
-"""Parsing a line that should be exactly one JSON value.
+"""Taking JSON objects apart so that every value keeps its JSON type and the text that was sent.
 
-Spark's parsers stop at the end of the first value. Making the line the first of two array elements has them
-read on, so that a second value or trailing junk is noticed.
+Spark's parser gives all members as plain strings, and passes numbers through a double. So before parsing, each string
+value gets a mark and each number gets quotes. A *member* is then a marked string, a number as it was sent, `true`,
+`false`, or an object or array whose own values are still marked.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from smeltery.functions.columns import let
+from smeltery.functions.conversion import to_integer
+
+_MARK = "s"
+_CONTENT = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_KEY = rf'"{_CONTENT}"\s*+:'
+# Each match begins where the last one ended, so the inside of a string is never taken for JSON.
+_UP_TO_A_STRING = rf'\G((?:[^"]++|{_KEY})*+)'
+_MEMBERS = "map<string, string>"
 
 
 def object_members(line: Column) -> Column:
-    """The members of `line` as a map of texts; null unless the line is exactly one complete JSON object."""
-    objects = F.from_json(_paired_with_null(line), "array<map<string, string>>", {"allowSingleQuotes": "false"})
-    return let(objects, lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0)))
+    """The members of `line` by name; null unless the line is exactly one complete JSON object."""
+    marked = F.regexp_replace(line, rf'{_UP_TO_A_STRING}"({_CONTENT})"', f'$1"{_MARK}$2"')
+    marked = F.regexp_replace(marked, rf'\G((?:[^"\d-]++|"{_CONTENT}")*+)({_NUMBER})(?!\s*:)', '$1"$2"')
+    # Spark stops at the end of the first value. As the first of two array elements it reads on, and notices junk.
+    pair = F.concat(F.lit("["), marked, F.lit(",null]"))
+    objects = F.from_json(pair, f"array<{_MEMBERS}>", {"allowSingleQuotes": "false"})
+    return let(objects, lambda both: F.when((F.size(both) == 2) & F.get(both, 1).isNull(), F.get(both, 0)))
+
+
+def inner_members(member: Column) -> Column:
+    """The members of a member; null unless it is an object."""
+    return F.from_json(F.when(member.startswith("{"), member), _MEMBERS)
+
+
+def member_text(member: Column) -> Column:
+    """The content of a string, and the JSON of any other member."""
+    unmarked = F.regexp_replace(member, rf'{_UP_TO_A_STRING}(?:("){_MARK}({_CONTENT}")|"([^"]*+)")', "$1$2$3$4")
+    return F.when(member.startswith(_MARK), F.substr(member, F.lit(2))).otherwise(unmarked)
 
 
-def whole_value(line: Column) -> Column:
-    """`line` as a variant, which keeps JSON's own types; null unless the line is exactly one complete value."""
-    values = F.try_parse_json(_paired_with_null(line)).try_cast("array<variant>")
-    return let(values, lambda pair: F.when((F.size(pair) == 2) & F.is_variant_null(F.get(pair, 1)), F.get(pair, 0)))
+def member_type(member: Column) -> Column:
+    """`boolean`, `bigint` or `double` for an unquoted value of that kind, and otherwise `string`."""
+    return (
+        F.when(member.isin("true", "false"), "boolean")
+        .when(to_integer(member, "bigint").isNotNull(), "bigint")
+        .when(member.rlike(rf"^{_NUMBER}"), "double")
+        .otherwise("string")
+    )
 
 
-def _paired_with_null(line: Column) -> Column:
-    return F.concat(F.lit("["), line, F.lit(",null]"))
+def shape(line: Column) -> Column:
+    """`line` with empty strings and zeros for its values. It has the same keys and types, and is just as valid."""
+    blanked = F.regexp_replace(line, rf'{_UP_TO_A_STRING}"{_CONTENT}"', '$1""')
+    return F.regexp_replace(blanked, rf'\G((?:[^"\d]++|"{_CONTENT}"|\d{{19,}}+)*+(?:0(?=\d))?+)\d++', r"$1\0")

@@ -7,3 +7,8 @@ from pyspark.sql import functions as F
 def mask_email(address: Column) -> Column:
     """The first two characters, `***@` and the domain, which is empty without an `@`. Null stays null."""
     return F.concat(F.substring(address, 1, 2), F.lit("***@"), F.regexp_extract(address, "@([^@]*)", 1))
+
+
+def withhold(value: Column) -> Column:
+    """A null of the same type."""
+    return F.when(F.lit(False), value)

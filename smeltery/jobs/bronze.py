@@ -4,9 +4,10 @@ from smeltery.execution import in_parallel
 from smeltery.jobs import names
 from smeltery.retail import formats
 from smeltery.sinks.namespaces import Namespace
-from smeltery.sinks.tables import Origin, Write
-from smeltery.sources.delimited import DelimitedFiles, FixedColumns
-from smeltery.sources.loading import list_files, load_new_files, paths_of
+from smeltery.sinks.tables import Origin, Table, Write
+from smeltery.sources.delimited import FixedColumns
+from smeltery.sources.json_lines import parse, read_lines
+from smeltery.sources.loading import FileFormat, SavedSchema, list_files, load_new_files, paths_of
 from smeltery.sources.provenance import SOURCE_FILE
 from smeltery.streaming.ingest import ingest_files
 
@@ -55,12 +56,17 @@ def refresh_typed_orders(folder: str, target: Namespace, *, strict: bool = False
 
 def load_orders(folder: str, target: Namespace) -> Write:
     """Load new order files as a plain batch, into a table whose columns and types are all inferred."""
-    return load_new_files(target[names.LOADED_ORDERS], folder, DelimitedFiles(formats.ORDER_SEPARATOR))
+    return load_new_files(target[names.LOADED_ORDERS], folder, formats.INFERRED_FILES["orders"])
+
+
+def ingest_by_saved_schema(folder: str, schema_location: str, hinted_format: FileFormat, table: Table) -> None:
+    """Append new files to `table`, typed by the schema at `schema_location`, which gains the fields it lacks."""
+    ingest_files(table, folder, SavedSchema(hinted_format, schema_location))
 
 
 def snapshot_events(folder: str, target: Namespace) -> Write:
     """Replace a small, flat event table with the content of all event files."""
     files = paths_of(list_files(target.spark, folder))
-    events = formats.EVENT_FILES.read(target.spark, files, discover=False)
+    events = parse(read_lines(target.spark, files), formats.EVENT)
     flat = events.select(*(events[path].alias(name) for name, path in _SNAPSHOT_COLUMNS.items()), SOURCE_FILE)
     return target[names.EVENT_SNAPSHOT].overwrite(flat, Origin(files=[folder]))

@@ -18,11 +18,23 @@ def load_sources(sources: Sources, target: Namespace) -> None:
     )
 
 
-def update_revenue(sources: Sources, target: Namespace) -> None:
-    """Take new order files through to daily revenue. The figures are those of a rebuild; the work is not."""
+def update_layers(catalog_path: str, target: Namespace) -> None:
+    """Take the newly appended Bronze orders through Silver into the four Gold tables.
+
+    The tables end up as after a rebuild, however the rows were batched and wherever an earlier run stopped.
+    """
+    in_parallel(
+        target.spark,
+        lambda: silver.upsert_orders(TableFeed(target[BRONZE_ORDERS]), target),
+        lambda: silver.rebuild_products(catalog_path, target),
+    )
+    gold.update_gold(target)
+
+
+def update_orders(sources: Sources, target: Namespace) -> None:
+    """Load new order files, then `update_layers`."""
     bronze.ingest_orders(sources.orders, target)
-    silver.upsert_orders(TableFeed(target[BRONZE_ORDERS]), target)
-    gold.update_daily_revenue(target)
+    update_layers(sources.catalog, target)
 
 
 def run_all(sources: Sources, target: Namespace, declared_target: Namespace | None = None) -> DataFrame:

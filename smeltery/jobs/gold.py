@@ -1,26 +1,27 @@
 """Building Gold from Silver, and two ways of refreshing daily revenue without a rebuild."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.execution import in_parallel, settle_and_measure
-from smeltery.functions.dates import utc_day, utc_midnight
+from smeltery.execution import in_parallel, settle
 from smeltery.functions.exact import total
 from smeltery.jobs import names
+from smeltery.operators.periods import changed_days, in_same_periods
 from smeltery.operators.shaping import stack, stack_labelled
 from smeltery.retail import customers, products, revenue
 from smeltery.sinks.maintenance import TARGET_FILE_BYTES, compact
 from smeltery.sinks.namespaces import Namespace
 from smeltery.sinks.tables import Origin, Table, Write, derived_from, following
 from smeltery.sinks.updates import merge_into, replace_groups
-from smeltery.sources.provenance import INGESTED_AT
 
 PROCESSED_AT = "_gold_timestamp"
+TABLES = (names.DAILY_REVENUE, names.PRODUCT_PERFORMANCE, names.CUSTOMER_SEGMENTS, names.EXECUTIVE_SUMMARY)
 _REVENUE_COLUMNS = {
+    names.SILVER_ORDERS: "total_amount",
     names.DAILY_REVENUE: "total_revenue",
     names.PRODUCT_PERFORMANCE: "revenue",
     names.CUSTOMER_SEGMENTS: "monetary",
@@ -31,44 +32,43 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MonthRefresh:
-    """What `refresh_latest_month` did. `month` is its first day, or None if there were no orders."""
+    """What `refresh_latest_month` did. `month` is its year and number, or None if there were no orders."""
 
-    month: date | None
+    month: tuple[int, int] | None
     rows_merged: int
 
 
 def build_gold(target: Namespace) -> None:
     """Replace the four Gold tables, then upsert the latest month of daily revenue and compact that table."""
-    silver, dimension = target[names.SILVER_ORDERS], target[names.SILVER_PRODUCTS]
-    orders = silver.read()
+    silver, daily = target[names.SILVER_ORDERS], target[names.DAILY_REVENUE]
+    orders, origin = silver.read(), following(silver)
 
     def build_revenue() -> None:
-        daily, origin = target[names.DAILY_REVENUE], following(silver)
         # A rebuild takes place even if the table already reflects this version of Silver.
         store_daily_revenue(orders, daily, derived_from(silver) if daily.has_taken(origin) else origin)
         refresh_latest_month(orders, daily, derived_from(silver))
         compact_daily_revenue(daily)
 
-    def build_products() -> None:
-        performance = products.product_performance(orders, dimension.read())
-        target[names.PRODUCT_PERFORMANCE].overwrite(performance, derived_from(silver, dimension))
+    in_parallel(target.spark, build_revenue, lambda: _build_rankings(orders, target))
 
-    def build_customers() -> None:
-        segments = target[names.CUSTOMER_SEGMENTS]
-        segments.overwrite(customers.customer_segments(orders), derived_from(silver))
-        summary = revenue.executive_summary(orders, segments.read())
-        target[names.EXECUTIVE_SUMMARY].overwrite(summary, derived_from(silver, segments))
 
-    in_parallel(target.spark, build_revenue, build_products, build_customers)
+def update_gold(target: Namespace) -> None:
+    """Bring the four Gold tables up to date, recomputing only the changed days of daily revenue.
+
+    The others are recomputed whole: one new order can move every customer's recency, and stock changes by itself.
+    """
+    orders = target[names.SILVER_ORDERS].read()
+    in_parallel(target.spark, lambda: update_daily_revenue(target), lambda: _build_rankings(orders, target))
 
 
-def control_totals(target: Namespace) -> DataFrame:
-    """The `row_count` and summed `revenue` of each stored Gold table."""
-    totals = {
-        name: target[name].read().agg(F.count("*").alias("row_count"), F.zeroifnull(total(column)).alias("revenue"))
-        for name, column in _REVENUE_COLUMNS.items()
-    }
-    return stack_labelled(totals, "table_name")
+def control_totals(target: Namespace, tables: Sequence[str] = TABLES) -> DataFrame:
+    """The `row_count` and summed `revenue` of each stored Gold table, or of Silver orders, as it stands now."""
+
+    def totals(name: str) -> DataFrame:
+        summed = F.zeroifnull(total(_REVENUE_COLUMNS[name]))
+        return target[name].read().agg(F.count("*").alias("row_count"), summed.alias("revenue"))
+
+    return stack_labelled({name: totals(name) for name in tables}, "table_name")
 
 
 def store_daily_revenue(orders: DataFrame, daily: Table, origin: Origin = Origin()) -> Write:
@@ -92,7 +92,7 @@ def refresh_latest_month(orders: DataFrame, daily: Table, origin: Origin = Origi
     recomputed = _stamped_revenue(revenue.in_month(orders, month))
     counts = merge_into(daily, recomputed, revenue.DAILY_KEY, origin=origin).metrics
     refresh = MonthRefresh(month, counts["inserted"] + counts["updated"])
-    _log.info("%s took %d rows for the month of %s", daily.name, refresh.rows_merged, month)
+    _log.info("%s took %d rows for the year and month %s", daily.name, refresh.rows_merged, month)
     return refresh
 
 
@@ -103,33 +103,45 @@ def refresh_changed_days(earlier: DataFrame, arrived: DataFrame, daily: Table, o
     correction touches both the day that its order left and the day that it moved to.
     """
     superseded = earlier.join(arrived, "order_id", "left_semi")
-    days, first_day = settle_and_measure(
-        revenue.by_day(stack([superseded, arrived])).select("order_date").distinct(), F.min("order_date")
-    )
-    # The calendar bounds the broadcast. The comparison with a constant lets the scan skip older data.
-    unchanged = (
-        earlier.where(F.col("order_date") >= utc_midnight(F.lit(first_day).cast("date")))
-        .join(F.broadcast(days.toDF("_day")), utc_day("order_date") == F.col("_day"), "left_semi")
-        .join(arrived, "order_id", "left_anti")
-    )
+    days = settle(revenue.by_day(stack([superseded, arrived])).select("order_date").distinct())
+    unchanged = in_same_periods(earlier, days, "order_date").join(arrived, "order_id", "left_anti")
     replace_groups(daily, _stamped_revenue(stack([unchanged, arrived])), days, origin)
     return days
 
 
 def update_daily_revenue(target: Namespace) -> None:
-    """Bring daily revenue up to date with Silver by `refresh_changed_days`. The first run computes all days."""
+    """Replace the days on which Silver differs from the version that daily revenue last saw; at first, all days.
+
+    The rows themselves are compared, so it does not matter when or how they came, nor whether some went.
+    """
     silver, daily = target[names.SILVER_ORDERS], target[names.DAILY_REVENUE]
     origin = following(silver)
     if daily.has_taken(origin):
         return
-    orders, seen = silver.read(origin.batch), daily.latest().last_batches.get(origin.stream)
+    orders = silver.read(origin.batch).select(*revenue.ORDER_COLUMNS)
+    seen = daily.latest().last_batches.get(origin.stream)
     if seen is None:
         store_daily_revenue(orders, daily, origin)
         return
-    earlier = silver.read(seen)
-    newest_load = earlier.agg(F.max(F.unix_micros(INGESTED_AT))).first()[0] or 0
-    arrived = orders.where(F.col(INGESTED_AT) > F.timestamp_micros(F.lit(newest_load)))
-    refresh_changed_days(earlier, arrived, daily, origin)
+    days = settle(changed_days(silver.read(seen).select(orders.columns), orders, "order_date"))
+    replace_groups(daily, _stamped_revenue(in_same_periods(orders, days, "order_date")), days, origin)
+
+
+def _build_rankings(orders: DataFrame, target: Namespace) -> None:
+    """Replace the three Gold tables that compare products and customers with each other."""
+    silver, dimension = target[names.SILVER_ORDERS], target[names.SILVER_PRODUCTS]
+
+    def build_products() -> None:
+        performance = products.product_performance(orders, dimension.read())
+        target[names.PRODUCT_PERFORMANCE].overwrite(performance, derived_from(silver, dimension))
+
+    def build_customers() -> None:
+        segments = target[names.CUSTOMER_SEGMENTS]
+        segments.overwrite(customers.customer_segments(orders), derived_from(silver))
+        summary = revenue.executive_summary(orders, segments.read())
+        target[names.EXECUTIVE_SUMMARY].overwrite(summary, derived_from(silver, segments))
+
+    in_parallel(target.spark, build_products, build_customers)
 
 
 def _stamped_revenue(orders: DataFrame) -> DataFrame:

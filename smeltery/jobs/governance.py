@@ -1,5 +1,6 @@
 """Classifying tables, and handing orders to readers who may not see everything."""
 
+import json
 from collections.abc import Collection, Sequence
 from datetime import datetime, timezone
 
@@ -9,10 +10,10 @@ from smeltery.governance import tags
 from smeltery.governance.tags import Tag
 from smeltery.jobs import names
 from smeltery.operators.policies import Policy
-from smeltery.retail.access import ORDER_POLICY
+from smeltery.retail.access import POLICIES
 from smeltery.retail.orders import ORDER_KEY
 from smeltery.sinks.namespaces import Namespace
-from smeltery.sinks.tables import Origin, Write
+from smeltery.sinks.tables import Origin, Table, Write
 from smeltery.sinks.updates import upsert_latest
 from smeltery.sources.provenance import RESCUED
 
@@ -41,16 +42,36 @@ def set_tags(new_tags: Sequence[Tag], target: Namespace, origin: Origin = Origin
     return record_settings(settings, target, origin)
 
 
+def attach_policies(table: Table, policies: Collection[str]) -> None:
+    """Put exactly these of the `POLICIES` on a table, for this and all later sessions. None at all lifts them."""
+    if unknown := set(policies) - set(POLICIES):
+        raise ValueError(f"Unknown policies: {sorted(unknown)}")
+    table.storage.add_text(f"{table.folder}/policies", json.dumps(sorted(policies)))
+
+
+def attached_policy(table: Table) -> Policy:
+    """All filters and masks that are attached to a table."""
+    attached = json.loads(table.storage.last_text(f"{table.folder}/policies") or "[]")
+    return sum((POLICIES[name] for name in attached), Policy())
+
+
+def reader_sql(target: Namespace, query: str, groups: Collection[str]) -> DataFrame:
+    """Answer the SQL `query` of a reader in `groups`, who sees every table, in any version, under its policies."""
+    return target.sql(query, lambda name, rows: attached_policy(target[name]).apply(rows, groups))
+
+
 def publish_orders(
-    target: Namespace, groups: Collection[str], view: str = GOVERNED_VIEW, policy: Policy = ORDER_POLICY
+    target: Namespace, groups: Collection[str], view: str = GOVERNED_VIEW, policies: Collection[str] = tuple(POLICIES)
 ) -> DataFrame:
-    """Classify the order tables, and publish Silver as the session's `view` for a reader in `groups`.
+    """Classify the order tables, attach `policies` to Silver, and publish it as a `view` for a reader in `groups`.
 
-    The stored rows do not change. Publishing again under a laxer `policy` lifts a mask or filter.
+    The stored rows do not change. Publishing again with fewer `policies` lifts a mask or filter.
     """
     set_tags(ORDER_TAGS, target)
-    policy.apply(target[names.SILVER_ORDERS].read(), groups).createOrReplaceTempView(view)
-    return target.spark.table(view)
+    attach_policies(target[names.SILVER_ORDERS], policies)
+    visible = reader_sql(target, f"SELECT * FROM {names.SILVER_ORDERS}", groups)
+    visible.createOrReplaceTempView(view)
+    return visible
 
 
 def export_redacted_orders(orders: DataFrame, settings: DataFrame, namespace: str, folder: str) -> None:

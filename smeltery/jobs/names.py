@@ -12,6 +12,8 @@ SILVER_PRODUCTS = "silver_products"
 QUALITY_LOG = "silver_dq_log"
 ORDER_STATE = "silver_orders_scd1"
 ORDER_HISTORY = "silver_orders_scd2"
+OFFER_STATE = "silver_offers_scd1"
+OFFER_HISTORY = "silver_offers_scd2"
 
 DAILY_REVENUE = "gold_daily_revenue"
 CHANNEL_REVENUE = "gold_daily_revenue_by_channel"
@@ -19,6 +21,7 @@ PRODUCT_PERFORMANCE = "gold_product_performance"
 CUSTOMER_SEGMENTS = "gold_customer_segments"
 EXECUTIVE_SUMMARY = "gold_executive_summary"
 EVENT_FUNNEL = "gold_event_funnel"
+SEGMENT_REVENUE = "gold_segment_revenue"
 CUSTOMER_SKETCHES = "gold_customer_sketches"
 DAILY_ACTIVITY = "gold_daily_activity"
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from smeltery.execution import in_parallel
 from smeltery.jobs import names
 from smeltery.retail import events, orders, products
+from smeltery.retail.revenue import MONTH
 from smeltery.sinks.namespaces import Namespace
 from smeltery.sinks.tables import Origin, Write, derived_from
 from smeltery.sinks.updates import upsert_latest
@@ -19,27 +20,33 @@ PROCESSED_AT = "_silver_timestamp"
 def build_silver(catalog_path: str, target: Namespace) -> None:
     """Log the quality of the Bronze orders, and replace the order, event and product tables.
 
-    Orders and events are sorted by time within each file. That costs no shuffle and lets a read of a
-    period skip most Parquet pages.
+    Orders are partitioned by month, and events are sorted by time within each file. Neither costs a
+    shuffle, and a read of a period skips most of the rest.
     """
     bronze_orders, bronze_events = target[names.BRONZE_ORDERS], target[names.BRONZE_EVENTS]
 
-    def store(name: str, rows: DataFrame, origin: Origin) -> None:
-        target[name].overwrite(_stamped(rows), origin)
-
-    def rebuild_orders() -> None:
-        rows = orders.clean_orders(bronze_orders.read()).sortWithinPartitions("order_date")
-        store(names.SILVER_ORDERS, rows, derived_from(bronze_orders))
-
     def rebuild_events() -> None:
         rows = events.clean_events(bronze_events.read()).sortWithinPartitions("event_time")
-        store(names.SILVER_EVENTS, rows, derived_from(bronze_events))
+        target[names.SILVER_EVENTS].overwrite(stamped(rows), derived_from(bronze_events))
+
+    in_parallel(
+        target.spark,
+        lambda: log_order_quality(target),
+        lambda: store_orders(orders.clean_orders(bronze_orders.read()), target, derived_from(bronze_orders)),
+        rebuild_events,
+        lambda: rebuild_products(catalog_path, target),
+    )
+
+
+def store_orders(cleaned: DataFrame, target: Namespace, origin: Origin = Origin()) -> Write:
+    """Replace Silver orders with `cleaned` rows, partitioned by month."""
+    return target[names.SILVER_ORDERS].overwrite(stamped(cleaned), origin, partition_by=MONTH)
 
-    def rebuild_products() -> None:
-        rows = products.product_dimension(target.spark.read.parquet(catalog_path))
-        store(names.SILVER_PRODUCTS, rows, Origin(files=[catalog_path]))
 
-    in_parallel(target.spark, lambda: log_order_quality(target), rebuild_orders, rebuild_events, rebuild_products)
+def rebuild_products(catalog_path: str, target: Namespace) -> Write:
+    """Replace the product dimension."""
+    rows = products.product_dimension(target.spark.read.parquet(catalog_path))
+    return target[names.SILVER_PRODUCTS].overwrite(stamped(rows), Origin(files=[catalog_path]))
 
 
 def log_order_quality(target: Namespace) -> Write:
@@ -70,7 +77,7 @@ def stream_events(bronze: Feed, target: Namespace) -> None:
 def upsert_orders(bronze: Feed, target: Namespace) -> None:
     """Keep one Silver row per order by upserting each new batch. The result is that of a full rebuild."""
     silver = target[names.SILVER_ORDERS]
-    candidates = bronze.transform(orders.valid_orders).transform(orders.with_business_columns).transform(_stamped)
+    candidates = bronze.transform(orders.valid_orders).transform(orders.with_business_columns).transform(stamped)
     silver.create(candidates.blank().schema)
     candidates.drain(
         silver.checkpoint("upserts"),
@@ -78,5 +85,6 @@ def upsert_orders(bronze: Feed, target: Namespace) -> None:
     )
 
 
-def _stamped(rows: DataFrame) -> DataFrame:
+def stamped(rows: DataFrame) -> DataFrame:
+    """`rows` with the time at which they were processed."""
     return rows.withColumn(PROCESSED_AT, F.current_timestamp())

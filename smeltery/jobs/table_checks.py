@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.execution import settle
-from smeltery.functions.exact import decimal_sum
+from smeltery.functions.exact import decimal_sum, outsized_sum
 from smeltery.jobs import names
 from smeltery.operators import scd
 from smeltery.operators.dedup import repeated_keys
@@ -35,8 +35,13 @@ _CHECKS = (
     _Check("silver_valid_rows", ("silver",), "silver.invalid"),
     _Check("silver_unique_key", ("silver",), "silver.repeated"),
     _Check("gold_order_count", ("gold", "silver"), "abs(gold.orders - silver.rows)"),
-    # Each Gold row is rounded to cents, so each may be off by half a cent.
-    _Check("gold_revenue", ("gold", "silver"), "abs(gold.revenue - silver.revenue) > 0.005 * gold.rows"),
+    # Each Gold row is rounded to cents and then to a double, so it may be off by half a cent and in its 16th digit.
+    _Check(
+        "gold_revenue",
+        ("gold", "silver"),
+        """abs(gold.revenue - silver.revenue + (gold.outsized - silver.outsized))
+        > 0.005 * gold.rows + 1e-15 * abs(gold.revenue + gold.outsized)""",
+    ),
     _Check("scd1_unique_key", ("scd1",), "scd1.repeated"),
     _Check("scd2_single_current", ("scd2",), "scd2.repeated"),
 )
@@ -85,10 +90,10 @@ def _facts(alias: str, rows: DataFrame) -> DataFrame:
     facts = {"rows": F.count("*")}
     if alias == "silver":
         facts["invalid"] = F.expr("count_if(order_id IS NULL OR total_amount <= 0)")
-        facts["revenue"] = F.zeroifnull(decimal_sum("total_amount"))
     if alias == "gold":
         facts["orders"] = F.zeroifnull(F.sum("order_count"))
-        facts["revenue"] = F.zeroifnull(decimal_sum("total_revenue"))
+    if amount := {"silver": "total_amount", "gold": "total_revenue"}.get(alias):
+        facts |= {"revenue": F.zeroifnull(decimal_sum(amount)), "outsized": F.zeroifnull(outsized_sum(amount))}
     summary = rows.agg(*(fact.alias(name) for name, fact in facts.items()))
     if alias == "gold":
         return summary

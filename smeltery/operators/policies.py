@@ -5,7 +5,7 @@ for the permissions of the storage.
 """
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -42,9 +42,10 @@ class Policy:
     masks: tuple[Restriction, ...] = ()
 
     def apply(self, rows: DataFrame, groups: Collection[str]) -> DataFrame:
-        """`rows` as a reader in `groups` sees them. Filters judge the unmasked values."""
+        """`rows` as a reader in `groups` sees them. Filters judge unmasked values; absent columns need no mask."""
+        present = {name.lower() for name in rows.columns}
         return rows.where(self.admits(groups)).withColumns(
-            {mask.column: self.shown(mask.column, groups) for mask in self.masks}
+            {mask.column: self.shown(mask.column, groups) for mask in self.masks if mask.column.lower() in present}
         )
 
     def admits(self, groups: Collection[str]) -> Column:
@@ -59,13 +60,8 @@ class Policy:
                 value = mask.function(value)
         return value
 
-    def without_mask(self, column: str) -> "Policy":
-        """The policy with `column` in the clear."""
-        return replace(self, masks=tuple(mask for mask in self.masks if mask.column != column))
-
-    def without_filters(self) -> "Policy":
-        """The policy with all rows visible."""
-        return replace(self, filters=())
+    def __add__(self, other: "Policy") -> "Policy":
+        return Policy(self.filters + other.filters, self.masks + other.masks)
 
     @property
     def groups(self) -> list[str]:

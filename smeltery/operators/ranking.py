@@ -29,14 +29,6 @@ def with_rank(rows: DataFrame, groups: Sequence[str], value: str, name: str) ->
     return per_key(rows, groups, rank)
 
 
-def top_ranks(rows: DataFrame, groups: Sequence[str], value: str, name: str, ranks: int) -> DataFrame:
-    """The rows that `with_rank` would give a rank of at most `ranks`, ties included.
-
-    Because the filter follows the window directly, every task drops its losers before the shuffle.
-    """
-    return rows.withColumn(name, _rank(groups, value)).where(F.col(name) <= ranks)
-
-
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows in `order`, numbered from 1 in a leading column `row_no`."""
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")

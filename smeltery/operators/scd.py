@@ -10,7 +10,7 @@ There are two families:
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,42 +36,62 @@ FIRST_CHANGE = "first_change_ts"
 class ChangeLayout:
     """Which columns of a flat change feed mean what. Columns not named here reach no target table.
 
-    `time` is the commit timestamp. An operation outside `deletes` is an insert or update.
+    `sequence` orders the changes of a key: a commit time, a log position, or any other ordered type.
+    A change is a delete if the SQL condition `delete_if` is true of it, and otherwise an insert or
+    update. `operation` is the column that names the kind of change, if the feed has one.
     """
 
     keys: tuple[str, ...]
     values: tuple[str, ...]
-    time: str = "event_ts"
-    operation: str = "op"
-    deletes: tuple[str, ...] = ("DELETE",)
+    sequence: str = "event_ts"
+    operation: str | None = "op"
+    delete_if: str = "op = 'DELETE'"
+
+    @staticmethod
+    def of(
+        columns: Sequence[str], keys: Sequence[str], sequence: str, delete_if: str, left_out: Sequence[str] = ()
+    ) -> "ChangeLayout":
+        """The layout of a feed of whole rows, in which all other `columns` but the `left_out` ones are values."""
+        values = tuple(name for name in columns if name not in (*keys, sequence, *left_out))
+        return ChangeLayout(tuple(keys), values, sequence, None, delete_if)
+
+    @property
+    def operations(self) -> list[str]:
+        """The `operation` column, or none."""
+        return [self.operation] if self.operation else []
 
     @property
     def precedence(self) -> list[str]:
         """Which of two changes at the same instant wins: a delete, then the greater in these columns."""
-        return [DELETED, self.operation, *self.values]
+        return [DELETED, *self.operations, *self.values]
+
+    @property
+    def flagged(self) -> "ChangeLayout":
+        """The layout of rows that `usable` has flagged, and that may since have lost what `delete_if` reads."""
+        return replace(self, delete_if=DELETED)
 
 
 def usable(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
-    """The changes that have a key, an operation and a time, with the flag `_is_deleted`."""
-    complete = all_of(F.col(name).isNotNull() for name in (*layout.keys, layout.operation, layout.time))
-    return changes.where(complete).withColumn(DELETED, F.col(layout.operation).isin(*layout.deletes))
+    """The changes that have a key, an operation and a sequence value, with the flag `_is_deleted`."""
+    complete = all_of(F.col(name).isNotNull() for name in (*layout.keys, *layout.operations, layout.sequence))
+    return changes.where(complete).withColumn(DELETED, F.expr(layout.delete_if).eqNullSafe(True))
 
 
 def change_log(changes: DataFrame, layout: ChangeLayout, batch: Sequence[str] = ()) -> DataFrame:
     """One usable change per key and instant (and `batch`), with the number of `copies` it stands for."""
-    instant = [*layout.keys, *batch, layout.time]
+    instant = [*layout.keys, *batch, layout.sequence]
     return keep_latest(usable(changes, layout), instant, layout.precedence, copies=F.count("*"))
 
 
 def latest_changes(changes: DataFrame, layout: ChangeLayout, batch: Sequence[str] = ()) -> DataFrame:
     """The last change per key (and `batch`), with the time of the first as `first_change_ts`."""
-    order = [layout.time, *layout.precedence]
-    return keep_latest(usable(changes, layout), [*layout.keys, *batch], order, **{FIRST_CHANGE: F.min(layout.time)})
+    order = [layout.sequence, *layout.precedence]
+    return keep_latest(usable(changes, layout), [*layout.keys, *batch], order, **{FIRST_CHANGE: F.min(layout.sequence)})
 
 
 def first_changes(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     """Each key with the time of its earliest usable change."""
-    return usable(changes, layout).groupBy(*layout.keys).agg(F.min(layout.time).alias(FIRST_CHANGE))
+    return usable(changes, layout).groupBy(*layout.keys).agg(F.min(layout.sequence).alias(FIRST_CHANGE))
 
 
 def soft_delete_clauses(layout: ChangeLayout) -> list[Clause]:
@@ -80,8 +100,8 @@ def soft_delete_clauses(layout: ChangeLayout) -> list[Clause]:
     Only a strictly newer change applies. A delete flags the row and keeps its values; a delete of
     an unknown key leaves no trace.
     """
-    is_newer, is_delete = incoming(layout.time) > stored(APPLIED_AT), incoming(DELETED)
-    marks = {DELETED: is_delete, APPLIED_AT: incoming(layout.time), PROCESSED_AT: F.current_timestamp()}
+    is_newer, is_delete = incoming(layout.sequence) > stored(APPLIED_AT), incoming(DELETED)
+    marks = {DELETED: is_delete, APPLIED_AT: incoming(layout.sequence), PROCESSED_AT: F.current_timestamp()}
     whole_row = marks | {name: incoming(name) for name in (*layout.keys, *layout.values)}
     return [
         Clause("insert", "inserted", ~is_delete, whole_row),
@@ -96,11 +116,11 @@ def replay_state(changes: DataFrame, layout: ChangeLayout, batch: str) -> DataFr
     The windows see one row per key and batch, however many changes a key has.
     """
     so_far = Window.partitionBy(*layout.keys).orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
-    time, is_delete = F.col(layout.time), F.col(DELETED)
+    time, is_delete = F.col(layout.sequence), F.col(DELETED)
     newest_before = F.max(time).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     last_values = F.max(F.when(~is_delete, F.struct(time, *layout.values)))
     return (
-        latest_changes(_essentials(changes, layout, batch), layout, [batch])
+        latest_changes(_essentials(changes, layout, batch), layout.flagged, [batch])
         .withColumn("_has_row", F.bool_or(~is_delete).over(so_far))
         .where("_has_row")
         .withColumn("_applies", F.coalesce(time > newest_before, F.lit(True)))
@@ -118,21 +138,21 @@ def chained_log(
     """The `change_log`, in which every change has the non-null `value` of its key's next change as `name`."""
 
     def chain(part: DataFrame, is_hot: bool) -> DataFrame:
-        log = change_log(part, layout, batch)
-        return with_next(log, layout.keys, layout.time, value, name, batch=batch, split=is_hot)
+        log = change_log(part, layout.flagged, batch)
+        return with_next(log, layout.keys, layout.sequence, value, name, batch=batch, split=is_hot)
 
-    return per_key(_essentials(usable(changes, layout), layout, *batch), layout.keys, chain)
+    return per_key(_essentials(changes, layout, *batch), layout.keys, chain)
 
 
 def timeline(changes: DataFrame, layout: ChangeLayout, batch: Sequence[str] = ()) -> DataFrame:
     """Every change as an interval that lasts until the key's next one. Deletes stay, as tombstones."""
-    return chained_log(changes, layout, F.col(layout.time), END, batch).select(
+    return chained_log(changes, layout, F.col(layout.sequence), END, batch).select(
         *layout.keys,
         *layout.values,
-        F.col(layout.time).alias(START),
+        F.col(layout.sequence).alias(START),
         END,
         F.isnull(END).alias(CURRENT),
-        F.col(layout.operation).alias(OPERATION),
+        *(F.col(name).alias(OPERATION) for name in layout.operations),
         DELETED,
     )
 
@@ -142,18 +162,17 @@ def without_tombstones(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED)).drop(DELETED)
 
 
-def close_and_append(history: DataFrame, changes: DataFrame, layout: ChangeLayout) -> DataFrame:
-    """`history` after one batch: open versions end at their key's first change; new versions follow.
+def close_and_append(open_versions: DataFrame, changes: DataFrame, layout: ChangeLayout) -> DataFrame:
+    """What a batch makes of a history's `open_versions`: they end at their key's first change; new versions follow.
 
-    Only open versions enter the join. There is at most one per key, so it cannot be skewed.
+    There is at most one open version per key, so the join cannot be skewed.
     """
     were_open = (
-        history.where(CURRENT)
-        .join(first_changes(changes, layout), list(layout.keys), "left")
+        open_versions.join(first_changes(changes, layout), list(layout.keys), "left")
         .withColumns({END: F.col(FIRST_CHANGE), CURRENT: F.isnull(FIRST_CHANGE)})
         .drop(FIRST_CHANGE)
     )
-    return stack([history.where(~F.col(CURRENT)), were_open, without_tombstones(timeline(changes, layout))])
+    return stack([were_open, without_tombstones(timeline(changes, layout))])
 
 
 def replay_history(changes: DataFrame, layout: ChangeLayout, batch: str) -> DataFrame:
@@ -167,24 +186,21 @@ def replay_history(changes: DataFrame, layout: ChangeLayout, batch: str) -> Data
 
 def sequenced_state(changes: DataFrame, layout: ChangeLayout, state: DataFrame | None = None) -> DataFrame:
     """The newest change per key among `changes` and the earlier `state`, tombstones included."""
-    known = [] if state is None else [state.withColumnRenamed(OPERATION, layout.operation).drop(DELETED)]
-    return latest_changes(stack([_essentials(changes, layout), *known]), layout).select(
-        *layout.keys, layout.time, *layout.values, F.col(layout.operation).alias(OPERATION), DELETED
-    )
+    known = [] if state is None else [_as_changes(state, layout, layout.sequence)]
+    newest = latest_changes(stack([_essentials(changes, layout), *known]), layout.flagged)
+    operation = (F.col(name).alias(OPERATION) for name in layout.operations)
+    return newest.select(*layout.keys, *layout.values, layout.sequence, *operation, DELETED)
 
 
 def splice_history(history: DataFrame, changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     """A stored `timeline` with `changes` slotted into their places, however late they are.
 
-    It is enough to pass the intervals for which `is_disturbed` holds; the others stay as they are.
+    Only the intervals that reach beyond their key's first new change are chained anew.
     """
-    earlier = history.withColumnsRenamed({START: layout.time, OPERATION: layout.operation})
-    return timeline(stack([_essentials(earlier, layout), _essentials(changes, layout)]), layout)
-
-
-def is_disturbed() -> Column:
-    """For an interval beside its key's row of `first_changes`: whether the new changes may alter it."""
-    return F.col(CURRENT) | (F.col(END) > F.col(FIRST_CHANGE))
+    marked = Lookup(first_changes(changes, layout), layout.keys).attach(history, "left")
+    is_disturbed = F.isnotnull(FIRST_CHANGE) & (F.col(CURRENT) | (F.col(END) > F.col(FIRST_CHANGE)))
+    merged = stack([_as_changes(marked.where(is_disturbed), layout, START), _essentials(changes, layout)])
+    return stack([marked.where(~is_disturbed).drop(FIRST_CHANGE), timeline(merged, layout.flagged)])
 
 
 def as_of(history: DataFrame, instant: datetime) -> DataFrame:
@@ -194,8 +210,8 @@ def as_of(history: DataFrame, instant: datetime) -> DataFrame:
 
 def state_at(changes: DataFrame, layout: ChangeLayout, instant: datetime) -> DataFrame:
     """What `as_of` finds in the commit-order history of `changes`, without building that history."""
-    latest = sequenced_state(changes.where(F.col(layout.time) <= instant), layout)
-    return without_tombstones(latest).select(*layout.keys, *layout.values, F.col(layout.time).alias(START))
+    latest = sequenced_state(changes.where(F.col(layout.sequence) <= instant), layout)
+    return without_tombstones(latest).select(*layout.keys, *layout.values, F.col(layout.sequence).alias(START))
 
 
 def lateness(changes: DataFrame, layout: ChangeLayout, batch: str) -> DataFrame:
@@ -205,14 +221,14 @@ def lateness(changes: DataFrame, layout: ChangeLayout, batch: str) -> DataFrame:
     how far the worst one lies behind.
     """
     arrival = [*layout.keys, batch]
-    instants = usable(changes, layout).groupBy(*arrival, layout.time).agg(F.count("*").alias("copies"))
+    instants = usable(changes, layout).groupBy(*arrival, layout.sequence).agg(F.count("*").alias("copies"))
     earlier = Window.partitionBy(*layout.keys).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
     frontiers = (
         instants.groupBy(*arrival)
-        .agg(F.max(layout.time).alias("_newest"))
+        .agg(F.max(layout.sequence).alias("_newest"))
         .withColumn("_newest", F.max("_newest").over(earlier))
     )
-    lag = F.unix_millis("_newest") - F.unix_millis(layout.time)
+    lag = F.unix_millis("_newest") - F.unix_millis(layout.sequence)
     return (
         Lookup(frontiers, arrival)
         .attach(instants)
@@ -245,4 +261,10 @@ def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _essentials(changes: DataFrame, layout: ChangeLayout, *batch: str) -> DataFrame:
-    return changes.select(*layout.keys, *batch, layout.time, layout.operation, *layout.values)
+    return usable(changes, layout).select(*layout.keys, *batch, layout.sequence, *layout.precedence)
+
+
+def _as_changes(stored_rows: DataFrame, layout: ChangeLayout, sequence: str) -> DataFrame:
+    """The `_essentials` of the changes that made these rows of a state or timeline."""
+    operation = (F.col(OPERATION).alias(name) for name in layout.operations)
+    return stored_rows.select(*layout.keys, F.col(sequence).alias(layout.sequence), DELETED, *operation, *layout.values)

@@ -68,7 +68,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stack([first, *others[:middle]]).unionByName(stack(others[middle:]), allowMissingColumns=True)
 
 
-def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack_labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """`stack`, with the name of each row's frame in the leading column `label`."""
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from smeltery.execution import shuffle_partitions
 from smeltery.functions.columns import quoted
 
 # Keys are counted in this share of the rows. The count decides how work is divided, never what it yields.
@@ -16,7 +17,7 @@ _LANES_PER_PARTITION = 4
 
 def lane_count(rows: DataFrame) -> int:
     """Into how many parts to cut a hot key so that it covers all shuffle partitions about evenly."""
-    return _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -1,7 +1,7 @@
 """Windows along the timeline of a key that stay parallel when one key holds most of the rows.
 
 A window partitioned by the key alone puts that key's whole history into one task. With `split`, a key's
-rows are cut into spans of time instead. Each span is handled by itself, and only one or two of its rows
+rows are cut into consecutive spans instead. Each span is handled by itself, and only one or two of its rows
 go on to a wider window that carries the result across the cuts.
 """
 
@@ -10,36 +10,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.execution import settle
 from smeltery.functions.dates import span_number
 from smeltery.operators.joins import join_null_safe
+from smeltery.operators.skew import lane_count
 
-# With times in milliseconds, one key has at most 60,000 rows in a minute.
-_MINUTE, _DAY = 60, 86_400
+# With times in milliseconds, one key has at most 600,000 distinct starts in a span of this many seconds.
+_OVERLAP_SPAN = 600
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str, *, batch: Sequence[str] = (), split: bool
+    rows: DataFrame, keys: Sequence[str], by: str, value: Column, name: str, *, batch: Sequence[str] = (), split: bool
 ) -> DataFrame:
     """Add `value` of the key's next row as `name`; null in the key's last row.
 
-    Rows are ordered by the `batch` columns, then by the timestamp `time`. That order must be free
-    of ties and nulls within a key, and `value` must not be null.
+    Rows are ordered by the `batch` columns, then by the column `by`, of any type. That order must
+    be free of ties and nulls within a key, and `value` must not be null.
     """
     if not split:
-        return rows.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(*batch, time)))
+        return rows.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(*batch, by)))
 
+    # Spans are range partitions, settled so that a retried task finds the same ones.
+    spans = rows.withColumn("_value", value).repartitionByRange(lane_count(rows), *keys, *batch, by)
+    in_span = Window.partitionBy(*keys, "_span").orderBy(*batch, by)
+    following = F.lead("_value").over(in_span)
     # The first and last row of a span stay in lane null, where a last row is followed by the first row
     # of the next span. Inner rows know their successor, and leave for a lane of their own.
-    rows = rows.withColumns({"_value": value, name: F.lit(None), "_lane": F.lit(None).cast("bigint")})
-    for seconds in (_MINUTE, _DAY):
-        in_span = Window.partitionBy(*keys, *batch, "_lane", "_span").orderBy(time)
-        following = F.lead("_value").over(in_span)
-        own_lane = F.when((F.row_number().over(in_span) > 1) & following.isNotNull(), F.col("_span"))
-        rows = rows.withColumn("_span", span_number(time, seconds)).withColumns(
-            {name: F.coalesce(name, following), "_lane": F.coalesce("_lane", own_lane)}
-        )
-    across_spans = F.lead("_value").over(Window.partitionBy(*keys, "_lane").orderBy(*batch, time))
-    return rows.withColumn(name, F.coalesce(name, across_spans)).drop("_span", "_value", "_lane")
+    lane = F.when((F.row_number().over(in_span) > 1) & following.isNotNull(), F.col("_span"))
+    chained = settle(spans.withColumn("_span", F.spark_partition_id())).withColumns({name: following, "_lane": lane})
+    across_spans = F.lead("_value").over(Window.partitionBy(*keys, "_lane").orderBy(*batch, by))
+    return chained.withColumn(name, F.coalesce(name, across_spans)).drop("_span", "_value", "_lane")
 
 
 def count_overlaps(
@@ -77,7 +77,7 @@ def _with_neighbours(starts: DataFrame, partition: Sequence[str], position: str)
 
 
 def _with_neighbours_in_spans(starts: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
-    span, starts = [*keys, "_span"], starts.withColumn("_span", span_number(start, 10 * _MINUTE))
+    span, starts = [*keys, "_span"], starts.withColumn("_span", span_number(start, _OVERLAP_SPAN))
     extents = starts.groupBy(*span).agg(F.max("_reach").alias("_reach"), F.min("_begin").alias("_begin"))
     outside = _with_neighbours(extents, keys, "_span").select(*span, F.struct("*").alias("_outside"))
     return join_null_safe(_with_neighbours(starts, span, start), outside, span).withColumns(

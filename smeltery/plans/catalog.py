@@ -5,11 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans import changes, cleaning, customers, governance, ingestion, sales, streams, upkeep, whole_runs
+from smeltery.plans import (
+    changes,
+    cleaning,
+    corrections,
+    customers,
+    governance,
+    ingestion,
+    sales,
+    streams,
+    upkeep,
+    whole_runs,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (whole_runs, ingestion, cleaning, sales, customers, changes, streams, upkeep, governance)
+_MODULES = (whole_runs, ingestion, cleaning, sales, customers, changes, streams, upkeep, corrections, governance)
 
 
 def ready_made_queries() -> dict[str, Query]:

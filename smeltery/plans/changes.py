@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.execution import settle
+from smeltery.execution import settle, store
 from smeltery.jobs import names
 from smeltery.operators import merge, scd
 from smeltery.plans.extract import DELIVERY, Extract
@@ -93,7 +93,7 @@ def scd2_close_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd1_sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes into a current-state table that late and repeated changes cannot harm."""
     state = _stream_deliveries(Extract(spark, data_dir), SequencedState, names.ORDER_STATE)
-    return state.select(*ORDER_CHANGES.keys, ORDER_CHANGES.time, *ORDER_CHANGES.values)
+    return state.select(*ORDER_CHANGES.keys, ORDER_CHANGES.sequence, *ORDER_CHANGES.values)
 
 
 def scd2_sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +101,22 @@ def scd2_sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_deliveries(Extract(spark, data_dir), SequencedHistory, names.ORDER_HISTORY)
 
 
+def supplier_offer_history(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Stream the catalog's offers, in no particular order, into a state and a history table, and return the history.
+
+    The day of an offer's last update orders its versions, and an inactive offer is a delete.
+    """
+    extract = Extract(spark, data_dir)
+    target, columns = extract.workspace(), extract.read("product_catalog").columns
+    layout = scd.ChangeLayout.of(columns, ["product_id", "supplier_id"], "last_updated", delete_if="NOT is_active")
+    tables = SequencedState(target[names.OFFER_STATE], layout), SequencedHistory(target[names.OFFER_HISTORY], layout)
+    arrivals = extract.replay_table("product_catalog", F.pmod(F.hash(*columns), F.lit(batches)))
+    after_each_delivery(lambda: follow_changes(arrivals.feed(), *tables), arrivals)
+    versions = target[names.OFFER_HISTORY].read().withColumnsRenamed({scd.START: "valid_from", scd.END: "valid_to"})
+    terms = ["base_price", "warehouse_qty", "lead_days"]
+    return versions.select(*layout.keys, *terms, "valid_from", "valid_to", scd.CURRENT)
+
+
 def current_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of `scd1_soft_delete` by deletion flag and status."""
     return changes.status_counts(scd.replay_state(flat_changes(spark, data_dir), ORDER_CHANGES, DELIVERY))
@@ -158,7 +174,7 @@ def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _apply_deliveries(extract: Extract, kind: type[Dimension], name: str) -> tuple[Table, list[int]]:
-    dimension, rows = kind(extract.workspace()[name], ORDER_CHANGES), extract.changes()
+    dimension, rows = kind(extract.workspace()[name], ORDER_CHANGES), store(extract.changes(), DELIVERY)
     dimension.create(rows.schema)
     numbers = sorted(number for (number,) in rows.select(DELIVERY).distinct().collect())
     for number in numbers:

@@ -135,3 +135,16 @@ SELECT f.order_id,
         ELSE 'differs' END AS verdict,
     f.status AS feed_status, s.status AS silver_status, f.total_amount AS feed_amount, s.total_amount AS silver_amount
 FROM ({LATEST_CHANGE}) f LEFT JOIN ({SILVER_ORDERS}) s ON f.order_id = s.order_id"""
+
+_OFFER_PRECEDENCE = "is_delete product_name category base_price supplier_name warehouse_qty reorder_point lead_days"
+
+SUPPLIER_OFFER_HISTORY = f"""
+WITH counted AS (
+    SELECT *, is_active IS FALSE AS is_delete FROM product_catalog
+    WHERE product_id IS NOT NULL AND supplier_id IS NOT NULL AND last_updated IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id, supplier_id, last_updated ORDER BY {greatest_first(_OFFER_PRECEDENCE)}) = 1)
+SELECT product_id, supplier_id, base_price, warehouse_qty, lead_days, last_updated AS valid_from,
+    lead(last_updated) OVER (PARTITION BY product_id, supplier_id ORDER BY last_updated) AS valid_to,
+    valid_to IS NULL AS is_current
+FROM counted QUALIFY NOT is_delete"""

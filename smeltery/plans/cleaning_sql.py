@@ -30,6 +30,13 @@ def greatest_first(columns: str) -> str:
     return ", ".join(f"{column} DESC NULLS LAST" for column in columns.split())
 
 
+def on_loads(condition: str, query: str) -> str:
+    """`query` as if `raw_orders` held only the rows that meet `condition`."""
+    return f"""
+WITH chosen_loads AS (SELECT * FROM raw_orders WHERE {condition})
+SELECT * FROM (WITH raw_orders AS (SELECT * FROM chosen_loads) SELECT * FROM ({query}))"""
+
+
 TYPED_ORDERS = f"""
 SELECT * REPLACE ({integer("quantity")} AS quantity, {double("unit_price")} AS unit_price,
     {double("total_amount")} AS total_amount, {timestamp("order_date")} AS order_date,

@@ -36,7 +36,7 @@ def segment_migration(spark: SparkSession, data_dir: str, since: datetime = NEW_
 
     The segments at `since` are computed from the orders before it alone. Later customers come from `New`.
     """
-    return customers.segment_migration(Extract(spark, data_dir).settled_sales(*customers.ORDER_COLUMNS), since)
+    return customers.segment_migration(Extract(spark, data_dir).stored_sales(*customers.ORDER_COLUMNS), since)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,15 @@
   and who belongs to which access group.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from smeltery.execution import scratch_folder, settle
+from smeltery.execution import scratch_folder, shared_folder, store
 from smeltery.jobs import names
-from smeltery.retail import changes, orders, products
+from smeltery.retail import changes, orders, products, revenue
 from smeltery.sinks.namespaces import Namespace
-from smeltery.streaming.feeds import StreamFeed, parquet_feed
 from smeltery.streaming.replay import FileReplay, TableReplay
 
 DELIVERY = "delivery_no"
@@ -37,9 +37,9 @@ class Extract:
         """The rows of `table`."""
         return self.spark.read.parquet(self.path(table))
 
-    def feed(self, table: str) -> StreamFeed:
-        """The rows of `table` as a stream."""
-        return parquet_feed(self.spark, self.path(table))
+    def schema_location(self, archive: str) -> str:
+        """Where the schema inferred from an archive is saved. It is the same in every run on this extract."""
+        return f"{shared_folder(self.spark)}/schemas/{uuid.uuid5(uuid.NAMESPACE_URL, self.folder)}/{archive}"
 
     def silver_orders(self, through: str | None = None) -> DataFrame:
         """The cleaned orders, with all columns or those up to `through`."""
@@ -49,9 +49,9 @@ class Extract:
         """The cleaned orders without contact details, for reports."""
         return orders.clean_sales(self.read("raw_orders"))
 
-    def settled_sales(self, *columns: str) -> DataFrame:
-        """`columns` of `sales`, computed once, for a report that would read a stored Silver table twice."""
-        return settle(self.sales().select(*columns))
+    def stored_sales(self, *columns: str) -> DataFrame:
+        """`columns` of `sales`, written once like a Silver table: partitioned by month, if that is among them."""
+        return store(self.sales().select(*columns), *(name for name in revenue.MONTH if name in columns))
 
     def silver_products(self) -> DataFrame:
         """The product dimension."""
@@ -74,7 +74,7 @@ class Extract:
 
     def replay_files(self, archive: str) -> FileReplay:
         """The files kept in the table `archive`, ready to land in a new folder."""
-        return FileReplay(self.read(archive), scratch_folder(self.spark), has_header=archive == "order_file_lines")
+        return FileReplay(self.read(archive), scratch_folder(self.spark))
 
     def landed(self, archive: str) -> str:
         """A new folder with all the files kept in the table `archive`."""

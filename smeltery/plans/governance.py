@@ -5,12 +5,18 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.execution import scratch_folder
+from smeltery.functions.exact import total_sql
 from smeltery.governance import lineage, tags
 from smeltery.jobs import gold, governance, names, silver
+from smeltery.operators.shaping import stack_labelled
 from smeltery.plans.extract import Extract
 from smeltery.retail import access
 from smeltery.sinks.namespaces import DEFAULT_NAME as SHOP
 
+SALES_BY_ADDRESS = f"""
+SELECT customer_state, customer_email, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+    {total_sql("total_amount")} AS revenue
+FROM {names.SILVER_ORDERS} GROUP BY customer_state, customer_email"""
 _SHOWN = ["order_id", "customer_id", "order_date", "total_amount", "customer_email", "customer_city", "customer_state"]
 
 
@@ -20,8 +26,19 @@ def publish_governed_orders(
     """Store and classify Silver orders, publish them to a reader in `groups`, and return what that reader sees."""
     extract = Extract(spark, data_dir)
     target = extract.workspace()
-    target[names.SILVER_ORDERS].overwrite(_with_contact_details(extract).select(_SHOWN))
-    return governance.publish_orders(target, groups)
+    target[names.SILVER_ORDERS].overwrite(extract.silver_orders())
+    return governance.publish_orders(target, groups).select(_SHOWN)
+
+
+def governed_sql(spark: SparkSession, data_dir: str, query: str = SALES_BY_ADDRESS) -> DataFrame:
+    """Attach mask and row filter to stored Silver orders, and answer one SQL `query` for three kinds of reader."""
+    extract = Extract(spark, data_dir)
+    target = extract.workspace()
+    target[names.SILVER_ORDERS].overwrite(extract.silver_orders())
+    governance.attach_policies(target[names.SILVER_ORDERS], access.POLICIES)
+    readers = {access.ENGINEERS: [access.ENGINEERS], access.EAST_ANALYSTS: [access.EAST_ANALYSTS], "none": []}
+    answers = {reader: governance.reader_sql(target, query, groups) for reader, groups in readers.items()}
+    return stack_labelled(answers, "reader_group")
 
 
 def reader_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +75,8 @@ def mask_tagged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     The tags decide, so classifying another column protects it without a change of code.
     """
     extract, export = Extract(spark, data_dir), scratch_folder(spark)
-    orders = _with_contact_details(extract).select(_SHOWN)
-    governance.export_redacted_orders(orders, extract.read("tag_settings"), SHOP, export)
-    return spark.read.parquet(export)
+    governance.export_redacted_orders(extract.silver_orders(), extract.read("tag_settings"), SHOP, export)
+    return spark.read.parquet(export).select(_SHOWN)
 
 
 def recent_lineage(spark: SparkSession, data_dir: str, namespace: str = SHOP) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from smeltery.plans.cleaning_sql import ORDER_QUALITY_METRICS, SILVER_EVENTS, SILVER_ORDERS, SILVER_PRODUCTS, in_utc
 from smeltery.plans.customers_sql import CUSTOMER_SEGMENTS
-from smeltery.plans.sales_sql import DAILY_REVENUE, EXECUTIVE_SUMMARY, PRODUCT_PERFORMANCE
+from smeltery.plans.sales_sql import DAILY_REVENUE, EXECUTIVE_SUMMARY, PRODUCT_PERFORMANCE, money
 
 _IN_THE_EAST = "customer_state IN ('NY', 'NJ', 'CT', 'MA', 'PA', 'MD', 'VA', 'NC', 'SC', 'GA', 'FL')"
 
@@ -16,6 +16,17 @@ SELECT order_id, customer_id, order_date, total_amount, {_masked("customer_email
     customer_city, customer_state
 FROM ({SILVER_ORDERS}) WHERE {_IN_THE_EAST}"""
 
+GOVERNED_SQL = " UNION ALL ".join(
+    f"""SELECT '{reader}' AS reader_group, customer_state, {email} AS customer_email, count(*) AS orders,
+        count(DISTINCT customer_id) AS customers, {money()} AS revenue
+    FROM ({SILVER_ORDERS}) WHERE {visible} GROUP BY 2, 3"""
+    for reader, email, visible in [
+        ("data_engineers", "customer_email", "true"),
+        ("us_east_analysts", _masked("customer_email"), _IN_THE_EAST),
+        ("none", _masked("customer_email"), "true"),
+    ]
+)
+
 _SEEN_BY_READERS = f"""
 WITH readers AS (
     SELECT reader_name, count(*) FILTER (group_name = 'data_engineers') > 0 AS is_engineer,

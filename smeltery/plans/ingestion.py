@@ -6,18 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.execution import scratch_folder, settle
+from smeltery.execution import in_parallel, settle
 from smeltery.functions.columns import file_name
 from smeltery.jobs import bronze, names
-from smeltery.operators.shaping import conform
+from smeltery.operators.shaping import conform, stack_labelled
 from smeltery.plans.extract import Extract
 from smeltery.retail import events, formats
-from smeltery.schemas import add_fields, leaf_paths, save_schema
+from smeltery.schemas import add_fields, leaf_paths, load_schema, save_schema
 from smeltery.sinks.namespaces import Namespace
 from smeltery.sources import archive, loading
-from smeltery.sources.delimited import read_cells
+from smeltery.sources.delimited import preview_cells
 from smeltery.sources.inference import TYPES
-from smeltery.sources.provenance import SOURCE_FILE, data_fields, rescued_values, was_rescued
+from smeltery.sources.provenance import (
+    RESERVED_NAMES,
+    SOURCE_FILE,
+    data_fields,
+    field_counts,
+    rescued_values,
+    was_rescued,
+)
 from smeltery.streaming.replay import after_each_delivery
 
 
@@ -71,8 +78,7 @@ def load_new_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
         runs.append(bronze.load_orders(files.folder, target))
 
     table = target[names.LOADED_ORDERS]
-    files_loaded = F.count_distinct(file_name("path")).alias("files_loaded")
-    loaded = loading.loaded_files(table).groupBy("version").agg(files_loaded)
+    loaded = loading.loaded_files(table).groupBy("version").agg(F.count("*").alias("files_loaded"))
     widths = F.lit([len(data_fields(run.schema)) for run in runs])
     run_no = F.col("version").cast("int")
     return (
@@ -94,8 +100,7 @@ def load_new_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_order_files(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """A few lines of the order files as text cells, without loading anything."""
     files = loading.paths_of(loading.list_files(spark, Extract(spark, data_dir).landed("order_file_lines")))
-    cells = read_cells(spark, files, formats.ORDER_SEPARATOR, formats.ORDER.names)
-    return cells.select(formats.ORDER.names).limit(rows)
+    return preview_cells(spark, files, formats.ORDER_SEPARATOR, formats.ORDER.names, rows)
 
 
 def rescued_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,21 +118,56 @@ def order_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.header_drift(Extract(spark, data_dir).read("order_file_lines"), formats.ORDER_SEPARATOR)
 
 
-def infer_order_file_types(spark: SparkSession, data_dir: str, schema_folder: str | None = None) -> DataFrame:
-    """How the column types of the order files widen from delivery to delivery. The merged schema is saved."""
-    types = settle(archive.column_types(Extract(spark, data_dir).read("order_file_lines"), formats.ORDER_SEPARATOR))
+def infer_order_file_types(spark: SparkSession, data_dir: str, schema_location: str | None = None) -> DataFrame:
+    """How the column types of the order files widen from delivery to delivery.
+
+    The merged schema is saved for later loads, by default at the extract's `schema_location`.
+    """
+    extract = Extract(spark, data_dir)
+    types = settle(archive.column_types(extract.read("order_file_lines"), formats.ORDER_SEPARATOR))
     final = types.groupBy(F.array("column_name")).agg(F.max_by("merged_type", "delivery_no"))
-    _remember(final, schema_folder)
+    _remember(final, schema_location or extract.schema_location("order_file_lines"))
     return types
 
 
-def infer_event_file_schema(spark: SparkSession, data_dir: str, schema_folder: str | None = None) -> DataFrame:
-    """The fields of the event files with their inferred and hinted types. The hinted schema is saved."""
-    types = archive.json_field_types(Extract(spark, data_dir).read("event_file_lines"), formats.EVENT_HINTS)
-    _remember(types.select("path", "final_type"), schema_folder)
+def infer_event_file_schema(spark: SparkSession, data_dir: str, schema_location: str | None = None) -> DataFrame:
+    """The fields of the event files with their inferred and hinted types.
+
+    The hinted schema is saved for later loads, by default at the extract's `schema_location`.
+    """
+    extract = Extract(spark, data_dir)
+    types = archive.json_field_types(extract.read("event_file_lines"), formats.EVENT_HINTS)
+    _remember(types.select("path", "final_type"), schema_location or extract.schema_location("event_file_lines"))
     return types.drop("path")
 
 
+def load_with_saved_schema(spark: SparkSession, data_dir: str, **schema_locations: str) -> DataFrame:
+    """Load order and event files by saved schemas, and report each field's type, first delivery and misfits.
+
+    The keywords `orders` and `events` name the schemas to start from; by default both start empty.
+    """
+    extract = Extract(spark, data_dir)
+    target = extract.workspace()
+
+    def load(dataset: str, archive_name: str, table_name: str) -> DataFrame:
+        files, table, debuts = extract.replay_files(archive_name), target[table_name], {}
+        location = schema_locations.get(dataset, f"{table.folder}/schemas")
+        for delivery in files.deliveries or [None]:
+            files.land(delivery)
+            bronze.ingest_by_saved_schema(files.folder, location, formats.INFERRED_FILES[dataset], table)
+            debuts = dict.fromkeys(leaf_paths(load_schema(spark, location)), delivery) | debuts
+        added_in = F.map_from_arrays(F.lit(list(debuts)), F.lit(list(debuts.values()))).cast("map<string, int>")
+        fields = field_counts(table.read()).withColumn("added_in", added_in[F.col("field_path")])
+        return fields.select("field_path", "saved_type", "added_in", "stored_values", "rescued_values")
+
+    order_fields, event_fields = in_parallel(
+        spark,
+        lambda: load("orders", "order_file_lines", names.BRONZE_ORDERS),
+        lambda: load("events", "event_file_lines", names.BRONZE_EVENTS),
+    )
+    return stack_labelled({"orders": order_fields, "events": event_fields}, "dataset")
+
+
 def _ingest(extract: Extract, archive_name: str, job: Callable[[str, Namespace], object]) -> Namespace:
     files, target = extract.replay_files(archive_name), extract.workspace()
     after_each_delivery(lambda: job(files.folder, target), files)
@@ -142,7 +182,7 @@ def _with_file_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SOURCE_FILE, file_name(SOURCE_FILE))
 
 
-def _remember(fields: DataFrame, folder: str | None) -> None:
-    """Save the schema that rows of (path, type name) describe, by default in a new shared folder."""
+def _remember(fields: DataFrame, location: str) -> None:
+    """Save the schema that rows of (path, type name) describe."""
     found = {tuple(path): TYPES[name] for path, name in sorted(fields.collect())}
-    save_schema(fields.sparkSession, folder or scratch_folder(fields.sparkSession), add_fields(StructType(), found))
+    save_schema(fields.sparkSession, location, add_fields(StructType(), found, RESERVED_NAMES))

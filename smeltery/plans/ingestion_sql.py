@@ -145,18 +145,43 @@ CHANGE_VALUES = _parsed(
 
 INGEST_CHANGE_FILES = f"SELECT * EXCLUDE (delivery_no) FROM ({CHANGE_VALUES})"
 
-INFER_EVENT_FILE_SCHEMA = f"""
+_EVENT_MEMBERS = f"""
 WITH RECURSIVE members (path, value, delivery_no) AS (
     SELECT []::VARCHAR[], body, delivery_no FROM ({_objects("event_file_lines")}) WHERE body IS NOT NULL
     UNION ALL
     SELECT list_append(path, entry.key), entry.value, delivery_no
     FROM (SELECT path, unnest(map_entries(try_cast(value AS MAP(VARCHAR, JSON)))) AS entry, delivery_no
         FROM members WHERE json_type(value) = 'OBJECT'))
-SELECT array_to_string(path, '.') AS field_path, count(*) AS filled_lines, min(delivery_no) AS first_delivery,
-    CASE WHEN bool_and(json_type(value) = 'BOOLEAN') THEN 'boolean'
+SELECT array_to_string(path, '.') AS field_path, value, delivery_no
+FROM members WHERE json_type(value) NOT IN ('OBJECT', 'NULL')"""
+
+_JSON_TYPES = f"""CASE WHEN bool_and(json_type(value) = 'BOOLEAN') THEN 'boolean'
         WHEN count({integer("value::VARCHAR", "BIGINT")}) = count(*) THEN 'bigint'
         WHEN bool_and(json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double' ELSE 'string' END
         AS inferred_type,
     CASE field_path WHEN 'event_time' THEN 'timestamp' WHEN 'product.price' THEN 'double' ELSE inferred_type END
-        AS final_type
-FROM members WHERE json_type(value) NOT IN ('OBJECT', 'NULL') GROUP BY 1"""
+        AS final_type"""
+
+INFER_EVENT_FILE_SCHEMA = f"""
+SELECT field_path, count(*) AS filled_lines, min(delivery_no) AS first_delivery, {_JSON_TYPES}
+FROM ({_EVENT_MEMBERS}) GROUP BY 1"""
+
+LOAD_WITH_SAVED_SCHEMA = f"""
+WITH listed (dataset, field_path, delivery_no, kind) AS (
+    SELECT 'orders', column_name, delivery_no, inferred_type FROM ({INFER_ORDER_FILE_TYPES})
+    UNION ALL SELECT 'events', field_path, delivery_no, final_type
+    FROM (SELECT field_path, delivery_no, {_JSON_TYPES} FROM ({_EVENT_MEMBERS}) GROUP BY 1, 2)),
+saved AS (
+    SELECT dataset, field_path, arg_min(kind, delivery_no) AS saved_type, min(delivery_no) AS added_in FROM listed l
+    WHERE NOT EXISTS (SELECT * FROM listed WHERE dataset = 'events' AND starts_with(field_path, l.field_path || '.'))
+    GROUP BY 1, 2),
+sent (dataset, field_path, cell) AS (
+    SELECT 'orders', name, cells[list_position(header, name)]
+    FROM (SELECT *, unnest(list_distinct(header)) AS name FROM ({_SPLIT_LINES}) WHERE is_data)
+    UNION ALL SELECT 'events', field_path, json_extract_string(value, '$') FROM ({_EVENT_MEMBERS}))
+SELECT saved.*, count(cell) FILTER (CASE saved_type WHEN 'int' THEN {integer("cell")} IS NOT NULL
+        WHEN 'bigint' THEN {integer("cell", "BIGINT")} IS NOT NULL WHEN 'double' THEN {double("cell")} IS NOT NULL
+        WHEN 'timestamp' THEN {timestamp("cell")} IS NOT NULL WHEN 'boolean' THEN trim(cell) IN ('true', 'false')
+        ELSE true END) AS stored_values,
+    count(cell) - stored_values AS rescued_values
+FROM saved LEFT JOIN sent USING (dataset, field_path) GROUP BY 1, 2, 3, 4"""

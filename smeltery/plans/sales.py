@@ -23,7 +23,7 @@ def quarterly_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly revenue, customers and fulfilment, with the champions and at-risk customers last seen then."""
-    sales = Extract(spark, data_dir).settled_sales(*customers.ORDER_COLUMNS, *revenue.QUARTER)
+    sales = Extract(spark, data_dir).stored_sales(*customers.ORDER_COLUMNS, *revenue.QUARTER)
     return revenue.executive_summary(sales, customers.customer_segments(sales))
 
 
@@ -63,7 +63,7 @@ def top_products(spark: SparkSession, data_dir: str, ranks: int = 3) -> DataFram
 def stock_cover(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """How long the stock of each recently sold product lasts, and whether to reorder."""
     extract = Extract(spark, data_dir)
-    sales = extract.settled_sales("product_id", "order_date", "quantity", "is_fulfilled")
+    sales = extract.stored_sales("product_id", "order_date", "quantity", "is_fulfilled")
     return products.stock_cover(sales, extract.silver_products(), days)
 
 

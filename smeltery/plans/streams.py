@@ -1,4 +1,10 @@
-"""Silver and Gold tables kept up to date from streams of Bronze rows."""
+"""Silver and Gold tables kept up to date from streams of Bronze rows.
+
+The rows arrive in `batches` of consecutive loads. After each, the job starts from its checkpoint, and stops again.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,80 +16,89 @@ from smeltery.plans.extract import Extract
 from smeltery.retail import events
 from smeltery.sinks.namespaces import Namespace
 from smeltery.sources.provenance import INGESTED_AT
+from smeltery.streaming.feeds import StreamFeed
 from smeltery.streaming.replay import after_each_delivery
 from smeltery.streaming.summaries import keep_aggregate
 
+BATCHES = 2
+# The raw table and the job behind each streamed Silver table.
+_STREAMS = {
+    names.SILVER_ORDERS: ("raw_orders", silver.stream_orders),
+    names.SILVER_EVENTS: ("raw_events", silver.stream_events),
+}
+
 
-def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_orders(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Stream the valid orders, repeats included, into Silver, and return that table."""
-    return _streamed_orders(Extract(spark, data_dir))[names.SILVER_ORDERS].read()
+    return _follow(Extract(spark, data_dir), *_STREAMS[names.SILVER_ORDERS], batches)[names.SILVER_ORDERS].read()
 
 
-def stream_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_events(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Stream the valid events, repeats included, into Silver, and return that table."""
-    return _streamed_events(Extract(spark, data_dir))[names.SILVER_EVENTS].read()
+    return _follow(Extract(spark, data_dir), *_STREAMS[names.SILVER_EVENTS], batches)[names.SILVER_EVENTS].read()
 
 
-def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_expectation_metrics(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Run both Silver streams, and report the rows that passed and failed each of their rules."""
     extract = Extract(spark, data_dir)
     target = extract.workspace()
-    in_parallel(
-        spark,
-        lambda: silver.stream_orders(extract.feed("raw_orders"), target),
-        lambda: silver.stream_events(extract.feed("raw_events"), target),
-    )
+    in_parallel(spark, *(partial(_follow, extract, *stream, batches, target) for stream in _STREAMS.values()))
     return declared.rule_report(target)
 
 
-def daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_channel_revenue(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The stored daily figures by channel group, refreshed from the order stream."""
-    return _refreshed(names.CHANNEL_REVENUE, _streamed_orders(Extract(spark, data_dir)))
+    return _refreshed(Extract(spark, data_dir), names.CHANNEL_REVENUE, batches)
 
 
-def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_rank(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The stored quarterly product ranking, refreshed from the order stream."""
-    return _refreshed(names.PRODUCT_PERFORMANCE, _streamed_orders(Extract(spark, data_dir)))
+    return _refreshed(Extract(spark, data_dir), names.PRODUCT_PERFORMANCE, batches)
 
 
-def event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_funnel(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The stored funnel by device and day, refreshed from the event stream."""
-    return _refreshed(names.EVENT_FUNNEL, _streamed_events(Extract(spark, data_dir)))
+    return _refreshed(Extract(spark, data_dir), names.EVENT_FUNNEL, batches)
 
 
 def stream_upsert_orders(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Upsert the raw orders into Silver in `batches` runs of consecutive loads, and return that table.
+    """Upsert the raw orders into Silver batch by batch, and return that table.
 
     The result equals `silver_orders`, however the rows are cut into batches.
     """
-    extract = Extract(spark, data_dir)
-    (batch,) = approximate_tiles(extract.read("raw_orders"), [F.unix_micros(INGESTED_AT)], batches)
-    target, arrivals = extract.workspace(), extract.replay_table("raw_orders", batch)
-    after_each_delivery(lambda: silver.upsert_orders(arrivals.feed(), target), arrivals)
+    target = _follow(Extract(spark, data_dir), "raw_orders", silver.upsert_orders, batches)
     return target[names.SILVER_ORDERS].read().drop(silver.PROCESSED_AT)
 
 
-def stream_approx_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_approx_users(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep event counts and estimated users by day, event type and device on the stream, and return them."""
-    extract = Extract(spark, data_dir)
-    activity = extract.workspace()[names.DAILY_ACTIVITY]
-    running = events.daily_activity(events.valid_events(extract.feed("raw_events").stream))
-    keep_aggregate(running, activity, events.ACTIVITY_KEY)
-    return activity.read()
 
+    def count(feed: StreamFeed, target: Namespace) -> None:
+        running = events.daily_activity(events.valid_events(feed.stream))
+        keep_aggregate(running, target[names.DAILY_ACTIVITY], events.ACTIVITY_KEY)
 
-def _streamed_orders(extract: Extract) -> Namespace:
-    target = extract.workspace()
-    silver.stream_orders(extract.feed("raw_orders"), target)
-    return target
+    return _follow(Extract(spark, data_dir), "raw_events", count, batches)[names.DAILY_ACTIVITY].read()
 
 
-def _streamed_events(extract: Extract) -> Namespace:
-    target = extract.workspace()
-    silver.stream_events(extract.feed("raw_events"), target)
+def _follow(
+    extract: Extract,
+    table: str,
+    job: Callable[[StreamFeed, Namespace], object],
+    batches: int,
+    target: Namespace | None = None,
+) -> Namespace:
+    """Let the rows of `table` arrive, run `job` after each batch, and return its `target`, by default a new one."""
+    (batch,) = approximate_tiles(extract.read(table), [F.unix_micros(INGESTED_AT)], batches)
+    target, arrivals = target or extract.workspace(), extract.replay_table(table, batch)
+    after_each_delivery(lambda: job(arrivals.feed(), target), arrivals)
     return target
 
 
-def _refreshed(name: str, target: Namespace) -> DataFrame:
-    declared.refresh_gold(name, target)
-    return target[name].read()
+def _refreshed(extract: Extract, name: str, batches: int) -> DataFrame:
+    table, stream = _STREAMS[declared.GOLD_TABLES[name][0]]
+
+    def refresh(feed: StreamFeed, target: Namespace) -> None:
+        stream(feed, target)
+        declared.refresh_gold(name, target)
+
+    return _follow(extract, table, refresh, batches)[name].read()

@@ -5,20 +5,32 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.execution import in_parallel, settle
+from smeltery.execution import in_parallel, store
 from smeltery.functions.columns import file_name
 from smeltery.functions.dates import utc_day
-from smeltery.jobs import gold, names, table_checks
+from smeltery.functions.exact import total_sql
+from smeltery.jobs import gold, names, silver, table_checks
 from smeltery.operators import scd
 from smeltery.operators.joins import differences
 from smeltery.plans.extract import DELIVERY, Extract
-from smeltery.retail import orders, revenue
+from smeltery.retail import customers, orders, revenue
 from smeltery.retail.changes import ORDER_CHANGES
 from smeltery.sinks import maintenance
-from smeltery.sinks.tables import Table
+from smeltery.sinks.tables import Table, derived_from
 from smeltery.sources.provenance import INGESTED_AT
 
 PREVIOUS_RUN = datetime(2026, 3, 16, tzinfo=timezone.utc)
+# Quarterly revenue by customer segment. The share is divided as decimals, unless the amounts are too large for them.
+SEGMENT_REVENUE = f"""
+WITH segments AS (
+    SELECT order_year, order_quarter, customer_segment, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+        {total_sql("total_amount")} AS revenue
+    FROM {names.SILVER_ORDERS} LEFT JOIN {names.CUSTOMER_SEGMENTS} USING (customer_id) GROUP BY ALL),
+quarters AS (SELECT *, {total_sql("revenue", "OVER (PARTITION BY order_year, order_quarter)")} AS whole FROM segments)
+SELECT * EXCEPT (whole), coalesce(
+    double(round(try_divide(try_cast(revenue AS decimal(18, 2)), try_cast(whole AS decimal(18, 2))), 4)),
+    round(try_divide(revenue, whole), 4)) AS quarter_share
+FROM quarters"""
 
 
 def build_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +40,24 @@ def build_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = extract.sales().select(*revenue.ORDER_COLUMNS, "product_id", "product_name")
     in_parallel(
         spark,
-        lambda: target[names.SILVER_ORDERS].overwrite(sales),
+        lambda: silver.store_orders(sales, target),
         lambda: target[names.SILVER_PRODUCTS].overwrite(extract.silver_products()),
     )
     gold.build_gold(target)
     return gold.control_totals(target)
 
 
+def create_table_from_sql(spark: SparkSession, data_dir: str, query: str = SEGMENT_REVENUE) -> DataFrame:
+    """Store the result of a SQL `query` over Silver orders and customer segments as a Gold table, and return that."""
+    extract = Extract(spark, data_dir)
+    target = extract.workspace()
+    cleaned = target[names.SILVER_ORDERS]
+    cleaned.overwrite(extract.silver_orders())
+    target[names.CUSTOMER_SEGMENTS].overwrite(customers.customer_segments(cleaned.read()), derived_from(cleaned))
+    target.save_query(names.SEGMENT_REVENUE, query)
+    return target[names.SEGMENT_REVENUE].read()
+
+
 def refresh_latest_month(spark: SparkSession, data_dir: str, previous_run: datetime = PREVIOUS_RUN) -> DataFrame:
     """Daily revenue as stored at `previous_run`, after upserting only the latest month.
 
@@ -60,7 +83,7 @@ def refresh_changed_days(spark: SparkSession, data_dir: str, previous_run: datet
     is_new = F.col(INGESTED_AT) >= previous_run
 
     def silver_of(loads: Column) -> DataFrame:
-        return settle(orders.clean_sales(raw.where(loads)).select("order_id", *revenue.ORDER_COLUMNS))
+        return store(orders.clean_sales(raw.where(loads)).select("order_id", *revenue.ORDER_COLUMNS))
 
     earlier, arrived = in_parallel(spark, lambda: silver_of(~is_new), lambda: silver_of(is_new))
     gold.store_daily_revenue(earlier, daily)
@@ -138,7 +161,7 @@ def _stored_at(extract: Extract, run_time: datetime) -> Table:
 
 def _after_month_refresh(extract: Extract, previous_run: datetime) -> tuple[Table, DataFrame]:
     daily, sales = in_parallel(
-        extract.spark, lambda: _stored_at(extract, previous_run), lambda: extract.settled_sales(*revenue.ORDER_COLUMNS)
+        extract.spark, lambda: _stored_at(extract, previous_run), lambda: extract.stored_sales(*revenue.ORDER_COLUMNS)
     )
     gold.refresh_latest_month(sales, daily)
     return daily, sales

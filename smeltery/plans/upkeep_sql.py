@@ -1,7 +1,7 @@
 """The results of `upkeep` that are exact, stated in DuckDB's SQL."""
 
 from smeltery.plans.changes_sql import SCD1_SOFT_DELETE, SCD2_CLOSE_APPEND
-from smeltery.plans.cleaning_sql import SILVER_ORDERS
+from smeltery.plans.cleaning_sql import SILVER_ORDERS, on_loads
 from smeltery.plans.customers_sql import CUSTOMER_SEGMENTS
 from smeltery.plans.sales_sql import (
     DAILY_REVENUE,
@@ -10,6 +10,7 @@ from smeltery.plans.sales_sql import (
     daily_revenue_of,
     exact_sum,
     money,
+    quotient,
 )
 
 BUILD_GOLD_LAYER = " UNION ALL ".join(
@@ -23,9 +24,14 @@ BUILD_GOLD_LAYER = " UNION ALL ".join(
     ]
 )
 
-_EARLIER_ORDERS = f"""
-WITH loaded_earlier AS (SELECT * FROM raw_orders WHERE _ingest_timestamp < TIMESTAMPTZ '2026-03-16 00:00:00+00')
-SELECT * FROM (WITH raw_orders AS (SELECT * FROM loaded_earlier) {SILVER_ORDERS})"""
+CREATE_TABLE_FROM_SQL = f"""
+SELECT *, {quotient("round(revenue * 100)", "sum(round(revenue * 100)) OVER quarter", 4)} AS quarter_share
+FROM (SELECT order_year, order_quarter, customer_segment, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+        {money()} AS revenue
+    FROM ({SILVER_ORDERS}) LEFT JOIN ({CUSTOMER_SEGMENTS}) USING (customer_id) GROUP BY 1, 2, 3)
+WINDOW quarter AS (PARTITION BY order_year, order_quarter)"""
+
+_EARLIER_ORDERS = on_loads("_ingest_timestamp < TIMESTAMPTZ '2026-03-16 00:00:00+00'", SILVER_ORDERS)
 
 _BOTH_STATES = f"""
 WITH stale AS ({daily_revenue_of(_EARLIER_ORDERS)}), fresh AS ({DAILY_REVENUE}),

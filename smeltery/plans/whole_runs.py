@@ -1,15 +1,22 @@
-"""Whole jobs, run on the archived files as they were delivered."""
+"""Whole jobs, run on the archived files and rows as they were delivered."""
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.execution import in_parallel
-from smeltery.jobs import change_feed, declared, end_to_end, names
+from smeltery.jobs import change_feed, declared, end_to_end, gold, names
+from smeltery.operators.shaping import stack_labelled
 from smeltery.plans.extract import Extract
 from smeltery.retail.changes import order_overview
+from smeltery.sources.provenance import INGESTED_AT
 from smeltery.streaming.replay import FileReplay, after_each_delivery
 
+NIGHTLY_CUTS = tuple(datetime(2026, month, day, tzinfo=timezone.utc) for month, day in [(3, 1), (3, 16), (4, 1)])
+
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivery as it lands, run the whole job, and return the written executive summary."""
@@ -36,6 +43,21 @@ def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_overview(target[names.ORDER_STATE].read(), target[names.ORDER_HISTORY].read())
 
 
+def run_incremental_layers(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = NIGHTLY_CUTS) -> DataFrame:
+    """Let the raw orders reach Bronze in batches, update Silver and Gold after each, and return their totals.
+
+    A new batch begins at each of the ingest times `cuts`.
+    """
+    extract = Extract(spark, data_dir)
+    raw, target, totals = extract.read("raw_orders"), extract.workspace(), {}
+    batch_no = sum(((F.col(INGESTED_AT) >= cut).cast("int") for cut in cuts), F.lit(1))
+    for number in range(1, len(cuts) + 2):
+        target[names.BRONZE_ORDERS].append(raw.where(batch_no == number))
+        end_to_end.update_layers(extract.path("product_catalog"), target)
+        totals[number] = gold.control_totals(target, [names.SILVER_ORDERS, *gold.TABLES])
+    return stack_labelled(totals, "batch_no")
+
+
 def _sources(extract: Extract) -> tuple[names.Sources, list[FileReplay]]:
     archives = ("order_file_lines", "event_file_lines", "change_file_lines")
     arrivals = in_parallel(extract.spark, *(partial(extract.replay_files, archive) for archive in archives))

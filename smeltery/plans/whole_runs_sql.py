@@ -1,9 +1,10 @@
 """The results of `whole_runs`, stated in DuckDB's SQL: the parsed files take the place of the Bronze tables."""
 
 from smeltery.plans import changes_sql, streams_sql
-from smeltery.plans.cleaning_sql import integer
+from smeltery.plans.cleaning_sql import SILVER_ORDERS, integer, on_loads
 from smeltery.plans.ingestion_sql import CHANGE_VALUES, EVENT_VALUES, ORDER_CELLS
-from smeltery.plans.sales_sql import EXECUTIVE_SUMMARY
+from smeltery.plans.sales_sql import EXECUTIVE_SUMMARY, money
+from smeltery.plans.upkeep_sql import BUILD_GOLD_LAYER
 
 _LOADED_ORDERS = f"""raw_orders AS (
     SELECT * REPLACE ({integer("discount_pct")} AS discount_pct), to_timestamp(delivery_no) AS _ingest_timestamp
@@ -48,3 +49,11 @@ FROM ({changes_sql.SCD1_SOFT_DELETE})
 FULL JOIN (
     SELECT order_id, count(*) AS versions, any_value(effective_start) FILTER (is_current) AS open_since
     FROM ({changes_sql.SCD2_CLOSE_APPEND}) GROUP BY 1) USING (order_id)"""
+
+_LAYER_TOTALS = f"""{BUILD_GOLD_LAYER}
+UNION ALL SELECT 'silver_sales_orders', count(*), coalesce({money()}, 0) FROM ({SILVER_ORDERS})"""
+
+RUN_INCREMENTAL_LAYERS = " UNION ALL ".join(
+    f"SELECT {number} AS batch_no, * FROM ({on_loads(f"_ingest_timestamp < '{end}'", _LAYER_TOTALS)})"
+    for number, end in enumerate(["2026-03-01", "2026-03-16", "2026-04-01", "infinity"], 1)
+)

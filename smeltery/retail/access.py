@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.masking import mask_email
+from smeltery.functions.masking import mask_email, withhold
 from smeltery.operators.policies import Policy, Restriction, reader_profiles, seen_by_profile
 from smeltery.operators.quality import one_of
+from smeltery.sources.provenance import RESCUED
 
 ENGINEERS = "data_engineers"
 EAST_ANALYSTS = "us_east_analysts"
 # The states of the eastern sales region.
 EASTERN_STATES = ("NY", "NJ", "CT", "MA", "PA", "MD", "VA", "NC", "SC", "GA", "FL")
 
-ORDER_POLICY = Policy(
-    filters=(Restriction("customer_state", one_of(EASTERN_STATES), exempt=(ENGINEERS,), only_for=(EAST_ANALYSTS,)),),
-    masks=(Restriction("customer_email", mask_email, exempt=(ENGINEERS,)),),
-)
+# The policies that can be attached to a table, by name.
+POLICIES = {
+    "eastern_states": Policy(
+        filters=(Restriction("customer_state", one_of(EASTERN_STATES), (ENGINEERS,), only_for=(EAST_ANALYSTS,)),)
+    ),
+    # A cell in the wrong column is rescued as it was sent, so rescued data may hold an address too.
+    "masked_emails": Policy(
+        masks=(Restriction("customer_email", mask_email, (ENGINEERS,)), Restriction(RESCUED, withhold, (ENGINEERS,)))
+    ),
+}
+ORDER_POLICY = sum(POLICIES.values(), Policy())
 
 
 def reader_visibility(orders: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -65,9 +65,9 @@ def status_backlog(timeline: DataFrame) -> DataFrame:
     weight = (~F.col(scd.DELETED)).cast("int")
     moves = F.stack(F.lit(2), utc_day(scd.START), weight, utc_day(scd.END), -weight).alias("day", "move")
     daily_moves = timeline.select("status", moves).where("day IS NOT NULL").groupBy("status", "day")
-    balances, last_day = settle_and_measure(daily_moves.agg(F.sum("move").alias("move")), F.max("day"))
+    balances, last_day = settle_and_measure(daily_moves.agg(F.sum("move").alias("move")), F.unix_date(F.max("day")))
     by_day = Window.partitionBy("status").orderBy("day")
-    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day))
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.date_from_unix_date(F.lit(last_day)))
     return (
         balances.withColumns({"orders": F.sum("move").over(by_day), "until": until})
         .where("orders > 0")

@@ -29,9 +29,10 @@ def customer_measures(orders: DataFrame, as_of: date | None = None) -> DataFrame
         orders.where(F.col("is_fulfilled"))
         .groupBy("customer_id")
         .agg(utc_day(F.max("order_date")).alias("last_order_date"), *measures(frequency="orders", monetary="revenue")),
-        F.max("last_order_date"),
+        F.unix_date(F.max("last_order_date")),
     )
-    return customers.withColumn("recency_days", F.datediff(F.lit(as_of or last_day), "last_order_date"))
+    today = F.lit(as_of) if as_of else F.date_from_unix_date(F.lit(last_day))
+    return customers.withColumn("recency_days", F.datediff(today, "last_order_date"))
 
 
 def customer_segments(orders: DataFrame, as_of: date | None = None) -> DataFrame:

@@ -63,3 +63,5 @@ CHANGE = record(
 ORDER_FILES = DelimitedFiles(ORDER_SEPARATOR, hints=ORDER_WITH_DISCOUNT)
 EVENT_FILES = JsonLines(hints=EVENT)
 CHANGE_FILES = JsonLines(hints=CHANGE)
+# The same files for loads that start without a schema.
+INFERRED_FILES = {"orders": DelimitedFiles(ORDER_SEPARATOR), "events": JsonLines(pins=EVENT_HINTS)}

@@ -8,7 +8,7 @@ from smeltery.functions.dates import period_start, utc_day, utc_midnight
 from smeltery.functions.exact import ratio, total
 from smeltery.operators.dedup import keep_latest
 from smeltery.operators.joins import Lookup
-from smeltery.operators.ranking import top_ranks, with_rank
+from smeltery.operators.ranking import with_rank
 from smeltery.operators.shaping import stack
 from smeltery.retail.events import CART, VIEW
 from smeltery.retail.revenue import QUARTER, measures
@@ -62,10 +62,9 @@ def product_performance(orders: DataFrame, products: DataFrame, top: int | None
     the aggregation, where a best seller is one row per quarter instead of a hot key.
     """
     sales = settle(quarterly_sales(orders))
-    if top is None:
-        ranked = with_rank(sales, _PEERS, "revenue", _RANK)
-    else:
-        ranked = top_ranks(sales, _PEERS, "revenue", _RANK, top)
+    ranked = with_rank(sales, _PEERS, "revenue", _RANK)
+    if top is not None:
+        ranked = ranked.where(F.col(_RANK) <= top)
     categories = sales.groupBy(*_PEERS).agg(total("revenue").alias("category_revenue"))
     return (
         Lookup(categories, _PEERS)

@@ -1,7 +1,6 @@
 """Revenue reports on Silver orders. They count orders of every status."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,14 +88,15 @@ def executive_summary(orders: DataFrame, segments: DataFrame) -> DataFrame:
     return trade.join(last_seen, list(QUARTER), "left").fillna(0, list(watched))
 
 
-def latest_month(orders: DataFrame) -> date | None:
-    """The first day of the last month with an order; None without orders."""
-    return orders.agg(F.max(F.make_date(*MONTH, F.lit(1)))).first()[0]
+def latest_month(orders: DataFrame) -> tuple[int, int] | None:
+    """The year and number of the last month with an order; None without orders."""
+    (month,) = orders.agg(F.max(F.struct(*MONTH))).first()
+    return month and tuple(month)
 
 
-def in_month(orders: DataFrame, month: date | None) -> DataFrame:
-    """The orders of `month`, if there is one. The filter compares stored columns, so a scan can skip by it."""
-    year, number = (month.year, month.month) if month else (None, None)
+def in_month(orders: DataFrame, month: tuple[int, int] | None) -> DataFrame:
+    """The orders of `month`, if there is one. Of orders that are partitioned by `MONTH`, only that one is read."""
+    year, number = month or (None, None)
     return orders.where((F.col("order_year") == year) & (F.col("order_month") == number))
 
 

@@ -36,7 +36,16 @@ def field_types(schema: StructType) -> dict[str, DataType]:
 
 def leaf_paths(schema: StructType) -> list[str]:
     """The dotted paths of the fields that are not records."""
-    return [path for path, data_type in field_types(schema).items() if not isinstance(data_type, StructType)]
+    return [".".join(map(sent_name, leaf)) for leaf in leaves(schema)]
+
+
+def leaves(schema: StructType) -> list[tuple[StructField, ...]]:
+    """Each field that is not a record, after the records that hold it."""
+    return [
+        (field, *inner)
+        for field in schema
+        for inner in (leaves(field.dataType) if isinstance(field.dataType, StructType) else [()])
+    ]
 
 
 def add_fields(schema: StructType, found: Mapping[FieldPath, DataType], reserved: Collection[str] = ()) -> StructType:
@@ -80,12 +89,10 @@ def widen(schema: StructType, other: StructType) -> StructType:
 
 def save_schema(spark: SparkSession, folder: str, schema: StructType) -> None:
     """Remember `schema` in `folder`, beside those saved earlier."""
-    storage = Storage(spark)
-    storage.publish_text(f"{folder}/{len(storage.glob(folder, '*.json')):010d}.json", schema.json())
+    Storage(spark).add_text(folder, schema.json())
 
 
 def load_schema(spark: SparkSession, folder: str) -> StructType:
     """The schema last saved in `folder`; an empty one if there is none."""
-    storage = Storage(spark)
-    saved = storage.glob(folder, "*.json")
-    return StructType.fromJson(json.loads(storage.read_text(saved[-1]))) if saved else StructType()
+    saved = Storage(spark).last_text(folder)
+    return StructType.fromJson(json.loads(saved)) if saved else StructType()

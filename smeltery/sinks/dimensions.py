@@ -7,20 +7,13 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, StructField, StructType, TimestampType
 
 from smeltery.operators import scd
 from smeltery.sinks.tables import Origin, Table, Write
 from smeltery.sinks.updates import merge_into, rewrite
 
-_VERSION = {
-    scd.START: TimestampType(),
-    scd.END: TimestampType(),
-    scd.CURRENT: BooleanType(),
-    scd.OPERATION: StringType(),
-}
-_FLAG = {scd.DELETED: BooleanType()}
+_VERSION = (scd.START, scd.END, scd.CURRENT, scd.OPERATION)
 
 
 @dataclass(frozen=True)
@@ -36,19 +29,26 @@ class Dimension(ABC):
 
     @abstractmethod
     def apply(self, changes: DataFrame, origin: Origin = Origin()) -> Write:
-        """Apply one batch, unless the table has already taken the one that `origin` names."""
+        """Apply one stored or persisted batch, unless the table has already taken the one that `origin` names."""
 
-    def _schema(self, changes: StructType, bookkeeping: dict[str, DataType]) -> StructType:
-        carried = [changes[name] for name in (*self.layout.keys, *self.layout.values)]
-        return StructType([*carried, *(StructField(name, data_type) for name, data_type in bookkeeping.items())])
+    def _schema(self, changes: StructType, *bookkeeping: str) -> StructType:
+        layout = self.layout
+        types = {
+            **dict.fromkeys([layout.sequence, scd.START, scd.END, scd.APPLIED_AT], changes[layout.sequence].dataType),
+            **dict.fromkeys([scd.CURRENT, scd.DELETED], BooleanType()),
+            **{scd.OPERATION: changes[name].dataType for name in layout.operations},
+            scd.PROCESSED_AT: TimestampType(),
+        }
+        carried = [changes[name] for name in (*layout.keys, *layout.values)]
+        return StructType([*carried, *(StructField(name, types[name]) for name in bookkeeping if name in types)])
 
 
 class SoftDeleteState(Dimension):
     """Type 1 in batch order: one row per key, with deleted keys flagged and kept."""
 
     def create(self, changes: StructType) -> None:
-        stamps = {scd.APPLIED_AT: TimestampType(), scd.PROCESSED_AT: TimestampType()}
-        self.table.create(self._schema(changes, _FLAG | stamps), required=self.layout.keys)
+        schema = self._schema(changes, scd.DELETED, scd.APPLIED_AT, scd.PROCESSED_AT)
+        self.table.create(schema, required=self.layout.keys)
 
     def apply(self, changes: DataFrame, origin: Origin = Origin()) -> Write:
         self.create(changes.schema)
@@ -59,58 +59,38 @@ class SoftDeleteState(Dimension):
 class AppendedHistory(Dimension):
     """Type 2 in batch order. Closing and appending are one write, so no reader sees one without the other.
 
-    Closed versions are sorted into files of their own, which no later batch has to touch.
+    A batch reads and replaces only the partition of the open versions. A closed version is never written again.
     """
 
     def create(self, changes: StructType) -> None:
-        self.table.create(self._schema(changes, _VERSION), required=[*self.layout.keys, scd.START])
+        schema = self._schema(changes, *_VERSION)
+        self.table.create(schema, required=[*self.layout.keys, scd.START], open_flag=scd.CURRENT)
 
     def apply(self, changes: DataFrame, origin: Origin = Origin()) -> Write:
         self.create(changes.schema)
-        return rewrite(
-            self.table,
-            scd.first_changes(changes, self.layout),
-            self.layout.keys,
-            lambda history: scd.close_and_append(history, changes, self.layout),
-            only_if=F.col(scd.CURRENT),
-            cluster_by=[scd.CURRENT, *self.layout.keys, scd.START],
-            origin=origin,
-        )
+        versions = scd.close_and_append(self.table.read().where(scd.CURRENT), changes, self.layout)
+        return self.table.append(versions, origin, operation="merge")
 
 
 class SequencedState(Dimension):
     """Type 1 in commit order: readers see the keys whose newest change is not a delete."""
 
     def create(self, changes: StructType) -> None:
-        schema = self._schema(changes, {self.layout.time: TimestampType(), scd.OPERATION: StringType()} | _FLAG)
+        schema = self._schema(changes, self.layout.sequence, scd.OPERATION, scd.DELETED)
         self.table.create(schema, required=self.layout.keys, tombstone=scd.DELETED)
 
     def apply(self, changes: DataFrame, origin: Origin = Origin()) -> Write:
         self.create(changes.schema)
-        return rewrite(
-            self.table,
-            scd.first_changes(changes, self.layout),
-            self.layout.keys,
-            lambda state: scd.sequenced_state(changes, self.layout, state),
-            origin=origin,
-        )
+        return rewrite(self.table, lambda state: scd.sequenced_state(changes, self.layout, state), origin)
 
 
 class SequencedHistory(Dimension):
     """Type 2 in commit order: a late change splits the version that it falls into."""
 
     def create(self, changes: StructType) -> None:
-        schema = self._schema(changes, _VERSION | _FLAG)
+        schema = self._schema(changes, *_VERSION, scd.DELETED)
         self.table.create(schema, required=[*self.layout.keys, scd.START], tombstone=scd.DELETED)
 
     def apply(self, changes: DataFrame, origin: Origin = Origin()) -> Write:
         self.create(changes.schema)
-        return rewrite(
-            self.table,
-            scd.first_changes(changes, self.layout),
-            self.layout.keys,
-            lambda history: scd.splice_history(history, changes, self.layout),
-            only_if=scd.is_disturbed(),
-            cluster_by=[*self.layout.keys, scd.START],
-            origin=origin,
-        )
+        return rewrite(self.table, lambda history: scd.splice_history(history, changes, self.layout), origin)

@@ -1,30 +1,24 @@
-"""Looking after stored tables: compaction, comparing versions, and finding files that may go."""
+"""Looking after stored tables: compaction, and comparing versions."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.layout import cluster, z_order
 from smeltery.operators.shaping import stack
-from smeltery.sinks.tables import Origin, Table, Write
-from smeltery.storage import literal_paths
+from smeltery.sinks.tables import Table, Write
+from smeltery.sinks.updates import COMPACTION, rewrite
 
 TARGET_FILE_BYTES = 256 * 2**20
 
 
-def file_sizes(table: Table) -> dict[str, int]:
-    """The bytes in each file of the current version."""
-    paths = literal_paths(table.latest().paths)
-    return dict(table.spark.read.load(paths, format="binaryFile").select("path", "length").collect()) if paths else {}
-
-
 def stored_bytes(table: Table) -> int:
-    """The size of the current version."""
-    return sum(file_sizes(table).values())
+    """The size of the folders that the current version consists of."""
+    current = table.latest()
+    writes = map(table.record, range(current.since, current.version + 1))
+    return sum(table.storage.size(write.folder) for write in writes if write.rows_written)
 
 
 def compact(
@@ -34,21 +28,14 @@ def compact(
     target_file_bytes: int = TARGET_FILE_BYTES,
     *,
     interleave: bool = False,
-    small_only: bool = False,
 ) -> Write:
     """Rewrite the same rows into files near the target size, sorted on `by` or, with `interleave`, Z-ordered.
 
-    `identity` names columns that tell rows apart. What fits one file is simply sorted. With `small_only`,
-    files of at least half the target size stay, so the cost follows what was appended since the last time.
+    `identity` names columns that tell rows apart. What fits one file is simply sorted.
     """
-    current, sizes = table.latest(), file_sizes(table)
-    kept = {path for path, size in sizes.items() if small_only and 2 * size >= target_file_bytes}
-    rewritten = sorted(sizes.keys() - kept)
-    files = max(1, math.ceil(sum(map(sizes.get, rewritten)) / target_file_bytes))
+    files = max(1, math.ceil(stored_bytes(table) / target_file_bytes))
     arrange = z_order if interleave and files > 1 else cluster
-    output = table.stage(arrange(table.scan(rewritten if kept else current.paths, current.schema), by, files, identity))
-    rest = replace(current, paths=sorted(kept), row_count=current.row_count - output.rows)
-    return table.publish(rest, output, "compact", Origin())
+    return rewrite(table, lambda rows: arrange(rows, by, files, identity), operation=COMPACTION)
 
 
 def row_changes(table: Table) -> DataFrame:
@@ -67,22 +54,3 @@ def measure_versions(table: Table, versions: Sequence[int], **aggregates: Column
     return stack(
         table.read(version).agg(F.lit(version).cast("bigint").alias("version"), *measures) for version in versions
     )
-
-
-def unused_files(table: Table, keep_versions: int = 1) -> list[str]:
-    """The data files that none of the last `keep_versions` versions needs, failed writes included.
-
-    Removing them is left to the owner of the storage. Ask while no write is running, and keep every
-    version that a stream has yet to read.
-    """
-    if keep_versions < 1:
-        raise ValueError("The current version must be kept")
-    newest = table.latest().version
-    kept = range(max(0, newest - keep_versions + 1), newest + 1)
-    needed = {_folder_and_name(unquote(path)) for version in kept for path in table.read(version).inputFiles()}
-    stored = table.storage.glob(table.folder, "data/*/*.parquet")
-    return [path for path in stored if _folder_and_name(path) not in needed]
-
-
-def _folder_and_name(path: str) -> tuple[str, ...]:
-    return tuple(path.split("/")[-2:])

@@ -1,13 +1,13 @@
 """A namespace: a folder of tables that jobs find by name."""
 
-from collections.abc import Iterable
-from string import Formatter
+import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.shaping import stack_labelled
-from smeltery.sinks.tables import SMALL_TABLE_ROWS, Table, Write, derived_from
+from smeltery.sinks.tables import Table, Write, derived_from
 from smeltery.storage import Storage
 
 DEFAULT_NAME = "shop.retail"
@@ -16,42 +16,45 @@ DEFAULT_NAME = "shop.retail"
 class Namespace:
     """The tables below `folder`. `name`, as `catalog.schema`, prefixes them in tags and lineage."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str = DEFAULT_NAME, small_rows: int = SMALL_TABLE_ROWS):
+    def __init__(self, spark: SparkSession, folder: str, name: str = DEFAULT_NAME):
         if name.count(".") != 1:
             raise ValueError(f"A namespace is named catalog.schema, not {name!r}")
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.name = name
-        self._small_rows = small_rows
         self._tables: dict[str, Table] = {}
 
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.folder}/{name}", f"{self.name}.{name}", self._small_rows)
+            self._tables[name] = Table(self.spark, f"{self.folder}/{name}", f"{self.name}.{name}")
         return self._tables[name]
 
     def sibling(self, suffix: str) -> "Namespace":
         """The namespace beside this one whose folder and name end in `suffix`."""
-        return Namespace(self.spark, self.folder + suffix, self.name + suffix, self._small_rows)
+        return Namespace(self.spark, self.folder + suffix, self.name + suffix)
 
     def table_names(self) -> list[str]:
         """The names of the tables that exist, sorted."""
         names = (path.split("/")[-2] for path in Storage(self.spark).glob(self.folder, "*/log"))
         return sorted(name for name in names if self[name].exists())
 
-    def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL in which `{orders}` stands for the rows of that table, and `{orders@3}` for its version 3."""
-        tables = {text: self[name].read(version) for text, (name, version) in _placeholders(query).items()}
-        return self.spark.sql(query, **tables)
+    def sql(self, query: str, view: Callable[[str, DataFrame], DataFrame] = lambda _, rows: rows) -> DataFrame:
+        """Run a Spark SQL query that reads tables by name, or version 3 of `orders` as the quoted name `orders@3`.
 
-    def create_views(self) -> None:
-        """Make the current rows of every table a view of the session, for `spark.table` and plain `spark.sql`."""
-        for name in self.table_names():
-            self[name].read().createOrReplaceTempView(name)
+        The query sees each table as `view(name, rows)`. The names hold for this query alone, so queries with
+        different views can run side by side.
+        """
+        tables = {alias: view(name, self[name].read(version)) for alias, name, version in self._mentions(query)}
+        frames = {f"table_{number}": rows for number, rows in enumerate(tables.values())}
+        if not frames:
+            return self.spark.sql(query)
+        names = ", ".join(f"`{alias}` AS (SELECT * FROM {{{key}}})" for alias, key in zip(tables, frames))
+        escaped = query.rstrip("; \n").replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {names} ({escaped}\n)", **frames)
 
     def save_query(self, name: str, query: str) -> Write:
-        """Create or replace table `name` with the result of `sql(query)`."""
-        inputs = sorted({used for used, _ in _placeholders(query).values()})
+        """Create or replace table `name` with the result of `sql(query)`. If that fails, the table stays as it is."""
+        inputs = sorted({used for _, used, _ in self._mentions(query)})
         return self[name].overwrite(self.sql(query), derived_from(*(self[used] for used in inputs)))
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
@@ -74,8 +77,8 @@ class Namespace:
             )
         )
 
-
-def _placeholders(query: str) -> dict[str, tuple[str, int | None]]:
-    """The table and version that each placeholder names."""
-    parts = {text: text.partition("@") for _, text, _, _ in Formatter().parse(query) if text}
-    return {text: (name, int(version) if version else None) for text, (name, _, version) in parts.items()}
+    def _mentions(self, query: str) -> list[tuple[str, str, int | None]]:
+        """Each distinct word of `query` that names a table, with that table and the version, if it has one."""
+        names = {name.lower(): name for name in self.table_names()}
+        words = sorted(set(re.findall(r"((\w+)(?:@(\d+))?)", query.lower())))
+        return [(word, names[name], int(number) if number else None) for word, name, number in words if name in names]

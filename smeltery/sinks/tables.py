@@ -1,19 +1,18 @@
-"""Stored tables: Parquet output folders plus a run log that says which of them are current.
+"""Stored tables: one Parquet folder per write, and a run log.
 
 Spark cannot overwrite Parquet that it is reading, and an overwrite that fails destroys the table. So
 every write goes to a new folder, and takes effect when a one-line record is added to the log:
 
-    <table>/data/<random name>/    the Parquet output of one write
-    <table>/log/0000000007.json    version 7: its schema, paths, counts and origin
+    <table>/data/_write=<random name>/    the Parquet output of one write
+    <table>/log/0000000007.json           version 7: its folder, schema, counts and origin
 
-A failed write is therefore invisible, a repeated batch is recognised, and earlier versions stay
-readable. A table has one writer at a time. Nothing is ever deleted.
+A write either replaces the table or is appended to it. A failed write is invisible, a repeated batch
+is recognised, and earlier versions stay readable. A table has one writer at a time.
 """
 
 import json
 import logging
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
@@ -22,12 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.execution import Tally
+from smeltery.functions.columns import quoted
 from smeltery.schemas import no_rows, widen
 from smeltery.storage import Storage, literal_paths
 
-# Up to this many rows, rewriting a table whole is cheaper than finding out which part has changed.
-SMALL_TABLE_ROWS = 2_000_000
-
 _HISTORY_COLUMNS = """version bigint, operation string, written_at timestamp, rows_written bigint, row_count bigint,
     metrics map<string, bigint>, input_tables array<string>, input_files array<string>"""
 _log = logging.getLogger(__name__)
@@ -50,35 +47,28 @@ class Origin:
     batch: int = 0
 
 
-@dataclass(frozen=True)
-class Output:
-    """Rows that have been written to a folder but are not yet part of the table."""
-
-    folder: str
-    schema: StructType
-    rows: int
-    metrics: dict[str, int] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Write:
-    """One record of the run log: what a write did, and what the table consists of after it."""
+    """One record of the run log. After it, the table consists of the folders of the versions from `since` on."""
 
     version: int = -1
     operation: str = ""
     written_at: str = ""
-    added: list[str] = field(default_factory=list)
+    folder: str | None = None
     rows_written: int = 0
     metrics: dict[str, int] = field(default_factory=dict)
     input_tables: list[str] = field(default_factory=list)
     input_files: list[str] = field(default_factory=list)
 
+    since: int = 0
     schema_json: str = StructType().json()
-    paths: list[str] = field(default_factory=list)
     row_count: int = 0
+    open_rows: int = 0
     last_batches: dict[str, int] = field(default_factory=dict)
-    required: list[str] = field(default_factory=list)
+    partition_by: Sequence[str] = ()
+    required: Sequence[str] = ()
     tombstone: str | None = None
+    open_flag: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -89,33 +79,31 @@ class Write:
 class Table:
     """The table stored in `folder`. `name` is how lineage and messages call it."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str = "", small_rows: int = SMALL_TABLE_ROWS):
+    def __init__(self, spark: SparkSession, folder: str, name: str = ""):
         self.spark = spark
         self.storage = Storage(spark)
         self.folder = self.storage.qualified(folder)
-        self.log_folder = f"{self.folder}/log"
+        self.data_folder, self.log_folder = f"{self.folder}/data", f"{self.folder}/log"
         self.name = name or self.folder
-        self.small_rows = small_rows
-        self._newest_seen = Write()
+        self._records = {-1: Write()}
 
     def latest(self) -> Write:
         """The newest record of the log; its version is -1 if the table does not exist."""
-        newest = self._newest_seen
-        version, stride = newest.version, 1
+        version, stride = max(self._records), 1
         while stride:
             if self.storage.exists(self._record_path(version + stride)):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        if version != newest.version:
-            newest = self._newest_seen = self.record(version)
-        return newest
+        return self.record(version)
 
     def record(self, version: int) -> Write:
         """The log record of `version`."""
-        if not self.storage.exists(self._record_path(version)):
-            raise TableNotFound(f"{self.name} has no version {version}")
-        return Write(**json.loads(self.storage.read_text(self._record_path(version))))
+        if version not in self._records:
+            if not self.storage.exists(self._record_path(version)):
+                raise TableNotFound(f"{self.name} has no version {version}")
+            self._records[version] = Write(**json.loads(self.storage.read_text(self._record_path(version))))
+        return self._records[version]
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
@@ -130,17 +118,27 @@ class Table:
         """The checkpoint folder for a stream that writes this table."""
         return f"{self.folder}/checkpoints/{purpose}"
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, *, tombstones: bool = False) -> DataFrame:
         """The rows as they stand now, or as they stood in `version`. Later writes do not affect the frame."""
         write = self.latest() if version is None else self.record(version)
         if write.version < 0:
             raise TableNotFound(f"{self.name} does not exist")
-        rows = self.scan(write.paths, write.schema)
-        return rows.where(~F.col(write.tombstone)).drop(write.tombstone) if write.tombstone else rows
-
-    def scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        """All rows in `paths`, tombstones included. Files from before a column was added give null for it."""
-        return self.spark.read.schema(schema).parquet(*literal_paths(paths)) if paths else no_rows(self.spark, schema)
+        earlier = range(write.since, write.version)
+        if write.open_flag:
+            rows = self.scan(earlier, write).where(~F.col(write.open_flag)).union(self.scan([write.version], write))
+        else:
+            rows = self.scan([*earlier, write.version], write)
+        return rows.where(~F.col(write.tombstone)).drop(write.tombstone) if write.tombstone and not tombstones else rows
+
+    def scan(self, versions: Iterable[int], like: Write) -> DataFrame:
+        """The rows that `versions` wrote, in the schema of `like`. A column that was added later is null."""
+        folders = literal_paths(write.folder for write in map(self.record, versions) if write.rows_written)
+        if not folders:
+            return no_rows(self.spark, like.schema)
+        reader = self.spark.read.schema(like.schema)
+        if not like.partition_by:
+            return reader.parquet(*folders)
+        return reader.option("basePath", self.data_folder).parquet(*folders).select(*map(quoted, like.schema.names))
 
     def history(self) -> DataFrame:
         """One row per write: version, operation, time, row counts, metrics and inputs."""
@@ -148,72 +146,97 @@ class Table:
             raise TableNotFound(f"{self.name} does not exist")
         return self.spark.read.schema(_HISTORY_COLUMNS).json(literal_paths([self.log_folder]))
 
-    def create(self, schema: StructType, required: Sequence[str] = (), tombstone: str | None = None) -> None:
+    def create(
+        self,
+        schema: StructType,
+        required: Sequence[str] = (),
+        tombstone: str | None = None,
+        open_flag: str | None = None,
+    ) -> None:
         """Create the table without rows, unless it exists.
 
         Every later write fails on a null in a `required` column. Rows that are true in the column
-        `tombstone` are stored but hidden from `read`.
+        `tombstone` are stored but hidden from `read`. Rows that are true in the column `open_flag` form
+        a partition of their own, which an append replaces instead of adding to it.
         """
         if not self.exists():
-            blank = Write(required=list(required), tombstone=tombstone)
-            self.publish(blank, Output("", schema, 0), "create", Origin())
+            partition_by = [open_flag] if open_flag else []
+            blank = Write(partition_by=partition_by, required=required, tombstone=tombstone, open_flag=open_flag)
+            self.publish(blank, "create", schema, Origin())
 
     def adopt(self, path: str) -> Write:
         """Make existing, unpartitioned Parquet data the content of the table, without copying it."""
         rows = self.spark.read.parquet(path)
-        output = Output(self.storage.qualified(path), rows.schema, rows.count())
-        return self.publish(_emptied(self.latest()), output, "overwrite", Origin(files=[path]))
-
-    def overwrite(self, rows: DataFrame, origin: Origin = Origin(), tally: Tally = Tally()) -> Write:
-        """Replace the rows and the schema."""
-        base = self.latest()
-        if self.has_taken(origin):
-            return base
-        return self.publish(_emptied(base), self.stage(rows, tally), "overwrite", origin)
-
-    def append(self, rows: DataFrame, origin: Origin = Origin(), tally: Tally = Tally()) -> Write:
+        count, base = rows.count(), _emptied(self.latest(), partition_by=())
+        adopted = replace(base, folder=self.storage.qualified(path), rows_written=count, row_count=count, metrics={})
+        return self.publish(adopted, "overwrite", rows.schema, Origin(files=[path]))
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        origin: Origin = Origin(),
+        tally: Tally = Tally(),
+        *,
+        operation: str = "overwrite",
+        partition_by: Sequence[str] = (),
+    ) -> Write:
+        """Replace the rows, the schema and the partitioning. `operation` is what the history calls the write."""
+        return self._write(_emptied(self.latest(), partition_by), rows, operation, origin, tally)
+
+    def append(
+        self, rows: DataFrame, origin: Origin = Origin(), tally: Tally = Tally(), *, operation: str = "append"
+    ) -> Write:
         """Add rows. New columns widen the table; older files are not rewritten."""
-        base = self.latest()
-        if self.has_taken(origin):
-            return base
-        return self.publish(base, self.stage(rows, tally), "append", origin)
+        return self._write(self.latest(), rows, operation, origin, tally)
 
-    def stage(self, rows: DataFrame, tally: Tally = Tally()) -> Output:
-        """Write `rows` to a new folder, counting them on the way. The table does not change."""
-        keep = F.lit(True) if tally.keep is None else tally.keep
-        observation = Observation()
-        counts = F.array(*map(F.count_if, [keep, *tally.counts.values()]))
-        rows = rows.observe(observation, counts.alias("counts")).where(keep).drop(*tally.helpers)
-        for name in self.latest().required:
-            rows = rows.withColumn(name, F.coalesce(name, F.raise_error(f"{self.name} refuses a null {name}")))
-        folder = f"{self.folder}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        written, *counted = observation.get["counts"]
-        return Output(folder, rows.schema, written, dict(zip(tally.counts, counted)))
-
-    def publish(self, base: Write, output: Output, operation: str, origin: Origin) -> Write:
-        """Record the version that follows `base`: the paths that `base` lists, plus `output`."""
-        added = [output.folder] if output.rows else []
+    def discard_earlier_versions(self) -> list[str]:
+        """Delete what this object wrote and the table no longer consists of. Returns such folders of other runs."""
+        current = self.latest()
+        needed = {self.record(version).folder for version in range(current.since, current.version + 1)}
+        self.storage.remove_own_folders(but=needed)
+        return [folder for folder in self.storage.glob(self.data_folder, "*") if folder not in needed]
+
+    def publish(self, outcome: Write, operation: str, schema: StructType, origin: Origin) -> Write:
+        """Make a write take effect. `outcome` is the record before it, with the new folder and counts."""
         write = replace(
-            base,
-            version=base.version + 1,
+            outcome,
+            version=outcome.version + 1,
             operation=operation,
             written_at=datetime.now(timezone.utc).isoformat(),
-            added=added,
-            rows_written=output.rows,
-            metrics=output.metrics,
             input_tables=list(origin.tables),
             input_files=list(origin.files),
-            schema_json=widen(base.schema, output.schema).json(),
-            paths=base.paths + added,
-            row_count=base.row_count + output.rows,
-            last_batches=base.last_batches | ({origin.stream: origin.batch} if origin.stream else {}),
+            schema_json=widen(outcome.schema, schema).json(),
+            last_batches=outcome.last_batches | ({origin.stream: origin.batch} if origin.stream else {}),
         )
         self.storage.publish_text(self._record_path(write.version), json.dumps(asdict(write)))
-        self._newest_seen = write
-        _log.info("%s version %d: %s wrote %d rows", self.name, write.version, operation, output.rows)
+        self._records[write.version] = write
+        _log.info("%s version %d: %s wrote %d rows", self.name, write.version, operation, write.rows_written)
         return write
 
+    def _write(self, base: Write, rows: DataFrame, operation: str, origin: Origin, tally: Tally) -> Write:
+        """Write `rows` to a new folder, counting them on the way, and publish them on top of `base`."""
+        if self.has_taken(origin):
+            return self.latest()
+        keep = F.lit(True) if tally.keep is None else tally.keep
+        is_open = keep & F.col(base.open_flag) if base.open_flag else F.lit(False)
+        observation = Observation()
+        counts = F.array(*map(F.count_if, [keep, is_open, *tally.counts.values()]))
+        rows = rows.observe(observation, counts.alias("counts")).where(keep).drop(*tally.helpers)
+        for name in base.required:
+            rows = rows.withColumn(name, F.coalesce(name, F.raise_error(f"{self.name} refuses a null {name}")))
+        folder = self.storage.make_own_folder(f"{self.data_folder}/_write=")
+        rows.write.partitionBy(*base.partition_by).parquet(folder, mode="append")
+        written, open_rows, *counted = observation.get["counts"]
+        outcome = replace(
+            base,
+            folder=folder,
+            rows_written=written,
+            metrics=dict(zip(tally.counts, counted)),
+            row_count=base.row_count - base.open_rows + written,
+            open_rows=open_rows,
+        )
+        return self.publish(outcome, operation, rows.schema, origin)
+
     def _record_path(self, version: int) -> str:
         return f"{self.log_folder}/{version:010d}.json"
 
@@ -228,5 +251,6 @@ def following(source: Table) -> Origin:
     return Origin(tables=[source.name], stream=source.folder, batch=source.latest().version)
 
 
-def _emptied(write: Write) -> Write:
-    return replace(write, schema_json=StructType().json(), paths=[], row_count=0)
+def _emptied(write: Write, partition_by: Sequence[str]) -> Write:
+    blank = {"schema_json": StructType().json(), "row_count": 0, "open_rows": 0}
+    return replace(write, since=write.version + 1, partition_by=partition_by, **blank)

@@ -1,63 +1,37 @@
-"""Changing part of a stored table: upserts, conditional merges and replaced groups."""
+"""Changing a stored table: upserts, conditional merges and replaced groups.
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence, Set
-from dataclasses import replace
-from urllib.parse import unquote
+Each reads the current version once, combines it with the batch, and writes the next version whole.
+"""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from smeltery.execution import Tally
-from smeltery.functions.columns import quoted
 from smeltery.operators import merge
 from smeltery.operators.dedup import keep_latest
-from smeltery.operators.joins import Lookup, join_null_safe
+from smeltery.operators.joins import join_null_safe
 from smeltery.operators.shaping import stack
 from smeltery.sinks.tables import Origin, Table, Write
 
+# Rewrites that a stream of the table's appends passes over. A compaction changes no row, and the job that corrects
+# a table also corrects the tables that were built from it.
+COMPACTION, CORRECTION = "compact", "correct"
+
 
 def rewrite(
     table: Table,
-    arrivals: DataFrame,
-    keys: Sequence[str],
     change: Callable[[DataFrame], DataFrame],
-    *,
-    only_if: Column | None = None,
-    cluster_by: Sequence[str] = (),
     origin: Origin = Origin(),
     tally: Tally = Tally(),
+    operation: str = "merge",
 ) -> Write:
-    """Replace the stored rows that a batch affects by what `change` makes of them.
-
-    `arrivals` has one row for each of the batch's `keys`. A stored row is affected if it has such a key and,
-    together with that row, passes `only_if`. `change` must let any other row that it is given through as it
-    is, because a small table is simply rewritten whole.
-
-    Of a large table, only the files with an affected row are rewritten. The new files are sorted on
-    `cluster_by`, by default the keys. So recent keys, which change most, gather in few files, and the cost of
-    a batch follows the batch rather than the table.
-    """
-    base = table.latest()
+    """Replace the stored rows, tombstones included, by what `change` makes of them. The partitioning stays."""
+    current = table.latest()
     if table.has_taken(origin):
-        return base
-    stored = table.scan(base.paths, base.schema)
-    if base.row_count <= table.small_rows:
-        return table.publish(replace(base, paths=[], row_count=0), table.stage(change(stored), tally), "merge", origin)
-
-    arrived = Lookup(arrivals.withColumn("_arrived", F.lit(True)), keys)
-    is_affected = (F.col("_arrived") if only_if is None else F.col("_arrived") & only_if).eqNullSafe(True)
-    candidates = stored.where(_in_range_of(arrived.facts, keys[0])).withColumn("_file", F.col("_metadata.file_name"))
-    hit_files = arrived.attach(candidates).where(is_affected).select("_file").distinct().collect()
-    touched, kept = _divide(table, base.paths, stored.inputFiles(), {unquote(name) for (name,) in hit_files})
-
-    old_rows, order = table.scan(touched, base.schema), cluster_by or keys
-    marked, columns = arrived.attach(old_rows, "left"), list(map(quoted, stored.columns))
-    new_rows = stack([marked.where(~is_affected).select(columns), change(marked.where(is_affected).select(columns))])
-    output = table.stage(new_rows.repartitionByRange(*order).sortWithinPartitions(*order), tally)
-    rest = replace(base, paths=kept, row_count=base.row_count - old_rows.count())
-    return table.publish(rest, output, "merge", origin)
+        return current
+    rows = change(table.read(current.version, tombstones=True))
+    return table.overwrite(rows, origin, tally, operation=operation, partition_by=current.partition_by)
 
 
 def merge_into(
@@ -69,19 +43,10 @@ def merge_into(
     unique: bool = False,
     origin: Origin = Origin(),
 ) -> Write:
-    """Merge `source` into the table, as `merge.classify` describes. The write's metrics count each case.
-
-    `source` may be read twice, and must give the same keys both times.
-    """
+    """Merge `source` into the table, as `merge.classify` describes. The write's metrics count each case."""
     table.create(source.schema)
-    return rewrite(
-        table,
-        source.select(*keys).distinct(),
-        keys,
-        lambda stored: merge.classify(stored, source, keys, clauses, unique=unique),
-        origin=origin,
-        tally=merge.counting(clauses),
-    )
+    tally = merge.counting(clauses)
+    return rewrite(table, lambda stored: merge.classify(stored, source, keys, clauses, unique=unique), origin, tally)
 
 
 def upsert_latest(
@@ -89,48 +54,10 @@ def upsert_latest(
 ) -> Write:
     """Keep the winner of `keep_latest` among stored and new rows, whatever order they arrive in."""
     table.create(rows.schema)
-    return rewrite(
-        table,
-        rows.select(*keys).distinct(),
-        keys,
-        lambda stored: keep_latest(stack([stored, rows]), keys, order_by),
-        origin=origin,
-    )
+    return rewrite(table, lambda stored: keep_latest(stack([stored, rows]), keys, order_by), origin)
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, origin: Origin = Origin()) -> Write:
     """Remove the stored rows that match a row of `groups` in its columns, and add `rows` in their place."""
     table.create(rows.schema)
-    return rewrite(
-        table,
-        groups.distinct(),
-        groups.columns,
-        lambda stored: stack([join_null_safe(stored, groups, groups.columns, "left_anti"), rows]),
-        origin=origin,
-    )
-
-
-def _in_range_of(source: DataFrame, key: str) -> Column:
-    """A test that Parquet's statistics can decide, and that every `key` of the source passes."""
-    least, greatest, has_null = source.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
-    if not isinstance(source.schema[key].dataType, (StringType, IntegralType, DateType)):
-        return F.lit(True)
-    in_range = F.col(key).between(least, greatest)
-    return in_range | F.isnull(key) if has_null else in_range
-
-
-def _divide(table: Table, paths: Sequence[str], files: Iterable[str], hit: Set[str]) -> tuple[list[str], list[str]]:
-    """The `files` whose name is in `hit`, and what is left of `paths`. A folder without a hit stays one path."""
-    by_folder, whole = defaultdict(list), set(paths)
-    for file in sorted(map(unquote, files)):
-        folder, name = file.rsplit("/", 1)
-        by_folder[folder].append(name)
-    touched, kept = [], []
-    for folder, names in by_folder.items():
-        folder = table.storage.qualified(folder)
-        if folder in whole and hit.isdisjoint(names):
-            kept.append(folder)
-        else:
-            touched += [f"{folder}/{name}" for name in names if name in hit]
-            kept += [f"{folder}/{name}" for name in names if name not in hit]
-    return touched, kept
+    return rewrite(table, lambda stored: stack([join_null_safe(stored, groups, groups.columns, "anti"), rows]), origin)

@@ -17,11 +17,10 @@ from smeltery.sources.inference import profile_cells, profile_json, type_name
 
 
 def archived_files(lines: DataFrame) -> Lookup:
-    """Per `file_name`: its `delivery_no`, `line_count`, and first non-blank line `header_no`."""
+    """Per `file_name`: its `delivery_no` and first non-blank line `header_no`."""
     return _by_file(
         lines.groupBy("file_name").agg(
             F.min("delivery_no").alias("delivery_no"),
-            F.count("*").alias("line_count"),
             F.min(F.when(F.col("line_text").rlike(NOT_BLANK), F.col("line_no"))).alias("header_no"),
         )
     )
@@ -95,11 +94,10 @@ def column_types(lines: DataFrame, separator: str) -> DataFrame:
 
 def json_field_types(lines: DataFrame, hints: Mapping[str, DataType]) -> DataFrame:
     """Per field of JSON files: when it first came, its inferred type, and its type after `hints`."""
-    dotted = F.array_join("path", ".")
-    pinned = [F.when(dotted == path, data_type.simpleString()) for path, data_type in hints.items()]
+    pinned = [F.when(F.col("field_path") == path, kind.simpleString()) for path, kind in hints.items()]
     return profile_json(with_files(lines), "line_text", F.col("delivery_no")).select(
         "path",
-        dotted.alias("field_path"),
+        "field_path",
         "filled_lines",
         F.col("first_position").alias("first_delivery"),
         "inferred_type",

@@ -9,28 +9,26 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from smeltery.execution import first_of_each_partition
 from smeltery.functions.columns import let, quoted
 from smeltery.functions.conversion import convert
 from smeltery.operators.shaping import conform, stack
 from smeltery.schemas import add_fields, no_rows, sent_name, widen
-from smeltery.sinks.tables import Output, Table
 from smeltery.sources import provenance
 from smeltery.sources.inference import TYPES, profile_cells, type_name
-from smeltery.storage import Storage, literal_paths
+from smeltery.storage import literal_paths
 
 # A line counts if it has a character above the space; Spark's CSV reader skips all others.
 NOT_BLANK = r"[^\x00-\x20]"
-# Up to this many files, opening each to read one line beats a scan. Beyond it, executors find the headers.
-_DIRECT_HEADER_READS = 500
+# With these settings every file is one partition: none is split, and no two are combined.
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 Header = tuple[str, ...]
 
@@ -46,20 +44,11 @@ def split_line(line: Column, separator: str, width: int) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, re.escape(separator)))
 
 
-def group_by_header(
-    spark: SparkSession, files: Sequence[str], separator: str, direct_reads: int = _DIRECT_HEADER_READS
-) -> dict[Header, list[str]]:
+def group_by_header(spark: SparkSession, files: Sequence[str], separator: str) -> dict[Header, list[str]]:
     """The files under each distinct header, which is the first non-blank line. Blank files are left out."""
-    if len(files) <= direct_reads:
-        storage, counts = Storage(spark), re.compile(NOT_BLANK).search
-        with ThreadPoolExecutor(16) as pool:
-            first_lines = list(pool.map(lambda path: (path, storage.first_line(path, counts)), files))
-    else:
-        first_lines = [(unquote(path), line) for path, line in _first_lines(spark, files).collect()]
     groups = defaultdict(list)
-    for path, line in sorted(first_lines):
-        if line is not None:
-            groups[tuple(next(csv.reader([line], delimiter=separator)))].append(path)
+    for path, line in sorted(_first_lines(spark, files)):
+        groups[tuple(next(csv.reader([line], delimiter=separator)))].append(unquote(path))
     return dict(groups)
 
 
@@ -69,6 +58,18 @@ def read_cells(spark: SparkSession, files: Sequence[str], separator: str, column
     return _scan(spark, group_by_header(spark, files, separator), separator, named)
 
 
+def preview_cells(
+    spark: SparkSession, files: Sequence[str], separator: str, columns: Sequence[str], rows: int
+) -> DataFrame:
+    """The `columns` of up to `rows` lines. More files are only opened while the first ones have too few."""
+    opened = 1
+    while True:
+        cells = read_cells(spark, files[:opened], separator, columns).select(*map(quoted, columns)).limit(rows)
+        if opened >= len(files) or len(cells.head(rows)) == rows:
+            return cells
+        opened *= 4
+
+
 @dataclass(frozen=True)
 class DelimitedFiles:
     """Files whose columns may come, go and change places.
@@ -110,11 +111,6 @@ class DelimitedFiles:
                 misfits[column.name] = F.when(value.isNull(), text)
         return cells.select(*values, provenance.rescue(misfits), provenance.SOURCE_FILE, provenance.FILE_MODIFIED)
 
-    def stage(self, table: Table, files: Sequence[str], ingested_at: datetime) -> Output:
-        """Write the rows of `files` for `table`, whose schema is the memory of earlier loads."""
-        rows = self.read(table.spark, files, provenance.data_fields(table.latest().schema))
-        return table.stage(rows.withColumn(provenance.INGESTED_AT, F.lit(ingested_at)))
-
 
 @dataclass(frozen=True)
 class FixedColumns:
@@ -128,11 +124,11 @@ class FixedColumns:
         """The schema, which never changes."""
         return StructType([*self.columns, *provenance.LOAD_FIELDS])
 
-    def stage(self, table: Table, files: Sequence[str], ingested_at: datetime) -> Output:
-        """Write the rows of `files` for `table`."""
-        cells = read_cells(table.spark, files, self.separator, self.columns.names)
-        rows = conform(cells, self.columns, strict=self.strict).withColumn(provenance.INGESTED_AT, F.lit(ingested_at))
-        return table.stage(rows.select(*map(quoted, self.initial_schema().names)))
+    def read(self, spark: SparkSession, files: Sequence[str], known: StructType | None = None) -> DataFrame:
+        """The typed rows of `files`, whatever columns are `known`."""
+        cells = read_cells(spark, files, self.separator, self.columns.names)
+        wanted = [*map(quoted, self.columns.names), provenance.SOURCE_FILE, provenance.FILE_MODIFIED]
+        return conform(cells, self.columns, strict=self.strict).select(wanted)
 
 
 def _dialect(separator: str) -> dict[str, str]:
@@ -140,14 +136,14 @@ def _dialect(separator: str) -> dict[str, str]:
     return {"sep": separator, "escape": '"'}
 
 
-def _first_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    return (
-        spark.read.text(literal_paths(files), recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(NOT_BLANK))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position"))
-    )
+def _first_lines(spark: SparkSession, files: Sequence[str]) -> list[Row]:
+    """Each file's path and first non-blank line. A task opens the file and stops reading there."""
+    session = spark.newSession()
+    storage_settings = {name: value for name, value in spark.conf.getAll.items() if name.startswith("fs.")}
+    for name, value in (storage_settings | _ONE_TASK_PER_FILE).items():
+        session.conf.set(name, value)
+    lines = session.read.text(literal_paths(files), recursiveFileLookup=True).where(F.col("value").rlike(NOT_BLANK))
+    return first_of_each_partition(lines.select("_metadata.file_path", "value")).collect()
 
 
 def _scan(spark: SparkSession, groups: dict[Header, list[str]], separator: str, named: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 
 from smeltery.execution import settle_and_measure
 from smeltery.functions.conversion import convert
-from smeltery.functions.json_text import whole_value
+from smeltery.functions.json_text import inner_members, member_type, object_members, shape
 
 TYPES = {
     "int": IntegerType(),
@@ -21,7 +21,7 @@ TYPES = {
 # A value's bits name all the types that can hold it, so a bitwise AND gives those that hold a whole column.
 _BITS = {"int": 0b00111, "bigint": 0b00110, "double": 0b00100, "timestamp": 0b01000, "boolean": 0b10000, "string": 0}
 # Levels of nesting opened per pass over the distinct shapes of JSON objects.
-_LEVELS_PER_PASS = 3
+_LEVELS_PER_PASS = 2
 
 
 def type_name(bits: Column | str) -> Column:
@@ -42,52 +42,44 @@ def profile_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def profile_json(lines: DataFrame, text: str, position: Column | None = None) -> DataFrame:
-    """One row per `path` (an array of keys) that holds a value other than null or an object.
+def profile_json(lines: DataFrame, text: str, position: Column | None = None, ignored: Sequence[str] = ()) -> DataFrame:
+    """One row per dotted `field_path` that holds a value other than null or an object, with its keys as `path`.
 
     `filled_lines` counts the lines with such a value, `first_position` is their least `position`, and
-    `inferred_type` goes by JSON's own types, so a quoted number is text. Arrays are not entered.
+    `inferred_type` goes by JSON's own types, so a quoted number is text. Arrays are not entered, nor are
+    the `ignored` paths. Every value of a repeated key counts for the type, but its line counts once.
 
-    Lines are first grouped by their shape. Only one line per shape is then taken apart, level by level.
-    A line that is not exactly one JSON object is ignored.
+    Lines are first grouped by their shape, and only the shapes are taken apart, level by level. A line
+    that is not exactly one JSON object is ignored.
     """
-    fields = (
-        lines.select(whole_value(F.col(text)).alias("value"), F.lit(position).alias("position"))
-        .select(F.schema_of_variant("value").alias("shape"), "value", "position")
-        .groupBy("shape")
-        .agg(F.first("value").alias("value"), F.count("*").alias("lines"), F.min("position").alias("position"))
-        .selectExpr("CAST(array() AS array<string>) AS path", "value", "shape", "lines", "position")
+    shapes = lines.groupBy(shape(F.col(text)).alias("shape")).agg(
+        F.count("*").alias("lines"), F.min(F.lit(position)).alias("position")
     )
-    is_object = "startswith(shape, 'OBJECT')"
+    source = F.struct(F.xxhash64("shape"), "lines", "position").alias("source")
+    fields = shapes.select(source, F.explode_outer(object_members(F.col("shape"))).alias("key", "member"))
+    fields = fields.select("source", F.array("key").alias("path"), "member")
+    member, dotted = F.col("member"), F.array_join("path", ".").alias("field_path")
+    is_object, is_wanted = member.startswith("{"), member.isNotNull() & ~dotted.isin(list(ignored))
     unopened = True
     while unopened:
         for _ in range(_LEVELS_PER_PASS):
-            members = f"explode_outer(if({is_object}, CAST(value AS map<string, variant>), NULL)) AS (key, member)"
-            fields = (
-                fields.selectExpr("*", members)
-                .selectExpr(
-                    "if(key IS NULL, path, array_append(path, key)) AS path",
-                    f"if({is_object}, member, value) AS value",
-                    "lines",
-                    "position",
-                )
-                .withColumn("shape", F.schema_of_variant("value"))
+            opened = fields.where(is_wanted).select("*", F.explode_outer(inner_members(member)).alias("key", "inner"))
+            fields = opened.selectExpr(
+                "source",
+                "if(key IS NULL, path, array_append(path, key)) AS path",
+                "if(startswith(member, '{'), inner, member) AS member",
             )
-        fields, unopened = settle_and_measure(fields, F.count_if(F.expr(is_object)))
+        fields, unopened = settle_and_measure(fields.where(is_wanted), F.count_if(is_object))
 
-    shape = F.col("shape")
-    bits = (
-        F.when(shape == "BOOLEAN", _BITS["boolean"])
-        .when(shape == "BIGINT", _BITS["bigint"])
-        .when(shape.rlike("^(DECIMAL|DOUBLE)"), _BITS["double"])
-        .otherwise(_BITS["string"])
-    )
+    bits = F.map_from_arrays(F.lit(list(_BITS)), F.lit(list(_BITS.values())))[member_type(member)]
     return (
-        fields.where("size(path) > 0 AND shape <> 'VOID'")
-        .groupBy("path")
+        fields.groupBy(dotted, "source")
+        .agg(F.min("path").alias("path"), F.bit_and(bits).alias("bits"))
+        .groupBy("field_path")
         .agg(
-            F.sum("lines").alias("filled_lines"),
-            F.min("position").alias("first_position"),
-            type_name(F.bit_and(bits)).alias("inferred_type"),
+            F.min("path").alias("path"),
+            F.sum("source.lines").alias("filled_lines"),
+            F.min("source.position").alias("first_position"),
+            type_name(F.bit_and("bits")).alias("inferred_type"),
         )
     )

@@ -2,30 +2,23 @@
 
 Spark's own JSON reader silently drops fields that the schema lacks, and cannot say which value of a
 line did not fit. Here every object is parsed into a map of texts, from which each field is converted
-by itself. What does not convert, and what the schema does not know, goes to `_rescued_data`.
+by itself. What does not convert goes to `_rescued_data`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
-from smeltery.execution import Tally
 from smeltery.functions.conversion import convert
-from smeltery.functions.json_text import object_members
+from smeltery.functions.json_text import inner_members, member_text, object_members
 from smeltery.schemas import add_fields, leaf_paths, sent_name, widen
-from smeltery.sinks.tables import Output, Table
 from smeltery.sources import provenance
 from smeltery.sources.inference import TYPES, profile_json
 from smeltery.storage import literal_paths
 
-_MEMBERS = MapType(StringType(), StringType())
-_HAS_UNKNOWN = "_has_unknown_fields"
-_UNKNOWN_ROWS = "rows_with_unknown_fields"
-
 
 def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """The non-blank lines of `files` in column `_line`, with file path and time."""
@@ -37,92 +30,56 @@ def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 
 
 def parse(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The result of `read_lines` as the columns of `schema`, `_rescued_data`, and a flag for unknown fields."""
+    """The result of `read_lines` as the columns of `schema` and `_rescued_data`. Other fields are not read."""
     line = F.col(provenance.WHOLE_LINE)
     objects = {"_object_0": object_members(line)}
     misfits = {provenance.WHOLE_LINE: F.when(F.isnull("_object_0"), line)}
-    unknown = {}
 
     def bind(record: StructType, members: Column, prefix: str) -> list[Column]:
-        unknown[f"{prefix}*"] = _other_members(members, [sent_name(member) for member in record])
         values = []
-        for member in record:
-            value = text = members[sent_name(member)]
-            if isinstance(member.dataType, StructType):
-                inner = f"_object_{len(objects)}"
-                objects[inner] = F.from_json(F.when(text.startswith("{"), text), _MEMBERS)
-                misfits[prefix + member.name] = F.when(F.isnull(inner), text)
-                nested = bind(member.dataType, F.col(inner), f"{prefix}{member.name}.")
-                value = F.when(F.isnotnull(inner), F.struct(*nested))
-            elif member.dataType != StringType():
-                value = convert(text, member.dataType)
-                misfits[prefix + member.name] = F.when(value.isNull(), text)
-            values.append(value.alias(member.name, metadata=member.metadata or None))
+        for column in record:
+            member = members[sent_name(column)]
+            value = text = member_text(member)
+            if isinstance(column.dataType, (StructType, MapType)):
+                inner = F.col(name := f"_object_{len(objects)}")
+                objects[name] = inner_members(member)
+                misfits[prefix + column.name] = F.when(inner.isNull(), text)
+                if isinstance(column.dataType, MapType):
+                    value = F.transform_values(inner, lambda _, entry: member_text(entry))
+                else:
+                    nested = bind(column.dataType, inner, f"{prefix}{column.name}.")
+                    value = F.when(inner.isNotNull(), F.struct(*nested))
+            elif column.dataType != StringType():
+                value = convert(text, column.dataType)
+                misfits[prefix + column.name] = F.when(value.isNull(), text)
+            values.append(value.alias(column.name, metadata=column.metadata or None))
         return values
 
     columns = bind(schema, F.col("_object_0"), "")
     for name, members in objects.items():
         lines = lines.withColumn(name, members)
-    return lines.select(
-        *columns,
-        provenance.rescue(misfits | unknown),
-        provenance.SOURCE_FILE,
-        provenance.FILE_MODIFIED,
-        F.coalesce(*unknown.values()).isNotNull().alias(_HAS_UNKNOWN),
-    )
+    return lines.select(*columns, provenance.rescue(misfits), provenance.SOURCE_FILE, provenance.FILE_MODIFIED)
 
 
 @dataclass(frozen=True)
 class JsonLines:
-    """Files whose objects may gain fields at any depth.
+    """Files whose objects may gain fields at any depth. Every field becomes a column.
 
-    The fields of `hints` always exist and have the types given there. Others are inferred when they
-    first appear. One load adds at most `max_new_fields`, the most common first, so that a producer who
-    uses ids as keys cannot flood the schema; the values of the rest stay in `_rescued_data`.
+    The fields of `hints` always exist and have the types given there. Hint an object whose keys are
+    ids as a `map<string, string>`, so that it stays one column. Any other field gets its type when it
+    first appears: from `pins`, by dotted path, or else by inference.
     """
 
     hints: StructType = field(default_factory=StructType)
-    max_new_fields: int = 500
+    pins: Mapping[str, DataType] = field(default_factory=dict)
 
     def initial_schema(self) -> StructType:
         """The schema before any file is loaded."""
         return StructType([*self.hints, provenance.RESCUE_FIELD, *provenance.LOAD_FIELDS])
 
-    def discover(self, lines: DataFrame, known: StructType) -> StructType:
-        """`known` plus the new fields in the result of `read_lines`."""
-        profile = profile_json(lines, provenance.WHOLE_LINE)
-        new = profile.where(~F.array_join("path", ".").isin(leaf_paths(known)))
-        chosen = sorted(new.orderBy(F.desc("filled_lines"), "path").head(self.max_new_fields))
-        found = {tuple(row.path): TYPES[row.inferred_type] for row in chosen}
-        return add_fields(known, found, [*provenance.RESERVED_NAMES, _HAS_UNKNOWN])
-
-    def read(self, spark: SparkSession, files: Sequence[str], *, discover: bool = True) -> DataFrame:
-        """The rows of `files`. Without `discover`, only the hinted fields become columns, in a single pass."""
-        lines = read_lines(spark, files)
-        return parse(lines, self.discover(lines, self.hints) if discover else self.hints).drop(_HAS_UNKNOWN)
-
-    def stage(self, table: Table, files: Sequence[str], ingested_at: datetime) -> Output:
-        """Write the rows of `files` for `table`, whose schema is the memory of earlier loads.
-
-        New fields are rare, so the files are written straight away with the known schema. Only if that
-        pass meets a new field is the schema widened and the batch written again.
-        """
-        lines = read_lines(table.spark, files)
-
-        def attempt(schema: StructType) -> Output:
-            rows = parse(lines, schema).withColumn(provenance.INGESTED_AT, F.lit(ingested_at))
-            return table.stage(rows, Tally({_UNKNOWN_ROWS: F.col(_HAS_UNKNOWN)}, helpers=[_HAS_UNKNOWN]))
-
-        known = widen(provenance.data_fields(table.latest().schema), self.hints)
-        output = attempt(known)
-        if not output.metrics[_UNKNOWN_ROWS]:
-            return output
-        widened = self.discover(lines, known)
-        return output if widened == known else attempt(widened)
-
-
-def _other_members(members: Column, known: list[str]) -> Column:
-    """The non-null members that are not `known`, as JSON; null if there is none. Most lines need only the key test."""
-    has_other_keys = F.size(F.array_except(F.map_keys(members), F.lit(known))) > 0
-    others = F.map_filter(members, lambda name, text: text.isNotNull() & ~name.isin(known))
-    return F.when(has_other_keys & (F.size(others) > 0), F.to_json(others))
+    def read(self, spark: SparkSession, files: Sequence[str], known: StructType | None = None) -> DataFrame:
+        """The typed rows of `files`, with the `known` fields and the new ones, which a cheap first pass finds."""
+        lines, known = read_lines(spark, files), widen(known or StructType(), self.hints)
+        new = profile_json(lines, provenance.WHOLE_LINE, ignored=leaf_paths(known)).collect()
+        found = {tuple(row.path): self.pins.get(row.field_path, TYPES[row.inferred_type]) for row in sorted(new)}
+        return parse(lines, add_fields(known, found, provenance.RESERVED_NAMES))

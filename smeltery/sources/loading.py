@@ -1,7 +1,7 @@
 """Batch loading of landed files, each file once."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from typing import Protocol
 
@@ -9,18 +9,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.sinks.tables import Origin, Output, Table, Write
+from smeltery.schemas import load_schema, save_schema, widen
+from smeltery.sinks.tables import Origin, Table, Write
+from smeltery.sources.provenance import INGESTED_AT, data_fields
 from smeltery.storage import literal_paths
 
 
 class FileFormat(Protocol):
-    """How files become rows: `DelimitedFiles`, `FixedColumns` or `JsonLines`."""
+    """How files become rows: `DelimitedFiles`, `FixedColumns`, `JsonLines` or `SavedSchema`."""
 
     def initial_schema(self) -> StructType:
         """The schema of a table into which no file has been loaded."""
 
-    def stage(self, table: Table, files: Sequence[str], ingested_at: datetime) -> Output:
-        """Write the rows of `files` for `table`, without publishing them."""
+    def read(self, spark: SparkSession, files: Sequence[str], known: StructType) -> DataFrame:
+        """The rows of `files`, with file path and time. `known` has the fields that earlier loads have typed."""
+
+
+@dataclass(frozen=True)
+class SavedSchema:
+    """Files of `file_format`, typed by the schema saved in the folder `location`. New fields are added to it."""
+
+    file_format: FileFormat
+    location: str
+
+    def initial_schema(self) -> StructType:
+        """The schema of a table into which no file has been loaded."""
+        return self.file_format.initial_schema()
+
+    def read(self, spark: SparkSession, files: Sequence[str], known: StructType) -> DataFrame:
+        """The rows of `files`. The schema is saved first, so a load that is tried again finds the same types."""
+        saved = widen(load_schema(spark, self.location), known)
+        rows = self.file_format.read(spark, files, saved)
+        save_schema(spark, self.location, widen(saved, data_fields(rows.schema)))
+        return rows
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,11 +64,10 @@ def append_files(table: Table, files: Sequence[str], file_format: FileFormat, or
 
     Rows, widened schema and file names take effect together or not at all.
     """
-    base = table.latest()
     if table.has_taken(origin):
-        return base
-    output = file_format.stage(table, files, datetime.now(timezone.utc)) if files else Output("", base.schema, 0)
-    return table.publish(base, output, "append", replace(origin, files=files))
+        return table.latest()
+    rows = file_format.read(table.spark, files, data_fields(table.latest().schema))
+    return table.append(rows.withColumn(INGESTED_AT, F.lit(datetime.now(timezone.utc))), replace(origin, files=files))
 
 
 def load_new_files(table: Table, folder: str, file_format: FileFormat) -> Write:

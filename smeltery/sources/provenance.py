@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from smeltery.schemas import field_types
+from smeltery.functions.columns import quoted
+from smeltery.schemas import field_types, leaves, sent_name
 
 RESCUED = "_rescued_data"
 SOURCE_FILE = "_source_file"
@@ -45,3 +46,19 @@ def rescued_values(loaded: DataFrame) -> DataFrame:
     """One row per rescued value: `_source_file`, `column_name` and `raw_value`."""
     values = F.explode(F.from_json(RESCUED, "map<string, string>")).alias("column_name", "raw_value")
     return loaded.where(F.col(RESCUED).isNotNull()).select(SOURCE_FILE, values)
+
+
+def field_counts(loaded: DataFrame) -> DataFrame:
+    """Per `field_path` of a loaded table: its `saved_type`, its `stored_values` and its `rescued_values`."""
+    rows = [
+        F.struct(
+            F.lit(".".join(map(sent_name, leaf))),
+            F.lit(leaf[-1].dataType.simpleString()),
+            F.count(".".join(quoted(field.name) for field in leaf)),
+            F.count_if(F.array_contains(RESCUED, ".".join(field.name for field in leaf))),
+        )
+        for leaf in leaves(data_fields(loaded.schema))
+    ]
+    columns = "array<struct<field_path string, saved_type string, stored_values bigint, rescued_values bigint>>"
+    counted = loaded.withColumn(RESCUED, F.json_object_keys(RESCUED)).agg(F.array(*rows).cast(columns).alias("fields"))
+    return counted.select(F.inline("fields"))

@@ -1,11 +1,11 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system a path names.
 
-They handle names, headers and small records only, and never delete a path that they are given.
+They handle names, headers and small records only, and delete only folders that they have made themselves.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Collection, Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -23,6 +23,7 @@ class Storage:
         self._jvm = spark._jvm
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
@@ -57,6 +58,20 @@ class Storage:
         system.deleteOnExit(location)
         return path
 
+    def make_own_folder(self, prefix: str) -> str:
+        """Create a folder whose path is `prefix` and a new random ending, and remember it."""
+        path = f"{prefix}{uuid.uuid4()}"
+        self.make_folder(path)
+        self._own_folders.add(path)
+        return path
+
+    def remove_own_folders(self, but: Collection[str]) -> None:
+        """Delete the folders that this very object has made by `make_own_folder`, `but` for some."""
+        for path in self._own_folders.difference(but):
+            system, location = self._locate(path)
+            system.delete(location, True)
+            self._own_folders.remove(path)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file. An existing target is never replaced."""
         system, location = self._locate(target)
@@ -81,17 +96,15 @@ class Storage:
             stream.write(text.encode())
         self.move(draft, path)
 
-    def first_line(self, path: str, wanted: Callable[[str], object]) -> str | None:
-        """The first `wanted` line of a text file, compressed or not. The rest of the file is not read."""
-        system, location = self._locate(path)
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
-        codec, stream = codecs.getCodec(location), system.open(location)
-        text = getattr(self._jvm, "java.io.InputStreamReader")(
-            codec.createInputStream(stream) if codec else stream, "UTF-8"
-        )
-        with closing(getattr(self._jvm, "java.io.BufferedReader")(text)) as reader:
-            lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
-            return next(filter(wanted, lines), None)
+    def last_text(self, folder: str) -> str | None:
+        """The text that `add_text` put into `folder` last; None if there is none."""
+        texts = self.glob(folder, "*.json")
+        return self.read_text(texts[-1]) if texts else None
+
+    def add_text(self, folder: str, text: str) -> None:
+        """Make the JSON `text` the `last_text` of `folder`. The earlier ones stay, in numbered files."""
+        if text != self.last_text(folder):
+            self.publish_text(f"{folder}/{len(self.glob(folder, '*.json')):010d}.json", text)
 
     def _locate(self, path: str):
         location = self._path(path)

@@ -20,6 +20,10 @@ def follow_changes(changes: Feed, *dimensions: Dimension) -> None:
         dimension.create(schema)
 
     def apply_to_all(batch: DataFrame, origin: Origin) -> None:
-        in_parallel(first_table.spark, *(partial(dimension.apply, batch, origin) for dimension in dimensions))
+        batch.persist()
+        try:
+            in_parallel(first_table.spark, *(partial(dimension.apply, batch, origin) for dimension in dimensions))
+        finally:
+            batch.unpersist()
 
     changes.drain(first_table.checkpoint("changes"), apply_to_all)

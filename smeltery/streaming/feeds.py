@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.schemas import no_rows
 from smeltery.sinks.tables import Origin, Table
+from smeltery.sinks.updates import COMPACTION, CORRECTION
 from smeltery.sources.loading import paths_of
 from smeltery.storage import literal_paths
 
@@ -98,12 +99,12 @@ class NotAppendOnly(RuntimeError):
 
 def appended_rows(table: Table, versions: Sequence[int]) -> DataFrame | None:
     """The rows that the ascending `versions` appended; None if there are none."""
-    writes = [table.record(version) for version in versions]
+    writes = [write for write in map(table.record, versions) if write.operation not in (COMPACTION, CORRECTION)]
     for write in writes:
-        if write.version > 0 and write.operation not in ("append", "compact"):
+        if write.version > 0 and write.operation != "append":
             raise NotAppendOnly(f"Version {write.version} of {table.name} is a {write.operation}, not an append")
-    added = [path for write in writes if write.operation != "compact" for path in write.added]
-    return table.scan(added, writes[-1].schema) if added else None
+    added = [write.version for write in writes if write.rows_written]
+    return table.scan(added, writes[-1]) if added else None
 
 
 def parquet_feed(

@@ -1,9 +1,12 @@
 """Streaming files into a table, and one table's new rows into the next."""
 
+import re
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import groupby
 
 from smeltery.operators.quality import Rule, enforcing
-from smeltery.sinks.tables import Table
+from smeltery.sinks.tables import Origin, Table
 from smeltery.sources.loading import FileFormat, append_files
 from smeltery.streaming.feeds import Feed, drain_new_files
 
@@ -11,17 +14,27 @@ from smeltery.streaming.feeds import Feed, drain_new_files
 def ingest_files(table: Table, folder: str, file_format: FileFormat, max_files_per_batch: int | None = None) -> None:
     """Append the files that have landed below `folder` since the last run, then stop.
 
-    The new files are one atomic batch, unless `max_files_per_batch` cuts a large backlog into several, so
-    that a stop loses less work. A batch that a stop interrupted is loaded first, by itself.
+    Each of the `deliveries` is one atomic load, so the table is the same whether they were loaded as they came or
+    have piled up. `max_files_per_batch` cuts a large backlog further, so that a stop loses less work.
     """
+
+    def load(files: list[str], origin: Origin) -> None:
+        for number, delivery in enumerate(deliveries(files, table.storage.qualified(folder))):
+            append_files(table, delivery, file_format, replace(origin, batch=origin.batch << 32 | number))
+
     table.create(file_format.initial_schema())
-    drain_new_files(
-        table.spark,
-        folder,
-        table.checkpoint("files"),
-        lambda files, origin: append_files(table, files, file_format, origin),
-        max_files_per_batch,
-    )
+    drain_new_files(table.spark, folder, table.checkpoint("files"), load, max_files_per_batch)
+
+
+def deliveries(files: Sequence[str], folder: str) -> list[list[str]]:
+    """The `files` directly in `folder`, then those of each subfolder, in the order of names such as d2, d10."""
+
+    def place(path: str) -> list[str | int]:
+        subfolder, is_inside, _ = path.removeprefix(f"{folder}/").partition("/")
+        parts = re.split("([0-9]+)", subfolder) if is_inside else []
+        return [int(part) if position % 2 else part for position, part in enumerate(parts)]
+
+    return [list(group) for _, group in groupby(sorted(files, key=place), place)]
 
 
 def append_valid_rows(feed: Feed, table: Table, rules: Sequence[Rule]) -> None:

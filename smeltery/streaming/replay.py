@@ -9,14 +9,12 @@ from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.execution import scratch_folder
 from smeltery.sources.archive import with_files
 from smeltery.storage import Storage
 from smeltery.streaming.feeds import StreamFeed, parquet_feed
 
-LINES_PER_PIECE = 500_000
 _DELIVERY = "_delivery"
 
 
@@ -43,21 +41,16 @@ class Replay(ABC):
 
 
 class FileReplay(Replay):
-    """Turns the lines of a `sources.archive` back into text files.
+    """Turns the lines of a `sources.archive` back into whole text files, in one subfolder per delivery.
 
-    Only one task can write a file. So a file of more than `lines_per_piece` lines is written as
-    several of the same name in numbered subfolders, each with the header if `has_header`.
+    A text file can only be written from start to end, so each takes one task, which sorts on disk if it must.
     """
 
-    def __init__(self, lines: DataFrame, folder: str, has_header: bool, lines_per_piece: int = LINES_PER_PIECE):
-        pieces = F.ceil(F.col("line_count") / lines_per_piece)
-        in_every_piece = F.lit(has_header) & (F.col("line_no") == F.col("header_no"))
-        own_piece = F.pmod(F.xxhash64("line_no"), pieces)
-        targets = F.when(in_every_piece, F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(own_piece))
-        layout = [_DELIVERY, "file_name", "piece"]
+    def __init__(self, lines: DataFrame, folder: str):
+        layout = [_DELIVERY, "file_name"]
         arranged = (
             with_files(lines)
-            .withColumns({_DELIVERY: F.col("delivery_no"), "piece": F.explode(targets)})
+            .withColumnRenamed("delivery_no", _DELIVERY)
             .repartition(*layout)
             .sortWithinPartitions(*layout, "line_no")
             .select(*layout, "line_text")
@@ -66,11 +59,8 @@ class FileReplay(Replay):
         super().__init__(lines.sparkSession, folder, writer)
 
     def _moves(self, deliveries: str) -> dict[str, str]:
-        moves = {}
-        for path in self._storage.glob(self._waiting, f"{deliveries}/*/*/part-*"):
-            name, piece = map(_value, path.split("/")[-3:-1])
-            moves[path] = f"{self.folder}/{name}" if piece == "0" else f"{self.folder}/piece-{piece}/{name}"
-        return moves
+        waiting = self._storage.glob(self._waiting, f"{deliveries}/*/part-*")
+        return {path: f"{self.folder}/delivery-{'/'.join(map(_value, path.split('/')[-3:-1]))}" for path in waiting}
 
 
 class TableReplay(Replay):

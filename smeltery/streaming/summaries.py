@@ -4,13 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from smeltery.execution import settle, settle_and_measure
-from smeltery.functions.dates import period_start, utc_day, utc_midnight
+from smeltery.execution import settle
+from smeltery.functions.dates import utc_day
+from smeltery.operators.periods import in_same_periods
 from smeltery.sinks.tables import Table, following
 from smeltery.sinks.updates import merge_into
-from smeltery.streaming.feeds import NotAppendOnly, StreamFeed, appended_rows
+from smeltery.streaming.feeds import StreamFeed, appended_rows
 
 
 @dataclass(frozen=True)
@@ -30,25 +30,18 @@ class Summary:
 def refresh_summary(summary: Summary, source: Table, target: Table) -> None:
     """Bring `target` up to date by recomputing the periods in which `source` has gained rows.
 
-    Late rows refresh their own period. Everything is recomputed the first time, while the source is
-    small, and after the source was changed other than by appending.
+    Late rows refresh their own period. Everything is recomputed the first time, and after the source
+    was changed other than by appending.
     """
     origin = following(source)
     if target.has_taken(origin):
         return
-    current = source.record(origin.batch)
-    rows, seen = source.read(current.version), target.latest().last_batches.get(origin.stream)
-    if seen is not None and current.row_count > source.small_rows:
-        try:
-            arrived = appended_rows(source, range(seen + 1, current.version + 1))
-        except NotAppendOnly:
-            pass
-        else:
-            if arrived is not None:
-                fresh = summary.compute(_same_periods(rows, arrived, summary))
-                merge_into(target, fresh, summary.keys, unique=True, origin=origin)
-            return
-    target.overwrite(summary.compute(rows), origin)
+    rows, seen = source.read(origin.batch), target.latest().last_batches.get(origin.stream)
+    if seen is None or source.record(origin.batch).since > seen:
+        target.overwrite(summary.compute(rows), origin)
+    elif (arrived := appended_rows(source, range(seen + 1, origin.batch + 1))) is not None:
+        touched = in_same_periods(rows, arrived.select(utc_day(summary.time)), summary.time, summary.grain)
+        merge_into(target, summary.compute(touched), summary.keys, unique=True, origin=origin)
 
 
 def keep_aggregate(aggregate: DataFrame, table: Table, keys: Sequence[str]) -> None:
@@ -62,11 +55,3 @@ def keep_aggregate(aggregate: DataFrame, table: Table, keys: Sequence[str]) -> N
         lambda changed, origin: merge_into(table, settle(changed), keys, unique=True),
         output_mode="update",
     )
-
-
-def _same_periods(rows: DataFrame, arrived: DataFrame, summary: Summary) -> DataFrame:
-    """The calendar bounds the broadcast. The comparison with a constant lets the scan skip older files."""
-    period = period_start(utc_day(summary.time), summary.grain)
-    periods, earliest = settle_and_measure(arrived.select(period.alias("_period")).distinct(), F.min("_period"))
-    recent = rows.where(F.col(summary.time) >= utc_midnight(F.lit(earliest)))
-    return recent.join(F.broadcast(periods), period == F.col("_period"), "left_semi")

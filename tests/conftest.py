@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from smeltery.operators import joins, skew
 from smeltery.session import build_session
 from smeltery.sinks.namespaces import Namespace
+from smeltery.sinks.tables import Table
 from tests.awkward_extract import write_extract
 
 
@@ -40,13 +42,29 @@ def extracts(data_root, tmp_path_factory):
 
 @pytest.fixture
 def target(spark, tmp_path):
-    return Namespace(spark, str(tmp_path / "tables"))
+    """A namespace in a folder with an awkward name."""
+    return Namespace(spark, str(tmp_path / "my [tables]"))
 
 
-@pytest.fixture
-def large_target(spark, tmp_path):
-    """A namespace whose tables are treated as too large to rewrite whole, in a folder with an awkward name."""
-    return Namespace(spark, str(tmp_path / "large [tables]"), small_rows=0)
+@pytest.fixture(params=["before", "after"])
+def stopping(request):
+    """Within `stopping(table)`, the job dies around the moment at which its next write to `table` takes effect."""
+    publish = Table.publish
+
+    @contextmanager
+    def around(doomed):
+        def publish_and_die(table, outcome, operation, *details):
+            if table.folder != doomed.folder or operation == "create":
+                return publish(table, outcome, operation, *details)
+            if request.param == "after":
+                publish(table, outcome, operation, *details)
+            raise RuntimeError("power cut")
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            patch.setattr(Table, "publish", publish_and_die)
+            yield
+
+    return around
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Made-up shop data of any size, for demonstrations and load tests.
+"""A made-up shop, whose deliveries the whole jobs are tested on.
 
 Every value is a hash of the seed, the name of its field and the number of its row. So rows are made in
 parallel, and come out the same on every run and on any number of executors.
@@ -6,14 +6,16 @@ parallel, and come out the same on every run and on any number of executors.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.execution import in_parallel
 from smeltery.functions.dates import utc_day
 from smeltery.functions.labels import by_threshold
-from smeltery.retail.formats import KNOWN_CODES, ORDER, ORDER_WITH_DISCOUNT
+from smeltery.jobs.names import Sources
+from smeltery.retail.formats import KNOWN_CODES, ORDER, ORDER_SEPARATOR, ORDER_WITH_DISCOUNT
 
 # Invented words from which names and places are put together.
 _CATEGORIES = ("Bath", "Garden", "Kitchen", "Lighting", "Luggage", "Workshop")
@@ -184,3 +186,17 @@ def _customer_id(number: Column) -> Column:
 
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def deliver(shop: SampleShop, sources: Sources, delivery: int, rows: int) -> None:
+    """Land `rows` orders, events and changes of one quarter, and the catalog. Delivery 3 has a new order column."""
+    opening, numbers = datetime(2025, 1, 1, tzinfo=timezone.utc), range((delivery - 1) * rows, delivery * rows)
+    start, folder = opening + timedelta(days=90 * (delivery - 1)), f"delivery-{delivery}"
+    orders, events = shop.orders(numbers, start, 90, with_discount=delivery == 3), shop.events(numbers, start, 90)
+    in_parallel(
+        shop.spark,
+        lambda: orders.write.csv(f"{sources.orders}/{folder}", sep=ORDER_SEPARATOR, header=True),
+        lambda: events.write.json(f"{sources.events}/{folder}"),
+        lambda: shop.changes(numbers, opening, orders=rows // 2).write.json(f"{sources.changes}/{folder}"),
+        lambda: shop.catalog(opening).write.parquet(sources.catalog, "ignore"),
+    )

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from smeltery.retail.formats import ORDER
+from smeltery.sources.provenance import INGESTED_AT
+
 
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -32,6 +35,17 @@ def frame(spark: SparkSession, columns, rows):
     return spark.createDataFrame(arrow_table(columns, rows))
 
 
+def raw_orders(spark: SparkSession, columns, *lines):
+    """Valid Bronze orders but for the space-separated `columns`, which each line gives; `-` is null."""
+    usual = {"customer_id": "C", "quantity": "1", "total_amount": "10", "order_date": "2026-01-01", "status": "shipped"}
+    rows = []
+    for number, line in enumerate(lines):
+        given = {name: None if cell == "-" else cell for name, cell in zip(columns.split(), line.split(), strict=True)}
+        loaded_at = utc(given.pop("loaded", "2026-01-01"))
+        rows.append({"order_id": f"O{number}", **usual, **given, INGESTED_AT: loaded_at})
+    return frame(spark, ", ".join([*(f"{name} string" for name in ORDER.names), f"{INGESTED_AT} timestamp"]), rows)
+
+
 def tuples(result):
     """The rows of a DataFrame or Arrow table, in order. Times come back in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

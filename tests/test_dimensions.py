@@ -4,13 +4,14 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.operators import scd
 from smeltery.sinks.dimensions import AppendedHistory, SequencedHistory, SequencedState, SoftDeleteState
 from smeltery.sinks.tables import Origin
-from tests.support import assert_rows, frame, second
+from tests.support import assert_rows, frame, second, tuples
 
-LAYOUT = scd.ChangeLayout(keys=("key",), values=("value",), time="time")
+LAYOUT = scd.ChangeLayout(keys=("key",), values=("value",), sequence="time")
 COLUMNS = "batch int, key int, time timestamp, op string, value int"
 BATCHES = range(3)
 
@@ -33,9 +34,10 @@ def random_changes():
 CHANGES = random_changes()
 
 
-def cleaned(*batches):
+def cleaned(*batches, operations=None):
     """Per key, the winning (time, op, value) of each instant, in time order."""
     usable = [change[1:] for change in CHANGES if change[0] in batches and None not in change[:4]]
+    usable = [change for change in usable if operations is None or change[2] in operations]
     by_key = {}
     for key, time, op, value in sorted(usable, key=lambda c: (c[1], c[2] == "DELETE", c[2], c[3] or 0)):
         by_key.setdefault(key, {})[time] = time, op, value
@@ -76,11 +78,11 @@ def changes(spark):
 
 
 @pytest.fixture
-def applied(large_target, changes, spread_out):
-    """The table of a kind of dimension after some batches, of which only the affected files are rewritten."""
+def applied(target, changes, spread_out):
+    """The table of a kind of dimension after some batches."""
 
     def apply(kind, batches, stream=None):
-        dimension = kind(large_target["dimension"], LAYOUT)
+        dimension = kind(target["dimension"], LAYOUT)
         for batch in batches:
             dimension.apply(changes.where(f"batch = {batch}"), Origin(stream=stream, batch=batch))
         return dimension.table.read()
@@ -96,6 +98,33 @@ def test_appended_history_takes_a_retried_batch_once(applied):
     assert_rows(applied(AppendedHistory, [0, 1, 1, 2], stream="feed"), history_in_batch_order())
 
 
+def test_closed_versions_are_not_written_again(target, applied):
+    applied(AppendedHistory, [0, 1])
+    table, closed = target["dimension"], f"NOT {scd.CURRENT}"
+    located = table.read().where(closed).withColumn("file", F.input_file_name())
+    before = set(tuples(located))
+    history = applied(AppendedHistory, [2])
+    assert before and before < set(tuples(history.where(closed).withColumn("file", F.input_file_name())))
+    assert table.latest().rows_written + located.count() == table.latest().row_count == history.count()
+
+
+def test_a_feed_with_a_log_position_and_a_delete_condition_and_a_hot_key(changes, target, spread_out):
+    positions = changes.where("op IN ('UPDATE', 'DELETE')").selectExpr(
+        "batch", "key", f"unix_seconds(time) + {2**62} AS position", "value", "if(op = 'DELETE', -1, NULL) AS stock"
+    )
+    layout = scd.ChangeLayout.of(positions.columns, ["key"], "position", "stock < 0", left_out=["batch", "stock"])
+    state, history = SequencedState(target["state"], layout), SequencedHistory(target["history"], layout)
+    for batch in (2, 0, 1, 2):
+        for dimension in (state, history):
+            dimension.apply(positions.where(f"batch = {batch}"))
+    expected = [
+        (key, value, *(time and int(time.timestamp()) + 2**62 for time in (start, end)), is_open)
+        for key, value, start, end, is_open, _ in versions(cleaned(*BATCHES, operations=("UPDATE", "DELETE")))
+    ]
+    assert_rows(history.table.read(), expected)
+    assert_rows(state.table.read(), [version[:3] for version in expected if version[4]])
+
+
 def test_a_replay_in_one_pass_equals_batch_by_batch(changes):
     assert_rows(scd.replay_state(changes, LAYOUT, "batch").drop(scd.PROCESSED_AT), state_in_batch_order())
     assert_rows(scd.replay_history(changes, LAYOUT, "batch"), history_in_batch_order())

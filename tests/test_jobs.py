@@ -1,5 +1,6 @@
 """Whole jobs, called as a scheduler would call them, on deliveries of the made-up shop."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 
 from smeltery import cli
 from smeltery.governance import tags
-from smeltery.jobs import end_to_end, gold, governance, names, silver, table_checks
+from smeltery.jobs import declared, end_to_end, gold, governance, names, silver, table_checks
 from smeltery.retail import orders, revenue
-from smeltery.retail.access import EAST_ANALYSTS, EASTERN_STATES, ORDER_POLICY
+from smeltery.retail.access import EAST_ANALYSTS, EASTERN_STATES, ENGINEERS
 from smeltery.sinks.namespaces import Namespace
 from smeltery.sources.provenance import RESCUED
-from tests.support import assert_rows, frame, land, tuples
+from smeltery.streaming.feeds import TableFeed
+from tests.sample_shop import SampleShop, deliver
+from tests.support import assert_rows, frame, land, raw_orders, tuples
 
 ROWS = 200
 
@@ -22,8 +25,9 @@ def shop(spark, tmp_path_factory):
     """The tables after two deliveries, of which the second brings a new column."""
     root = tmp_path_factory.mktemp("shop")
     sources, target = ["--sources", str(root / "landing")], ["--target", str(root / "tables")]
-    for delivery, job in [("1", "bronze"), ("3", "run")]:
-        assert cli.main(["sample", *sources, "--rows", str(ROWS), "--delivery", delivery]) == 0
+    made_up = SampleShop(spark, 0, products=ROWS // 25 + 1, customers=ROWS // 3 + 1)
+    for delivery, job in [(1, "bronze"), (3, "run")]:
+        deliver(made_up, names.Sources.under(sources[1]), delivery, ROWS)
         assert cli.main([job, *sources, *target]) == 0
     return Namespace(spark, str(root / "tables"))
 
@@ -39,7 +43,7 @@ def test_every_line_reaches_bronze_once_and_fits(shop):
 
 
 def test_both_flows_agree_on_clean_input(shop):
-    batch = shop.sql("SELECT order_date, channel_group, sum(order_count) FROM {gold_daily_revenue} GROUP BY ALL")
+    batch = shop.sql("SELECT order_date, channel_group, sum(order_count) FROM gold_daily_revenue GROUP BY ALL")
     incremental = shop.sibling("_declared")[names.CHANNEL_REVENUE].read()
     assert_rows(batch, incremental.select("order_date", "channel_group", "orders"))
 
@@ -67,11 +71,42 @@ def test_lifting_the_policy_shows_the_stored_rows_again(spark, shop):
     governance.publish_orders(shop, [EAST_ANALYSTS])
     seen = tuples(spark.table(governance.GOVERNED_VIEW).select("customer_state", "customer_email"))
     assert seen and all(state in EASTERN_STATES and "***@" in email for state, email in seen)
-    personal = tags.pii_columns(shop[names.CLASSIFICATION].read()).select("column_name", "pii_type")
-    assert_rows(personal, [("customer_email", "email"), ("customer_city", "location")])
+    assert_rows(
+        shop[names.CLASSIFICATION].read().select("table_name", "column_name", "tag_name", "tag_value"),
+        [
+            ("bronze_sales_orders", None, "quality_tier", "bronze"),
+            ("silver_sales_orders", None, "quality_tier", "silver"),
+            ("gold_daily_revenue", None, "quality_tier", "gold"),
+            ("bronze_sales_orders", None, "pii_level", "high"),
+            ("silver_sales_orders", None, "pii_level", "medium"),
+            ("gold_daily_revenue", None, "pii_level", "none"),
+            ("silver_sales_orders", "customer_email", "pii", "email"),
+            ("silver_sales_orders", "customer_city", "pii", "location"),
+        ],
+    )
+    assert_rows(governance.publish_orders(shop, [EAST_ANALYSTS], policies=()), shop[names.SILVER_ORDERS].read())
+
 
-    lifted = ORDER_POLICY.without_filters().without_mask("customer_email")
-    assert_rows(governance.publish_orders(shop, [EAST_ANALYSTS], policy=lifted), shop[names.SILVER_ORDERS].read())
+def test_attached_policies_govern_all_sql_of_later_sessions_and_hide_rescued_addresses(spark, target, capsys):
+    # Made-up addresses, of which one also stood in the price cell.
+    rows = [("NY", "jane@x.org", '{"unit_price":"jane@x.org"}'), ("NY", "jack@x.org", None), ("CA", "jo@y.org", None)]
+    columns = f"customer_state string, customer_email string, {RESCUED} string"
+    target["orders"].overwrite(frame(spark, columns, rows))
+    policies = ["--policy", "eastern_states", "--policy", "masked_emails"]
+    assert cli.main(["attach", "--target", target.folder, "orders", *policies]) == 0
+
+    def answer(query, *groups):
+        return tuples(governance.reader_sql(Namespace(spark.newSession(), target.folder), query, groups))
+
+    assert answer("SELECT * FROM `orders@0`", EAST_ANALYSTS) == [("NY", "ja***@x.org", None)] * 2
+    assert answer("SELECT count(*) FROM orders a JOIN orders b USING (customer_email)") == [(5,)]
+    probe = "SELECT (SELECT count(*) FROM orders WHERE customer_email = 'jane@x.org')"
+    assert (answer(probe), answer(probe, ENGINEERS, EAST_ANALYSTS)) == ([(0,)], [(1,)])
+    assert cli.main(["sql", "--target", target.folder, "--group", EAST_ANALYSTS, "SELECT * FROM orders"]) == 0
+    assert "ja***@x.org" in (printed := capsys.readouterr().out) and "jane" not in printed and "CA" not in printed
+
+    governance.attach_policies(target["orders"], [])
+    assert_rows(answer("SELECT * FROM orders", EAST_ANALYSTS), rows)
 
 
 def test_results_are_printed_or_written(spark, shop, tmp_path, capsys):
@@ -117,8 +152,8 @@ def test_a_second_run_after_a_compaction_changes_no_count(shop):
     assert counts() == before | {log: before[log] + 10}
 
 
-def test_an_update_gives_the_figures_of_a_rebuild_and_leaves_other_days_alone(large_target, tmp_path):
-    sources, header = names.Sources.under(str(tmp_path)), "order_id|customer_id|quantity|total_amount|order_date"
+def test_an_update_gives_the_figures_of_a_rebuild_and_leaves_other_days_alone(shop, target, tmp_path):
+    sources = replace(names.Sources.under(landing_of(shop)), orders=str(tmp_path / "orders"))
     deliveries = [
         ["stays|C1|1|10|2026-01-01", "moves|C1|1|20|2026-01-02", "shares a day|C2|1|5|2026-01-03"],
         ["new|C3|1|30|2026-02-01"],
@@ -126,16 +161,56 @@ def test_an_update_gives_the_figures_of_a_rebuild_and_leaves_other_days_alone(la
         ["stays|C1|0|10|2026-01-01"],
     ]
     for number, lines in enumerate(deliveries):
-        land(tmp_path / "orders", f"{number}.csv", header, *lines)
-        end_to_end.update_revenue(sources, large_target)
+        land(tmp_path / "orders", f"{number}.csv", "order_id|customer_id|quantity|total_amount|order_date", *lines)
+        end_to_end.update_orders(sources, target)
 
-    daily = large_target[names.DAILY_REVENUE]
-    rebuilt = revenue.daily_revenue(orders.clean_orders(large_target[names.BRONZE_ORDERS].read()))
+    daily = target[names.DAILY_REVENUE]
+    rebuilt = revenue.daily_revenue(orders.clean_orders(target[names.BRONZE_ORDERS].read()))
     assert_rows(daily.read().drop(gold.PROCESSED_AT), rebuilt)
     with_old_stamp = daily.read().intersect(daily.read(1))
     assert_rows(with_old_stamp.selectExpr("string(order_date)"), [("2026-01-01",), ("2026-02-01",)])
 
 
+def test_equal_and_older_ingest_times_reach_gold_across_a_stop(spark, shop, target, stopping):
+    def update(*lines):
+        target[names.BRONZE_ORDERS].append(raw_orders(spark, "order_id order_date loaded", *lines))
+        end_to_end.update_layers(f"{landing_of(shop)}/catalog", target)
+
+    update("first 2026-01-01 2026-03-01")
+    with stopping(target[names.DAILY_REVENUE]):
+        update("equal 2026-01-02 2026-03-01")
+    update("older 2026-01-01 2026-02-01")
+    assert_rows(gold.control_totals(target).select("revenue"), [(30.0,)] * 4)
+
+
+def test_the_month_refresh_reports_its_month_and_rows(spark, target):
+    dates = ["2025-12-31", "2026-02-01", "2026-02-01", "2026-02-28"]
+    cleaned, daily = orders.clean_orders(raw_orders(spark, "order_date", *dates)), target[names.DAILY_REVENUE]
+    assert gold.refresh_latest_month(cleaned, daily) == gold.MonthRefresh((2026, 2), 2)
+    assert gold.refresh_latest_month(cleaned.limit(0), daily) == gold.MonthRefresh(None, 0)
+
+
+def test_an_order_that_falls_in_the_year_10000_breaks_no_gold_table(spark, shop, target):
+    bronze = target[names.BRONZE_ORDERS]
+    for line in ("near A 2026-01-01", "far B 9999-12-31T23:59:59-05:00"):
+        bronze.append(raw_orders(spark, "order_id customer_id order_date", line))
+        end_to_end.update_layers(f"{landing_of(shop)}/catalog", target)
+        silver.stream_orders(TableFeed(bronze), target.sibling("_declared"))
+        declared.refresh_gold(names.PRODUCT_PERFORMANCE, target.sibling("_declared"))
+    assert_rows(target[names.DAILY_REVENUE].read().select("order_year"), [(2026,), (10000,)])
+    assert_rows(target.sibling("_declared")[names.PRODUCT_PERFORMANCE].read()[["order_year"]], [(2026,), (10000,)])
+    gold.build_gold(target)
+    assert_rows(gold.control_totals(target).select("row_count", "revenue"), [(2, 20.0)] * 4)
+
+
+@pytest.mark.parametrize(("gold_revenues", "passes"), [([5.0], False), ([2e18], True), ([5.0, 2e18, 1e6], False)])
+def test_the_revenue_check_counts_outsized_amounts(spark, target, gold_revenues, passes):
+    silver_rows, gold_rows = [("a", 5.0), ("b", 2e18)], [(1, amount) for amount in gold_revenues]
+    target[names.SILVER_ORDERS].overwrite(frame(spark, "order_id string, total_amount double", silver_rows))
+    target[names.DAILY_REVENUE].overwrite(frame(spark, "order_count bigint, total_revenue double", gold_rows))
+    assert table_checks.check_tables(target).where("check_name = 'gold_revenue'").first().passed == passes
+
+
 def test_all_checks_run_before_a_failure_is_signalled_and_missing_tables_are_skipped(spark, target):
     tables = {
         names.SILVER_ORDERS: ("order_id string, total_amount double", [("a", 5.0), ("a", 0.0), (None, 1.0)]),

@@ -1,12 +1,12 @@
 """The physical plans: what is read, how often it is shuffled, and that nothing leaves the JVM."""
 
 import re
-from datetime import date
 
 import pytest
 
+from smeltery.jobs import names, silver
 from smeltery.operators import scd
-from smeltery.plans import cleaning
+from smeltery.operators.periods import in_same_periods
 from smeltery.plans.catalog import ready_made_queries
 from smeltery.plans.extract import Extract
 from smeltery.retail import revenue
@@ -75,8 +75,22 @@ def test_only_the_needed_nested_fields_are_read(plan_of):
     assert scan_detail(plan_of("event_device_counts"), "ReadSchema") == expected
 
 
-def test_filters_reach_the_scan(plan_of, spark, data_root, target):
+def test_filters_reach_the_scan(plan_of):
     assert "StringStartsWith" in scan_detail(plan_of("recent_lineage"), "PushedFilters")
-    target["silver"].overwrite(cleaning.silver_orders(spark, str(data_root / "sf0.001")))
-    one_month = revenue.in_month(target["silver"].read(), date(2026, 3, 1))
-    assert "EqualTo(order_year,2026), EqualTo(order_month,3)" in scan_detail(plan_of(one_month), "PushedFilters")
+
+
+def test_the_month_refresh_reads_one_partition_of_silver(plan_of, spark, data_root, target):
+    extract = Extract(spark, str(data_root / "sf0.001"))
+    silver.store_orders(extract.silver_orders(), target)
+    for orders in (target[names.SILVER_ORDERS].read(), extract.stored_sales(*revenue.ORDER_COLUMNS)):
+        filters = scan_detail(plan_of(revenue.in_month(orders, (2026, 3))), "PartitionFilters")
+        assert re.search(r"order_year#\d+ = 2026.*order_month#\d+ = 3", filters)
+
+
+def test_a_very_late_row_does_not_make_the_days_since_be_read(plan_of, spark, target):
+    target["hours"].overwrite(spark.range(24 * 400).selectExpr("timestamp_seconds(id * 3600) AS time"))
+    touched = in_same_periods(target["hours"].read(), spark.sql("VALUES DATE '1970-01-02', DATE '1971-01-01'"), "time")
+    assert touched.count() == 48
+    assert "Or(And(GreaterThanOrEqual(time" in scan_detail(plan_of(touched), "PushedFilters")
+    every_third_day = spark.range(0, 400, 3).selectExpr("date_from_unix_date(int(id))")
+    assert in_same_periods(target["hours"].read(), every_third_day, "time").count() == 134 * 24

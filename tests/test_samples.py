@@ -7,7 +7,7 @@ from smeltery.operators.quality import is_valid
 from smeltery.retail.formats import ORDER_WITH_DISCOUNT
 from smeltery.retail.orders import ORDER_RULES
 from smeltery.retail.products import PRODUCT
-from smeltery.retail.samples import SampleShop
+from tests.sample_shop import SampleShop
 from tests.support import tuples, utc
 
 START = utc("2025-01-01")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from smeltery.operators import joins
 from smeltery.operators.graph import reachable
 from smeltery.operators.layout import cluster, z_order
-from smeltery.operators.ranking import top_ranks, with_rank, with_tiles
+from smeltery.operators.ranking import with_rank, with_tiles
 from smeltery.operators.skew import per_key
 from smeltery.operators.timelines import count_overlaps, with_next
 from tests.support import assert_rows, frame, largest_share, second, tuples
@@ -60,7 +60,6 @@ def test_rank_equals_the_window_function(spark, either_lookup):
     rows = frame(spark, "id int, peers string, value double", picks)
     expected = rows.withColumn("place", F.rank().over(Window.partitionBy("peers").orderBy(F.desc("value"))))
     assert_rows(with_rank(rows, ["peers"], "value", "place"), expected)
-    assert_rows(top_ranks(rows, ["peers"], "value", "place", 3), expected.where("place <= 3"))
 
 
 @pytest.mark.parametrize("size", [0, 1, 4, 5, 6, 503])
@@ -72,9 +71,9 @@ def test_tiles_equal_ntile(spark, size):
 
 
 @pytest.mark.parametrize("batch", [[], ["batch"]])
-@pytest.mark.parametrize("seconds_apart", [1, 600])
-def test_next_equals_lead(spark, batch, seconds_apart):
-    time = f"timestamp_seconds((id - 99) * {seconds_apart}) AS time"
+@pytest.mark.parametrize("order", ["timestamp_seconds(id - 99)", "timestamp_seconds(id * 600)", "string(id)"])
+def test_next_equals_lead(spark, batch, order):
+    time = f"{order} AS time"
     rows = spark.range(6000).selectExpr("id", "if(id % 10 > 0, -1, id % 300) AS key", "hash(id) % 2 AS batch", time)
     chained = with_next(rows, ["key"], "time", F.col("id"), "next", batch=batch, split=True)
     assert_rows(chained, rows.withColumn("next", F.lead("id").over(Window.partitionBy("key").orderBy(*batch, "time"))))

@@ -6,11 +6,14 @@ import json
 import pytest
 from pyspark.sql.types import DataType, DoubleType, StructType
 
+from smeltery.plans import ingestion
+from smeltery.plans.extract import Extract
 from smeltery.schemas import from_hints, load_schema, save_schema
 from smeltery.sources import provenance
-from smeltery.sources.delimited import DelimitedFiles, group_by_header, read_cells
+from smeltery.sources.delimited import DelimitedFiles, group_by_header, preview_cells, read_cells
+from smeltery.sources.inference import profile_json
 from smeltery.sources.json_lines import JsonLines
-from smeltery.sources.loading import list_files, load_new_files, paths_of
+from smeltery.sources.loading import SavedSchema, list_files, load_new_files, paths_of
 from smeltery.streaming.replay import FileReplay
 from tests.support import assert_rows, frame, land, tuples
 
@@ -31,12 +34,22 @@ def test_cells_are_bound_by_name_whatever_the_file_looks_like(spark, tmp_path):
     assert_rows(cells, [("1", 'x|"y"', None), ("2", None, None), ("3", " z ", None), ("4", "v", "w"), ("5", "é", None)])
 
 
-def test_executors_find_the_same_headers_as_a_direct_read(spark, tmp_path):
-    files = [land(tmp_path, "one file", "", "a,b", "c,d"), land(tmp_path, "two", "b"), land(tmp_path, "blank", " ")]
-    for direct_reads in (0, 3):
-        groups = group_by_header(spark, files, ",", direct_reads)
-        names = {header: [path.rsplit("/", 1)[1] for path in paths] for header, paths in groups.items()}
-        assert names == {("a", "b"): ["one file"], ("b",): ["two"]}
+def test_a_header_is_the_first_line_that_is_not_blank(spark, tmp_path):
+    late = land(tmp_path, "one file", *[""] * 50_000, "a,b", "c,d")
+    groups = group_by_header(spark, [late, land(tmp_path, "two", "b"), land(tmp_path, "blank", " ")], ",")
+    names = {header: [path.rsplit("/", 1)[1] for path in paths] for header, paths in groups.items()}
+    assert names == {("a", "b"): ["one file"], ("b",): ["two"]}
+
+
+def test_finding_a_header_does_not_read_to_the_end_of_the_file(spark, tmp_path):
+    # The archive is cut off on purpose, so reading all of it would fail.
+    (tmp_path / "long.csv.gz").write_bytes(gzip.compress(b"n\n" + b"1\n" * 20_000_000)[:-100])
+    assert list(group_by_header(spark, [str(tmp_path / "long.csv.gz")], ",")) == [("n",)]
+
+
+def test_a_preview_opens_only_the_files_it_needs(spark, tmp_path):
+    files = [*(land(tmp_path, f"{number}.csv", "n", number) for number in range(4)), str(tmp_path / "missing.csv")]
+    assert preview_cells(spark, files, ",", ["n"], rows=3).count() == 3
 
 
 def test_a_large_file_is_split_among_tasks_without_losing_a_line(spark, tmp_path):
@@ -61,9 +74,12 @@ def test_a_batch_load_infers_widens_rescues_and_skips_known_files(target, tmp_pa
     assert table.read().dropna(subset=LOAD_COLUMNS).count() == 2
 
 
-@pytest.mark.parametrize("line", ['{"a": 1', '{"a": 1} {"a": 2}', '{"a": 1}, {}', '{"a": 1}]', "{'a': 1}", "[{}]", "7"])
+@pytest.mark.parametrize(
+    "line",
+    ['{"a": 1', '{"a": 1} {"a": 2}', '{"a": 1}, {}', '{"a": 1}]', "{'a': 1}", "[{}]", "7", '{"b": 01}', "{1: 2}"],
+)
 def test_a_line_that_is_not_exactly_one_object_is_rescued_whole(spark, tmp_path, line):
-    rows = JsonLines(DataType.fromDDL("a int")).read(spark, [land(tmp_path, "f.json", line)], discover=False)
+    rows = JsonLines(DataType.fromDDL("a int")).read(spark, [land(tmp_path, "f.json", line)])
     ((value, rescued),) = tuples(rows.drop(*LOAD_COLUMNS))
     assert (value, json.loads(rescued or "{}")) == (None, {provenance.WHOLE_LINE: line})
 
@@ -80,12 +96,65 @@ def test_json_fields_are_added_at_any_depth_and_hints_hold(target, tmp_path):
     assert_rows(provenance.rescued_values(table.read()).drop(*LOAD_COLUMNS), [("item.price", "free"), ("id", "x")])
 
 
-def test_ids_used_as_keys_do_not_flood_the_schema_and_are_not_lost(spark, tmp_path):
-    path = land(tmp_path, "f.json", *(f'{{"common": 1, "id{number}": "v"}}' for number in range(3)))
-    rows = JsonLines(max_new_fields=1).read(spark, [path]).drop(*LOAD_COLUMNS)
-    assert rows.columns == ["common", provenance.RESCUED]
-    rescued = [json.loads(json.loads(text)["*"]) for _, text in tuples(rows)]
-    assert rescued == [{f"id{number}": "v"} for number in range(3)]
+def test_every_new_field_becomes_a_column_in_a_single_write(target, tmp_path):
+    fields = {f"f{number}": number for number in range(503)}
+    land(tmp_path / "landing", "wide.json", json.dumps(fields))
+    table = target["wide"]
+    load_new_files(table, str(tmp_path / "landing"), JsonLines())
+    assert table.read().drop(*LOAD_COLUMNS).first().asDict() == fields | {provenance.RESCUED: None}
+    assert len(table.storage.glob(table.data_folder, "*")) == 1
+
+
+def test_an_object_hinted_as_a_map_stays_one_column(spark, tmp_path):
+    path = land(tmp_path, "f.json", '{"scores": {"id1": 1.50, "id2": "v"}}', '{"scores": {"id3": {"a": 1}}}')
+    rows = JsonLines(DataType.fromDDL("scores map<string, string>")).read(spark, [path]).drop(*LOAD_COLUMNS)
+    assert list(map(tuple, rows.collect())) == [({"id1": "1.50", "id2": "v"}, None), ({"id3": '{"a":1}'}, None)]
+
+
+def test_values_in_a_text_field_stay_as_they_were_sent(spark, tmp_path):
+    sent = ["1.50", "12345678901234567890.123", "-0", "1E+3", "true", '[1.10,"s2",{"k\\":1":2.0}]', '{"a":"","b":null}']
+    quoted = ['"1.50"', '"{\\"a\\": 1}"', '"\\u00e9 \\\\"', '""']
+    path = land(tmp_path, "f.json", *(f'{{"text" : {value} }}' for value in sent + quoted))
+    rows = JsonLines(DataType.fromDDL("text string")).read(spark, [path]).drop(*LOAD_COLUMNS)
+    assert tuples(rows) == [(text, None) for text in [*sent, "1.50", '{"a": 1}', "é \\", ""]]
+
+
+def test_a_string_that_looks_like_a_record_is_rescued(spark, tmp_path):
+    texts = ['{"user_id":"U1"} junk', '{"user_id":"U1"}']
+    path = land(tmp_path, "f.json", *(json.dumps({"user": text}) for text in texts))
+    rows = JsonLines(DataType.fromDDL("user struct<user_id string>")).read(spark, [path]).drop(*LOAD_COLUMNS)
+    assert [(user, json.loads(rescued)) for user, rescued in tuples(rows)] == [(None, {"user": text}) for text in texts]
+
+
+def test_inference_takes_lines_with_repeated_keys_and_reports_by_dotted_path(spark):
+    lines = ['{"k":1,"k":2,"only_here":true,"n":"x"}', '{"n":1}', '{"a.b":1}', '{"a":{"b":"x"}}']
+    lines += [f'{{"fits":{2**63 - 1},"too_big":{2**63},"ratio":1e-05,"list":[1]}}', '{"bad":"\\q"}']
+    profile = profile_json(frame(spark, "line string", [(line,) for line in lines]), "line")
+    expected = {"k": "bigint", "only_here": "boolean", "fits": "bigint", "too_big": "double", "ratio": "double"}
+    assert_rows(
+        profile.select("field_path", "filled_lines", "inferred_type"),
+        [("n", 2, "string"), ("a.b", 2, "string"), ("list", 1, "string"), *((n, 1, t) for n, t in expected.items())],
+    )
+
+
+def test_a_load_is_typed_by_the_saved_schema_and_adds_to_it(spark, target, tmp_path):
+    location = str(tmp_path / "schema")
+    save_schema(spark, location, DataType.fromDDL("code string, n int"))
+    land(tmp_path / "landing", "f.csv", "n,code,price", "many,007,2.5")
+    load_new_files(target["loaded"], str(tmp_path / "landing"), SavedSchema(DelimitedFiles(), location))
+    assert tuples(target["loaded"].read().drop(*LOAD_COLUMNS)) == [('{"n":"many"}', "007", None, 2.5)]
+    assert load_schema(spark, location) == DataType.fromDDL("code string, n int, price double")
+
+
+def test_later_loads_start_from_the_schemas_that_inference_saved(spark, extracts):
+    folder = str(extracts["awkward"])
+    ingestion.infer_order_file_types(spark, folder)
+    ingestion.infer_event_file_schema(spark, folder)
+    orders, events = map(Extract(spark, folder).schema_location, ["order_file_lines", "event_file_lines"])
+    assert load_schema(spark, events)["product"].dataType["price"].dataType == DoubleType()
+    fields = ingestion.load_with_saved_schema(spark, folder, orders=orders, events=events)
+    # The first delivery alone would make the quantity an int.
+    assert tuples(fields.where("field_path = 'quantity'").select("saved_type", "rescued_values")) == [("string", 0)]
 
 
 def test_the_last_saved_schema_is_remembered(spark, tmp_path):
@@ -95,10 +164,8 @@ def test_the_last_saved_schema_is_remembered(spark, tmp_path):
     assert load_schema(spark, str(tmp_path)) == DataType.fromDDL(columns)
 
 
-def test_a_huge_archived_file_is_replayed_in_pieces_that_each_have_the_header(spark, tmp_path):
-    lines = [("huge.csv", number, 1, text) for number, text in enumerate(["", "n", *map(str, range(50))], 1)]
-    archive = frame(spark, "file_name string, line_no bigint, delivery_no int, line_text string", lines)
-    FileReplay(archive, str(tmp_path), has_header=True, lines_per_piece=20).land()
-    files = paths_of(list_files(spark, str(tmp_path)))
-    assert [path.rsplit("/", 1)[1] for path in files] == ["huge.csv"] * 3
-    assert_rows(read_cells(spark, files, ",").select("n"), [(str(number),) for number in range(50)])
+def test_a_long_archived_file_lands_whole_and_in_order(spark, tmp_path):
+    columns = ["'long.csv' AS file_name", "600000 - id AS line_no", "1 AS delivery_no", "string(line_no) AS line_text"]
+    FileReplay(spark.range(600_000, numPartitions=4).selectExpr(*columns), str(tmp_path)).land()
+    assert list_files(spark, str(tmp_path)).count() == 1
+    assert (tmp_path / "delivery-1" / "long.csv").read_text().split() == list(map(str, range(1, 600_001)))

@@ -1,46 +1,25 @@
 """Incremental jobs read only what is new, and survive a stop just before or just after a write takes effect."""
 
+import json
 import os
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from smeltery.functions.dates import utc_day
+from smeltery.jobs import change_feed, declared, names, silver
 from smeltery.operators import scd
 from smeltery.operators.quality import Rule, positive, rule_totals
 from smeltery.sinks.dimensions import AppendedHistory, SoftDeleteState
 from smeltery.sinks.maintenance import compact
-from smeltery.sinks.tables import Table
 from smeltery.sources.delimited import DelimitedFiles, FixedColumns
 from smeltery.sources.provenance import INGESTED_AT
 from smeltery.streaming.changes import follow_changes
 from smeltery.streaming.feeds import TableFeed, parquet_feed
 from smeltery.streaming.ingest import append_valid_rows, ingest_files
 from smeltery.streaming.summaries import Summary, keep_aggregate, refresh_summary
-from tests.support import assert_rows, frame, land, second, tuples, utc
-
-
-@pytest.fixture(params=["before", "after"])
-def stopping(request):
-    """Within `stopping(table)`, the job dies around the moment at which its next write to `table` takes effect."""
-    publish = Table.publish
-
-    @contextmanager
-    def around(doomed):
-        def publish_and_die(table, base, output, operation, origin):
-            if table.folder != doomed.folder or operation == "create":
-                return publish(table, base, output, operation, origin)
-            if request.param == "after":
-                publish(table, base, output, operation, origin)
-            raise RuntimeError("power cut")
-
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
-            patch.setattr(Table, "publish", publish_and_die)
-            yield
-
-    return around
+from tests.support import assert_rows, frame, land, raw_orders, second, tuples, utc
 
 
 def test_every_file_is_loaded_once_and_in_order_across_a_stop(target, tmp_path, stopping):
@@ -77,8 +56,8 @@ def test_a_strict_refresh_loads_nothing_of_a_bad_batch_and_a_lenient_one_takes_i
     assert_rows(table.read().select("n"), [(1,), (None,)])
 
 
-def test_rules_count_no_batch_twice(spark, large_target, stopping):
-    bronze, silver, rules = large_target["bronze"], large_target["silver"], [Rule("positive", "id", positive)]
+def test_rules_count_no_batch_twice(spark, target, stopping):
+    bronze, silver, rules = target["bronze"], target["silver"], [Rule("positive", "id", positive)]
     bronze.append(spark.range(-1, 3))
     with stopping(silver):
         append_valid_rows(TableFeed(bronze), silver, rules)
@@ -114,14 +93,14 @@ def test_both_change_tables_take_each_batch_once_when_only_one_was_written(spark
     assert_rows(history.read().select("key", scd.END), [("a", None), ("b", second(3))])
 
 
-def test_a_summary_recomputes_only_the_periods_that_gained_rows(spark, large_target):
+def test_a_summary_recomputes_only_the_periods_that_gained_rows(spark, target):
     def visitors(rows):
         return rows.groupBy(utc_day("time").alias("day")).agg(F.count_distinct("user").alias("users"))
 
     def visits(*rows):
         return frame(spark, "time timestamp, user string", [(utc(f"2026-01-{day} 23:00"), user) for day, user in rows])
 
-    summary, source, daily = Summary(visitors, ["day"], "time", "day"), large_target["visits"], large_target["daily"]
+    summary, source, daily = Summary(visitors, ["day"], "time", "day"), target["visits"], target["daily"]
     source.append(visits((10, "a"), (11, "a"), (12, "a")))
     refresh_summary(summary, source, daily)
     source.append(visits((10, "a"), (10, "late"), (13, "a")))
@@ -135,6 +114,35 @@ def test_a_summary_recomputes_only_the_periods_that_gained_rows(spark, large_tar
     assert_rows(daily.read(), visitors(source.read()))
 
 
+def test_a_late_order_changes_an_earlier_day_and_an_earlier_quarters_rank(spark, target):
+    def arrive(*lines):
+        target[names.BRONZE_ORDERS].append(raw_orders(spark, "product_id total_amount order_date", *lines))
+        silver.stream_orders(TableFeed(target[names.BRONZE_ORDERS]), target)
+        for name in (names.CHANNEL_REVENUE, names.PRODUCT_PERFORMANCE):
+            declared.refresh_gold(name, target)
+
+    arrive("A 30 2025-01-05", "B 20 2025-03-31", "A 1 2025-04-01", "B 5 2025-12-01")
+    arrive("B 15 2025-01-05", "A 9 2025-12-02")
+    ranks, days = target[names.PRODUCT_PERFORMANCE], target[names.CHANNEL_REVENUE]
+    assert_rows(
+        ranks.read().select("order_quarter", "product_id", "rank_in_category"),
+        [(1, "B", 1), (1, "A", 2), (2, "A", 1), (4, "A", 1), (4, "B", 2)],
+    )
+    assert tuples(days.read().where("order_date = '2025-01-05'").select("orders", "revenue")) == [(2, 45.0)]
+    assert [table.latest().metrics["updated"] for table in (ranks, days)] == [3, 1]
+
+
+def test_deliveries_that_piled_up_are_applied_one_by_one_in_their_order(target, tmp_path, stopping):
+    image = {"order_id": "a", "status": "pending"}
+    land(tmp_path / "changes" / "d2", "z.json", json.dumps({"op": "INSERT", "ts_ms": 1, "after": image}))
+    land(tmp_path / "changes" / "d10", "a.json", json.dumps({"op": "DELETE", "ts_ms": 2, "before": image}))
+    with stopping(target[names.BRONZE_CHANGES]):
+        change_feed.apply_change_feed(str(tmp_path / "changes"), target)
+    change_feed.apply_change_feed(str(tmp_path / "changes"), target)
+    assert target[names.BRONZE_CHANGES].read().count() == 2
+    assert tuples(target[names.ORDER_STATE].read().select("status", scd.DELETED)) == [("pending", True)]
+
+
 def test_a_running_aggregate_resumes_from_its_state(spark, target, tmp_path, stopping):
     folder, table = str(tmp_path / "landing"), target["counts"]
 

@@ -1,4 +1,4 @@
-"""Stored tables: versions, failed and retried writes, partial rewrites, and finding them by name."""
+"""Stored tables: versions, failed and retried writes, merges, and finding them by name."""
 
 from types import SimpleNamespace
 
@@ -65,30 +65,33 @@ def test_each_stream_numbers_its_own_batches(spark, target):
 
 def test_a_second_writer_cannot_replace_a_version(spark, target):
     table = target["numbers"]
-    base, output = table.latest(), table.stage(spark.range(5))
+    stale = table.latest()
     Table(spark, table.folder).append(spark.range(1))
     with pytest.raises(FileExistsError):
-        table.publish(base, output, "append", Origin())
+        table.publish(stale, "append", spark.range(1).schema, Origin())
 
 
-def test_a_merge_into_a_large_table_rewrites_only_the_files_it_touches(spark, large_target):
-    table = large_target["stock"]
-    table.append(spark.range(0, 100, numPartitions=4).withColumn("units", F.lit(0)))
-    (other_folder,) = table.append(spark.range(100, 200, numPartitions=4).withColumn("units", F.lit(0))).added
-    before = set(table.read().inputFiles())
-
+def test_a_merge_updates_inserts_and_counts(spark, target):
+    table = target["stock"]
+    for start in (0, 100):
+        table.append(spark.range(start, start + 100, numPartitions=4).withColumn("units", F.lit(0)))
     write = merge_into(table, frame(spark, "id bigint, units int", [(3, 1), (500, 1)]), ["id"])
-    assert len(before - set(table.read().inputFiles())) == len(maintenance.unused_files(table)) == 1
-    assert other_folder in write.paths
     assert (write.metrics["updated"], write.metrics["inserted"], write.row_count) == (1, 1, 201)
-
     merge_into(table, frame(spark, "id bigint, units int", [(99, 1)]), ["id"])
     assert_rows(table.read(), [(number, int(number in (3, 99, 500))) for number in [*range(200), 500]])
-    assert maintenance.unused_files(table, keep_versions=3) == []
 
 
-def test_a_replaced_group_without_new_rows_disappears(spark, large_target):
-    table, columns = large_target["daily"], "day int, orders int"
+def test_appends_and_merges_keep_a_tables_partitions_and_column_order(spark, target):
+    table, columns = target["sales"], "month int, id int"
+    table.overwrite(frame(spark, columns, [(1, 1), (2, 2)]), partition_by=["month"])
+    table.append(frame(spark, columns, [(2, 3), (None, 4)]))
+    merge_into(table, frame(spark, columns, [(3, 1)]), ["id"])
+    assert_rows(table.read(), [(3, 1), (2, 2), (2, 3), (None, 4)])
+    assert all("/month=" in path for version in (1, 2) for path in table.read(version).inputFiles())
+
+
+def test_a_replaced_group_without_new_rows_disappears(spark, target):
+    table, columns = target["daily"], "day int, orders int"
     table.append(frame(spark, columns, [(1, 10), (2, 20), (2, 21), (None, 30)]))
     replace_groups(table, frame(spark, columns, [(2, 22)]), frame(spark, "day int", [(2,), (None,)]))
     assert_rows(table.read(), [(1, 10), (2, 22)])
@@ -102,16 +105,6 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, target):
     assert_rows(table.read(), table.read(0))
 
 
-def test_compacting_only_small_files_leaves_a_large_one_alone(spark, large_target):
-    table = large_target["numbers"]
-    table.append(spark.range(10_000, numPartitions=1))
-    (large_file,), size = table.read().inputFiles(), maintenance.stored_bytes(table)
-    table.append(spark.range(10, numPartitions=5))
-    assert maintenance.compact(table, [F.col("id")], ["id"], size, small_only=True).row_count == 10_010
-    assert large_file in table.read().inputFiles() and len(table.read().inputFiles()) == 2
-    assert_rows(table.read(), table.read(1))
-
-
 def test_z_ordered_compaction_keeps_the_rows_and_follows_the_file_size(spark, target):
     table = target["grid"]
     table.append(spark.range(1000).selectExpr("id", "id % 10 AS x", "nullif(id div 100, 3) AS y"))
@@ -123,21 +116,30 @@ def test_z_ordered_compaction_keeps_the_rows_and_follows_the_file_size(spark, ta
 
 def test_sql_finds_tables_by_name_and_leaves_lineage(spark, target):
     target["numbers"].overwrite(spark.range(4))
-    target.save_query("total", "SELECT sum(id) AS total FROM {numbers}")
-    target.create_views()
-    assert tuples(spark.table("total")) == [(6,)]
+    target.save_query("total", "WITH odd AS (SELECT * FROM Numbers WHERE id % 2 = 1) SELECT sum(id) AS n FROM odd;")
+    assert tuples(target.sql("SELECT n, '{}' FROM total -- a remark")) == [(4, "{}")]
     assert [row[:2] for row in tuples(target.lineage())] == [("shop.retail.numbers", "shop.retail.total")]
 
 
+def test_a_saved_query_replaces_rows_and_schema_unless_it_fails(spark, target):
+    target["numbers"].overwrite(spark.range(2))
+    target.save_query("numbers", "SELECT string(id) AS text FROM numbers")
+    for failing in ("SELECT missing FROM numbers", "SELECT 1 / int(text) AS ratio FROM numbers"):
+        with pytest.raises(Exception, match="missing|DIVIDE_BY_ZERO"):
+            target.save_query("numbers", failing)
+    assert tuples(target.sql("SELECT * FROM numbers ORDER BY text DESC")) == [("1",), ("0",)]
+
+
 def test_sql_reads_earlier_versions(spark, target):
     for size in (2, 3):
         target["numbers"].overwrite(spark.range(size))
-    counts = target.sql("SELECT (SELECT count(*) FROM {numbers@0}) AS old, (SELECT count(*) FROM {numbers}) AS new")
+    counts = target.sql("SELECT (SELECT count(*) FROM `numbers@0`) AS old, (SELECT count(*) FROM numbers) AS new")
     assert tuples(counts) == [(2, 3)]
 
 
 def test_scratch_space_lies_in_the_configured_shared_folder(spark, tmp_path):
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": f"{tmp_path}/"}, sparkContext=spark.sparkContext)
+    connection = {name: getattr(spark, name) for name in ("sparkContext", "_jvm", "_jsparkSession")}
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": f"{tmp_path}/"}, **connection)
     shared_folder(spark)
     assert scratch_folder(configured).startswith(f"{tmp_path}/smeltery-")
 
