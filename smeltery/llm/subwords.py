@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from smeltery.llm.arrays import bounds_of, bytes_of, to_binaries
 from smeltery.llm.terms import Terms
@@ -28,7 +29,9 @@ _WIDE_SPACE_ENDS = [
 ]
 # Made-up text with every kind of cut, to find out whether a tokenizer respects them.
 _PROBE = "It's one of the best, isn't it?! In the U.S.A.  \n\n\tof course: Çà et là; 12.5 日本語   end... "
-_ENCODE_AT_ONCE = 2_000
+# A pre-token that stays one between any two others like it.
+_SPACED_WORD = r"^[ \n][\pL\pM\pN\pP\pS]+$"
+_ENCODE_AT_ONCE, _JOINED_WORDS = 32, 32
 _MAX_CACHED_PRETOKENS = 2**20
 
 
@@ -48,6 +51,7 @@ class SubwordTokenizer:
         pieces = split_pretokens(probe)
         piecewise = encode(tokenizer, pieces.distinct).take(pieces.codes)
         self.is_separable = piecewise.flatten().equals(encode(tokenizer, probe).flatten())
+        self.token_bytes = _token_bytes(tokenizer, self.vocabulary_size) if self.is_separable else None
 
     def load(self) -> Tokenizer:
         """The library's tokenizer. It keeps to one thread, since Spark runs one task per core."""
@@ -66,7 +70,7 @@ class CachingEncoder:
     """Turns the texts of one task into ids, and remembers the ids of a bounded number of pre-tokens."""
 
     def __init__(self, tokenizer: SubwordTokenizer):
-        self._split, self._tokenizer = tokenizer.split, tokenizer.load()
+        self._split, self._token_bytes, self._tokenizer = tokenizer.split, tokenizer.token_bytes, tokenizer.load()
         self._capacity = _MAX_CACHED_PRETOKENS if tokenizer.is_separable else 0
         self._pretokens, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
@@ -75,13 +79,26 @@ class CachingEncoder:
         terms = self._split(texts)
         slots = pc.index_in(terms.distinct, self._pretokens).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._ids) + np.arange(len(new))
-        pretokens = pa.concat_arrays([self._pretokens, terms.distinct.take(new)])
-        ids = pa.concat_arrays([self._ids, encode(self._tokenizer, pretokens[len(self._ids) :])])
+        is_word = pc.match_substring_regex(terms.distinct.take(new), _SPACED_WORD).to_numpy(zero_copy_only=False)
+        can_join = is_word & (self._token_bytes is not None)
+        words, others = terms.distinct.take(new[can_join]), terms.distinct.take(new[~can_join])
+        slots[np.concatenate([new[can_join], new[~can_join]])] = len(self._ids) + np.arange(len(new))
+        pretokens = pa.concat_arrays([self._pretokens, words, others])
+        ids = pa.concat_arrays([self._ids, self._encode_joined(words), encode(self._tokenizer, others)])
         self._pretokens, self._ids = pretokens[: self._capacity], ids[: self._capacity]
         found = ids.take(slots[terms.codes])
         return found.flatten().to_numpy(), bounds_of(found.value_lengths().to_numpy())[terms.bounds]
 
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        """`encode`, at half the cost: the words go through as running text, and are told apart by their bytes."""
+        if not len(words):
+            return self._ids[:0]
+        data, offsets = bytes_of(words)
+        texts = to_binaries(np.frombuffer(data, np.uint8), np.append(offsets[:-1:_JOINED_WORDS], len(data)))
+        ids = encode(self._tokenizer, texts.view(pa.string())).flatten()
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids.to_numpy()]), offsets)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
 
 def encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """The ids of each of `texts`."""
@@ -106,3 +123,15 @@ def split_pretokens(texts: pa.Array) -> Terms:
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Terms.encode(to_binaries(codes, cuts).view(pa.string()), np.searchsorted(cuts, offsets))
+
+
+def _token_bytes(tokenizer: Tokenizer, size: int) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None unless the tokens of any text spell exactly its bytes."""
+    tokens, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+    marks = (getattr(tokenizer.model, name, None) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
+    is_bytewise = isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokens.keys() >= set(ByteLevel.alphabet())
+    if not is_bytewise or tokenizer.normalizer is not None or any(marks):
+        return None
+    lengths = np.zeros(size, np.uint16)
+    lengths[list(tokens.values())] = [len(token.encode() if id_ in added else token) for token, id_ in tokens.items()]
+    return None if any(token.lstrip or token.rstrip for token in added.values()) else lengths
