@@ -17,7 +17,7 @@ def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     Returns each `node` reached, origins included, with the fewest `hops` to it, the smallest
     `origin` at that distance, and the smallest predecessor `via` that lies one hop nearer. Cycles,
-    loops and repeated edges are harmless.
+    loops and repeated edges are harmless. Only the nodes since the last checkpoint take part in a hop.
     """
     pairs = settle(edges.toDF("node", "_target").where("node <> _target").distinct())
     # The edges of a hub are spread over many join keys, so that it occupies many tasks.
@@ -30,23 +30,26 @@ def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("node", "0 AS hops", "node AS origin", "if(false, node, NULL) AS via")
     )
+    recent = reached
     for depth in count(1):
-        reached = _advance(reached, links, lanes, depth)
+        recent = _advance(recent, links, lanes, depth)
         if depth % _HOPS_PER_CHECKPOINT == 0:
-            reached, frontier = settle_and_measure(reached, F.count_if(F.col("hops") == depth))
-            if frontier == 0:
+            is_frontier = F.col("hops") == depth
+            new, frontier_size = settle_and_measure(recent.join(reached, "node", "anti"), F.count_if(is_frontier))
+            reached, recent = reached.union(new), new.where(is_frontier)
+            if frontier_size == 0:
                 return reached
 
 
-def _advance(reached: DataFrame, links: DataFrame, lanes: Column, depth: int) -> DataFrame:
+def _advance(recent: DataFrame, links: DataFrame, lanes: Column, depth: int) -> DataFrame:
     """Add the nodes at `depth`.
 
     Every node travels through lane -1, which no edge uses, and so stays in the result; the frontier
-    also enters the `lanes` of its edges. `reached` is used only once, which keeps a chain of hops linear.
+    also enters the `lanes` of its edges. `recent` is used only once, which keeps a chain of hops linear.
     """
     last_lane = F.when(F.col("hops") == depth - 1, lanes - 1).otherwise(-1)
     return (
-        reached.withColumn("_lane", F.explode(F.sequence(F.lit(-1), last_lane)))
+        recent.withColumn("_lane", F.explode(F.sequence(F.lit(-1), last_lane)))
         .join(links, F.expr("node = _source AND _lane = _link_lane"), "left")
         .where("_lane = -1 OR _target IS NOT NULL")
         .selectExpr(
