@@ -40,22 +40,21 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, how: Literal["semi", "anti"])
     return docs.join(F.broadcast(listed) if count <= BROADCAST_IDS else listed, is_listed, how)
 
 
-def training_sample(docs: DataFrame, candidates: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+def training_sample(docs: DataFrame, candidates: DataFrame, max_documents: int, size: Column, room: int) -> DataFrame:
     """A pseudo-random sample of `candidates`, a table with `doc_id`, joined to their whole texts.
 
-    It holds at most `max_documents` documents and `max_bytes` of text, and does not depend on partitioning.
-    Of equal texts one is taken, so that a much copied document does not dominate what is learned.
+    It holds at most `max_documents` documents, whose texts' `size` adds up to at most `room`, and does not depend on
+    partitioning. So that no text dominates what is learned, equal texts are taken once, and one that would fill
+    more than a sixteenth of the room is passed over.
     """
     by_chance = F.xxhash64(F.col("doc_id").cast("long"))
     chosen = candidates.distinct().orderBy(by_chance, *candidates.columns).limit(max_documents)
-    texts = id_and_text(docs).join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= max_bytes)
-    distinct = texts.groupBy("text").agg(F.min(F.struct(*candidates.columns)).alias("first")).select("first.*", "text")
-    drawn = distinct.withColumn("draw", F.xxhash64("text"))
-    sample = settle(drawn.repartition(shuffle_partitions(docs.sparkSession), "draw"))
-    room = max_bytes
-    sizes = sample.select("draw", F.octet_length("text")).orderBy("draw").head(max_documents + 1)
-    for taken, (draw, size) in enumerate(sizes):
-        room -= size
+    texts = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    copies = texts.repartition(shuffle_partitions(docs.sparkSession), "text").groupBy("text")
+    distinct = settle(copies.agg(F.min(F.struct(*candidates.columns)).alias("first")).select("first.*", "text"))
+    sample, draw = distinct.where(size <= room // 16), F.xxhash64("text")
+    for taken, (drawn, needed) in enumerate(sample.select(draw, size).orderBy(1).head(max_documents + 1)):
+        room -= needed
         if room < 0 or taken == max_documents:
-            return sample.where(F.col("draw") < draw).drop("draw")
-    return sample.drop("draw")
+            return sample.where(draw < drawn)
+    return sample

@@ -58,9 +58,9 @@ class LineModel:
 
 
 def fit_line_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_bytes: int = 16 * 2**20
+    docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_lines: int = 150_000
 ) -> LineModel:
-    """Fit the field on a sample of at most `max_documents` and `max_bytes` whose `quality` in `labels` is 0 or 1.
+    """Fit the field on a sample of at most `max_documents` and `max_lines` whose `quality` in `labels` is 0 or 1.
 
     Only documents are labelled, so each line starts with its document's label. A first model, which sees lines
     singly, takes that label from the lines that clearly belie it, such as a clean heading over junk. The field is
@@ -70,7 +70,7 @@ def fit_line_model(
     line, every line is good with probability one half.
     """
     verdicts = labels.where(F.isnotnull("quality")).groupBy("doc_id").agg((F.min("quality") != 0).alias("is_good"))
-    sample = training_sample(docs, verdicts, max_documents, max_bytes)
+    sample = training_sample(docs, verdicts, max_documents, F.size(F.split("text", "\n")), max_lines)
     schema = "doc_id long, is_good boolean, features binary, lengths binary"
     table = sample.mapInArrow(_describe, schema).toArrow().sort_by([("doc_id", "ascending"), ("lengths", "ascending")])
     (features, _), (lengths, offsets) = (bytes_of(table[name].combine_chunks()) for name in ("features", "lengths"))

@@ -70,8 +70,10 @@ def fit_toxicity_model(
         prior = verdicts.agg((F.count_if("is_toxic") + 1) / (F.count("*") + 2)).first()[0]
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
-    confirmed = training_sample(docs, verdicts.where("is_toxic").select("doc_id"), max_documents, max_bytes)
-    unlabelled = training_sample(docs, docs.select("doc_id"), max_documents, max_bytes)
+    confirmed, unlabelled = (
+        training_sample(docs, candidates.select("doc_id"), max_documents, F.octet_length("text"), max_bytes)
+        for candidates in (verdicts.where("is_toxic"), docs)
+    )
     sample = confirmed.select("text", F.lit(True).alias("is_confirmed")).union(unlabelled.select("text", F.lit(False)))
     stems = _telling_stems(sample, prior)
     if not len(stems):

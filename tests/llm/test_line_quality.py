@@ -2,6 +2,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.llm import queries
 from smeltery.llm.arrays import bounds_of, sigmoid
@@ -66,13 +67,15 @@ def test_without_labels_a_line_is_as_likely_good_as_bad(spark):
 
 
 def test_the_training_sample_is_bounded_and_repeatable(spark):
-    rows = [(number, f"{number % 150:010d}") for number in range(200)]
-    ids = frame(spark, "doc_id long", [row[:1] for row in rows])
-    assert training_sample(documents(spark, rows), ids, 1_000, 10**6).count() == 150
-    assert training_sample(documents(spark, rows), ids, 20, 10**6).count() <= 20
-    one, other = (training_sample(documents(spark, rows, partitions), ids, 100, 305) for partitions in (1, 5))
-    assert one.count() == 30
-    assert_rows(one, other)
+    rows = [(number, f"{number % 150:010d}") for number in range(200)] + [(200, "too long " * 10_000)]
+
+    def sample(max_documents, room, partitions=3):
+        docs = documents(spark, rows, partitions)
+        return training_sample(docs, docs.select("doc_id"), max_documents, F.length("text"), room)
+
+    assert (sample(1_000, 10**6).count(), sample(100, 305).count()) == (150, 30)
+    assert sample(20, 10**6).count() <= 20
+    assert_rows(sample(100, 305, partitions=1), sample(100, 305, partitions=5))
 
 
 def test_held_out_accuracy(spark, data_root):
