@@ -42,11 +42,12 @@ class CountFilter:
 
     def gather(self) -> tuple[np.ndarray, np.ndarray]:
         """All shards as one ragged array, as `probe` takes it. Check `size_bytes` first."""
-        found = self.shards.toArrow()
-        shards = [np.zeros(1, np.uint64)] * self.shard_count
-        for shard, words in zip(found["shard"].to_pylist(), found["words"]):
-            shards[shard] = np.frombuffer(words.as_buffer(), np.uint64)
-        return np.concatenate(shards), bounds_of(np.array([len(words) for words in shards]))
+        sizes = dict(self.shards.select("shard", "size").collect())
+        bounds = bounds_of(np.array([sizes.get(shard, 8) // 8 for shard in range(self.shard_count)]))
+        words = np.zeros(bounds[-1], np.uint64)
+        for shard, content in self.shards.select("shard", "words").toLocalIterator():
+            words[bounds[shard] : bounds[shard + 1]] = np.frombuffer(content, np.uint64)
+        return words, bounds
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """Take `QUESTIONS` parcels to their shards, and address `ANSWERS` to the senders. This works at any size."""
