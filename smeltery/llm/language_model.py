@@ -18,7 +18,7 @@ from smeltery.llm.arrays import MULTIPLIERS, mix, sum_parts
 from smeltery.llm.count_filter import ANSWERS, COUNTS, QUESTIONS, CountFilter, expected_counts, probe
 from smeltery.llm.documents import id_and_text
 from smeltery.llm.parcels import in_bundles
-from smeltery.llm.terms import Terms, in_chunks, split_words
+from smeltery.llm.terms import Terms, map_chunks, split_words
 from smeltery.llm.vocabulary import ROW_KEY, count_terms, keyed_texts, sum_term_values
 from smeltery.operators.joins import join_null_safe
 
@@ -54,7 +54,7 @@ def score_documents(
     totals = vocabulary.agg(F.sum(seen), F.count("*"), F.sum(F.when(F.col("term") == _END, seen))).first()
     model = _Model(order, *(total or 0 for total in totals))
 
-    partial_counts = id_and_text(training).select("text").mapInArrow(model.count, COUNTS.schema)
+    partial_counts = map_chunks(id_and_text(training).select("text"), model.count, COUNTS.schema)
     counts = CountFilter.build(partial_counts, model.shard_count)
     scoring = _score_by_broadcast if counts.size_bytes <= max_broadcast_bytes else _score_by_shards
     scores = scoring(keyed_texts(docs), model, counts)
@@ -98,9 +98,9 @@ class _Model:
             keys.append(mix(histories * MULTIPLIERS[0] + keys[0]))
         return np.stack(keys), tokens.bounds
 
-    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The counts of each chunk's n-grams, so that a frequent n-gram is sent once per chunk."""
-        for chunk in in_chunks(batches):
+        for chunk in chunks:
             keys, counts = np.unique(self.ngrams(chunk["text"])[0], return_counts=True)
             yield from COUNTS.pack(keys % np.uint64(self.shard_count), 0, keys, counts).to_batches()
 
@@ -133,11 +133,11 @@ def _split_tokens(texts: pa.Array) -> Terms:
 def _score_by_broadcast(texts: DataFrame, model: _Model, counts: CountFilter) -> DataFrame:
     shards = texts.sparkSession.sparkContext.broadcast(counts.gather())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+    def score(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             yield model.score(chunk, lambda keys: probe(*shards.value, keys))
 
-    return texts.mapInArrow(score, _SCORES)
+    return map_chunks(texts, score, _SCORES)
 
 
 def _score_by_shards(texts: DataFrame, model: _Model, counts: CountFilter) -> DataFrame:

@@ -16,7 +16,7 @@ from smeltery.llm.arrays import bounds_of, bytes_of, places_of, sigmoid, sum_par
 from smeltery.llm.descent import descend
 from smeltery.llm.documents import id_and_text, text_of, training_sample
 from smeltery.llm.line_features import FEATURE_COUNT, Lines, describe_lines
-from smeltery.llm.terms import in_chunks, per_text
+from smeltery.llm.terms import map_chunks, per_text
 
 _PENALTY, _STEPS, _RATE = 1e-5, 80, 0.5
 # A line loses its document's label if, judged without its neighbours, it has the other with this probability.
@@ -48,13 +48,13 @@ class LineModel:
     def label_lines(self, docs: DataFrame) -> DataFrame:
         """`doc_id` and `good_lines`, the `marginals` of the document's non-blank lines in their order."""
 
-        def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches):
+        def label(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks:
                 lines = describe_lines(chunk["text"])
                 marginals = pa.ListArray.from_arrays(lines.bounds.astype(np.int32), self.marginals(lines))
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "good_lines": marginals})
 
-        return id_and_text(docs).mapInArrow(label, "doc_id long, good_lines array<double>")
+        return map_chunks(id_and_text(docs), label, "doc_id long, good_lines array<double>")
 
 
 def fit_line_model(
@@ -71,8 +71,8 @@ def fit_line_model(
     """
     verdicts = labels.where(F.isnotnull("quality")).groupBy("doc_id").agg((F.min("quality") != 0).alias("is_good"))
     sample = training_sample(docs, verdicts, max_documents, F.size(F.split("text", "\n")), max_lines)
-    schema = "doc_id long, is_good boolean, features binary, lengths binary"
-    table = sample.mapInArrow(_describe, schema).toArrow().sort_by([("doc_id", "ascending"), ("lengths", "ascending")])
+    described = map_chunks(sample, _describe, "doc_id long, is_good boolean, features binary, lengths binary")
+    table = described.toArrow().sort_by([("doc_id", "ascending"), ("lengths", "ascending")])
     (features, _), (lengths, offsets) = (bytes_of(table[name].combine_chunks()) for name in ("features", "lengths"))
     features = np.frombuffer(features, np.float32).reshape(-1, FEATURE_COUNT)
     lines = Lines(features, np.frombuffer(lengths, np.int32), offsets // 4)
@@ -140,8 +140,8 @@ def _line_labels(lines: Lines, is_good_text: np.ndarray) -> np.ndarray:
     return inherited ^ (np.abs(good - inherited) > _RELABEL_ABOVE)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches):
+def _describe(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
         lines = describe_lines(chunk["text"])
         features = to_binaries(lines.features.ravel(), lines.bounds * FEATURE_COUNT)
         lengths = to_binaries(lines.lengths.astype(np.int32), lines.bounds)

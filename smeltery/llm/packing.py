@@ -20,7 +20,7 @@ from smeltery.execution import shuffle_partitions, store
 from smeltery.llm.arrays import bounds_of, bytes_of, owners_of, places_of, to_binaries
 from smeltery.llm.documents import text_of
 from smeltery.llm.subwords import CachingEncoder, SubwordTokenizer
-from smeltery.llm.terms import in_chunks
+from smeltery.llm.terms import map_chunks
 from smeltery.operators.joins import Lookup
 
 # Earnings are kept in whole units of this many to the token, so that every task computes the same.
@@ -59,13 +59,13 @@ def pack_documents(
     queue, schedule = _plan(tokenised, window, shares, max_queues)
     queued = Lookup(_queue_places(tokenised.withColumn("queue", queue)), ["row"]).attach(tokenised)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, "ids"):
+    def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             queues = chunk["queue"].to_numpy()
             for number in np.unique(queues):
                 yield _pieces(chunk.filter(queues == number), number, schedule, window, id_type)
 
-    return queued.mapInArrow(cut, _PIECES)
+    return map_chunks(queued, cut, _PIECES, column="ids")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -129,9 +129,9 @@ class Schedule:
 
 
 def _tokenise(docs: DataFrame, tokenizer: SubwordTokenizer, end_id: int, id_type: np.dtype) -> DataFrame:
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = CachingEncoder(tokenizer)
-        for chunk in in_chunks(batches):
+        for chunk in chunks:
             ids, bounds = encoder(chunk["text"])
             ids, bounds = np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds))
             counted = chunk.drop_columns("text").append_column("doc_tokens", pa.array(np.diff(bounds)))
@@ -140,7 +140,7 @@ def _tokenise(docs: DataFrame, tokenizer: SubwordTokenizer, end_id: int, id_type
     doc_id, source = F.col("doc_id").cast("long"), F.col("source") if "source" in docs.columns else F.lit(None)
     texts = docs.select(doc_id, source.cast("string").alias("source"), text_of().alias("text"))
     drawn = texts.withColumn("draw", F.xxhash64("doc_id", "source", "text"))
-    return drawn.mapInArrow(encode, "doc_id long, source string, draw long, doc_tokens long, ids binary")
+    return map_chunks(drawn, encode, "doc_id long, source string, draw long, doc_tokens long, ids binary")
 
 
 def _plan(tokenised: DataFrame, window: int, shares: dict[str, float], max_queues: int) -> tuple[Column, Schedule]:

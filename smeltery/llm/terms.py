@@ -7,13 +7,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import bounds_of, bytes_of, hash_slices, run_starts
 
 # A task works on about this much text at once. A longer text is still taken whole.
 CHUNK_BYTES = 4 * 2**20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -56,19 +57,39 @@ def split_words(texts: pa.Array) -> Terms:
     return Terms.encode(*word_strings(texts))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that each hold about `CHUNK_BYTES` of `column`."""
-    for batch in batches:
-        starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        for start, end in pairwise([*run_starts(starts // CHUNK_BYTES), len(batch)]):
-            yield batch.slice(start, end - start)
+def map_chunks(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    column: str = "text",
+) -> DataFrame:
+    """`mapInArrow`, with batches that each hold about `CHUNK_BYTES` of `column`."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: compute(_in_chunks(batches, column)), schema)
 
 
 def per_text(compute: Callable[[pa.Array], np.ndarray], kind: str) -> Callable[[Column], Column]:
     """A column function of the SQL type `kind` from `compute`, which maps a chunk of non-null texts to numbers."""
 
     def run(texts: pa.Array) -> pa.Array:
-        chunks = in_chunks([pa.record_batch({"text": texts})])
+        chunks = _in_chunks([pa.record_batch({"text": texts})], "text")
         return pa.array(np.concatenate([compute(chunk["text"]) for chunk in chunks]))
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(run, kind)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark send no more than a chunk at a time, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, CHUNK_BYTES)
+
+
+def _in_chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+        for start, end in pairwise([*run_starts(starts // CHUNK_BYTES), len(batch)]):
+            yield batch.slice(start, end - start)
+    # Spark keeps an idle worker for later tasks, and its allocators would keep all the memory they ever used.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.execution import store
 from smeltery.llm.subwords import SubwordTokenizer
-from smeltery.llm.terms import in_chunks
+from smeltery.llm.terms import map_chunks
 from smeltery.llm.vocabulary import ROW_KEY, count_terms, keyed_texts, sum_term_values
 from smeltery.operators.joins import join_null_safe
 
@@ -30,10 +30,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _with_pieces(vocabulary: DataFrame, tokenizer: SubwordTokenizer) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.load().encode_batch_fast
-        for chunk in in_chunks(batches, "term"):
+        for chunk in chunks:
             encodings = encode(chunk["term"].to_pylist(), add_special_tokens=False)
             yield chunk.append_column("pieces", pa.array(map(len, encodings), pa.int32()))
 
-    return vocabulary.mapInArrow(count, "term string, occurrences long, pieces int")
+    return map_chunks(vocabulary, count, "term string, occurrences long, pieces int", column="term")

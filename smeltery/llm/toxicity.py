@@ -20,7 +20,7 @@ from smeltery.execution import settle_and_measure
 from smeltery.llm.arrays import MULTIPLIERS, bytes_of, find, owners_of, sigmoid
 from smeltery.llm.descent import descend
 from smeltery.llm.documents import text_of, training_sample
-from smeltery.llm.terms import Terms, in_chunks, per_text, split_words
+from smeltery.llm.terms import Terms, map_chunks, per_text, split_words
 
 # A stem is a word's beginning of so many bytes. The end of the word counts as one more byte.
 STEM_BYTES = range(4, 13)
@@ -79,15 +79,15 @@ def fit_toxicity_model(
     if not len(stems):
         return ToxicityModel(stems, np.zeros(0), -np.inf)
 
-    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+    def vectorise(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             owners, *entries = _frequencies(chunk["text"], stems)
             bounds = np.searchsorted(owners, np.arange(len(chunk) + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(bounds, values) for values in entries]
             yield pa.record_batch([chunk["draw"], chunk["is_confirmed"], *lists], ["draw", "is_confirmed", "at", "x"])
 
     schema = "draw long, is_confirmed boolean, at array<long>, x array<double>"
-    table = sample.withColumn("draw", F.xxhash64("*")).mapInArrow(vectorise, schema).toArrow().sort_by("draw")
+    table = map_chunks(sample.withColumn("draw", F.xxhash64("*")), vectorise, schema).toArrow().sort_by("draw")
     entries = (pc.list_parent_indices(table["at"]), pc.list_flatten(table["at"]), pc.list_flatten(table["x"]))
     examples = _Examples(*(values.to_numpy() for values in entries), table["is_confirmed"].to_numpy())
     return _minimise_risk(examples, stems, prior)
@@ -134,7 +134,7 @@ def _telling_stems(sample: DataFrame, prior: float) -> np.ndarray:
     """The stems with the strongest evidence of being used mostly in toxic text."""
     confirmed, unlabelled = F.col("confirmed"), F.col("unlabelled")
     sums = [F.sum(name).alias(name) for name in ("confirmed", "unlabelled")]
-    counts = sample.mapInArrow(_count_stems, "stem long, confirmed long, unlabelled long").groupBy("stem").agg(*sums)
+    counts = map_chunks(sample, _count_stems, "stem long, confirmed long, unlabelled long").groupBy("stem").agg(*sums)
     counts, totals = settle_and_measure(counts, F.try_divide(F.sum(confirmed), F.sum(unlabelled)))
     expected = (unlabelled + 1) * (totals or 1.0)
     mostly_toxic = (confirmed >= _MIN_SUPPORT) & (prior * confirmed >= (1 + prior) / 2 * (expected - (totals or 1.0)))
@@ -143,9 +143,9 @@ def _telling_stems(sample: DataFrame, prior: float) -> np.ndarray:
     return np.sort(np.array([row["stem"] for row in best], np.int64))
 
 
-def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_stems(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each stem is used in confirmed and in unlabelled texts. A word counts once per text."""
-    for chunk in in_chunks(batches):
+    for chunk in chunks:
         words = split_words(chunk["text"])
         uses, _ = np.unique(owners_of(words.bounds) << 32 | words.codes, return_counts=True)
         is_confirmed = chunk["is_confirmed"].to_numpy(zero_copy_only=False)[uses >> 32]

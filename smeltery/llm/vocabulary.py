@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import find, owners_of, sum_parts
 from smeltery.llm.documents import id_and_text
-from smeltery.llm.terms import Splitter, in_chunks
+from smeltery.llm.terms import Splitter, map_chunks
 
 # A term is frequent if it makes up more than one in this many occurrences. There cannot be more frequent terms
 # than that, whatever the corpus; natural text has about a tenth as many.
@@ -26,12 +26,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
     """Every distinct `term` with its `occurrences`. Each task adds up its own before the shuffle."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             terms = split(chunk["text"])
             yield pa.record_batch({"term": terms.distinct, "occurrences": np.bincount(terms.codes)})
 
-    partial = id_and_text(docs).select("text").mapInArrow(count, "term string, occurrences long")
+    partial = map_chunks(id_and_text(docs).select("text"), count, "term string, occurrences long")
     return partial.groupBy("term").agg(F.sum("occurrences").alias("occurrences"))
 
 
@@ -47,12 +47,12 @@ def sum_term_values(docs: DataFrame, split: Splitter, vocabulary: DataFrame, val
     table = vocabulary.where(is_frequent).select(F.xxhash64("term").alias("hash"), *values).toArrow().sort_by("hash")
     frequent = docs.sparkSession.sparkContext.broadcast({name: table[name].to_numpy() for name in table.column_names})
 
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+    def frequencies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             yield from _split_frequencies(chunk, split, frequent.value, values)
 
     schema = "doc_id long, checksum int, term string, frequency long, subtotals array<double>"
-    rows = keyed_texts(docs).mapInArrow(frequencies, schema)
+    rows = map_chunks(keyed_texts(docs), frequencies, schema)
     # The rows of subtotals have no term. Their lane spreads them over the partitions of the join.
     lane = F.when(F.col("term").isNull(), F.hash(*ROW_KEY)).otherwise(0)
     rare = vocabulary.where(~is_frequent).select("term", F.isnull("term").cast("int").alias("lane"), *values)
