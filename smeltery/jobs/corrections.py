@@ -1,7 +1,7 @@
 """Taking things out of stored orders after the fact: bad loads, and personal data that may no longer be kept.
 
 Each step first looks whether anything is left to do. So a job that was stopped is finished by running it again, and
-a second run writes nothing. Bring Silver up to date beforehand, since streams pass over these corrections.
+a second run writes nothing.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from smeltery.operators.shaping import stack
 from smeltery.retail import orders
 from smeltery.sinks.namespaces import Namespace
 from smeltery.sinks.tables import derived_from
-from smeltery.sinks.updates import CORRECTION, rewrite
+from smeltery.sinks.updates import rewrite
 from smeltery.sources.provenance import INGESTED_AT, RESCUED
 
 PERSONAL_COLUMNS = ("customer_email", "customer_city")
@@ -37,7 +37,7 @@ def withdraw_loads(target: Namespace, start: datetime, end: datetime) -> None:
     bronze, cleaned = target[names.BRONZE_ORDERS], target[names.SILVER_ORDERS]
     is_withdrawn = ingested_between(start, end)
     if not bronze.read().where(is_withdrawn).isEmpty():
-        rewrite(bronze, lambda rows: rows.where(~is_withdrawn), operation=CORRECTION)
+        rewrite(bronze, lambda rows: rows.where(~is_withdrawn), operation="withdraw")
 
     affected = Lookup(cleaned.read().where(is_withdrawn).select(*orders.ORDER_KEY), orders.ORDER_KEY)
     if not affected.facts.isEmpty():
@@ -71,6 +71,6 @@ def erase_expired(target: Namespace, cutoff: datetime, personal: Sequence[str] =
     tally, left = Tally({"erased": is_erased}, helpers=["_last_seen", "_is_erased"]), []
     for table in (target[names.BRONZE_ORDERS], target[names.SILVER_ORDERS]):
         if not erased(table.read()).where(is_erased).isEmpty():
-            rewrite(table, erased, tally=tally, operation=CORRECTION)
+            rewrite(table, erased, tally=tally, operation="erase")
         left += table.discard_earlier_versions()
     return left

@@ -25,7 +25,7 @@ def update_layers(catalog_path: str, target: Namespace) -> None:
     """
     in_parallel(
         target.spark,
-        lambda: silver.upsert_orders(TableFeed(target[BRONZE_ORDERS]), target),
+        lambda: silver.upsert_orders(TableFeed(target[BRONZE_ORDERS], rereads=True), target),
         lambda: silver.rebuild_products(catalog_path, target),
     )
     gold.update_gold(target)

@@ -110,9 +110,10 @@ def refresh_changed_days(earlier: DataFrame, arrived: DataFrame, daily: Table, o
 
 
 def update_daily_revenue(target: Namespace) -> None:
-    """Replace the days on which Silver differs from the version that daily revenue last saw; at first, all days.
+    """Replace the days on which Silver differs from the version that daily revenue last saw.
 
     The rows themselves are compared, so it does not matter when or how they came, nor whether some went.
+    The first time, or if that version has been removed, all days are computed.
     """
     silver, daily = target[names.SILVER_ORDERS], target[names.DAILY_REVENUE]
     origin = following(silver)
@@ -120,7 +121,7 @@ def update_daily_revenue(target: Namespace) -> None:
         return
     orders = silver.read(origin.batch).select(*revenue.ORDER_COLUMNS)
     seen = daily.latest().last_batches.get(origin.stream)
-    if seen is None:
+    if seen is None or not silver.is_readable(seen):
         store_daily_revenue(orders, daily, origin)
         return
     days = settle(changed_days(silver.read(seen).select(orders.columns), orders, "order_date"))

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 from smeltery.operators.layout import cluster, z_order
 from smeltery.operators.shaping import stack
 from smeltery.sinks.tables import Table, Write
-from smeltery.sinks.updates import COMPACTION, rewrite
+from smeltery.sinks.updates import rewrite
 
 TARGET_FILE_BYTES = 256 * 2**20
 
 
 def stored_bytes(table: Table) -> int:
     """The size of the folders that the current version consists of."""
-    current = table.latest()
-    writes = map(table.record, range(current.since, current.version + 1))
-    return sum(table.storage.size(write.folder) for write in writes if write.rows_written)
+    return sum(map(table.storage.size, table.folders(table.latest().version)))
 
 
 def compact(
@@ -35,7 +33,7 @@ def compact(
     """
     files = max(1, math.ceil(stored_bytes(table) / target_file_bytes))
     arrange = z_order if interleave and files > 1 else cluster
-    return rewrite(table, lambda rows: arrange(rows, by, files, identity), operation=COMPACTION)
+    return rewrite(table, lambda rows: arrange(rows, by, files, identity), operation="compact")
 
 
 def row_changes(table: Table) -> DataFrame:

@@ -109,6 +109,15 @@ class Table:
         """Whether the table has been created or written."""
         return self.latest().version >= 0
 
+    def folders(self, version: int) -> list[str]:
+        """The folders that hold the rows of `version`."""
+        writes = map(self.record, range(self.record(version).since, version + 1))
+        return [write.folder for write in writes if write.rows_written]
+
+    def is_readable(self, version: int) -> bool:
+        """Whether none of the folders of `version` has been removed."""
+        return all(map(self.storage.exists, self.folders(version)))
+
     def has_taken(self, origin: Origin) -> bool:
         """Whether the batch that `origin` names has been applied already."""
         taken = self.latest().last_batches
@@ -191,8 +200,7 @@ class Table:
 
     def discard_earlier_versions(self) -> list[str]:
         """Delete what this object wrote and the table no longer consists of. Returns such folders of other runs."""
-        current = self.latest()
-        needed = {self.record(version).folder for version in range(current.since, current.version + 1)}
+        needed = set(self.folders(self.latest().version))
         self.storage.remove_own_folders(but=needed)
         return [folder for folder in self.storage.glob(self.data_folder, "*") if folder not in needed]
 

@@ -14,10 +14,6 @@ from smeltery.operators.joins import join_null_safe
 from smeltery.operators.shaping import stack
 from smeltery.sinks.tables import Origin, Table, Write
 
-# Rewrites that a stream of the table's appends passes over. A compaction changes no row, and the job that corrects
-# a table also corrects the tables that were built from it.
-COMPACTION, CORRECTION = "compact", "correct"
-
 
 def rewrite(
     table: Table,

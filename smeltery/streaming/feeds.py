@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from smeltery.schemas import no_rows
 from smeltery.sinks.tables import Origin, Table
-from smeltery.sinks.updates import COMPACTION, CORRECTION
 from smeltery.sources.loading import paths_of
 from smeltery.storage import literal_paths
 
@@ -57,11 +56,13 @@ class TableFeed:
 
     The stream follows the table's run log rather than its data folders, so it never sees the files of
     a failed write or reads compacted rows again. With `one_by_one`, every append is a batch of its own,
-    however many have piled up.
+    however many have piled up. If rows were changed or removed, the stream fails; or, with `rereads`,
+    hands over the whole table again, which suits a reader for whom repeats do no harm.
     """
 
     table: Table
     one_by_one: bool = False
+    rereads: bool = False
     steps: tuple[Step, ...] = ()
 
     def transform(self, step: Step) -> "TableFeed":
@@ -78,7 +79,12 @@ class TableFeed:
         def on_records(paths: list[str], origin: Origin) -> None:
             versions = [int(path.rsplit("/", 1)[1].removesuffix(".json")) for path in paths]
             for group in [[version] for version in versions] if self.one_by_one else [versions]:
-                rows = appended_rows(self.table, group)
+                try:
+                    rows = appended_rows(self.table, group)
+                except NotAppendOnly:
+                    if not self.rereads:
+                        raise
+                    rows = self.table.read(group[-1])
                 if rows is not None:
                     handle(self._apply_steps(rows), replace(origin, tables=[self.table.name], batch=group[-1]))
 
@@ -99,7 +105,7 @@ class NotAppendOnly(RuntimeError):
 
 def appended_rows(table: Table, versions: Sequence[int]) -> DataFrame | None:
     """The rows that the ascending `versions` appended; None if there are none."""
-    writes = [write for write in map(table.record, versions) if write.operation not in (COMPACTION, CORRECTION)]
+    writes = [write for write in map(table.record, versions) if write.operation != "compact"]
     for write in writes:
         if write.version > 0 and write.operation != "append":
             raise NotAppendOnly(f"Version {write.version} of {table.name} is a {write.operation}, not an append")

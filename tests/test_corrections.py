@@ -3,9 +3,9 @@
 import pytest
 
 from smeltery import cli
-from smeltery.jobs import corrections, gold, names, silver
+from smeltery.jobs import corrections, end_to_end, gold, names, silver
+from smeltery.retail.orders import clean_orders
 from smeltery.storage import literal_paths
-from smeltery.streaming.feeds import TableFeed
 from tests.support import assert_rows, raw_orders, tuples, utc
 
 COLUMNS = "order_id customer_id order_date customer_email loaded"
@@ -22,7 +22,7 @@ ORDERS = [
 @pytest.fixture
 def shop(spark, target):
     target[names.BRONZE_ORDERS].append(raw_orders(spark, COLUMNS, *ORDERS))
-    silver.upsert_orders(TableFeed(target[names.BRONZE_ORDERS]), target)
+    silver.store_orders(clean_orders(target[names.BRONZE_ORDERS].read()), target)
     gold.update_daily_revenue(target)
     return target
 
@@ -42,7 +42,6 @@ def test_a_withdrawal_restores_displaced_orders_across_a_stop_and_only_once(shop
 
     before = versions(shop)
     assert cli.main(["withdraw", "--target", shop.folder, "2026-02-01", "2026-02-02"]) == 0
-    silver.upsert_orders(TableFeed(shop[names.BRONZE_ORDERS]), shop)
     assert versions(shop) == before
 
 
@@ -67,3 +66,13 @@ def test_files_of_an_earlier_run_are_reported_and_not_deleted(shop, capsys):
     assert cli.main(["erase", "--target", shop.folder, "2026-02-02"]) == 0
     assert written_earlier.folder in capsys.readouterr().out
     assert shop[names.BRONZE_ORDERS].read(written_earlier.version).count() == len(ORDERS)
+
+
+def test_a_later_update_brings_back_neither_withdrawn_rows_nor_erased_values(spark, shop, data_root):
+    corrections.withdraw_loads(shop, utc("2026-02-01"), utc("2026-02-02"))
+    corrections.erase_expired(shop, utc("2026-02-02"))
+    shop[names.BRONZE_ORDERS].append(raw_orders(spark, COLUMNS, "new back 2026-01-06 back@x.org 2026-02-03"))
+    end_to_end.update_layers(str(data_root / "sf0.001" / "product_catalog.parquet"), shop)
+    stored = shop[names.SILVER_ORDERS].read().select("order_id", "customer_email")
+    assert_rows(stored, [("moved", None), ("later", "back@x.org"), ("new", "back@x.org")])
+    assert_rows(shop[names.DAILY_REVENUE].read().selectExpr("day(order_date)", "order_count"), [(1, 1), (5, 1), (6, 1)])
