@@ -48,11 +48,14 @@ def training_sample(docs: DataFrame, candidates: DataFrame, max_documents: int,
     more than a sixteenth of the room is passed over.
     """
     by_chance = F.xxhash64(F.col("doc_id").cast("long"))
-    chosen = candidates.distinct().orderBy(by_chance, *candidates.columns).limit(max_documents)
+    # Only about twice as many rows as are wanted enter the sort, however large the table.
+    share = min(2 * (max_documents + 10) / max(candidates.count(), 1), 1)
+    likely = candidates.where(by_chance <= (2 * share - 1) * 2.0**63)
+    chosen = likely.distinct().orderBy(by_chance, *candidates.columns).limit(max_documents)
     texts = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
-    copies = texts.repartition(shuffle_partitions(docs.sparkSession), "text").groupBy("text")
-    distinct = settle(copies.agg(F.min(F.struct(*candidates.columns)).alias("first")).select("first.*", "text"))
-    sample, draw = distinct.where(size <= room // 16), F.xxhash64("text")
+    distinct = texts.groupBy("text").agg(F.min(F.struct(*candidates.columns)).alias("first")).select("first.*", "text")
+    draw = F.xxhash64("text")
+    sample = settle(distinct.repartition(shuffle_partitions(docs.sparkSession), draw)).where(size <= room // 16)
     for taken, (drawn, needed) in enumerate(sample.select(draw, size).orderBy(1).head(max_documents + 1)):
         room -= needed
         if room < 0 or taken == max_documents:
