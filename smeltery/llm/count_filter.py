@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from smeltery.execution import store
 from smeltery.llm.arrays import MULTIPLIERS, bounds_of, mix, places_of, run_starts
-from smeltery.llm.parcels import Parcels
+from smeltery.llm.parcels import Parcels, by_address
 
 BITS_PER_EVENT = 12
 # An event sets this many bits, all in one 64-bit word, so that a probe costs one access to memory.
@@ -37,7 +37,7 @@ class CountFilter:
     @staticmethod
     def build(counts: DataFrame, shard_count: int) -> "CountFilter":
         """From `COUNTS` parcels that are addressed to shards. The counts of equal keys are added up."""
-        shards = store(counts.groupBy("address").applyInArrow(_build_shard, "shard long, size long, words binary"))
+        shards = store(by_address(counts).applyInArrow(_build_shard, "shard int, size long, words binary"))
         return CountFilter(shards, shard_count, shards.agg(F.sum("size")).first()[0] or 0)
 
     def gather(self) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +51,7 @@ class CountFilter:
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """Take `QUESTIONS` parcels to their shards, and address `ANSWERS` to the senders. This works at any size."""
-        meeting = questions.groupBy("address").cogroup(self.shards.groupBy("shard"))
+        meeting = by_address(questions).cogroup(by_address(self.shards, "shard"))
         return meeting.applyInArrow(_answer, ANSWERS.schema)
 
 
@@ -93,7 +93,7 @@ def _build_shard(shard: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
     words = np.zeros(events[-1] * BITS_PER_EVENT // 64 + 1, np.uint64)
     slots, masks = _locate(np.repeat(keys[order[firsts]], levels), places_of(events) + 1, np.full(1, len(words)))
     np.bitwise_or.at(words, slots, masks)
-    return pa.table({"shard": [shard[0].as_py()], "size": [words.nbytes], "words": [words.tobytes()]})
+    return pa.table({"shard": pa.array(shard), "size": [words.nbytes], "words": [words.tobytes()]})
 
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:

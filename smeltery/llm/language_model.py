@@ -17,7 +17,7 @@ from smeltery.execution import store
 from smeltery.llm.arrays import MULTIPLIERS, mix, sum_parts
 from smeltery.llm.count_filter import ANSWERS, COUNTS, QUESTIONS, CountFilter, expected_counts, probe
 from smeltery.llm.documents import id_and_text
-from smeltery.llm.parcels import in_bundles
+from smeltery.llm.parcels import by_address, in_bundles
 from smeltery.llm.terms import Terms, map_chunks, split_words
 from smeltery.llm.vocabulary import ROW_KEY, count_terms, keyed_texts, sum_term_values
 from smeltery.operators.joins import join_null_safe
@@ -28,7 +28,7 @@ PSEUDO_COUNT = 0.1
 HISTORY_WEIGHT, HISTORY_DOUBT = 0.3, 10.0
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
-_NGRAMS_PER_SHARD, _MIN_SHARDS = 3_000_000, 32
+_NGRAMS_PER_SHARD, _MIN_SHARDS = 1_000_000, 64
 _SCORES = "doc_id long, checksum int, n_tokens long, score double"
 
 
@@ -157,4 +157,4 @@ def _score_by_shards(texts: DataFrame, model: _Model, counts: CountFilter) -> Da
 
     bundles, _ = in_bundles(texts)
     answers = counts.answer(bundles.applyInArrow(ask, QUESTIONS.schema))
-    return bundles.cogroup(answers.groupBy("address")).applyInArrow(score, _SCORES)
+    return bundles.cogroup(by_address(answers)).applyInArrow(score, _SCORES)

@@ -19,7 +19,7 @@ class Parcels:
 
     def __init__(self, **fields: type):
         self._fields = {name: np.dtype(kind) for name, kind in fields.items()}
-        self.schema = ", ".join(["address long", "sender long", *(f"{name} binary" for name in fields)])
+        self.schema = ", ".join(["address int", "sender long", *(f"{name} binary" for name in fields)])
 
     def pack(self, addresses: np.ndarray, sender: int, *fields: np.ndarray) -> pa.Table:
         """One parcel per distinct address, with the records in their given order."""
@@ -27,7 +27,7 @@ class Parcels:
         order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
         starts = run_starts(addresses[order])
         bounds = np.append(starts, len(order))
-        columns = {"address": addresses[order[starts]].astype(np.int64), "sender": np.full(len(starts), sender)}
+        columns = {"address": addresses[order[starts]].astype(np.int32), "sender": np.full(len(starts), sender)}
         for (name, kind), values in zip(self._fields.items(), fields, strict=True):
             columns[name] = to_binaries(values[order].astype(kind, copy=False), bounds)
         return pa.table(columns)
@@ -41,13 +41,18 @@ class Parcels:
         return np.repeat(parcels["sender"].to_numpy(), np.diff(offsets) // kind.itemsize), *fields
 
 
+def by_address(rows: DataFrame, address: str = "address") -> GroupedData:
+    """`groupBy` for groups that are numbered from 0 and equally large. Unlike hashing, it fills all tasks alike."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), address).groupBy(address)
+
+
 def in_bundles(texts: DataFrame) -> tuple[GroupedData, int]:
-    """Documents grouped into numbered bundles of about `CHUNK_BYTES`, and the number of bundles.
+    """Documents grouped into numbered bundles of up to about `CHUNK_BYTES`, and the number of bundles.
 
     A bundle can send parcels and be sent answers. Documents are dealt by a hash of id and text, so that copies
     spread evenly and a retried task deals alike. All uses of the bundles in one query share a single shuffle.
     """
     partitions = shuffle_partitions(texts.sparkSession)
-    count = max(partitions, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES + 1)
-    dealt = texts.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-    return dealt.repartition(partitions, "bundle").groupBy("bundle"), count
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = partitions * (size // (partitions * CHUNK_BYTES) + 1)
+    return by_address(texts.withColumn("bundle", F.pmod(F.hash("doc_id", "text"), F.lit(count))), "bundle"), count

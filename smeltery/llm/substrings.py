@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from smeltery.functions.columns import quoted
 from smeltery.llm.arrays import MULTIPLIERS, find, places_of, rolling_hashes, run_starts, sum_parts
 from smeltery.llm.documents import WORD, text_of
-from smeltery.llm.parcels import Parcels, in_bundles
+from smeltery.llm.parcels import Parcels, by_address, in_bundles
 from smeltery.llm.terms import split_words
 
 # Within its shard a block is known by 32 bits. A chance match only costs an extension that nothing confirms.
@@ -34,7 +34,6 @@ _PROBES = Parcels(tags=np.uint32, is_anchor=bool, is_shared=bool)
 _HITS = Parcels(tags=np.uint32)
 _EXTENSIONS = Parcels(fingerprints=np.uint64, earliest=np.int64, is_shared=bool)
 _REPEATS = Parcels(fingerprints=np.uint64, earliest=np.int64)
-_BUNDLES_PER_SHARD = 3
 _ADDED = "remainder string, n_words long, n_removed long, repeats array<struct<start: long, end: long>>"
 _WORD_AND_SPACE = re.compile(rf"{WORD}\s*", re.ASCII)
 
@@ -60,17 +59,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.struct(*others).alias("others"),
     )
     bundles, count = in_bundles(rows)
-    search = _Search(min_words, shard_count=count // _BUNDLES_PER_SHARD + 1)
+    search = _Search(min_words, shard_count=count)
 
     def index_and_probe(bundle: tuple[pa.Scalar], texts: pa.Table) -> pa.Table:
         return _index_and_probe(search, bundle, texts)
 
     probes = bundles.applyInArrow(index_and_probe, _PROBES.schema)
-    hits = probes.groupBy("address").applyInArrow(_find_hits, _HITS.schema)
-    extensions = bundles.cogroup(hits.groupBy("address")).applyInArrow(partial(_extend, search), _EXTENSIONS.schema)
-    repeats = extensions.groupBy("address").applyInArrow(_confirm, _REPEATS.schema)
+    hits = by_address(probes).applyInArrow(_find_hits, _HITS.schema)
+    extensions = bundles.cogroup(by_address(hits)).applyInArrow(partial(_extend, search), _EXTENSIONS.schema)
+    repeats = by_address(extensions).applyInArrow(_confirm, _REPEATS.schema)
     schema = StructType([*rows.select("has_text", "others").schema, *StructType.fromDDL(_ADDED)])
-    cut = bundles.cogroup(repeats.groupBy("address")).applyInArrow(partial(_cut, search), schema)
+    cut = bundles.cogroup(by_address(repeats)).applyInArrow(partial(_cut, search), schema)
 
     added = ["n_words", "n_removed", "repeats"]
     text = F.when(F.col("has_text"), F.col("remainder"))
