@@ -18,7 +18,7 @@ from smeltery.llm.arrays import MULTIPLIERS, mix, sum_parts
 from smeltery.llm.count_filter import ANSWERS, COUNTS, QUESTIONS, CountFilter, expected_counts, probe
 from smeltery.llm.documents import id_and_text
 from smeltery.llm.parcels import by_address, in_bundles
-from smeltery.llm.terms import Terms, map_chunks, split_words
+from smeltery.llm.terms import CHUNK_BYTES, Terms, map_chunks, split_words
 from smeltery.llm.vocabulary import ROW_KEY, count_terms, keyed_texts, sum_term_values
 from smeltery.operators.joins import join_null_safe
 
@@ -137,7 +137,8 @@ def _score_by_broadcast(texts: DataFrame, model: _Model, counts: CountFilter) ->
         for chunk in chunks:
             yield model.score(chunk, lambda keys: probe(*shards.value, keys))
 
-    return map_chunks(texts, score, _SCORES)
+    # Each worker holds the whole filter, so it takes less text at once.
+    return map_chunks(texts, score, _SCORES, size=CHUNK_BYTES // 4)
 
 
 def _score_by_shards(texts: DataFrame, model: _Model, counts: CountFilter) -> DataFrame:

@@ -62,17 +62,18 @@ def map_chunks(
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
     column: str = "text",
+    size: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """`mapInArrow`, with batches that each hold about `CHUNK_BYTES` of `column`."""
+    """`mapInArrow`, with batches that each hold about `size` bytes of `column`."""
     _limit_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: compute(_in_chunks(batches, column)), schema)
+    return rows.mapInArrow(lambda batches: compute(_in_chunks(batches, column, size)), schema)
 
 
 def per_text(compute: Callable[[pa.Array], np.ndarray], kind: str) -> Callable[[Column], Column]:
     """A column function of the SQL type `kind` from `compute`, which maps a chunk of non-null texts to numbers."""
 
     def run(texts: pa.Array) -> pa.Array:
-        chunks = _in_chunks([pa.record_batch({"text": texts})], "text")
+        chunks = _in_chunks([pa.record_batch({"text": texts})], "text", CHUNK_BYTES)
         return pa.array(np.concatenate([compute(chunk["text"]) for chunk in chunks]))
 
     _limit_batches(SparkSession.active())
@@ -85,10 +86,10 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT, CHUNK_BYTES)
 
 
-def _in_chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def _in_chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        for start, end in pairwise([*run_starts(starts // CHUNK_BYTES), len(batch)]):
+        for start, end in pairwise([*run_starts(starts // size), len(batch)]):
             yield batch.slice(start, end - start)
     # Spark keeps an idle worker for later tasks, and its allocators would keep all the memory they ever used.
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
