@@ -1,14 +1,13 @@
 """Delimited text files whose columns are bound by header name.
 
 Given a schema, Spark binds cells by position, so a file with reordered columns would silently swap
-values. Here files are grouped by their header, each group gets a CSV scan of its own, and the scans
-are united by name. Files stay splittable and nothing is shuffled.
+values. Here one splittable CSV scan reads all files by position, and a table with one row per file
+says at which position each column lies. The plan is the same for two layouts as for thousands.
 """
 
 import csv
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -19,7 +18,8 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from smeltery.execution import first_of_each_partition
 from smeltery.functions.columns import let, quoted
 from smeltery.functions.conversion import convert
-from smeltery.operators.shaping import conform, stack
+from smeltery.operators.joins import Lookup
+from smeltery.operators.shaping import conform
 from smeltery.schemas import add_fields, no_rows, sent_name, widen
 from smeltery.sources import provenance
 from smeltery.sources.inference import TYPES, profile_cells, type_name
@@ -44,18 +44,16 @@ def split_line(line: Column, separator: str, width: int) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, re.escape(separator)))
 
 
-def group_by_header(spark: SparkSession, files: Sequence[str], separator: str) -> dict[Header, list[str]]:
-    """The files under each distinct header, which is the first non-blank line. Blank files are left out."""
-    groups = defaultdict(list)
-    for path, line in sorted(_first_lines(spark, files)):
-        groups[tuple(next(csv.reader([line], delimiter=separator)))].append(unquote(path))
-    return dict(groups)
+def read_headers(spark: SparkSession, files: Sequence[str], separator: str) -> dict[str, Header]:
+    """Each file's header, which is its first non-blank line, by the file's URL. Blank files are left out."""
+    lines = sorted(_first_lines(spark, files))
+    return {url: tuple(next(csv.reader([line], delimiter=separator))) for url, line in lines}
 
 
 def read_cells(spark: SparkSession, files: Sequence[str], separator: str, columns: Sequence[str] = ()) -> DataFrame:
     """All data lines as text, with file path and time. `columns` are there even if no file has them."""
     named = StructType([StructField(name, StringType()) for name in columns])
-    return _scan(spark, group_by_header(spark, files, separator), separator, named)
+    return _scan(spark, read_headers(spark, files, separator), separator, named)
 
 
 def preview_cells(
@@ -88,10 +86,10 @@ class DelimitedFiles:
     def read(self, spark: SparkSession, files: Sequence[str], known: StructType | None = None) -> DataFrame:
         """The typed rows of `files`, with the `known` columns and any others that the files have."""
         known = known or StructType()
-        groups = group_by_header(spark, files, self.separator)
-        sent = {name for header in groups for name in header}
+        headers = read_headers(spark, files, self.separator)
+        sent = {name for header in headers.values() for name in header}
         decided = widen(known, self.hints)
-        cells = _scan(spark, groups, self.separator, decided)
+        cells = _scan(spark, headers, self.separator, decided)
         columns = [
             column
             for column in provenance.data_fields(cells.schema)
@@ -146,23 +144,41 @@ def _first_lines(spark: SparkSession, files: Sequence[str]) -> list[Row]:
     return first_of_each_partition(lines.select("_metadata.file_path", "value")).collect()
 
 
-def _scan(spark: SparkSession, groups: dict[Header, list[str]], separator: str, named: StructType) -> DataFrame:
-    found = {(name,): StringType() for header in groups for name in header}
+def _scan(spark: SparkSession, headers: Mapping[str, Header], separator: str, named: StructType) -> DataFrame:
+    found = {(name,): StringType() for header in headers.values() for name in header}
     columns = {
         sent_name(column): StructField(column.name, StringType(), metadata=column.metadata)
         for column in add_fields(named, found, provenance.RESERVED_NAMES)
     }
-    scans = [no_rows(spark, StructType([*columns.values(), *provenance.FILE_FIELDS]))]
-    for header, files in groups.items():
-        positional = [
-            columns[name] if header.index(name) == position else StructField(f"_repeat_{position}", StringType())
-            for position, name in enumerate(header)
-        ]
-        reader = spark.read.schema(StructType(positional)).options(**_dialect(separator))
-        bound = (quoted(columns[name].name) for name in dict.fromkeys(header))
-        lines = reader.csv(literal_paths(files), header=True, recursiveFileLookup=True)
-        scans.append(lines.selectExpr(*bound, *provenance.FILE_EXPRESSIONS))
-    return stack(scans)
+    if not headers:
+        return no_rows(spark, StructType([*columns.values(), *provenance.FILE_FIELDS]))
+    # Spark logs a warning for each file whose header differs from these names; they have no other effect.
+    widest = max(headers.values(), key=len)
+    positional = StructType()
+    for position, name in enumerate(widest):
+        positional.add(columns[name].name if widest.index(name) == position else f"_repeat_{position}", StringType())
+    reader = spark.read.schema(positional).options(**_dialect(separator))
+    lines = reader.csv(literal_paths(map(unquote, headers)), header=True, recursiveFileLookup=True)
+    cells = f"array({', '.join(map(quoted, positional.names))}) AS cells"
+    placed = _with_positions(lines.selectExpr(cells, *provenance.FILE_EXPRESSIONS), headers, list(columns))
+    bound = (
+        F.expr(f"get(cells, positions[{number}])").alias(column.name, metadata=column.metadata)
+        for number, column in enumerate(columns.values())
+    )
+    return placed.select(*bound, provenance.SOURCE_FILE, provenance.FILE_MODIFIED)
+
+
+def _with_positions(lines: DataFrame, headers: Mapping[str, Header], names: Sequence[str]) -> DataFrame:
+    """`lines` with the `positions` at which their file's header first mentions each of `names`, or else -1."""
+    layouts = {
+        header: [header.index(name) if name in header else -1 for name in names] for header in set(headers.values())
+    }
+    rows = [(url, layouts[header]) for url, header in headers.items()]
+    if len(layouts) == 1:
+        # Spark folds constant positions away, and then parses only the cells that are used.
+        return lines.withColumn("positions", F.lit(rows[0][1]))
+    files = lines.sparkSession.createDataFrame(rows, f"{provenance.SOURCE_FILE} string, positions array<int>")
+    return Lookup(files, [provenance.SOURCE_FILE]).attach(lines)
 
 
 def _infer_types(cells: DataFrame, names: Sequence[str]) -> dict[str, DataType]:

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from itertools import permutations
 
 import pytest
 from pyspark.sql.types import DataType, DoubleType, StructType
@@ -10,7 +11,7 @@ from smeltery.plans import ingestion
 from smeltery.plans.extract import Extract
 from smeltery.schemas import from_hints, load_schema, save_schema
 from smeltery.sources import provenance
-from smeltery.sources.delimited import DelimitedFiles, group_by_header, preview_cells, read_cells
+from smeltery.sources.delimited import DelimitedFiles, preview_cells, read_cells, read_headers
 from smeltery.sources.inference import profile_json
 from smeltery.sources.json_lines import JsonLines
 from smeltery.sources.loading import SavedSchema, list_files, load_new_files, paths_of
@@ -36,15 +37,38 @@ def test_cells_are_bound_by_name_whatever_the_file_looks_like(spark, tmp_path):
 
 def test_a_header_is_the_first_line_that_is_not_blank(spark, tmp_path):
     late = land(tmp_path, "one file", *[""] * 50_000, "a,b", "c,d")
-    groups = group_by_header(spark, [late, land(tmp_path, "two", "b"), land(tmp_path, "blank", " ")], ",")
-    names = {header: [path.rsplit("/", 1)[1] for path in paths] for header, paths in groups.items()}
-    assert names == {("a", "b"): ["one file"], ("b",): ["two"]}
+    headers = read_headers(spark, [late, land(tmp_path, "two", "b"), land(tmp_path, "blank", " ")], ",")
+    by_name = {url.rsplit("/", 1)[1]: header for url, header in headers.items()}
+    assert by_name == {"one%20file": ("a", "b"), "two": ("b",)}
+
+
+@pytest.mark.parametrize("is_large", [False, True], ids=["broadcast", "shuffled"])
+def test_one_scan_reads_any_number_of_layouts(spark, tmp_path, capsys, request, is_large):
+    if is_large:
+        request.getfixturevalue("spread_out")
+    headers = [*permutations("abcd"), *permutations("abcd", 2)]
+    # The first data line of each file equals its header, and the second has a surplus cell.
+    files = [
+        land(tmp_path, f"{number} + é%20.csv", *[",".join(header)] * 2, ",".join([*header, "surplus"]).upper())
+        for number, header in enumerate(headers)
+    ]
+    cells = read_cells(spark, files, ",").select(*"abcd")
+    cells.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
+    spellings = [(header, spell) for header in headers for spell in (str.lower, str.upper)]
+    assert_rows(cells, [tuple(spell(n) if n in header else None for n in "abcd") for header, spell in spellings])
+
+
+def test_files_of_one_layout_need_no_join_and_only_their_used_cells(spark, tmp_path, capsys):
+    read_cells(spark, [land(tmp_path, name, "a,b,c", "1,2,3") for name in "xy"], ",").select("b").explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "ReadSchema: struct<b:string>" in plan
 
 
 def test_finding_a_header_does_not_read_to_the_end_of_the_file(spark, tmp_path):
     # The archive is cut off on purpose, so reading all of it would fail.
     (tmp_path / "long.csv.gz").write_bytes(gzip.compress(b"n\n" + b"1\n" * 20_000_000)[:-100])
-    assert list(group_by_header(spark, [str(tmp_path / "long.csv.gz")], ",")) == [("n",)]
+    assert list(read_headers(spark, [str(tmp_path / "long.csv.gz")], ",").values()) == [("n",)]
 
 
 def test_a_preview_opens_only_the_files_it_needs(spark, tmp_path):
