@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.execution import settle, settle_and_measure, shuffle_partitions
 from smeltery.llm.arrays import find
-from smeltery.llm.warc_records import MAGIC, MAGIC_BYTES, open_archive, record_at
+from smeltery.llm.warc_records import MAGIC, MAGIC_BYTES, open_archive, record_at, successors_of
 from smeltery.operators.joins import Lookup
 from smeltery.storage import literal_paths
 
@@ -37,14 +37,15 @@ _PLACE = ["path", "offset"]
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = 4 * 2**20, strict: bool = True) -> DataFrame:
-    """Every record of the archives in `folder`, which may be plain or compressed record by record.
+    """Every record of the archives below `folder`, which may be plain or compressed record by record.
 
     Returns `path`, `offset`, `record_type`, `record_id`, `refers_to`, `url`, all `fields` by lower-case name, and
     the `payload`. An empty file has no records. Where a file is damaged or cut off, reading fails; unless `strict`
-    is off, in which case that file ends with its last intact record.
+    is off, in which case that file ends with its last intact record. A gzip member with several records cannot be
+    split, and counts as damage.
     """
-    listed = spark.read.format("binaryFile").load(literal_paths([folder])).select("path", "length").where("length > 0")
-    files, longest = settle_and_measure(listed, F.max("length"))
+    listed = spark.read.load(literal_paths([folder]), format="binaryFile", recursiveFileLookup=True)
+    files, longest = settle_and_measure(listed.select("path", "length").where("length > 0"), F.max("length"))
     partitions = shuffle_partitions(spark)
     offsets = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))
     splits = files.withColumn("offset", F.explode(offsets)).repartition(partitions, *_PLACE)
@@ -88,7 +89,7 @@ def _candidates(path: str, length: int, offset: int, split_bytes: int) -> pa.Rec
         stream.seek(offset)
         magics = MAGIC.finditer(stream.read(split_bytes + MAGIC_BYTES))
         places = [offset + magic.start() for magic in magics if magic.start() < split_bytes]
-        links = [(place, record.successor) for place in places if (record := record_at(stream, place, length))]
+        links = successors_of(stream, places, length)
     starts, successors = np.array(links, np.int64).reshape(-1, 2).T
     lasts = np.arange(len(starts))
     continued, slots = find(starts, successors)

@@ -3,15 +3,18 @@
 import io
 import re
 import zlib
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
+_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 # How a record begins, and the most bytes that this takes.
-MAGIC, MAGIC_BYTES = re.compile(rb"WARC/1\.[01]\r\n|" + _GZIP_MAGIC), 10
+MAGIC, MAGIC_BYTES = re.compile(_VERSION_LINE.pattern + b"|" + _GZIP_MAGIC), 10
+_LENGTH = "content-length"
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 2**16
 
@@ -41,39 +44,72 @@ def open_archive(path: str) -> BinaryIO:
 
 def record_at(stream: BinaryIO, offset: int, size: int) -> Record | None:
     """The well-formed record that begins at `offset` of a stream of `size` bytes, if there is one."""
+    return _record_at(stream, offset, size, {})
+
+
+def successors_of(stream: BinaryIO, offsets: Sequence[int], size: int) -> list[tuple[int, int]]:
+    """Those of the ascending `offsets` at which a well-formed record begins, each with the offset of its successor.
+
+    One candidate's fields may run on through those of many others. Going backwards, every line is parsed only once.
+    """
+    parsed = {}
+    records = ((offset, _record_at(stream, offset, size, parsed)) for offset in reversed(offsets))
+    return [(offset, record.successor) for offset, record in records if record][::-1]
+
+
+@dataclass(frozen=True)
+class _Head:
+    """A record's `fields`, and the offset after the blank line that ends them."""
+
+    fields: dict[str, str]
+    end: int
+
+
+def _record_at(stream: BinaryIO, offset: int, size: int, parsed: dict[int, _Head | None]) -> Record | None:
+    """`parsed` remembers the length field and the end of each head, by the offset of its first field."""
     stream.seek(offset)
     start = stream.read(MAGIC_BYTES)
     if start.startswith(_GZIP_MAGIC):
         return _compressed_record_at(stream, offset)
-    fields = _fields(stream) if MAGIC.match(start) else {}
-    if not re.fullmatch("[0-9]{1,18}", length := fields.get("content-length", "")):
+    head = _head(stream, parsed) if _VERSION_LINE.match(start) else None
+    lengths = {_LENGTH: head.fields[_LENGTH]} if head and _LENGTH in head.fields else {}
+    parsed[offset + MAGIC_BYTES] = head and _Head(lengths, head.end)
+    if not re.fullmatch("[0-9]{1,18}", lengths.get(_LENGTH, "")):
         return None
-    block = range(stream.tell(), stream.tell() + int(length))
+    block = range(head.end, head.end + int(lengths[_LENGTH]))
     stream.seek(min(block.stop, size))
-    return Record(fields, stream, block, stream.tell()) if stream.read(len(_BLANK_LINE)) == _BLANK_LINE else None
+    return Record(head.fields, stream, block, stream.tell()) if stream.read(len(_BLANK_LINE)) == _BLANK_LINE else None
 
 
-def _fields(stream: BinaryIO) -> dict[str, str]:
-    """The named fields up to the next blank line; none if a line is malformed."""
-    fields, name = {}, None
-    while (line := stream.readline().decode(errors="replace")) != "\r\n":
-        if name and line.startswith((" ", "\t")):
-            fields[name] += " " + line.strip()
+def _head(stream: BinaryIO, parsed: Mapping[int, _Head | None]) -> _Head | None:
+    """The named fields up to the next blank line, or up to a head that is `parsed`; None if a line is malformed."""
+    values, folded, at = {}, [], stream.tell()
+    while at not in parsed and (raw := stream.readline()) != b"\r\n":
+        line, at = raw.decode(errors="replace"), at + len(raw)
+        if line.startswith((" ", "\t")):
+            folded.append(line.strip())
         elif ":" in line and line.endswith("\r\n"):
             name, value = line.split(":", 1)
-            fields[name := name.lower()] = value.strip(" \t\r\n")
+            values[name.lower()] = folded = [value.strip(" \t\r\n")]
         else:
-            return {}
-    return fields
+            return None
+    rest = parsed.get(at, _Head({}, at + len(b"\r\n")))
+    return rest and _Head({name: " ".join(parts) for name, parts in values.items()} | rest.fields, rest.end)
 
 
 def _compressed_record_at(stream: BinaryIO, offset: int) -> Record | None:
+    """The record that fills a gzip member. Other compressed data is recognised by its first bytes and left alone."""
     stream.seek(offset)
     inflater, member = zlib.decompressobj(16 + zlib.MAX_WBITS), io.BytesIO()
     try:
-        while not inflater.eof and (data := stream.read(_READ_BYTES // 8)):
-            member.write(inflater.decompress(data))
+        while not inflater.eof and (data := inflater.unconsumed_tail or stream.read(_READ_BYTES // 8)):
+            # Until the version line is out, no more than that is inflated; 0 means no limit.
+            member.write(inflater.decompress(data, max(MAGIC_BYTES - member.tell(), 0)))
+            if member.tell() == MAGIC_BYTES and not _VERSION_LINE.match(member.getvalue()):
+                return None
     except zlib.error:
         return None
     record = record_at(member, 0, member.tell()) if inflater.eof else None
-    return record and Record(record.fields, record.stream, record.block, stream.tell() - len(inflater.unused_data))
+    if record is None or member.getvalue()[record.successor :].strip():
+        return None
+    return replace(record, successor=stream.tell() - len(inflater.unused_data))

@@ -1,12 +1,17 @@
 import base64
 import gzip
 import hashlib
+import io
+import tracemalloc
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from smeltery.llm import queries
 from smeltery.llm.warc_reading import read_warc
+from smeltery.llm.warc_records import MAGIC, record_at, successors_of
 from smeltery.llm.warc_writing import write_warc
 from tests.llm.corpora import prose
 from tests.support import assert_rows, frame, tuples
@@ -72,3 +77,53 @@ def test_a_damaged_archive_fails_unless_that_is_allowed(spark, tmp_path):
     with pytest.raises(PythonException, match="No intact WARC record at byte"):
         read_warc(spark, str(tmp_path), 100).collect()
     assert tuples(read_warc(spark, str(tmp_path), 100, strict=False).select("payload")) == [(b"whole" * 30,)]
+
+
+def test_an_archive_that_is_compressed_as_a_whole_fails_instead_of_losing_records(spark, tmp_path):
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record(b"first") + record(b"second")))
+    with pytest.raises(PythonException, match="No intact WARC record at byte 0"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
+def test_archives_in_subfolders_are_read(spark, tmp_path):
+    folders = [".", "segments/1/warc", "length=0"]
+    for folder in folders:
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / "a.warc").write_bytes(record(folder.encode()))
+    assert_rows(read_warc(spark, str(tmp_path)).select("payload"), [(folder.encode(),) for folder in folders])
+
+
+def links_in(data, stream_type=io.BytesIO):
+    return successors_of(stream_type(data), [magic.start() for magic in MAGIC.finditer(data)], len(data))
+
+
+@pytest.mark.parametrize("line", [b"see: WARC/1.1\r\n", b" :WARC/1.1\r\n"], ids=["fields", "folded"])
+def test_a_payload_of_overlapping_heads_is_parsed_once(line):
+    lines_read = []
+
+    class Counting(io.BytesIO):
+        def readline(self):
+            lines_read.append(self.tell())
+            return super().readline()
+
+    data = record(line * 1_000)
+    assert links_in(data, Counting) == [(0, len(data))]
+    assert len(lines_read) == len(set(lines_read))
+
+
+def test_a_compressed_payload_is_not_inflated():
+    data = record(gzip.compress(bytes(50 * 2**20)))
+    tracemalloc.start()
+    links, (_, peak) = links_in(data), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert links == [(0, len(data))] and peak < 2**20
+
+
+HEAD_PARTS = [b"WARC/1.1\r\n", b"a:WARC/1.0\r\n", b"Content-Length:", b" ", b"\r\n", record(b""), record(b"xy")]
+
+
+@settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*HEAD_PARTS, b"Content-Length: 2\r\n", b"\r\n" * 4]), max_size=20).map(b"".join))
+def test_shared_parsing_finds_the_links_that_each_candidate_has_by_itself(data):
+    singly = ((offset, record_at(io.BytesIO(data), offset, len(data))) for offset in range(len(data)))
+    assert links_in(data) == [(offset, found.successor) for offset, found in singly if found]
