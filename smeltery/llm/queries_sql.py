@@ -34,3 +34,20 @@ SELECT doc_id, count(*) AS n_tokens,
     sum(log10((seen + 0.1) / (SELECT sum(seen) + 0.1 * (count(*) + 1) FROM counts))) AS base_score
 FROM tokens JOIN counts USING (token) GROUP BY doc_id
 """
+
+# Each Base32 digit stands for five bits of the digest.
+WARC_ROUND_TRIP = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+records AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+        max(page_id) OVER (PARTITION BY payload) AS original
+    FROM payloads
+)
+SELECT page_id, payload_bytes,
+    array_to_string(
+        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, bit, 5))::INT + 1] FOR bit IN range(1, 161, 5)], ''
+    ) AS payload_digest,
+    CASE WHEN page_id < original THEN 'revisit' ELSE 'response' END AS record_type,
+    CASE WHEN page_id < original THEN original END AS refers_to
+FROM records
+"""

@@ -9,12 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from smeltery.llm import queries
+from smeltery.llm import queries, queries_sql
 from smeltery.llm.warc_reading import read_warc
 from smeltery.llm.warc_records import MAGIC, record_at, successors_of
 from smeltery.llm.warc_writing import write_warc
 from tests.llm.corpora import prose
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, cross_check, frame, tuples
 
 PAGES = "page_id long, url string, html string"
 
@@ -53,6 +53,11 @@ def test_the_query_describes_every_page(spark, tmp_path, spread_out, pages):
     assert_rows(queries.warc_round_trip(spark, tmp_path), list(expected_records(pages)))
 
 
+def test_the_query_equals_its_sql(spark, data_root):
+    folder = data_root / "sf0.001"
+    assert_rows(queries.warc_round_trip(spark, folder), cross_check(queries_sql.WARC_ROUND_TRIP, folder))
+
+
 def test_payloads_come_back_exactly_through_small_splits(spark, tmp_path):
     folder = str(tmp_path / "crawl [1] 100%")
     write_warc(frame(spark, PAGES, ODD_PAGES).repartition(2), folder, min_revisit_bytes=10**9)
