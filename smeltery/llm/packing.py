@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from smeltery.execution import shuffle_partitions, store
 from smeltery.llm.arrays import bounds_of, bytes_of, owners_of, places_of, to_binaries
 from smeltery.llm.documents import text_of
-from smeltery.llm.subwords import CachingEncoder, SubwordTokenizer
+from smeltery.llm.subwords import AnyTokenizer, CachingEncoder, open_tokenizer
 from smeltery.llm.terms import map_chunks
 from smeltery.operators.joins import Lookup
 
@@ -53,7 +53,7 @@ def pack_documents(
     shares = dict(shares or {})
     if window < 1 or min(shares.values(), default=1) <= 0 or sum(shares.values()) > 1 + 1e-9:
         raise ValueError("window must be at least 1, and shares must be positive and add up to at most 1")
-    tokenizer = SubwordTokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = open_tokenizer(docs.sparkSession, tokenizer_path)
     id_type = np.min_scalar_type(max(tokenizer.vocabulary_size - 1, end_id))
     tokenised = store(_tokenise(docs, tokenizer, end_id, id_type).withColumn("row", F.monotonically_increasing_id()))
     queue, schedule = _plan(tokenised, window, shares, max_queues)
@@ -128,7 +128,7 @@ class Schedule:
         return owners, places, np.minimum(after[:, queue], ends[owners]) - places, positions
 
 
-def _tokenise(docs: DataFrame, tokenizer: SubwordTokenizer, end_id: int, id_type: np.dtype) -> DataFrame:
+def _tokenise(docs: DataFrame, tokenizer: AnyTokenizer, end_id: int, id_type: np.dtype) -> DataFrame:
     def encode(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = CachingEncoder(tokenizer)
         for chunk in chunks:

@@ -4,18 +4,23 @@ A pre-token is a stretch of text that the tokenizer never merges with its neighb
 before it, or the punctuation after a word.
 """
 
+from __future__ import annotations
+
 import os
 import string
 from pathlib import Path
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from smeltery.llm.arrays import bounds_of, bytes_of, to_binaries
+from smeltery.llm.sentence_pieces import SentencePieceTokenizer
 from smeltery.llm.terms import Terms
 
 # Sets of bytes, as lookup tables.
@@ -66,10 +71,18 @@ class SubwordTokenizer:
         return split_pretokens(texts) if self.is_separable else Terms.encode(texts, np.arange(len(texts) + 1))
 
 
+AnyTokenizer = SubwordTokenizer | SentencePieceTokenizer
+
+
+def open_tokenizer(spark: SparkSession, path: str) -> AnyTokenizer:
+    """The tokenizer in a SentencePiece `.model` file, or else in a `tokenizers` JSON file."""
+    return SentencePieceTokenizer(spark, path) if Path(path).suffix == ".model" else SubwordTokenizer(spark, path)
+
+
 class CachingEncoder:
     """Turns the texts of one task into ids, and remembers the ids of a bounded number of pre-tokens."""
 
-    def __init__(self, tokenizer: SubwordTokenizer):
+    def __init__(self, tokenizer: AnyTokenizer):
         self._split, self._token_bytes, self._tokenizer = tokenizer.split, tokenizer.token_bytes, tokenizer.load()
         self._capacity = _MAX_CACHED_PRETOKENS if tokenizer.is_separable else 0
         self._pretokens, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
@@ -100,17 +113,27 @@ class CachingEncoder:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
 
-def encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+def encode(tokenizer: Tokenizer | SentencePieceProcessor, texts: pa.Array) -> pa.ListArray:
     """The ids of each of `texts`."""
     kind = pa.list_(pa.uint32())
     parts = [pa.array([], kind)]
     for start in range(0, len(texts), _ENCODE_AT_ONCE):
         strings = texts.slice(start, _ENCODE_AT_ONCE).to_pylist()
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], kind))
+        if isinstance(tokenizer, Tokenizer):
+            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        else:
+            ids = tokenizer.encode(strings)
+        parts.append(pa.array(ids, kind))
     return pa.concat_arrays(parts)
 
 
+def count_pieces(tokenizer: Tokenizer | SentencePieceProcessor, texts: pa.Array) -> pa.Array:
+    """The number of pieces of each of `texts`."""
+    if isinstance(tokenizer, Tokenizer):
+        return pa.array(map(len, tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)), pa.int32())
+    return encode(tokenizer, texts).value_lengths()
+
+
 def split_pretokens(texts: pa.Array) -> Terms:
     """Cut where a run of white space begins with an ASCII one, and between an ASCII letter and punctuation."""
     data, offsets = bytes_of(texts)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.execution import store
-from smeltery.llm.subwords import SubwordTokenizer
+from smeltery.llm.subwords import AnyTokenizer, count_pieces, open_tokenizer
 from smeltery.llm.terms import map_chunks
 from smeltery.llm.vocabulary import ROW_KEY, count_terms, keyed_texts, sum_term_values
 from smeltery.operators.joins import join_null_safe
@@ -21,7 +21,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     A null or empty text has no bytes and no tokens. Repeated rows and null ids each keep their own row.
     """
-    tokenizer = SubwordTokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = open_tokenizer(docs.sparkSession, tokenizer_path)
     vocabulary = store(_with_pieces(count_terms(docs, tokenizer.split), tokenizer))
     totals = sum_term_values(docs, tokenizer.split, vocabulary, ["pieces"])
     sizes = keyed_texts(docs).select(*ROW_KEY, F.octet_length("text").cast("long").alias("n_bytes"))
@@ -29,11 +29,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", F.col("pieces").cast("long").alias("n_tokens"))
 
 
-def _with_pieces(vocabulary: DataFrame, tokenizer: SubwordTokenizer) -> DataFrame:
+def _with_pieces(vocabulary: DataFrame, tokenizer: AnyTokenizer) -> DataFrame:
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer.load().encode_batch_fast
+        loaded = tokenizer.load()
         for chunk in chunks:
-            encodings = encode(chunk["term"].to_pylist(), add_special_tokens=False)
-            yield chunk.append_column("pieces", pa.array(map(len, encodings), pa.int32()))
+            yield chunk.append_column("pieces", count_pieces(loaded, chunk["term"]))
 
     return map_chunks(vocabulary, count, "term string, occurrences long, pieces int", column="term")
