@@ -36,9 +36,14 @@ class Record:
         return block.partition(_BLANK_LINE)[2] if is_http else block
 
 
+def locate(path: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for a path as Spark spells it, and the place in that file system."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+
+
 def open_archive(path: str) -> BinaryIO:
     """A seekable stream of the file that Spark lists as `path`, on any file system that PyArrow knows."""
-    system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+    system, location = locate(path)
     return io.BufferedReader(system.open_input_file(location), _READ_BYTES)
 
 

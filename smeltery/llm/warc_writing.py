@@ -1,13 +1,22 @@
 """Writing web pages as WARC 1.1 archives, in which a repeated payload is stored once."""
 
+import gzip
+from collections.abc import Iterator
 from datetime import datetime, timezone
+from functools import partial
+from itertools import chain
 from string import ascii_uppercase, digits
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.documents import text_of
+from smeltery.llm.terms import map_chunks
+from smeltery.llm.warc_records import locate
 from smeltery.operators.joins import Lookup
+from smeltery.storage import Storage
 
 # The extension field that carries a record's `page_id`.
 PAGE_ID_FIELD = "Page-ID"
@@ -15,18 +24,30 @@ PAGE_ID_FIELD = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 _BLANK_LINE = "\r\n\r\n"
+_GZIP_LEVEL = 6
 
 
-def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None) -> None:
-    """Write one record per row of `page_id`, `url` and `html` into the new `folder`, one archive per task.
+def write_warc(
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    captured_at: datetime | None = None,
+    compress: bool = True,
+) -> int:
+    """Write one record per row of `page_id`, `url` and `html` into the new `folder`, and return how many.
 
     Of the pages with equal payloads of at least `min_revisit_bytes`, that with the largest id is a response, and the
-    others are revisits that refer to it. Only digests are grouped to find them. Spark commits the files, so a
-    retried task leaves no partial archive.
+    others are revisits that refer to it. Only digests are grouped to find them.
+
+    Each task with rows writes one archive: `part-N.warc.gz` with a gzip member per record, or `part-N.warc` without
+    `compress`. An archive appears only when it is whole, and `_SUCCESS` when all are.
 
     Null html is an empty payload, and a null url is `about:blank`. Spaces, tabs and line breaks in a url are
     escaped. Repeated rows give repeated records. A page with a null id is always a response.
     """
+    storage = Storage(pages.sparkSession)
+    if storage.exists(folder):
+        raise FileExistsError(folder)
     content = ["sha1", "checksum"]
     payloads = pages.select(F.col("page_id").cast("long"), "url", text_of("html").alias("payload")).withColumns(
         {"sha1": F.sha1("payload"), "checksum": F.xxhash64("payload")}
@@ -35,7 +56,13 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
     repeated = groups.agg(F.max("page_id").alias("original"), F.min("page_id").alias("least")).where("least < original")
     marked = Lookup(repeated.drop("least"), content).attach(payloads, "left")
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    marked.select(_record(date)).write.text(folder, compression="none", lineSep=_BLANK_LINE)
+    records = marked.select(_record(date).cast("binary").alias("record"))
+
+    storage.make_folder(folder)
+    write = partial(_write_archive, storage.qualified(folder), compress)
+    written = map_chunks(records, write, "records long", column="record").agg(F.sum("records")).first()[0]
+    storage.publish_text(f"{folder}/_SUCCESS", "")
+    return written or 0
 
 
 def base32(sha1: Column) -> Column:
@@ -44,8 +71,28 @@ def base32(sha1: Column) -> Column:
     return F.translate(F.concat(*groups), digits + ascii_uppercase[:22], ascii_uppercase + "234567")
 
 
+def _write_archive(folder: str, compress: bool, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a partition's records, and give their number.
+
+    Each attempt fills a hidden draft of its own and then gives it the partition's name. A task that is lost or runs
+    twice therefore leaves neither a partial archive nor a second one.
+    """
+    if (first := next(chunks, None)) is None:
+        return
+    task, (system, location) = TaskContext.get(), locate(folder)
+    name = f"part-{task.partitionId():05d}.warc{'.gz' if compress else ''}"
+    draft, count = f"{location}/.{name}.{task.taskAttemptId()}.draft", 0
+    encode = partial(gzip.compress, compresslevel=_GZIP_LEVEL, mtime=0) if compress else bytes
+    with system.open_output_stream(draft, compression=None) as stream:
+        for chunk in chain([first], chunks):
+            stream.write(b"".join(map(encode, chunk["record"].to_pylist())))
+            count += len(chunk)
+    system.move(draft, f"{location}/{name}")
+    yield pa.record_batch({"records": [count]})
+
+
 def _record(date: str) -> Column:
-    """A whole record, but for the blank line that ends it."""
+    """A whole record, with the blank line that ends it."""
     is_revisit = F.col("page_id") < F.col("original")
     http_head = F.concat(F.lit(_HTTP_HEAD), F.octet_length("payload").cast("string"), F.lit(_BLANK_LINE))
     body = F.when(is_revisit, "").otherwise(F.col("payload"))
@@ -62,7 +109,8 @@ def _record(date: str) -> Column:
         "Content-Length": F.octet_length(http_head) + F.octet_length(body),
     }
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
-    return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(_BLANK_LINE), http_head, body)
+    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines)
+    return F.concat(head, F.lit(_BLANK_LINE), http_head, body, F.lit(_BLANK_LINE))
 
 
 def _record_id(page_id: Column, date: str) -> Column:

@@ -3,13 +3,16 @@ import gzip
 import hashlib
 import io
 import tracemalloc
+from datetime import datetime, timezone
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from smeltery.llm import queries, queries_sql
+from smeltery.llm import queries, queries_sql, warc_writing
+from smeltery.llm.terms import map_chunks
 from smeltery.llm.warc_reading import read_warc
 from smeltery.llm.warc_records import MAGIC, record_at, successors_of
 from smeltery.llm.warc_writing import write_warc
@@ -58,14 +61,48 @@ def test_the_query_equals_its_sql(spark, data_root):
     assert_rows(queries.warc_round_trip(spark, folder), cross_check(queries_sql.WARC_ROUND_TRIP, folder))
 
 
-def test_payloads_come_back_exactly_through_small_splits(spark, tmp_path):
+@pytest.mark.parametrize("compress", [False, True], ids=["plain", "gzip"])
+def test_payloads_come_back_exactly_through_small_splits(spark, tmp_path, compress):
     folder = str(tmp_path / "crawl [1] 100%")
-    write_warc(frame(spark, PAGES, ODD_PAGES).repartition(2), folder, min_revisit_bytes=10**9)
+    write_warc(frame(spark, PAGES, ODD_PAGES).repartition(2), folder, min_revisit_bytes=10**9, compress=compress)
     records = read_warc(spark, folder, split_bytes=500)
     contents = records.selectExpr("bigint(fields['page-id'])", "record_type", "payload")
     assert_rows(contents, [(page_id, "response", (html or "").encode()) for page_id, _, html in ODD_PAGES])
 
 
+def test_any_gzip_reader_gets_the_plain_archive(spark, tmp_path):
+    pages, moment = frame(spark, PAGES, ODD_PAGES).coalesce(1), datetime(2026, 1, 2, tzinfo=timezone.utc)
+    assert write_warc(pages, str(tmp_path / "zipped"), captured_at=moment) == len(ODD_PAGES)
+    write_warc(pages, str(tmp_path / "plain"), captured_at=moment, compress=False)
+    assert sorted(file.name for file in tmp_path.glob("zipped/[!.]*")) == ["_SUCCESS", "part-00000.warc.gz"]
+    unzipped = gzip.decompress((tmp_path / "zipped/part-00000.warc.gz").read_bytes())
+    assert unzipped == (tmp_path / "plain/part-00000.warc").read_bytes()
+
+
+def test_an_existing_folder_is_not_written_to(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_warc(frame(spark, PAGES, ODD_PAGES), str(tmp_path))
+
+
+@pytest.mark.parametrize("is_finished", [False, True], ids=["while writing", "after writing"])
+def test_a_lost_writer_neither_loses_nor_repeats_records(spark, tmp_path, monkeypatch, is_finished):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    def map_shakily(rows, write, schema, column):
+        def write_shakily(chunks):
+            return die_once(write(chunks)) if is_finished else write(die_once(chunks))
+
+        return map_chunks(rows, write_shakily, schema, column)
+
+    monkeypatch.setattr(warc_writing, "map_chunks", map_shakily)
+    folder = str(tmp_path / "crawl")
+    assert write_warc(frame(spark, PAGES, ODD_PAGES).repartition(2), folder) == len(ODD_PAGES)
+    assert_rows(read_warc(spark, folder).selectExpr("bigint(fields['page-id'])"), [page[:1] for page in ODD_PAGES])
+
+
 @pytest.mark.parametrize("split_bytes", [16, 10**6])
 def test_only_records_on_the_chain_are_read(spark, tmp_path, split_bytes):
     # The last decoy ends exactly where the true record around it does, so it joins the true chain.
