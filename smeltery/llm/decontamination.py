@@ -3,23 +3,29 @@
 A spaced seed is the hash of the tokens under the 1s of a mask; tokens under a 0 may differ. Seeds of the corpus are
 joined to those of the benchmark, and the texts around each hit are then compared token by token.
 
+Items that share a template share seeds, which would pair them all with every document that uses the phrase. Such a
+crowded seed is joined only together with one more token from around it, chosen so that no overlap is lost.
+
 Tokens are runs of letters and digits in lower case, so case, punctuation and layout hide nothing.
 """
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.execution import settle
+from smeltery.execution import settle, store
 from smeltery.functions.columns import let
 from smeltery.llm.documents import filter_by_ids, id_and_text, text_of
 from smeltery.operators.joins import Lookup
 
 # The most rows of the broadcast sieve, each a 64-bit word of a Bloom filter, whatever the size of the benchmark.
 SIEVE_WORDS = 2**20
+# A seed that the benchmark holds this often is crowded. That decides how overlaps are found, never which.
+CROWDED_USES = 8
 
 
 def _compared(mask: str) -> list[int]:
@@ -53,6 +59,15 @@ class OverlapRule:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"The masks miss an overlap with other tokens at {replaced}")
 
+    @property
+    def lead(self) -> int:
+        """The most tokens by which a window begins before a seed in it."""
+        return self.window - min(map(len, self.masks))
+
+    def needed(self, item_tokens: str) -> Column:
+        """The equal tokens that an overlap with this item takes."""
+        return F.least(F.lit(self.min_matches), F.size(item_tokens))
+
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """One row per alignment in which a document overlaps an item of `benchmark`, a table of `item_id` and `text`.
@@ -64,12 +79,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     tokens = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("tokens")
     items = benchmark.select("item_id", text_of().alias("text")).groupBy(tokens).agg(F.min("item_id").alias("item_id"))
     items = settle(items.where(F.size("tokens") >= rule.min_item_tokens).withColumn("item", F.xxhash64("tokens")))
-    item_seeds = _seeds(items, "item", rule).withColumnRenamed("position", "item_position")
 
-    doc_seeds = _sieved(_seeds(id_and_text(docs).select("doc_id", tokens), "doc_id", rule), item_seeds)
     shift = F.col("position") - F.col("item_position")
     alignments = settle(
-        doc_seeds.join(item_seeds, "seed")
+        _hits(id_and_text(docs).where(F.isnotnull("doc_id")).select("doc_id", tokens), items, rule)
         .groupBy("doc_id", "item", shift.alias("shift"))
         .agg(F.min("position").alias("first_hit"), F.max("position").alias("last_hit"))
     )
@@ -101,14 +114,51 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return filter_by_ids(docs, benchmark_overlaps(docs, benchmark, rule), "anti")
 
 
-def _seeds(rows: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
-    """`key`, `position` and `seed` for every mask at every position of `tokens` where it fits."""
-    offsets = sorted({at for mask in rule.masks for at in _compared(mask)})
-    windows = F.arrays_zip(*(F.slice("tokens", at + 1, F.size("tokens")).alias(f"at{at}") for at in offsets))
-    under_masks = [[F.col("window")[f"at{at}"] for at in _compared(mask)] for mask in rule.masks]
+def _hits(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """`doc_id`, `position`, `item` and `item_position` of equal seeds, at least one in every overlapping window."""
+    doc_seeds, item_seeds = _seeds(docs, rule), _seeds(items, rule)
+    crowded = settle(item_seeds.groupBy("seed").count().where(F.col("count") >= CROWDED_USES))
+    probes, entries = [doc_seeds], item_seeds.select("seed", "item", "position")
+    if not crowded.isEmpty():
+        probes.append(_lengthened(_sieved(doc_seeds, crowded), rule))
+        longer = _rarest(_lengthened(_sieved(item_seeds, crowded), rule), rule)
+        entries = entries.join(crowded, "seed", "anti").unionByName(longer)
+    index = Lookup(entries.withColumnRenamed("position", "item_position"), ["seed"])
+    promising = (_sieved(seeds.select("doc_id", "position", "seed"), index.facts) for seeds in probes)
+    return index.attach(store(reduce(DataFrame.union, promising)))
+
+
+def _seeds(rows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """`rows` with `position` and `seed`, for every mask at every position of `tokens` where it fits.
+
+    The seeds of a text share its array of `tokens`. Drop that before they are shuffled or stored, or each gets a copy.
+    """
+    under_masks = [[F.get("tokens", F.col("position") + at) for at in _compared(mask)] for mask in rule.masks]
     seeds = (F.when(under[-1].isNotNull(), F.xxhash64(F.lit(mask), *under)) for mask, under in enumerate(under_masks))
-    placed = rows.select(key, F.posexplode(windows).alias("position", "window"))
-    return placed.select(key, "position", F.explode(F.array(*seeds)).alias("seed")).where(F.isnotnull("seed"))
+    placed = rows.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("tokens"))))
+    return placed.withColumn("seed", F.explode(F.array(*seeds))).where(F.isnotnull("seed"))
+
+
+def _lengthened(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """For every token that can share a window with a seed: its `offset`, the `seed` of both, and the old as `stem`."""
+    around = seeds.withColumn("offset", F.explode(F.sequence(F.lit(-rule.lead), F.lit(rule.window - 1))))
+    token = F.get("tokens", F.col("position") + F.col("offset"))
+    longer = {"stem": F.col("seed"), "seed": F.xxhash64("seed", "offset", token)}
+    return around.where(token.isNotNull()).withColumns(longer)
+
+
+def _rarest(lengthened: DataFrame, rule: OverlapRule) -> DataFrame:
+    """`seed`, `item` and `position` of those `lengthened` seeds of the items that suffice to find every overlap.
+
+    If a window needs n equal tokens, one of them is not among the n - 1 that most items share there.
+    """
+    offset = F.col("offset")
+    firsts = F.sequence(F.greatest(offset - rule.window + 1, F.lit(-rule.lead)), F.least(offset, F.lit(0)))
+    seeds = lengthened.select("seed", "item", "position", "stem", "offset", rule.needed("tokens").alias("needed"))
+    placed = seeds.join(seeds.groupBy("seed").count(), "seed").withColumn("first", F.explode(firsts))
+    commonest_first = Window.partitionBy("item", "position", "stem", "first").orderBy(F.desc("count"), "offset")
+    ranked = placed.withColumn("rank", F.row_number().over(commonest_first))
+    return ranked.where("rank >= needed").select("seed", "item", "position").distinct()
 
 
 def _sieved(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -122,7 +172,7 @@ def _sieved(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _verified(rule: OverlapRule) -> Column:
     """An array with the overlap of the document's tokens `around` the hits and the item's `tokens`, if there is one."""
-    start, needed = F.col("start"), F.least(F.lit(rule.min_matches), F.size("tokens"))
+    start, needed = F.col("start"), rule.needed("tokens")
 
     def position_if_equal(token: Column, at: Column) -> Column:
         return F.when(token == F.get("tokens", start + at - F.col("shift")), start + at)

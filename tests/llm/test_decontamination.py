@@ -4,7 +4,8 @@ from itertools import combinations
 
 import pytest
 
-from smeltery.llm import queries
+from smeltery.execution import settle
+from smeltery.llm import decontamination, queries
 from smeltery.llm.decontamination import OverlapRule, benchmark_overlaps, drop_contaminated, flag_contaminated
 from tests.llm.corpora import ODD_ROWS, assert_native, documents, prose
 from tests.support import assert_rows, frame, tuples
@@ -16,6 +17,11 @@ def benchmark(spark, rows):
     return frame(spark, "item_id long, text string", rows)
 
 
+@pytest.fixture(params=[decontamination.CROWDED_USES, 2, 1], ids=["as set", "some crowded", "all crowded"])
+def crowding(request, monkeypatch):
+    monkeypatch.setattr(decontamination, "CROWDED_USES", request.param)
+
+
 def overlaps_by_sliding(docs, items):
     """Lay every item beside every document at every offset."""
     for doc_id, text in docs:
@@ -30,7 +36,7 @@ def overlaps_by_sliding(docs, items):
                     yield doc_id, item_id, equal[dense[0]], equal[last] + 1, last - dense[0] + 1
 
 
-def test_every_choice_of_three_substitutions_is_found_and_four_are_too_many(spark):
+def test_every_choice_of_three_substitutions_is_found_and_four_are_too_many(spark, crowding):
     choices = [*combinations(range(16), 3), (0, 5, 10, 15), (1, 2, 3, 4)]
     texts = (" ".join("other" if at in choice else token for at, token in enumerate(ITEM)) for choice in choices)
     docs = documents(spark, [(number, f"before {text} after") for number, text in enumerate(texts)])
@@ -38,7 +44,7 @@ def test_every_choice_of_three_substitutions_is_found_and_four_are_too_many(spar
     assert_rows(found.select("doc_id", "item_id", "n_matched"), [(number, 7, 13) for number in range(len(choices) - 2)])
 
 
-def test_overlaps_equal_those_of_sliding_comparison(spark, spread_out):
+def test_overlaps_equal_those_of_sliding_comparison(spark, spread_out, crowding):
     chance = random.Random(1)
     items = [(size, " ".join(chance.choices("abcde", k=size))) for size in (7, 8, 12, 13, 14, 30, 60)]
 
@@ -52,7 +58,23 @@ def test_overlaps_equal_those_of_sliding_comparison(spark, spread_out):
     assert_rows(benchmark_overlaps(documents(spark, docs), benchmark(spark, items)), expected)
 
 
-def test_odd_rows(spark):
+def test_a_shared_template_does_not_pair_all_items_with_all_documents(spark, monkeypatch):
+    def templated(name, replaced=()):
+        own = [f"{'other' if at in replaced else name}x{at}" for at in range(6)]
+        return " ".join([*ITEM[:10], *own])
+
+    # The three tokens after the template are replaced, so only seeds of the template lie in these overlaps.
+    leaks = [(100 + number, templated(f"item{number}", replaced=(0, 1, 2))) for number in range(5)]
+    docs = [*((number, templated(f"doc{number}")) for number in range(50)), *leaks]
+    items = [(number, templated(f"item{number}")) for number in range(40)]
+    settled = []
+    monkeypatch.setattr(decontamination, "settle", lambda rows: settled.append(settle(rows)) or settled[-1])
+    found = benchmark_overlaps(documents(spark, docs), benchmark(spark, items))
+    assert_rows(found, [(100 + number, number, 0, 16, 13) for number in range(5)])
+    assert [rows.count() for rows in settled if "shift" in rows.columns] == [len(leaks)]
+
+
+def test_odd_rows(spark, crowding):
     disguised = "!!\n".join(ITEM).upper()
     docs = documents(spark, [*ODD_ROWS, (20, disguised), (20, disguised), (21, prose(1, 20_000) + " " + disguised)])
     too_short = [(1, None), (2, ""), (3, "one")]
