@@ -37,7 +37,8 @@ _PROBE = "It's one of the best, isn't it?! In the U.S.A.  \n\n\tof course: Çà
 # A pre-token that stays one between any two others like it.
 _SPACED_WORD = r"^[ \n][\pL\pM\pN\pP\pS]+$"
 _ENCODE_AT_ONCE, _JOINED_WORDS = 32, 32
-_MAX_CACHED_PRETOKENS = 2**20
+# In scripts without spaces a pre-token is a whole paragraph, which will hardly come again.
+_MAX_CACHED_PRETOKENS, _LONGEST_CACHED_BYTES = 2**20, 32
 
 
 class SubwordTokenizer:
@@ -80,7 +81,7 @@ def open_tokenizer(spark: SparkSession, path: str) -> AnyTokenizer:
 
 
 class CachingEncoder:
-    """Turns the texts of one task into ids, and remembers the ids of a bounded number of pre-tokens."""
+    """Turns the texts of one task into ids, and remembers the ids of a bounded number of short pre-tokens."""
 
     def __init__(self, tokenizer: AnyTokenizer):
         self._split, self._token_bytes, self._tokenizer = tokenizer.split, tokenizer.token_bytes, tokenizer.load()
@@ -98,7 +99,8 @@ class CachingEncoder:
         slots[np.concatenate([new[can_join], new[~can_join]])] = len(self._ids) + np.arange(len(new))
         pretokens = pa.concat_arrays([self._pretokens, words, others])
         ids = pa.concat_arrays([self._ids, self._encode_joined(words), encode(self._tokenizer, others)])
-        self._pretokens, self._ids = pretokens[: self._capacity], ids[: self._capacity]
+        is_short = pc.less_equal(pc.binary_length(pretokens), _LONGEST_CACHED_BYTES)
+        self._pretokens, self._ids = (values.filter(is_short)[: self._capacity] for values in (pretokens, ids))
         found = ids.take(slots[terms.codes])
         return found.flatten().to_numpy(), bounds_of(found.value_lengths().to_numpy())[terms.bounds]
 

@@ -3,11 +3,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from smeltery.llm import queries
 from smeltery.llm.packing import UNITS, Schedule, assemble_sequences, pack_documents
+from smeltery.llm.subwords import CachingEncoder, open_tokenizer
 from tests.llm.corpora import ODD_ROWS, documents, prose, tokenizer_file
 from tests.support import assert_rows, tuples
 
@@ -84,6 +86,20 @@ def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark,
     assert [np.frombuffer(ids, "<u4").tolist() for *_, ids in sequences] == [[257] * 8, last]
 
 
+def test_text_without_spaces_is_encoded_but_not_remembered(spark, path):
+    chance = random.Random(0)
+    texts = ["".join(chr(0x4E00 + chance.randrange(3_000)) for _ in range(500)) + " the end" for _ in range(200)]
+    expected = [encoding.ids for encoding in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    encoder, before = CachingEncoder(open_tokenizer(spark, path)), pa.total_allocated_bytes()
+
+    def encoded():
+        ids, bounds = encoder(pa.array(texts))
+        return [part.tolist() for part in np.split(ids, bounds[1:-1])]
+
+    assert encoded() == encoded() == expected
+    assert pa.total_allocated_bytes() - before < 10_000
+
+
 def test_the_query_on_a_corpus(spark, data_root, path):
     docs = queries.read_table(spark, data_root / "sf0.001", "documents")
     pieces = queries.pack_for_training(docs)
