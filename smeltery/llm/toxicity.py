@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.execution import settle_and_measure
+from smeltery.execution import settle, settle_and_measure
 from smeltery.llm.arrays import MULTIPLIERS, bytes_of, find, owners_of, sigmoid
 from smeltery.llm.descent import descend
-from smeltery.llm.documents import text_of, training_sample
+from smeltery.llm.documents import id_and_text, text_of, training_sample
 from smeltery.llm.terms import Terms, map_chunks, per_text, split_words
 
 # A stem is a word's beginning of so many bytes. The end of the word counts as one more byte.
@@ -60,19 +60,21 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose `toxic` in `labels` is 1, and from all documents as unlabelled text.
 
-    Of either kind a sample of at most `max_documents` and `max_bytes` is taken, in which equal texts count once.
+    Equal texts count once throughout. Of either kind a sample of at most `max_documents` and `max_bytes` is taken
+    from the distinct texts, and `prior` is the toxic share of the distinct texts, not of the rows.
     No document is ever presented as clean. The labels 0 serve only to estimate the `prior`, if none is given.
 
-    Null labels are ignored, and a document with both labels is toxic. Without a toxic example nothing is toxic.
+    Null labels and labels without a document are ignored, and a text with both labels is toxic. Without a toxic
+    example nothing is toxic.
     """
-    verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
+    texts = _distinct_texts(docs, labels)
     if prior is None:
-        prior = verdicts.agg((F.count_if("is_toxic") + 1) / (F.count("*") + 2)).first()[0]
+        prior = texts.agg((F.count_if("is_toxic") + 1) / (F.count("is_toxic") + 2)).first()[0]
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
     confirmed, unlabelled = (
         training_sample(docs, candidates.select("doc_id"), max_documents, F.octet_length("text"), max_bytes)
-        for candidates in (verdicts.where("is_toxic"), docs)
+        for candidates in (texts.where("is_toxic"), texts)
     )
     sample = confirmed.select("text", F.lit(True).alias("is_confirmed")).union(unlabelled.select("text", F.lit(False)))
     stems = _telling_stems(sample, prior)
@@ -114,6 +116,14 @@ class _Examples:
     is_confirmed: np.ndarray
 
 
+def _distinct_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per distinct text its least `doc_id`, and `is_toxic`, which is null if no copy has a label. Only hashes move."""
+    verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
+    digests = id_and_text(docs).where(F.isnotnull("doc_id")).select("doc_id", F.xxhash64("text").alias("digest"))
+    copies = digests.join(verdicts.hint("merge"), "doc_id", "left").groupBy("digest")
+    return settle(copies.agg(F.min("doc_id").alias("doc_id"), F.max("is_toxic").alias("is_toxic")).drop("digest"))
+
+
 def _minimise_risk(examples: _Examples, stems: np.ndarray, prior: float) -> ToxicityModel:
     penalty = _WEIGHT_COST * prior / max(examples.is_confirmed.sum(), 1)
 

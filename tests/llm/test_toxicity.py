@@ -57,6 +57,23 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, data_root, tmp
     assert_rows(query(spark, tmp_path), query(spark, data_root / "sf0.001"))
 
 
+@pytest.mark.parametrize("label", [0, 1], ids=["clean", "toxic"])
+@pytest.mark.parametrize("copies_per_row", [0.5, 9], ids=["a third", "nine tenths"])
+def test_copies_of_one_text_cost_neither_recall_nor_precision(spark, data_root, label, copies_per_row):
+    docs, labels = (queries.read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels"))
+    judged = docs.join(labels, "doc_id")
+    text = judged.where(~is_held_out(5) & (F.col("toxic") == label)).orderBy("doc_id").first()["text"]
+    ids = spark.range(10**9, 10**9 + int(docs.count() * copies_per_row)).toDF("doc_id")
+    labelled = ids.where(F.pmod(F.hash("doc_id"), F.lit(docs.count())) < labels.count())
+    model = fit_toxicity_model(
+        docs.select("doc_id", "text").union(ids.withColumn("text", F.lit(text))),
+        labels.select("doc_id", "toxic").union(labelled.withColumn("toxic", F.lit(label))).where(~is_held_out(5)),
+    )
+    toxic, predicted = np.array(tuples(judged.where(is_held_out(5)).select("toxic", model.toxicity() >= 0.5))).T
+    recall, precision = predicted[toxic == 1].mean(), toxic[predicted == 1].sum() / max(predicted.sum(), 1)
+    assert min(recall, precision) > 0.9
+
+
 def test_held_out_precision_and_recall(spark, data_root):
     folder = data_root / "sf0.1"
     scored = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
