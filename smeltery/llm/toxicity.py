@@ -24,7 +24,6 @@ from smeltery.llm.terms import Terms, map_chunks, per_text, split_words
 
 # A stem is a word's beginning of so many bytes. The end of the word counts as one more byte.
 STEM_BYTES = range(4, 13)
-MAX_STEMS = 2_000
 # A stem's frequency is taken per hundred words, with this many words added so that short texts do not jump.
 _ADDED_WORDS = 50
 _MIN_SUPPORT = 3
@@ -141,16 +140,16 @@ def _minimise_risk(examples: _Examples, stems: np.ndarray, prior: float) -> Toxi
 
 
 def _telling_stems(sample: DataFrame, prior: float) -> np.ndarray:
-    """The stems with the strongest evidence of being used mostly in toxic text."""
+    """All stems that are used mostly in toxic text. The size of the confirmed sample bounds their number."""
     confirmed, unlabelled = F.col("confirmed"), F.col("unlabelled")
     sums = [F.sum(name).alias(name) for name in ("confirmed", "unlabelled")]
     counts = map_chunks(sample, _count_stems, "stem long, confirmed long, unlabelled long").groupBy("stem").agg(*sums)
     counts, totals = settle_and_measure(counts, F.try_divide(F.sum(confirmed), F.sum(unlabelled)))
-    expected = (unlabelled + 1) * (totals or 1.0)
-    mostly_toxic = (confirmed >= _MIN_SUPPORT) & (prior * confirmed >= (1 + prior) / 2 * (expected - (totals or 1.0)))
-    evidence = confirmed * F.log(confirmed / expected)
-    best = counts.where(mostly_toxic).orderBy(evidence.desc(), "stem").head(MAX_STEMS)
-    return np.sort(np.array([row["stem"] for row in best], np.int64))
+    texts = sample.agg(F.try_divide(F.count_if("is_confirmed"), F.count_if(~F.col("is_confirmed")))).first()[0]
+    # Where toxic texts are the much longer ones, the ratio of stems would reject even stems that only they use.
+    expected = unlabelled * min(totals or 1.0, texts or 1.0)
+    mostly_toxic = (confirmed >= _MIN_SUPPORT) & (prior * confirmed >= (1 + prior) / 2 * expected)
+    return np.sort(counts.where(mostly_toxic).select("stem").toArrow()["stem"].to_numpy())
 
 
 def _count_stems(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

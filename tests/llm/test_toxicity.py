@@ -1,3 +1,6 @@
+import random
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +45,18 @@ def test_a_few_confirmed_examples_find_the_unlabelled_toxic_texts(spark):
     assert {doc_id for doc_id, score in scores if score >= 0.5} == {*range(100, 500, 5), 1_000}
 
 
+def test_the_rarer_words_of_a_large_toxic_vocabulary_count(spark):
+    # 600 made-up insults of nine stems each. Every toxic text uses one group of six.
+    chance = random.Random(0)
+    groups = [" ".join("".join(chance.choices(ascii_lowercase, k=12)) for _ in range(6)) for _ in range(100)]
+    toxic = [(number, f"{prose(number, 40, 300)} {groups[number % 100]}") for number in range(450)]
+    docs = documents(spark, toxic + [(number, prose(number, 46, 300)) for number in range(450, 2_250)])
+    model = fit_toxicity_model(docs, frame(spark, LABELS, [(number, 1) for number, _ in toxic]), prior=0.2)
+    unseen = [(number, f"{prose(-number - 9_000, 40, 300)} {words}") for number, words in enumerate(groups + [""] * 50)]
+    found = documents(spark, unseen).where(model.toxicity() >= 0.5)
+    assert found.count() == 100 and found.where("doc_id >= 100").isEmpty()
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "none"])
 def test_without_a_toxic_example_nothing_is_toxic(spark, rows):
     model = fit_toxicity_model(documents(spark, rows), frame(spark, LABELS, []))
