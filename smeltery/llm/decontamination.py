@@ -1,7 +1,8 @@
 """Finding benchmark items in training text, also where some of their words were replaced. Built-in functions only.
 
 A spaced seed is the hash of the tokens under the 1s of a mask; tokens under a 0 may differ. Seeds of the corpus are
-joined to those of the benchmark, and the texts around each hit are then compared token by token.
+joined to those of the benchmark, and the texts around each hit are then compared token by token. An item too
+short for the masks also gets unspaced seeds, as long as its length allows.
 
 Items that share a template share seeds, which would pair them all with every document that uses the phrase. Such a
 crowded seed is joined only together with one more token from around it, chosen so that no overlap is lost.
@@ -10,9 +11,10 @@ Tokens are runs of letters and digits in lower case, so case, punctuation and la
 """
 
 import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
+from functools import cached_property, reduce
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,37 +38,58 @@ def _compared(mask: str) -> list[int]:
 class OverlapRule:
     """Two texts overlap where, laid side by side, `min_matches` of some `window` consecutive tokens are equal.
 
-    An item of fewer than `min_matches` tokens must match whole, and one of fewer than `min_item_tokens` cannot be
-    told from chance and matches nothing. The `masks` must leave no overlap without a hit, which is checked.
+    An item shorter than the window needs the same share of its tokens, rounded up. One of fewer than `exact_below`
+    tokens must stand in the text whole and unchanged. Items of fewer than `min_item_tokens`, by default single words,
+    are no passage and match nothing. The `masks` must hit every overlap in a full window, which is checked.
     """
 
     window: int = 16
     min_matches: int = 13
-    min_item_tokens: int = 8
+    min_item_tokens: int = 2
     masks: tuple[str, ...] = ("1110111", "111000001011")
+    exact_below: int = 8
 
     def __post_init__(self):
         if not self.masks or not all(re.fullmatch("1([01]*1)?", mask) for mask in self.masks):
             raise ValueError("A mask consists of 0 and 1, and begins and ends with 1")
-        if not min(map(len, self.masks)) <= self.min_item_tokens <= self.min_matches <= self.window:
-            raise ValueError("The shortest mask, min_item_tokens, min_matches and window must not decrease")
-        placements = [
-            {start + at for at in _compared(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.window - self.min_matches):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"The masks miss an overlap with other tokens at {replaced}")
+        if not 1 <= self.min_item_tokens <= self.min_matches <= self.window:
+            raise ValueError("min_item_tokens, min_matches and window must be positive and must not decrease")
+        for replaced in self._missed(self.window):
+            raise ValueError(f"The masks miss an overlap with other tokens at {replaced}")
+
+    @cached_property
+    def short_masks(self) -> dict[int, str]:
+        """By item length, where `masks` miss some overlaps: the longest unspaced mask that hits all of those."""
+
+        def longest_run(replaced: tuple[int, ...], length: int) -> int:
+            return max(after - before - 1 for before, after in pairwise((-1, *replaced, length)))
+
+        lengths = range(self.min_item_tokens, self.window)
+        runs = {length: [longest_run(replaced, length) for replaced in self._missed(length)] for length in lengths}
+        return {length: "1" * min(found) for length, found in runs.items() if found}
 
     @property
     def lead(self) -> int:
-        """The most tokens by which a window begins before a seed in it."""
-        return self.window - min(map(len, self.masks))
+        """The most tokens by which a window, or a short item, begins before a seed in it."""
+        in_short_items = (length - len(mask) for length, mask in self.short_masks.items())
+        return max([self.window - min(map(len, self.masks)), *in_short_items])
 
     def needed(self, item_tokens: str) -> Column:
         """The equal tokens that an overlap with this item takes."""
-        return F.least(F.lit(self.min_matches), F.size(item_tokens))
+        by_length = F.array(*(F.lit(self._needed(length)) for length in range(self.window + 1)))
+        return F.get(by_length, F.least(F.lit(self.window), F.size(item_tokens)))
+
+    def _needed(self, length: int) -> int:
+        return length if length < min(self.exact_below, self.window) else -(-length * self.min_matches // self.window)
+
+    def _missed(self, length: int) -> Iterator[tuple[int, ...]]:
+        """The places of the replaced tokens, for each overlap in `length` tokens that none of the `masks` hits."""
+        placements = [
+            {start + at for at in _compared(mask)} for mask in self.masks for start in range(length - len(mask) + 1)
+        ]
+        for replaced in combinations(range(length), length - self._needed(length)):
+            if not any(placement.isdisjoint(replaced) for placement in placements):
+                yield replaced
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -116,7 +139,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 def _hits(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     """`doc_id`, `position`, `item` and `item_position` of equal seeds, at least one in every overlapping window."""
-    doc_seeds, item_seeds = _seeds(docs, rule), _seeds(items, rule)
+    masks = _masks_for(items, rule)
+    doc_seeds, item_seeds = _seeds(docs, dict.fromkeys(masks, F.lit(True))), _seeds(items, masks)
     crowded = settle(item_seeds.groupBy("seed").count().where(F.col("count") >= CROWDED_USES))
     probes, entries = [doc_seeds], item_seeds.select("seed", "item", "position")
     if not crowded.isEmpty():
@@ -128,13 +152,25 @@ def _hits(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     return index.attach(store(reduce(DataFrame.union, promising)))
 
 
-def _seeds(rows: DataFrame, rule: OverlapRule) -> DataFrame:
-    """`rows` with `position` and `seed`, for every mask at every position of `tokens` where it fits.
+def _masks_for(items: DataFrame, rule: OverlapRule) -> dict[str, Column]:
+    """The masks that these `items` need, each with the condition for an item to need it."""
+    masks, size = dict.fromkeys(rule.masks, F.lit(True)), F.size("tokens")
+    for length in sorted(items.where(size.isin(list(rule.short_masks))).agg(F.collect_set(size)).first()[0]):
+        mask = rule.short_masks[length]
+        masks[mask] = masks.get(mask, F.lit(False)) | (size == length)
+    return masks
+
+
+def _seeds(rows: DataFrame, masks: Mapping[str, Column]) -> DataFrame:
+    """`rows` with `position` and `seed`, for every mask whose condition holds, wherever it fits into `tokens`.
 
     The seeds of a text share its array of `tokens`. Drop that before they are shuffled or stored, or each gets a copy.
     """
-    under_masks = [[F.get("tokens", F.col("position") + at) for at in _compared(mask)] for mask in rule.masks]
-    seeds = (F.when(under[-1].isNotNull(), F.xxhash64(F.lit(mask), *under)) for mask, under in enumerate(under_masks))
+    under_masks = [[F.get("tokens", F.col("position") + at) for at in _compared(mask)] for mask in masks]
+    seeds = (
+        F.when(applies & under[-1].isNotNull(), F.xxhash64(F.lit(mask), *under))
+        for mask, (under, applies) in enumerate(zip(under_masks, masks.values()))
+    )
     placed = rows.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("tokens"))))
     return placed.withColumn("seed", F.explode(F.array(*seeds))).where(F.isnotnull("seed"))
 

@@ -11,6 +11,8 @@ from tests.llm.corpora import ODD_ROWS, assert_native, documents, prose
 from tests.support import assert_rows, frame, tuples
 
 ITEM = [f"w{number}" for number in range(16)]
+# The equal tokens that an item of each length needs; all longer ones need 13.
+NEEDED = {2: 2, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 7, 9: 8, 10: 9, 11: 9, 12: 10, 13: 11, 14: 12, 15: 13}
 
 
 def benchmark(spark, rows):
@@ -27,11 +29,11 @@ def overlaps_by_sliding(docs, items):
     for doc_id, text in docs:
         for item_id, item in items:
             have, want = text.split(), item.split()
-            needed = min(13, len(want))
+            needed = NEEDED.get(len(want), 13)
             for shift in range(-len(want), len(have)):
                 equal = [at for at, token in enumerate(want, shift) if 0 <= at < len(have) and token == have[at]]
                 dense = [rank for rank in range(len(equal) - needed + 1) if equal[rank + needed - 1] - equal[rank] < 16]
-                if dense and len(want) >= 8:
+                if dense:
                     last = dense[-1] + needed - 1
                     yield doc_id, item_id, equal[dense[0]], equal[last] + 1, last - dense[0] + 1
 
@@ -44,6 +46,20 @@ def test_every_choice_of_three_substitutions_is_found_and_four_are_too_many(spar
     assert_rows(found.select("doc_id", "item_id", "n_matched"), [(number, 7, 13) for number in range(len(choices) - 2)])
 
 
+def test_short_items_are_found_with_as_many_substitutions_as_their_length_allows(spark, crowding):
+    items, docs, expected = [], [], []
+    for length, needed in NEEDED.items():
+        tokens = [f"item{length}x{at}" for at in range(length)]
+        items.append((length, " ".join(tokens)))
+        for choice in [*combinations(range(length), length - needed), range(length - needed + 1)]:
+            if len(choice) == length - needed:
+                expected.append((len(docs), length, needed))
+            text = " ".join("other" if at in choice else token for at, token in enumerate(tokens))
+            docs.append((len(docs), f"before {text} after"))
+    found = benchmark_overlaps(documents(spark, docs), benchmark(spark, items))
+    assert_rows(found.select("doc_id", "item_id", "n_matched"), expected)
+
+
 def test_overlaps_equal_those_of_sliding_comparison(spark, spread_out, crowding):
     chance = random.Random(1)
     items = [(size, " ".join(chance.choices("abcde", k=size))) for size in (7, 8, 12, 13, 14, 30, 60)]
