@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from smeltery.execution import shuffle_partitions, store
+from smeltery.execution import settle, shuffle_partitions, store
 from smeltery.llm.arrays import bounds_of, bytes_of, owners_of, places_of, to_binaries
 from smeltery.llm.documents import text_of
 from smeltery.llm.subwords import AnyTokenizer, CachingEncoder, open_tokenizer
 from smeltery.llm.terms import map_chunks
-from smeltery.operators.joins import Lookup
+from smeltery.operators.joins import Lookup, join_null_safe
 
 # Earnings are kept in whole units of this many to the token, so that every task computes the same.
 UNITS = 2**16
@@ -43,7 +43,8 @@ def pack_documents(
     `shares` gives named values of `source` their share of every window. The other sources divide the rest in
     proportion to their sizes, so by default each window mirrors the corpus. When a source runs dry, the others
     take over its share. Of the sources not named, the largest get a queue each, up to `max_queues` in all, and the
-    remainder have one together. Within a queue documents stand in a fixed pseudo-random order.
+    remainder have one together, in which they take turns by whole documents in proportion to their sizes. A source's
+    documents stand in a fixed pseudo-random order.
 
     Returns per piece: `doc_id`, `source`, `doc_tokens`, its `start` and `length` in the document, its `sequence_id`
     and `offset` there, and its `ids` as little-endian unsigned 32-bit numbers. Each token is in exactly one piece.
@@ -56,8 +57,8 @@ def pack_documents(
     tokenizer = open_tokenizer(docs.sparkSession, tokenizer_path)
     id_type = np.min_scalar_type(max(tokenizer.vocabulary_size - 1, end_id))
     tokenised = store(_tokenise(docs, tokenizer, end_id, id_type).withColumn("row", F.monotonically_increasing_id()))
-    queue, schedule = _plan(tokenised, window, shares, max_queues)
-    queued = Lookup(_queue_places(tokenised.withColumn("queue", queue)), ["row"]).attach(tokenised)
+    rows, schedule = _plan(tokenised, window, shares, max_queues)
+    queued = Lookup(_places(rows, "queue").select("row", "queue", "place"), ["row"]).attach(tokenised)
 
     def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
@@ -143,33 +144,51 @@ def _tokenise(docs: DataFrame, tokenizer: AnyTokenizer, end_id: int, id_type: np
     return map_chunks(drawn, encode, "doc_id long, source string, draw long, doc_tokens long, ids binary")
 
 
-def _plan(tokenised: DataFrame, window: int, shares: dict[str, float], max_queues: int) -> tuple[Column, Schedule]:
-    """The number of each document's queue, and the schedule. The last queue is the common one."""
+def _plan(tokenised: DataFrame, window: int, shares: dict[str, float], max_queues: int) -> tuple[DataFrame, Schedule]:
+    """Each `row` with its `queue` and its `draw` there, and the schedule. The last queue is the common one."""
     sources = tokenised.where(F.isnotnull("source")).groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     ranked = sources.orderBy(F.col("source").isin(list(shares)).desc(), F.desc("tokens"), "source")
-    sizes = dict(ranked.head(max(max_queues - 1, len(shares))))
+    own_queues = max(max_queues - 1, len(shares))
+    leading = ranked.head(own_queues + 1)
+    sizes = dict(leading[:own_queues])
     numbers = F.create_map(*(F.lit(entry) for number, source in enumerate(sizes) for entry in (source, number)))
     queue = F.coalesce(F.try_element_at(numbers.cast("map<string, int>"), F.col("source")), F.lit(len(sizes)))
+    rows = tokenised.select("row", "source", "draw", "doc_tokens", queue.alias("queue"))
+    if len(leading) > own_queues:
+        is_common = F.col("queue") == own_queues
+        rows = settle(rows.where(~is_common).unionByName(_interleaved(rows.where(is_common))))
     sizes[None] = (tokenised.agg(F.sum("doc_tokens")).first()[0] or 0) - sum(sizes.values())
     unnamed = sum(size for source, size in sizes.items() if source not in shares)
     # If the named sources claim everything, the others wait with a vanishing share until those have run dry.
     rest = max(1 - sum(shares.get(source, 0) for source in sizes), 1e-12) / max(unnamed, 1)
     weights = [shares.get(source, rest * size) for source, size in sizes.items()]
-    return queue, Schedule.of(list(sizes.values()), weights, window)
+    return rows, Schedule.of(list(sizes.values()), weights, window)
 
 
-def _queue_places(docs: DataFrame) -> DataFrame:
-    """Each `row` with its `queue` and the tokens before it there, added up in short stretches of the queue."""
+def _interleaved(docs: DataFrame) -> DataFrame:
+    """`docs` with a `draw` that rises with the share of their source's tokens before them.
+
+    In that order all sources advance at the same pace, each to within one of its documents.
+    """
+    # Each source is measured at its own point within a document, or those with few documents would all come at once.
+    phase = F.xxhash64("source") / 2.0**64 + 0.5
+    progress = (F.col("place") + phase * F.col("doc_tokens")) / F.col("total")
+    return _places(docs, "source").withColumn("draw", ((progress - 0.5) * 2.0**64).cast("long")).select(*docs.columns)
+
+
+def _places(docs: DataFrame, key: str) -> DataFrame:
+    """`docs` with the `total` tokens of their `key` and, as `place`, those drawn before them, added up in stretches."""
     bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
-    rows = docs.select("row", "queue", "draw", "doc_tokens", F.shiftright("draw", 64 - bits).alias("stretch"))
+    rows = docs.withColumn("stretch", F.shiftright("draw", 64 - bits))
 
     def before(order: WindowSpec) -> Column:
         return F.sum("doc_tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
 
-    totals = rows.groupBy("queue", "stretch").agg(F.sum("doc_tokens").alias("doc_tokens"))
-    bases = totals.select("queue", "stretch", before(Window.partitionBy("queue").orderBy("stretch")).alias("base"))
-    place = F.col("base") + before(Window.partitionBy("queue", "stretch").orderBy("draw", "row"))
-    return rows.join(bases, ["queue", "stretch"]).select("row", "queue", place.alias("place"))
+    whole = Window.partitionBy(key)
+    sums = {"base": before(whole.orderBy("stretch")), "total": F.sum("doc_tokens").over(whole)}
+    bases = rows.groupBy(key, "stretch").agg(F.sum("doc_tokens").alias("doc_tokens")).withColumns(sums)
+    place = F.col("base") + before(Window.partitionBy(key, "stretch").orderBy("draw", "row"))
+    return join_null_safe(rows, bases.drop("doc_tokens"), [key, "stretch"]).withColumn("place", place)
 
 
 def _pieces(docs: pa.RecordBatch, queue: int, schedule: Schedule, window: int, id_type: np.dtype) -> pa.RecordBatch:

@@ -73,6 +73,20 @@ def test_every_window_has_the_target_mixture_whatever_the_partitioning(spark, pa
     assert runs_dry > 30 and mixtures[runs_dry + 2] == pytest.approx({"b": 60, "c": 20, "d": 20}, abs=2)
 
 
+def test_sources_in_the_common_queue_keep_their_proportions(spark, path, spread_out):
+    # Documents of five tokens, in the mixture that one window of 100 should have.
+    cycle = [*"aaaaaaaabbbbcccdde", None, None]
+    rows = [(number, " a" * 4, cycle[number % 20]) for number in range(2_000)]
+    pieces, again = (pack_documents(documents(spark, rows, n), path, 1, 100, max_queues=2) for n in (1, 5))
+    assert_rows(pieces, again)
+    found, served = pieces.collect(), {source: np.zeros(100) for source in cycle}
+    assert_packed(found, rows, path, 100)
+    for piece in found:
+        served[piece.source][piece.sequence_id] += piece.length
+    deficit = max(abs(np.cumsum(tokens - 5 * cycle.count(source))).max() for source, tokens in served.items())
+    assert deficit <= 5
+
+
 def test_odd_rows_and_more_sources_than_queues(spark, path):
     rows = ODD_ROWS + [(100 + number, prose(number, 20), f"source {number}") for number in range(20)]
     assert_packed(pack_documents(documents(spark, rows), path, 1, 64, max_queues=4).collect(), rows, path, 64)
