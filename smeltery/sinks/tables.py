@@ -69,6 +69,7 @@ class Write:
     required: Sequence[str] = ()
     tombstone: str | None = None
     open_flag: str | None = None
+    unique_by: Sequence[str] = ()
 
     @property
     def schema(self) -> StructType:
@@ -188,15 +189,19 @@ class Table:
         *,
         operation: str = "overwrite",
         partition_by: Sequence[str] = (),
+        unique_by: Sequence[str] = (),
     ) -> Write:
-        """Replace the rows, the schema and the partitioning. `operation` is what the history calls the write."""
-        return self._write(_emptied(self.latest(), partition_by), rows, operation, origin, tally)
+        """Replace the rows, the schema and the partitioning. `operation` is what the history calls the write.
+
+        `unique_by` promises that no two rows agree in these columns. It is logged for this version alone.
+        """
+        return self._write(_emptied(self.latest(), partition_by, unique_by), rows, operation, origin, tally)
 
     def append(
         self, rows: DataFrame, origin: Origin = Origin(), tally: Tally = Tally(), *, operation: str = "append"
     ) -> Write:
         """Add rows. New columns widen the table; older files are not rewritten."""
-        return self._write(self.latest(), rows, operation, origin, tally)
+        return self._write(replace(self.latest(), unique_by=()), rows, operation, origin, tally)
 
     def discard_earlier_versions(self) -> list[str]:
         """Delete what this object wrote and the table no longer consists of. Returns such folders of other runs."""
@@ -259,6 +264,6 @@ def following(source: Table) -> Origin:
     return Origin(tables=[source.name], stream=source.folder, batch=source.latest().version)
 
 
-def _emptied(write: Write, partition_by: Sequence[str]) -> Write:
+def _emptied(write: Write, partition_by: Sequence[str], unique_by: Sequence[str] = ()) -> Write:
     blank = {"schema_json": StructType().json(), "row_count": 0, "open_rows": 0}
-    return replace(write, since=write.version + 1, partition_by=partition_by, **blank)
+    return replace(write, since=write.version + 1, partition_by=partition_by, unique_by=unique_by, **blank)

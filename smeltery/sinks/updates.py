@@ -1,6 +1,6 @@
 """Changing a stored table: upserts, conditional merges and replaced groups.
 
-Each reads the current version once, combines it with the batch, and writes the next version whole.
+Each reads the current version, combines it with the batch, and writes the next version whole.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +11,7 @@ from smeltery.execution import Tally
 from smeltery.operators import merge
 from smeltery.operators.dedup import keep_latest
 from smeltery.operators.joins import join_null_safe
+from smeltery.operators.key_filter import split_by_keys
 from smeltery.operators.shaping import stack
 from smeltery.sinks.tables import Origin, Table, Write
 
@@ -21,13 +22,16 @@ def rewrite(
     origin: Origin = Origin(),
     tally: Tally = Tally(),
     operation: str = "merge",
+    unique_by: Sequence[str] = (),
 ) -> Write:
     """Replace the stored rows, tombstones included, by what `change` makes of them. The partitioning stays."""
     current = table.latest()
     if table.has_taken(origin):
         return current
     rows = change(table.read(current.version, tombstones=True))
-    return table.overwrite(rows, origin, tally, operation=operation, partition_by=current.partition_by)
+    return table.overwrite(
+        rows, origin, tally, operation=operation, partition_by=current.partition_by, unique_by=unique_by
+    )
 
 
 def merge_into(
@@ -48,9 +52,20 @@ def merge_into(
 def upsert_latest(
     table: Table, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], origin: Origin = Origin()
 ) -> Write:
-    """Keep the winner of `keep_latest` among stored and new rows, whatever order they arrive in."""
+    """Keep the winner of `keep_latest` among stored and new rows, whatever order they arrive in.
+
+    If the last write left one row per key, only the stored rows that `rows` may displace are sorted and shuffled;
+    the others are copied. `rows` is then read twice, so its keys must be the same each time.
+    """
+
+    def upserted(stored: DataFrame) -> DataFrame:
+        if not keys or list(table.latest().unique_by) != list(keys):
+            return keep_latest(stack([stored, rows]), keys, order_by)
+        contested, untouched = split_by_keys(stored, stack([stored.limit(0), rows]), keys)
+        return stack([untouched, keep_latest(stack([contested, rows]), keys, order_by)])
+
     table.create(rows.schema)
-    return rewrite(table, lambda stored: keep_latest(stack([stored, rows]), keys, order_by), origin)
+    return rewrite(table, upserted, origin, unique_by=keys)
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, origin: Origin = Origin()) -> Write:
