@@ -3,13 +3,21 @@
 Spark's parser gives all members as plain strings, and passes numbers through a double. So before parsing, each string
 value gets a mark and each number gets quotes. A *member* is then a marked string, a number as it was sent, `true`,
 `false`, or an object or array whose own values are still marked.
+
+Marking is costly, and a *plain* line does without: it has only the keys of a schema, each once, and values that
+Spark's parser does not alter.
 """
 
+import json
+from itertools import count
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, MapType, StringType, StructType
 
 from smeltery.functions.columns import let
 from smeltery.functions.conversion import to_integer
+from smeltery.schemas import sent_name
 
 _MARK = "s"
 _CONTENT = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
@@ -18,6 +26,52 @@ _KEY = rf'"{_CONTENT}"\s*+:'
 # Each match begins where the last one ended, so the inside of a string is never taken for JSON.
 _UP_TO_A_STRING = rf'\G((?:[^"]++|{_KEY})*+)'
 _MEMBERS = "map<string, string>"
+_GAP = r"[ \t]*+"
+_UNALTERED = rf'"{_CONTENT}"|true|false|0|-?[1-9]\d{{0,18}}+'
+# Spark may spell such a number differently, but it stays the same finite double.
+_FRACTION = r"-?(?:0|[1-9]\d{0,18}+)\.\d{1,30}+"
+# Far below the lengths at which Spark's parser gives up on a text.
+_MAX_PLAIN_BYTES = 2**15
+
+
+def is_plain(line: Column, schema: StructType) -> Column:
+    """Whether `line` is exactly one JSON object that Spark's parser reads into `schema` without losing anything."""
+    groups = (f"key{number}" for number in count())
+
+    def key_once(name: str) -> str:
+        spelled = "".join(rf"\x{{{ord(character):X}}}" for character in json.dumps(name, ensure_ascii=False))
+        # A reference to a group fails until the group has matched, so this empty group matches only once.
+        group = next(groups)
+        return rf"{spelled}(?<{group}>(?!\k<{group}>))"
+
+    def value(data_type: DataType) -> str:
+        if not isinstance(data_type, StructType):
+            return f"{_FRACTION}|{_UNALTERED}" if data_type == DoubleType() else _UNALTERED
+        pairs = "|".join(
+            f"{key_once(sent_name(field))}{_GAP}:{_GAP}(?:{value(field.dataType)}|null)"
+            for field in data_type
+            if not isinstance(field.dataType, MapType)
+        )
+        return rf'\{{{_GAP}(?:(?:{pairs or "(?!)"}){_GAP}(?:,{_GAP}(?=")|(?=\}})))*+\}}'
+
+    return (F.octet_length(line) <= _MAX_PLAIN_BYTES) & line.rlike(rf"^{_GAP}{value(schema)}{_GAP}\z")
+
+
+def plain_texts(line: Column, schema: StructType) -> Column:
+    """The values of `line` as text, nested like `schema` and named `_0`, `_1` and so on; null unless it `is_plain`."""
+
+    def as_texts(data_type: DataType, numbered: bool) -> DataType:
+        if not isinstance(data_type, StructType):
+            return StringType()
+        texts = StructType()
+        for position, field in enumerate(data_type):
+            texts.add(f"_{position}" if numbered else sent_name(field), as_texts(field.dataType, numbered))
+        return texts
+
+    sent = as_texts(schema, numbered=False)
+    # Spark does not read a field that is named like its column for broken lines.
+    options = {"columnNameOfCorruptRecord": max(sent.names, key=len, default="") + "_"}
+    return F.from_json(F.when(is_plain(line, schema), line), sent, options).cast(as_texts(schema, numbered=True))
 
 
 def object_members(line: Column) -> Column:

@@ -1,8 +1,8 @@
 """Files with one JSON object per line, read into nested columns without losing anything.
 
 Spark's own JSON reader silently drops fields that the schema lacks, and cannot say which value of a
-line did not fit. Here every object is parsed into a map of texts, from which each field is converted
-by itself. What does not convert goes to `_rescued_data`.
+line did not fit. Here every object is parsed into texts, and each field is converted by itself. What
+does not convert goes to `_rescued_data`. A plain line is parsed in one go, any other level by level.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from smeltery.functions.conversion import convert
-from smeltery.functions.json_text import inner_members, member_text, object_members
+from smeltery.functions.json_text import inner_members, is_plain, member_text, object_members, plain_texts
 from smeltery.schemas import add_fields, leaf_paths, sent_name, widen
 from smeltery.sources import provenance
 from smeltery.sources.inference import TYPES, profile_json
@@ -32,32 +32,37 @@ def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 def parse(lines: DataFrame, schema: StructType) -> DataFrame:
     """The result of `read_lines` as the columns of `schema` and `_rescued_data`. Other fields are not read."""
     line = F.col(provenance.WHOLE_LINE)
-    objects = {"_object_0": object_members(line)}
-    misfits = {provenance.WHOLE_LINE: F.when(F.isnull("_object_0"), line)}
+    unusual_line = F.when(F.isnull("_plain"), line)
+    objects = {"_plain": plain_texts(line, schema), "_object_0": object_members(unusual_line)}
+    misfits = {provenance.WHOLE_LINE: F.when(F.isnull("_object_0"), unusual_line)}
+    converted = {}
 
-    def bind(record: StructType, members: Column, prefix: str) -> list[Column]:
+    def bind(record: StructType, texts: Column, members: Column, prefix: str) -> list[Column]:
         values = []
-        for column in record:
-            member = members[sent_name(column)]
-            value = text = member_text(member)
+        for position, column in enumerate(record):
+            plain, member = texts[f"_{position}"], members[sent_name(column)]
             if isinstance(column.dataType, (StructType, MapType)):
                 inner = F.col(name := f"_object_{len(objects)}")
                 objects[name] = inner_members(member)
-                misfits[prefix + column.name] = F.when(inner.isNull(), text)
+                misfits[prefix + column.name] = F.when(inner.isNull(), member_text(member))
                 if isinstance(column.dataType, MapType):
                     value = F.transform_values(inner, lambda _, entry: member_text(entry))
                 else:
-                    nested = bind(column.dataType, inner, f"{prefix}{column.name}.")
-                    value = F.when(inner.isNotNull(), F.struct(*nested))
-            elif column.dataType != StringType():
-                value = convert(text, column.dataType)
-                misfits[prefix + column.name] = F.when(value.isNull(), text)
+                    nested = bind(column.dataType, plain, inner, f"{prefix}{column.name}.")
+                    value = F.when(plain.isNotNull() | inner.isNotNull(), F.struct(*nested))
+            else:
+                value = text = F.coalesce(plain, member_text(member))
+                if column.dataType != StringType():
+                    value = F.col(name := f"_value_{len(converted)}")
+                    converted[name] = convert(text, column.dataType)
+                    misfits[prefix + column.name] = F.when(value.isNull(), text)
             values.append(value.alias(column.name, metadata=column.metadata or None))
         return values
 
-    columns = bind(schema, F.col("_object_0"), "")
+    columns = bind(schema, F.col("_plain"), F.col("_object_0"), "")
     for name, members in objects.items():
         lines = lines.withColumn(name, members)
+    lines = lines.select("*", *(value.alias(name) for name, value in converted.items()))
     return lines.select(*columns, provenance.rescue(misfits), provenance.SOURCE_FILE, provenance.FILE_MODIFIED)
 
 
@@ -80,6 +85,7 @@ class JsonLines:
     def read(self, spark: SparkSession, files: Sequence[str], known: StructType | None = None) -> DataFrame:
         """The typed rows of `files`, with the `known` fields and the new ones, which a cheap first pass finds."""
         lines, known = read_lines(spark, files), widen(known or StructType(), self.hints)
-        new = profile_json(lines, provenance.WHOLE_LINE, ignored=leaf_paths(known)).collect()
+        unusual = lines.where(~is_plain(F.col(provenance.WHOLE_LINE), known))
+        new = profile_json(unusual, provenance.WHOLE_LINE, ignored=leaf_paths(known)).collect()
         found = {tuple(row.path): self.pins.get(row.field_path, TYPES[row.inferred_type]) for row in sorted(new)}
         return parse(lines, add_fields(known, found, provenance.RESERVED_NAMES))
