@@ -23,12 +23,13 @@ def update_layers(catalog_path: str, target: Namespace) -> None:
 
     The tables end up as after a rebuild, however the rows were batched and wherever an earlier run stopped.
     """
+    replacements = []
     in_parallel(
         target.spark,
-        lambda: silver.upsert_orders(TableFeed(target[BRONZE_ORDERS], rereads=True), target),
+        lambda: silver.upsert_orders(TableFeed(target[BRONZE_ORDERS], rereads=True), target, replacements.append),
         lambda: silver.rebuild_products(catalog_path, target),
     )
-    gold.update_gold(target)
+    gold.update_gold(target, replacements)
 
 
 def update_orders(sources: Sources, target: Namespace) -> None:

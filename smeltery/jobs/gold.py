@@ -16,7 +16,7 @@ from smeltery.retail import customers, products, revenue
 from smeltery.sinks.maintenance import TARGET_FILE_BYTES, compact
 from smeltery.sinks.namespaces import Namespace
 from smeltery.sinks.tables import Origin, Table, Write, derived_from, following
-from smeltery.sinks.updates import merge_into, replace_groups
+from smeltery.sinks.updates import Replacement, merge_into, replace_groups, rows_to_compare
 
 PROCESSED_AT = "_gold_timestamp"
 TABLES = (names.DAILY_REVENUE, names.PRODUCT_PERFORMANCE, names.CUSTOMER_SEGMENTS, names.EXECUTIVE_SUMMARY)
@@ -52,13 +52,13 @@ def build_gold(target: Namespace) -> None:
     in_parallel(target.spark, build_revenue, lambda: _build_rankings(orders, target))
 
 
-def update_gold(target: Namespace) -> None:
+def update_gold(target: Namespace, replacements: Sequence[Replacement] = ()) -> None:
     """Bring the four Gold tables up to date, recomputing only the changed days of daily revenue.
 
     The others are recomputed whole: one new order can move every customer's recency, and stock changes by itself.
     """
     orders = target[names.SILVER_ORDERS].read()
-    in_parallel(target.spark, lambda: update_daily_revenue(target), lambda: _build_rankings(orders, target))
+    in_parallel(target.spark, lambda: update_daily_revenue(target, replacements), lambda: _build_rankings(orders, target))
 
 
 def control_totals(target: Namespace, tables: Sequence[str] = TABLES) -> DataFrame:
@@ -109,10 +109,11 @@ def refresh_changed_days(earlier: DataFrame, arrived: DataFrame, daily: Table, o
     return days
 
 
-def update_daily_revenue(target: Namespace) -> None:
+def update_daily_revenue(target: Namespace, replacements: Sequence[Replacement] = ()) -> None:
     """Replace the days on which Silver differs from the version that daily revenue last saw.
 
     The rows themselves are compared, so it does not matter when or how they came, nor whether some went.
+    If `replacements` cover all writes to Silver since then, their rows are compared in place of both versions.
     The first time, or if that version has been removed, all days are computed.
     """
     silver, daily = target[names.SILVER_ORDERS], target[names.DAILY_REVENUE]
@@ -124,7 +125,8 @@ def update_daily_revenue(target: Namespace) -> None:
     if seen is None or not silver.is_readable(seen):
         store_daily_revenue(orders, daily, origin)
         return
-    days = settle(changed_days(silver.read(seen).select(orders.columns), orders, "order_date"))
+    old, new = rows_to_compare(silver, seen, origin.batch, replacements)
+    days = settle(changed_days(old.select(orders.columns), new.select(orders.columns), "order_date"))
     replace_groups(daily, _stamped_revenue(in_same_periods(orders, days, "order_date")), days, origin)
 
 

@@ -1,5 +1,7 @@
 """Building Silver from Bronze: as a full rebuild, or from streams of new rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from smeltery.retail import events, orders, products
 from smeltery.retail.revenue import MONTH
 from smeltery.sinks.namespaces import Namespace
 from smeltery.sinks.tables import Origin, Write, derived_from
-from smeltery.sinks.updates import upsert_latest
+from smeltery.sinks.updates import Replacement, upsert_latest
 from smeltery.sources.provenance import INGESTED_AT
 from smeltery.streaming.feeds import Feed
 from smeltery.streaming.ingest import append_valid_rows
@@ -74,14 +76,17 @@ def stream_events(bronze: Feed, target: Namespace) -> None:
     append_valid_rows(bronze.transform(events.flat_events), target[names.SILVER_EVENTS], events.EVENT_RULES)
 
 
-def upsert_orders(bronze: Feed, target: Namespace) -> None:
-    """Keep one Silver row per order by upserting each new batch. The result is that of a full rebuild."""
+def upsert_orders(bronze: Feed, target: Namespace, on_replace: Callable[[Replacement], object] | None = None) -> None:
+    """Keep one Silver row per order by upserting each new batch. The result is that of a full rebuild.
+
+    `on_replace` learns which rows a batch has replaced, as in `upsert_latest`.
+    """
     silver = target[names.SILVER_ORDERS]
     candidates = bronze.transform(orders.valid_orders).transform(orders.with_business_columns).transform(stamped)
     silver.create(candidates.blank().schema)
     candidates.drain(
         silver.checkpoint("upserts"),
-        lambda rows, origin: upsert_latest(silver, rows, orders.ORDER_KEY, [INGESTED_AT], origin),
+        lambda rows, origin: upsert_latest(silver, rows, orders.ORDER_KEY, [INGESTED_AT], origin, on_replace),
     )
 
 

@@ -4,10 +4,11 @@ Each reads the current version, combines it with the batch, and writes the next
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from smeltery.execution import Tally
+from smeltery.execution import Tally, settle, store
 from smeltery.operators import merge
 from smeltery.operators.dedup import keep_latest
 from smeltery.operators.joins import join_null_safe
@@ -16,6 +17,15 @@ from smeltery.operators.shaping import stack
 from smeltery.sinks.tables import Origin, Table, Write
 
 
+@dataclass(frozen=True)
+class Replacement:
+    """`version` of a table is the one before it with the rows `old` replaced by `new`. A row may be in both."""
+
+    version: int
+    old: DataFrame
+    new: DataFrame
+
+
 def rewrite(
     table: Table,
     change: Callable[[DataFrame], DataFrame],
@@ -50,22 +60,50 @@ def merge_into(
 
 
 def upsert_latest(
-    table: Table, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], origin: Origin = Origin()
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    origin: Origin = Origin(),
+    on_replace: Callable[[Replacement], object] | None = None,
 ) -> Write:
     """Keep the winner of `keep_latest` among stored and new rows, whatever order they arrive in.
 
     If the last write left one row per key, only the stored rows that `rows` may displace are sorted and shuffled;
-    the others are copied. `rows` is then read twice, so its keys must be the same each time.
+    the others are copied. `rows` is then read twice, so its keys must be the same each time. Once such a write has
+    taken effect, `on_replace` is given its `Replacement`, whose rows are kept in scratch space for that purpose.
     """
+    replacement = None
 
     def upserted(stored: DataFrame) -> DataFrame:
+        nonlocal replacement
         if not keys or list(table.latest().unique_by) != list(keys):
             return keep_latest(stack([stored, rows]), keys, order_by)
         contested, untouched = split_by_keys(stored, stack([stored.limit(0), rows]), keys)
-        return stack([untouched, keep_latest(stack([contested, rows]), keys, order_by)])
+        if on_replace is None:
+            return stack([untouched, keep_latest(stack([contested, rows]), keys, order_by)])
+        contested = settle(contested)
+        winners = store(keep_latest(stack([contested, rows]), keys, order_by))
+        replacement = Replacement(table.latest().version + 1, contested, winners)
+        return stack([untouched, winners])
 
     table.create(rows.schema)
-    return rewrite(table, upserted, origin, unique_by=keys)
+    write = rewrite(table, upserted, origin, unique_by=keys)
+    if replacement:
+        on_replace(replacement)
+    return write
+
+
+def rows_to_compare(
+    table: Table, earlier: int, later: int, replacements: Sequence[Replacement]
+) -> tuple[DataFrame, DataFrame]:
+    """Old and new rows that differ just as the versions `earlier` and `later` do.
+
+    They are those of `replacements`, if these cover every write in between, and otherwise the two whole versions.
+    """
+    if replacements and [step.version for step in replacements] == list(range(earlier + 1, later + 1)):
+        return stack(step.old for step in replacements), stack(step.new for step in replacements)
+    return table.read(earlier), table.read(later)
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, origin: Origin = Origin()) -> Write:
