@@ -1,8 +1,9 @@
 """Building Gold from Silver, and two ways of refreshing daily revenue without a rebuild."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.execution import in_parallel, settle
 from smeltery.functions.exact import total
 from smeltery.jobs import names
-from smeltery.operators.periods import changed_days, in_same_periods
+from smeltery.operators.periods import as_dates, changed_days, day_numbers, in_same_periods, period_starts
 from smeltery.operators.shaping import stack, stack_labelled
 from smeltery.retail import customers, products, revenue
 from smeltery.sinks.maintenance import TARGET_FILE_BYTES, compact
@@ -27,6 +28,8 @@ _REVENUE_COLUMNS = {
     names.CUSTOMER_SEGMENTS: "monetary",
     names.EXECUTIVE_SUMMARY: "revenue",
 }
+# The columns of Silver orders on which the daily and quarterly figures depend.
+_REPORTED_COLUMNS = tuple(dict.fromkeys([*revenue.ORDER_COLUMNS, *products.PRODUCT]))
 _log = logging.getLogger(__name__)
 
 
@@ -38,6 +41,31 @@ class MonthRefresh:
     rows_merged: int
 
 
+class OrderChanges:
+    """Where the Silver orders of `origin` differ from earlier versions. Tables that saw the same one share the work.
+
+    The rows themselves are compared, so it does not matter when or how they came, nor whether some went.
+    If `replacements` cover all writes to Silver in between, their rows are compared in place of both versions.
+    """
+
+    def __init__(self, silver: Table, replacements: Sequence[Replacement] = ()):
+        self.origin = following(silver)
+        self._silver, self._replacements = silver, replacements
+        self._days_since, self._lock = {self.origin.batch: []}, Lock()
+
+    def days_unseen_by(self, table: Table) -> list[int] | None:
+        """The `day_numbers` that changed since `table` saw Silver; None if it never has, or that version is gone."""
+        seen = table.latest().last_batches.get(self.origin.stream)
+        if seen is None or seen > self.origin.batch or not self._silver.is_readable(seen):
+            return None
+        with self._lock:
+            if seen not in self._days_since:
+                sides = rows_to_compare(self._silver, seen, self.origin.batch, self._replacements)
+                old, new = (side.select(*_REPORTED_COLUMNS) for side in sides)
+                self._days_since[seen] = day_numbers(changed_days(old, new, "order_date"))
+            return self._days_since[seen]
+
+
 def build_gold(target: Namespace) -> None:
     """Replace the four Gold tables, then upsert the latest month of daily revenue and compact that table."""
     silver, daily = target[names.SILVER_ORDERS], target[names.DAILY_REVENUE]
@@ -49,16 +77,21 @@ def build_gold(target: Namespace) -> None:
         refresh_latest_month(orders, daily, derived_from(silver))
         compact_daily_revenue(daily)
 
-    in_parallel(target.spark, build_revenue, lambda: _build_rankings(orders, target))
+    in_parallel(target.spark, build_revenue, lambda: _build_rankings(target, origin))
 
 
 def update_gold(target: Namespace, replacements: Sequence[Replacement] = ()) -> None:
-    """Bring the four Gold tables up to date, recomputing only the changed days of daily revenue.
+    """Bring the four Gold tables up to date, recomputing only the days and quarters in which orders have changed.
 
-    The others are recomputed whole: one new order can move every customer's recency, and stock changes by itself.
+    Customer segments and stock are renewed throughout: one new order can move every customer's recency, and stock
+    changes by itself.
     """
-    orders = target[names.SILVER_ORDERS].read()
-    in_parallel(target.spark, lambda: update_daily_revenue(target, replacements), lambda: _build_rankings(orders, target))
+    changes = OrderChanges(target[names.SILVER_ORDERS], replacements)
+    in_parallel(
+        target.spark,
+        lambda: update_daily_revenue(target, changes),
+        lambda: _build_rankings(target, changes.origin, changes),
+    )
 
 
 def control_totals(target: Namespace, tables: Sequence[str] = TABLES) -> DataFrame:
@@ -109,43 +142,59 @@ def refresh_changed_days(earlier: DataFrame, arrived: DataFrame, daily: Table, o
     return days
 
 
-def update_daily_revenue(target: Namespace, replacements: Sequence[Replacement] = ()) -> None:
+def update_daily_revenue(target: Namespace, changes: OrderChanges | None = None) -> None:
     """Replace the days on which Silver differs from the version that daily revenue last saw.
 
-    The rows themselves are compared, so it does not matter when or how they came, nor whether some went.
-    If `replacements` cover all writes to Silver since then, their rows are compared in place of both versions.
     The first time, or if that version has been removed, all days are computed.
     """
     silver, daily = target[names.SILVER_ORDERS], target[names.DAILY_REVENUE]
-    origin = following(silver)
-    if daily.has_taken(origin):
+    changes = changes or OrderChanges(silver)
+    if daily.has_taken(changes.origin):
         return
-    orders = silver.read(origin.batch).select(*revenue.ORDER_COLUMNS)
-    seen = daily.latest().last_batches.get(origin.stream)
-    if seen is None or not silver.is_readable(seen):
-        store_daily_revenue(orders, daily, origin)
+    orders, days = silver.read(changes.origin.batch), changes.days_unseen_by(daily)
+    if days is None:
+        store_daily_revenue(orders, daily, changes.origin)
         return
-    old, new = rows_to_compare(silver, seen, origin.batch, replacements)
-    days = settle(changed_days(old.select(orders.columns), new.select(orders.columns), "order_date"))
-    replace_groups(daily, _stamped_revenue(in_same_periods(orders, days, "order_date")), days, origin)
+    recomputed = _stamped_revenue(in_same_periods(orders, days, "order_date", month=revenue.MONTH))
+    replace_groups(daily, recomputed, F.broadcast(as_dates(target.spark, days, "order_date")), changes.origin)
+
 
+def _build_rankings(target: Namespace, origin: Origin, changes: OrderChanges | None = None) -> None:
+    """Replace the three Gold tables that compare products and customers, from the version of Silver in `origin`.
 
-def _build_rankings(orders: DataFrame, target: Namespace) -> None:
-    """Replace the three Gold tables that compare products and customers with each other."""
-    silver, dimension = target[names.SILVER_ORDERS], target[names.SILVER_PRODUCTS]
+    Given its `changes`, quarters in which no order has changed keep their stored sales figures.
+    """
+    silver, segments = target[names.SILVER_ORDERS], target[names.CUSTOMER_SEGMENTS]
+    orders = silver.read(origin.batch)
+
+    def build_quarterly(table: Table, report: Callable[..., DataFrame], joined: Table) -> None:
+        inputs = derived_from(silver, joined)
+        # Rows that another job has put in the table's place are no earlier result of this report.
+        is_reusable = changes is not None and table.latest().input_tables == inputs.tables
+        days = changes.days_unseen_by(table) if is_reusable else None
+        if days is None:
+            rows = report(orders, joined.read())
+        else:
+            changed = in_same_periods(orders, days, "order_date", "quarter", revenue.MONTH)
+            rows = report(changed, joined.read(), other_quarters=_in_other_quarters(table.read(), days))
+        # The write takes place even if the table already reflects this version of Silver.
+        table.overwrite(rows, inputs if table.has_taken(origin) else replace(origin, tables=inputs.tables))
 
     def build_products() -> None:
-        performance = products.product_performance(orders, dimension.read())
-        target[names.PRODUCT_PERFORMANCE].overwrite(performance, derived_from(silver, dimension))
+        build_quarterly(target[names.PRODUCT_PERFORMANCE], products.product_performance, target[names.SILVER_PRODUCTS])
 
     def build_customers() -> None:
-        segments = target[names.CUSTOMER_SEGMENTS]
         segments.overwrite(customers.customer_segments(orders), derived_from(silver))
-        summary = revenue.executive_summary(orders, segments.read())
-        target[names.EXECUTIVE_SUMMARY].overwrite(summary, derived_from(silver, segments))
+        build_quarterly(target[names.EXECUTIVE_SUMMARY], revenue.executive_summary, segments)
 
     in_parallel(target.spark, build_products, build_customers)
 
 
+def _in_other_quarters(report: DataFrame, days: Sequence[int]) -> DataFrame:
+    """The rows of a quarterly `report` whose quarter holds none of the day numbers `days`."""
+    first_day = F.expr("unix_date(make_date(order_year, 3 * order_quarter - 2, 1))")
+    return report.where(~first_day.isin(period_starts(report.sparkSession, days, "quarter")))
+
+
 def _stamped_revenue(orders: DataFrame) -> DataFrame:
     return revenue.daily_revenue(orders).withColumn(PROCESSED_AT, F.current_timestamp())

@@ -1,6 +1,8 @@
 """Selecting whole days, months or quarters so that a scan can skip the others."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.columns import any_of
@@ -11,29 +13,48 @@ _LONGEST_PERIOD_DAYS = {"day": 1, "week": 7, "month": 31, "quarter": 92, "year":
 _MAX_RANGES = 16
 
 
-def in_same_periods(rows: DataFrame, days: DataFrame, time: str, grain: str = "day") -> DataFrame:
-    """The `rows` whose timestamp `time` lies in the same UTC period as a date in the one column of `days`.
+def day_numbers(days: DataFrame) -> list[int]:
+    """Collect the distinct dates in the one column of `days`, which the calendar bounds.
 
-    The periods are collected, which the calendar bounds. They travel as day numbers, since Python's dates end
-    before Spark's.
+    They travel as day numbers, since Python's dates end before Spark's.
     """
+    return sorted(number for (number,) in days.dropna().distinct().select(F.unix_date(days[0])).collect())
+
+
+def as_dates(spark: SparkSession, days: Collection[int], name: str) -> DataFrame:
+    """Day numbers as the date column `name` of an inline table, which Spark can read without a job."""
+    # An inline table needs a row, even if there are no days.
+    numbers = spark.sql(f"VALUES {', '.join(['int(NULL)', *map(str, days)])} AS days(number)").dropna()
+    return numbers.select(F.date_from_unix_date("number").alias(name))
+
 
-    def first_day(day: Column) -> Column:
-        return F.unix_date(period_start(day, grain))
+def period_starts(spark: SparkSession, days: Collection[int], grain: str) -> list[int]:
+    """The ascending day numbers on which the periods of the day numbers `days` begin."""
+    starts = as_dates(spark, days, "day").select(F.unix_date(period_start(F.col("day"), grain)))
+    return sorted({start for (start,) in starts.collect()})
 
-    def midnight(number: int) -> Column:
-        return utc_midnight(F.date_from_unix_date(F.lit(number)))
 
-    starts = sorted(start for (start,) in days.select(first_day(days[0])).dropna().distinct().collect())
+def in_same_periods(
+    rows: DataFrame, days: DataFrame | Collection[int], time: str, grain: str = "day", month: Sequence[str] = ()
+) -> DataFrame:
+    """The `rows` whose timestamp `time` lies in the same UTC period as one of `days`: dates, or their `day_numbers`.
+
+    `month` names the columns with the UTC year and month of `time`, if there are any. They let the scan skip
+    partitions, and files whose timestamps have no statistics, as is Spark's default.
+    """
+    starts = period_starts(rows.sparkSession, day_numbers(days) if isinstance(days, DataFrame) else days, grain)
     if not starts:
         return rows.limit(0)
     length = _LONGEST_PERIOD_DAYS[grain]
     gaps = [(start + length, later) for start, later in zip(starts, starts[1:]) if start + length < later]
     skipped = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
     edges = sorted([starts[0], *(edge for gap in skipped for edge in gap), starts[-1] + length])
-    instant = F.col(time)
-    ranges = ((instant >= midnight(start)) & (instant < midnight(end)) for start, end in zip(edges[::2], edges[1::2]))
-    return rows.where(any_of(ranges) & first_day(utc_day(time)).isin(starts))
+    dates = [period_start(F.date_from_unix_date(F.lit(edge)), grain) for edge in edges]
+    ranges, instant = list(zip(dates[::2], dates[1::2])), F.col(time)
+    if month:
+        rows = rows.where(any_of(_in_months(month, start, F.date_sub(end, 1)) for start, end in ranges))
+    in_range = any_of((instant >= utc_midnight(start)) & (instant < utc_midnight(end)) for start, end in ranges)
+    return rows.where(in_range & F.unix_date(period_start(utc_day(time), grain)).isin(starts))
 
 
 def changed_days(old: DataFrame, new: DataFrame, time: str) -> DataFrame:
@@ -45,3 +66,11 @@ def changed_days(old: DataFrame, new: DataFrame, time: str) -> DataFrame:
     day = utc_day(time).alias(time)
     signed = old.select(day, (-digest).alias("digest")).union(new.select(day, digest))
     return signed.groupBy(time).agg(F.sum("digest").alias("balance")).where("balance <> 0").select(time)
+
+
+def _in_months(month: Sequence[str], first: Column, last: Column) -> Column:
+    """Whether the columns `month` name a month from that of the date `first` to that of `last`."""
+    year, number = map(F.col, month)
+    since = (year > F.year(first)) | (year == F.year(first)) & (number >= F.month(first))
+    until = (year < F.year(last)) | (year == F.year(last)) & (number <= F.month(last))
+    return since & until

@@ -55,23 +55,27 @@ def product_rank(orders: DataFrame) -> DataFrame:
     return with_rank(settle(quarterly_sales(orders).drop("orders")), _PEERS, "revenue", _RANK)
 
 
-def product_performance(orders: DataFrame, products: DataFrame, top: int | None = None) -> DataFrame:
+def product_performance(
+    orders: DataFrame, products: DataFrame, top: int | None = None, other_quarters: DataFrame | None = None
+) -> DataFrame:
     """Quarterly sales per product with its stock, and its rank and revenue share within the category.
 
     `top` keeps only that many ranks; shares still refer to the whole category. Stock is joined after
     the aggregation, where a best seller is one row per quarter instead of a hot key.
+
+    `other_quarters` are rows of an earlier result, for quarters that `orders` leaves out. Only their stock is renewed.
     """
     sales = settle(quarterly_sales(orders))
     ranked = with_rank(sales, _PEERS, "revenue", _RANK)
     if top is not None:
         ranked = ranked.where(F.col(_RANK) <= top)
     categories = sales.groupBy(*_PEERS).agg(total("revenue").alias("category_revenue"))
-    return (
-        Lookup(categories, _PEERS)
-        .attach(ranked)
-        .join(stock_levels(products), "product_id", "left")
-        .select(*sales.columns, "current_stock", _RANK, ratio("revenue", "category_revenue", 4).alias("category_share"))
-    )
+    share = ratio("revenue", "category_revenue", 4).alias("category_share")
+    figures = Lookup(categories, _PEERS).attach(ranked).select(*sales.columns, _RANK, share)
+    if other_quarters is not None:
+        figures = stack([figures, other_quarters.select(figures.columns)])
+    stocked = figures.join(stock_levels(products), "product_id", "left")
+    return stocked.select(*sales.columns, "current_stock", _RANK, "category_share")
 
 
 def stock_cover(orders: DataFrame, products: DataFrame, days: int = 30) -> DataFrame:

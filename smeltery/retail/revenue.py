@@ -72,16 +72,21 @@ def quarterly_channel_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def executive_summary(orders: DataFrame, segments: DataFrame) -> DataFrame:
+def executive_summary(orders: DataFrame, segments: DataFrame, other_quarters: DataFrame | None = None) -> DataFrame:
     """Quarterly figures, with the champions and at-risk customers whose last order fell in each quarter.
 
     Both sides are reduced to quarters before they meet, so neither can multiply the other.
+
+    `other_quarters` are rows of an earlier result, for quarters that `orders` leaves out. Only their champions and
+    at-risk customers are counted anew.
     """
     watched = {"champions_last_active": "Champion", "at_risk_last_active": "At Risk"}
     trade = orders.groupBy(*QUARTER).agg(
         *measures(revenue="revenue", orders="orders", active_customers="customers"),
         true_share("is_fulfilled", 4).alias("fulfillment_rate"),
     )
+    if other_quarters is not None:
+        trade = trade.union(other_quarters.select(trade.columns))
     last_seen = segments.groupBy(
         F.year("last_order_date").alias("order_year"), F.quarter("last_order_date").alias("order_quarter")
     ).agg(*(F.count_if(F.col("customer_segment") == segment).alias(name) for name, segment in watched.items()))

@@ -1,15 +1,26 @@
 """Updating the layers: changed days are found from the batch's rows, and the tables equal a rebuild."""
 
+import re
+
 import pytest
 
-from smeltery.jobs import end_to_end, gold, names, silver
-from smeltery.operators.periods import changed_days
-from smeltery.retail import orders, revenue
+from smeltery.jobs import corrections, end_to_end, gold, names, silver
+from smeltery.operators.periods import changed_days, in_same_periods
+from smeltery.retail import customers, orders, products, revenue
 from smeltery.streaming.feeds import TableFeed
-from tests.support import assert_rows, raw_orders, tuples
+from tests.support import assert_rows, frame, raw_orders, tuples, utc
 
 COLUMNS = "order_id order_date total_amount category loaded"
 FIRST_BATCH = [f"O{number} 2026-01-{number % 20 + 1:02} 10 toys 2026-02-01" for number in range(200)]
+# Made-up sales in four quarters, some without a product or category.
+SALE_COLUMNS = "order_id customer_id product_id category order_date total_amount loaded"
+FIRST_SALES = [
+    "a C1 P1 toys 2025-03-31T23:59:59 10.004 2026-02-01",
+    "b C2 - - 2025-01-01 20 2026-02-01",
+    "c C3 P1 toys 2025-04-01 30 2026-02-01",
+    "d C4 P2 toys 2025-12-31 40 2026-02-01",
+    "e C5 P1 toys 2026-01-01 50.004 2026-02-01",
+]
 
 
 @pytest.fixture
@@ -24,6 +35,28 @@ def update(spark, target, data_root, monkeypatch):
     return run
 
 
+@pytest.fixture
+def sell(spark, target):
+    """Takes sales and the stock of one product into Silver, and returns the replacements."""
+
+    def run(*lines, stock=1):
+        replacements, supply = [], "product_id string, warehouse_qty bigint, min_lead_days int"
+        target[names.SILVER_PRODUCTS].overwrite(frame(spark, supply, [("P1", stock, 2)]))
+        target[names.BRONZE_ORDERS].append(raw_orders(spark, SALE_COLUMNS, *lines))
+        silver.upsert_orders(TableFeed(target[names.BRONZE_ORDERS]), target, replacements.append)
+        return replacements
+
+    return run
+
+
+def assert_quarters_equal_a_rebuild(target):
+    rebuilt = orders.clean_orders(target[names.BRONZE_ORDERS].read())
+    performance = products.product_performance(rebuilt, target[names.SILVER_PRODUCTS].read())
+    assert_rows(target[names.PRODUCT_PERFORMANCE].read(), performance)
+    summary = revenue.executive_summary(rebuilt, customers.customer_segments(rebuilt))
+    assert_rows(target[names.EXECUTIVE_SUMMARY].read(), summary)
+
+
 def assert_equal_to_a_rebuild(target):
     rebuilt = orders.clean_orders(target[names.BRONZE_ORDERS].read())
     assert_rows(target[names.SILVER_ORDERS].read().select(rebuilt.columns), rebuilt)
@@ -63,3 +96,63 @@ def test_days_changed_by_a_run_that_stopped_before_gold_are_not_missed(spark, ta
     silver.upsert_orders(TableFeed(target[names.BRONZE_ORDERS]), target)
     update("O1 2026-01-26 30 toys 2026-02-03")
     assert_equal_to_a_rebuild(target)
+
+
+def test_only_the_quarters_with_changed_orders_are_computed_again(target, sell):
+    computed = []
+
+    def recording(report):
+        def run(rows, *details, **options):
+            computed.extend(order_id for (order_id,) in tuples(rows.select("order_id")))
+            return report(rows, *details, **options)
+
+        return run
+
+    gold.update_gold(target, sell(*FIRST_SALES))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(products, "product_performance", recording(products.product_performance))
+        patch.setattr(revenue, "executive_summary", recording(revenue.executive_summary))
+        # Made-up resends and broken rows: leaving a quarter empty, another product, twice with nulls, and invalid.
+        replacements = sell(
+            "c C3 P1 toys 2026-01-02 30.004 2026-02-02",
+            "d C4 P3 toys 2025-12-31 40 2026-02-02",
+            *["f C6 - - 2026-01-03 60 2026-02-02"] * 2,
+            "- C1 P1 toys 2025-01-05 10 2026-02-02",
+            "a C1 P1 toys - 10 2026-02-02",
+            stock=2,
+        )
+        gold.update_gold(target, replacements)
+    assert sorted(computed) == sorted("cdef" * 2)
+    assert_quarters_equal_a_rebuild(target)
+
+    gold.update_gold(target, sell(stock=3))
+    assert_quarters_equal_a_rebuild(target)
+
+
+def test_quarters_that_a_stop_or_a_withdrawal_left_behind_are_caught_up(target, sell, stopping):
+    gold.update_gold(target, sell(*FIRST_SALES, "bad C1 P2 toys 2025-08-01 5 2026-01-15"))
+    with stopping(target[names.PRODUCT_PERFORMANCE]):
+        gold.update_gold(target, sell("late C1 P2 toys 2025-02-01 70 2026-02-02"))
+    replacements = sell("new C2 P1 toys 2026-02-01 80 2026-02-03")
+    corrections.withdraw_loads(target, utc("2026-01-15"), utc("2026-01-16"))
+    gold.update_gold(target, replacements)
+    assert_quarters_equal_a_rebuild(target)
+
+
+def test_a_quarterly_table_that_was_replaced_by_other_rows_is_rebuilt(target, sell):
+    gold.update_gold(target, sell(*FIRST_SALES))
+    target.save_query(names.EXECUTIVE_SUMMARY, f"SELECT * FROM {names.EXECUTIVE_SUMMARY} WHERE order_year = 2026")
+    gold.update_gold(target)
+    assert_quarters_equal_a_rebuild(target)
+
+
+@pytest.mark.parametrize(("grain", "days"), [("day", 2), ("week", 14), ("month", 62), ("quarter", 182), ("year", 730)])
+def test_the_months_of_the_selected_periods_reach_the_scan(spark, target, capsys, grain, days):
+    dates = spark.range(1500).selectExpr("DATE '2024-01-01' + int(id) AS day")
+    rows = dates.selectExpr("timestamp_seconds(unix_date(day) * 86400L) AS time", "year(day) AS y", "month(day) AS m")
+    target["days"].overwrite(rows)
+    wanted = spark.sql("VALUES DATE '2025-12-31', DATE '2025-12-31', NULL, DATE '2026-03-31'")
+    selected = in_same_periods(target["days"].read(), wanted, "time", grain, ["y", "m"])
+    assert selected.count() == days
+    selected.explain("formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(y,2025\),GreaterThanOrEqual\(m,", capsys.readouterr().out)
