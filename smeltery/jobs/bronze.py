run_end_to_end: parse each landed file once for both flows

Symptom: The batch flow and the incremental flow each read the headers of the same landed files, searched them for new fields and parsed them.
Evidence: On 55,000 landed lines the run made 48 text and CSV scans and 119 exchanges, read 741,115 rows and took 48 CPU seconds.
Fix: The incremental flow waits for the other loads and copies a delivery's parsed rows into its own Bronze table. It still parses a delivery if the files or the known columns differ, or if the other table was rewritten.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1900 -> 1556 s, shuffle 1.98 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 7.52 -> 5.29 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5829 -> 4715 s, shuffle 11.75 -> 11.75 GB, spill 0.00 -> 0.00 GB, read 44.66 -> 30.67 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1868 -> 1724 s, shuffle 1.97 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 5.26 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,4 +1,7 @@
-"""Loading landed files. Bronze keeps every line, repeats and broken ones included."""
+"""Loading landed files. Bronze keeps every line, repeats and broken ones included.
+
+`loaded` names another namespace that loads the same folder. What it has parsed already is copied from there.
+"""
 
 from smeltery.execution import in_parallel
 from smeltery.jobs import names
@@ -7,7 +10,7 @@ from smeltery.sinks.namespaces import Namespace
 from smeltery.sinks.tables import Origin, Table, Write
 from smeltery.sources.delimited import FixedColumns
 from smeltery.sources.json_lines import parse, read_lines
-from smeltery.sources.loading import FileFormat, SavedSchema, list_files, load_new_files, paths_of
+from smeltery.sources.loading import AlreadyLoaded, FileFormat, SavedSchema, list_files, load_new_files, paths_of
 from smeltery.sources.provenance import SOURCE_FILE
 from smeltery.streaming.ingest import ingest_files
 
@@ -24,14 +27,14 @@ _SNAPSHOT_COLUMNS = {
 }
 
 
-def ingest_orders(folder: str, target: Namespace) -> None:
+def ingest_orders(folder: str, target: Namespace, loaded: Namespace | None = None) -> None:
     """Append new order files to Bronze. New columns widen the table; misfit values are rescued."""
-    ingest_files(target[names.BRONZE_ORDERS], folder, formats.ORDER_FILES)
+    _ingest(names.BRONZE_ORDERS, formats.ORDER_FILES, folder, target, loaded)
 
 
-def ingest_events(folder: str, target: Namespace) -> None:
+def ingest_events(folder: str, target: Namespace, loaded: Namespace | None = None) -> None:
     """Append new event files to Bronze, with `user` and `product` still nested."""
-    ingest_files(target[names.BRONZE_EVENTS], folder, formats.EVENT_FILES)
+    _ingest(names.BRONZE_EVENTS, formats.EVENT_FILES, folder, target, loaded)
 
 
 def ingest_orders_and_events(sources: names.Sources, target: Namespace) -> None:
@@ -41,9 +44,9 @@ def ingest_orders_and_events(sources: names.Sources, target: Namespace) -> None:
     )
 
 
-def ingest_changes(folder: str, target: Namespace) -> None:
+def ingest_changes(folder: str, target: Namespace, loaded: Namespace | None = None) -> None:
     """Append new change files to Bronze as whole envelopes."""
-    ingest_files(target[names.BRONZE_CHANGES], folder, formats.CHANGE_FILES)
+    _ingest(names.BRONZE_CHANGES, formats.CHANGE_FILES, folder, target, loaded)
 
 
 def refresh_typed_orders(folder: str, target: Namespace, *, strict: bool = False) -> None:
@@ -70,3 +73,7 @@ def snapshot_events(folder: str, target: Namespace) -> Write:
     events = parse(read_lines(target.spark, files), formats.EVENT)
     flat = events.select(*(events[path].alias(name) for name, path in _SNAPSHOT_COLUMNS.items()), SOURCE_FILE)
     return target[names.EVENT_SNAPSHOT].overwrite(flat, Origin(files=[folder]))
+
+
+def _ingest(name: str, file_format: FileFormat, folder: str, target: Namespace, loaded: Namespace | None) -> None:
+    ingest_files(target[name], folder, file_format if loaded is None else AlreadyLoaded(file_format, loaded[name]))

@@ -46,25 +46,28 @@ TIERS = {
 TABLES = [name for tier in TIERS.values() for name in tier]
 
 
-def refresh_declared(sources: names.Sources, target: Namespace) -> None:
-    """Bring all ten tables up to date. Orders, events and changes are independent and run side by side."""
+def refresh_declared(sources: names.Sources, target: Namespace, loaded: Namespace | None = None) -> None:
+    """Bring all ten tables up to date. Orders, events and changes are independent and run side by side.
+
+    Deliveries that are in the Bronze tables of `loaded` already are copied from there instead of being parsed again.
+    """
 
     def refresh_gold_of(silver_name: str) -> None:
         dependants = [name for name, (source, _) in GOLD_TABLES.items() if source == silver_name]
         in_parallel(target.spark, *(partial(refresh_gold, name, target) for name in dependants))
 
     def refresh_orders() -> None:
-        bronze.ingest_orders(sources.orders, target)
+        bronze.ingest_orders(sources.orders, target, loaded)
         silver.stream_orders(TableFeed(target[names.BRONZE_ORDERS]), target)
         refresh_gold_of(names.SILVER_ORDERS)
 
     def refresh_events() -> None:
-        bronze.ingest_events(sources.events, target)
+        bronze.ingest_events(sources.events, target, loaded)
         silver.stream_events(TableFeed(target[names.BRONZE_EVENTS]), target)
         refresh_gold_of(names.SILVER_EVENTS)
 
     def refresh_changes() -> None:
-        bronze.ingest_changes(sources.changes, target)
+        bronze.ingest_changes(sources.changes, target, loaded)
         follow_changes(
             TableFeed(target[names.BRONZE_CHANGES]).transform(flat_changes),
             SequencedState(target[names.ORDER_STATE], ORDER_CHANGES),

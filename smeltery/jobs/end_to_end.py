@@ -1,5 +1,7 @@
 """The whole scheduled job, from landed files to checked Gold tables."""
 
+from threading import Event
+
 from pyspark.sql import DataFrame
 
 from smeltery.execution import in_parallel
@@ -42,22 +44,34 @@ def run_all(sources: Sources, target: Namespace, declared_target: Namespace | No
     """Run every task and return the report of the final checks. A failed task or check fails the run.
 
     The batch flow, the change feed and the incremental flow are independent and run side by side. The
-    last writes to `declared_target`, by default `target` with `_declared` appended to folder and name.
+    last writes to `declared_target`, by default `target` with `_declared` appended to folder and name. It
+    starts when the other loads have ended, well or not, so that it can copy the rows that they have parsed.
     After a stop, run the job again: loads resume from their checkpoints and rebuilds are atomic.
     """
     declared_target = declared_target or target.sibling("_declared")
     if declared_target.folder == target.folder:
         raise ValueError("The two flows share table names and need different folders")
 
+    loads_ended, changes_ended = Event(), Event()
+
     def batch_flow() -> None:
-        bronze.ingest_orders_and_events(sources, target)
+        try:
+            bronze.ingest_orders_and_events(sources, target)
+        finally:
+            loads_ended.set()
         silver.build_silver(sources.catalog, target)
         gold.build_gold(target)
 
-    in_parallel(
-        target.spark,
-        batch_flow,
-        lambda: change_feed.apply_change_feed(sources.changes, target),
-        lambda: declared.refresh_declared(sources, declared_target),
-    )
+    def change_flow() -> None:
+        try:
+            change_feed.apply_change_feed(sources.changes, target)
+        finally:
+            changes_ended.set()
+
+    def incremental_flow() -> None:
+        loads_ended.wait()
+        changes_ended.wait()
+        declared.refresh_declared(sources, declared_target, loaded=target)
+
+    in_parallel(target.spark, batch_flow, change_flow, incremental_flow)
     return table_checks.enforce_checks(target)

@@ -16,7 +16,7 @@ from smeltery.storage import literal_paths
 
 
 class FileFormat(Protocol):
-    """How files become rows: `DelimitedFiles`, `FixedColumns`, `JsonLines` or `SavedSchema`."""
+    """How files become rows: `DelimitedFiles`, `FixedColumns`, `JsonLines`, `SavedSchema` or `AlreadyLoaded`."""
 
     def initial_schema(self) -> StructType:
         """The schema of a table into which no file has been loaded."""
@@ -44,6 +44,28 @@ class SavedSchema:
         return rows
 
 
+@dataclass(frozen=True)
+class AlreadyLoaded:
+    """Files that `table` also loads by `file_format`. Where it has made the same load, they are not parsed again."""
+
+    file_format: FileFormat
+    table: Table
+
+    def initial_schema(self) -> StructType:
+        """The schema of a table into which no file has been loaded."""
+        return self.file_format.initial_schema()
+
+    def read(self, spark: SparkSession, files: Sequence[str], known: StructType) -> DataFrame:
+        """The rows of `files`. Types depend on the files of a load and on the `known` fields, so both must match."""
+        latest = self.table.latest()
+        # The folders from before the table's last rewrite may have been removed.
+        for load in map(self.table.record, range(latest.version, latest.since, -1)):
+            has_files = load.rows_written and load.input_files == list(files)
+            if has_files and data_fields(self.table.record(load.version - 1).schema) == known:
+                return self.table.scan([load.version], load).drop(INGESTED_AT)
+        return self.file_format.read(spark, files, known)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` of every non-empty file below `folder`. Names that start with `_` or `.` are skipped."""
     return spark.read.load(literal_paths([folder]), format="binaryFile", recursiveFileLookup=True).select("path")
