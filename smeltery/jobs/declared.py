@@ -5,6 +5,7 @@ and changes apply in commit order, however late they come. It reuses table names
 therefore needs a namespace of its own.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,22 +17,24 @@ from smeltery.operators.quality import rule_totals
 from smeltery.operators.shaping import stack_labelled
 from smeltery.retail import events, orders, products, revenue
 from smeltery.retail.changes import ORDER_CHANGES, flat_changes
+from smeltery.retail.revenue import MONTH
 from smeltery.sinks.dimensions import SequencedHistory, SequencedState
 from smeltery.sinks.namespaces import Namespace
 from smeltery.sinks.tables import Origin
 from smeltery.streaming.changes import follow_changes
 from smeltery.streaming.feeds import TableFeed
+from smeltery.streaming.ingest import Arrival
 from smeltery.streaming.summaries import Summary, refresh_summary
 
 # Each Gold table, with the Silver table that it summarises and how.
 GOLD_TABLES = {
     names.CHANNEL_REVENUE: (
         names.SILVER_ORDERS,
-        Summary(revenue.daily_channel_revenue, revenue.CHANNEL_DAY_KEY, time="order_date", grain="day"),
+        Summary(revenue.daily_channel_revenue, revenue.CHANNEL_DAY_KEY, time="order_date", grain="day", month=MONTH),
     ),
     names.PRODUCT_PERFORMANCE: (
         names.SILVER_ORDERS,
-        Summary(products.product_rank, products.PRODUCT_QUARTER_KEY, time="order_date", grain="quarter"),
+        Summary(products.product_rank, products.PRODUCT_QUARTER_KEY, time="order_date", grain="quarter", month=MONTH),
     ),
     names.EVENT_FUNNEL: (
         names.SILVER_EVENTS,
@@ -52,19 +55,19 @@ def refresh_declared(sources: names.Sources, target: Namespace, loaded: Namespac
     Deliveries that are in the Bronze tables of `loaded` already are copied from there instead of being parsed again.
     """
 
-    def refresh_gold_of(silver_name: str) -> None:
+    def refresh_gold_of(silver_name: str, arrivals: Sequence[Arrival]) -> None:
         dependants = [name for name, (source, _) in GOLD_TABLES.items() if source == silver_name]
-        in_parallel(target.spark, *(partial(refresh_gold, name, target) for name in dependants))
+        in_parallel(target.spark, *(partial(refresh_gold, name, target, arrivals) for name in dependants))
 
     def refresh_orders() -> None:
         bronze.ingest_orders(sources.orders, target, loaded)
-        silver.stream_orders(TableFeed(target[names.BRONZE_ORDERS]), target)
-        refresh_gold_of(names.SILVER_ORDERS)
+        arrivals = silver.stream_orders(TableFeed(target[names.BRONZE_ORDERS]), target)
+        refresh_gold_of(names.SILVER_ORDERS, arrivals)
 
     def refresh_events() -> None:
         bronze.ingest_events(sources.events, target, loaded)
-        silver.stream_events(TableFeed(target[names.BRONZE_EVENTS]), target)
-        refresh_gold_of(names.SILVER_EVENTS)
+        arrivals = silver.stream_events(TableFeed(target[names.BRONZE_EVENTS]), target)
+        refresh_gold_of(names.SILVER_EVENTS, arrivals)
 
     def refresh_changes() -> None:
         bronze.ingest_changes(sources.changes, target, loaded)
@@ -81,10 +84,10 @@ def refresh_declared(sources: names.Sources, target: Namespace, loaded: Namespac
     in_parallel(target.spark, refresh_orders, refresh_events, refresh_changes, label_tiers_once)
 
 
-def refresh_gold(name: str, target: Namespace) -> None:
-    """Bring one of the `GOLD_TABLES` up to date with its Silver table."""
+def refresh_gold(name: str, target: Namespace, arrivals: Sequence[Arrival] = ()) -> None:
+    """Bring one of the `GOLD_TABLES` up to date with its Silver table, whose latest `arrivals` may be known."""
     source, summary = GOLD_TABLES[name]
-    refresh_summary(summary, target[source], target[name])
+    refresh_summary(summary, target[source], target[name], arrivals)
 
 
 def rule_report(target: Namespace) -> DataFrame:

@@ -14,7 +14,7 @@ from smeltery.sinks.tables import Origin, Write, derived_from
 from smeltery.sinks.updates import Replacement, upsert_latest
 from smeltery.sources.provenance import INGESTED_AT
 from smeltery.streaming.feeds import Feed
-from smeltery.streaming.ingest import append_valid_rows
+from smeltery.streaming.ingest import Arrival, append_valid_rows
 
 PROCESSED_AT = "_silver_timestamp"
 
@@ -65,15 +65,16 @@ def quarantine_orders(target: Namespace) -> Write:
     return target[names.QUARANTINE].overwrite(orders.rejected_orders(bronze.read()), derived_from(bronze))
 
 
-def stream_orders(bronze: Feed, target: Namespace) -> None:
+def stream_orders(bronze: Feed, target: Namespace) -> list[Arrival]:
     """Append the new valid orders to Silver. Repeats stay; the rules' counts go into the table's history."""
     enriched = bronze.transform(orders.typed_orders).transform(orders.with_business_columns)
-    append_valid_rows(enriched, target[names.SILVER_ORDERS], orders.ORDER_RULES)
+    return append_valid_rows(enriched, target[names.SILVER_ORDERS], orders.ORDER_RULES, "order_date")
 
 
-def stream_events(bronze: Feed, target: Namespace) -> None:
+def stream_events(bronze: Feed, target: Namespace) -> list[Arrival]:
     """Append the new valid events to Silver. Repeats stay; the rules' counts go into the table's history."""
-    append_valid_rows(bronze.transform(events.flat_events), target[names.SILVER_EVENTS], events.EVENT_RULES)
+    flat = bronze.transform(events.flat_events)
+    return append_valid_rows(flat, target[names.SILVER_EVENTS], events.EVENT_RULES, "event_time")
 
 
 def upsert_orders(bronze: Feed, target: Namespace, on_replace: Callable[[Replacement], object] | None = None) -> None:

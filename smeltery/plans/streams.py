@@ -98,7 +98,7 @@ def _refreshed(extract: Extract, name: str, batches: int) -> DataFrame:
     table, stream = _STREAMS[declared.GOLD_TABLES[name][0]]
 
     def refresh(feed: StreamFeed, target: Namespace) -> None:
-        stream(feed, target)
-        declared.refresh_gold(name, target)
+        arrivals = stream(feed, target)
+        declared.refresh_gold(name, target, arrivals)
 
     return _follow(extract, table, refresh, batches)[name].read()

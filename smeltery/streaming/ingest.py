@@ -2,15 +2,28 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import groupby
 
-from smeltery.operators.quality import Rule, enforcing
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from smeltery.functions.dates import utc_day
+from smeltery.operators.quality import Rule, enforcing, is_valid
 from smeltery.sinks.tables import Origin, Table
 from smeltery.sources.loading import FileFormat, append_files
 from smeltery.streaming.feeds import Feed, drain_new_files
 
 
+@dataclass(frozen=True)
+class Arrival:
+    """The UTC `days`, as day numbers, of the timestamp `time` in the rows that `version` appended to a table."""
+
+    version: int
+    time: str
+    days: Sequence[int]
+
+
 def ingest_files(table: Table, folder: str, file_format: FileFormat, max_files_per_batch: int | None = None) -> None:
     """Append the files that have landed below `folder` since the last run, then stop.
 
@@ -37,11 +50,27 @@ def deliveries(files: Sequence[str], folder: str) -> list[list[str]]:
     return [list(group) for _, group in groupby(sorted(files, key=place), place)]
 
 
-def append_valid_rows(feed: Feed, table: Table, rules: Sequence[Rule]) -> None:
+def append_valid_rows(feed: Feed, table: Table, rules: Sequence[Rule], time: str | None = None) -> list[Arrival]:
     """Append the new rows of `feed` that pass the drop rules.
 
     The passed and failed rows of every rule are counted during the write and logged in the same record
     as the batch itself, so the counts cannot miss a batch or hold one twice. `rule_totals` adds them up.
+
+    Given a timestamp column `time`, each write also gathers its days, which are returned as an `Arrival`.
     """
+    arrivals = []
+
+    def append(rows: DataFrame, origin: Origin) -> None:
+        if table.has_taken(origin):
+            return
+        observation = Observation()
+        if time:
+            valid_day = F.when(is_valid(rules), F.unix_date(utc_day(time)))
+            rows = rows.observe(observation, F.collect_set(valid_day).alias("days"))
+        write = table.append(rows, origin, enforcing(rules))
+        if time:
+            arrivals.append(Arrival(write.version, time, observation.get["days"]))
+
     table.create(feed.blank().schema)
-    feed.drain(table.checkpoint("rows"), lambda rows, origin: table.append(rows, origin, enforcing(rules)))
+    feed.drain(table.checkpoint("rows"), append)
+    return arrivals

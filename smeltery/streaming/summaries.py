@@ -11,6 +11,7 @@ from smeltery.operators.periods import in_same_periods
 from smeltery.sinks.tables import Table, following
 from smeltery.sinks.updates import merge_into
 from smeltery.streaming.feeds import StreamFeed, appended_rows
+from smeltery.streaming.ingest import Arrival
 
 
 @dataclass(frozen=True)
@@ -19,19 +20,22 @@ class Summary:
 
     The periods are the `grain` (day, month, quarter) of the timestamp column `time`. Exact distinct
     counts and ranks, which a streaming aggregation cannot keep, are fine within a period.
+    `month` names the input's columns with the year and month of `time`, as in `in_same_periods`.
     """
 
     compute: Callable[[DataFrame], DataFrame]
     keys: Sequence[str]
     time: str
     grain: str
+    month: Sequence[str] = ()
 
 
-def refresh_summary(summary: Summary, source: Table, target: Table) -> None:
+def refresh_summary(summary: Summary, source: Table, target: Table, arrivals: Sequence[Arrival] = ()) -> None:
     """Bring `target` up to date by recomputing the periods in which `source` has gained rows.
 
     Late rows refresh their own period. Everything is recomputed the first time, and after the source
-    was changed other than by appending.
+    was changed other than by appending. The new rows are only searched for their periods if the
+    source's `arrivals` do not cover them all, as after a stop.
     """
     origin = following(source)
     if target.has_taken(origin):
@@ -39,8 +43,13 @@ def refresh_summary(summary: Summary, source: Table, target: Table) -> None:
     rows, seen = source.read(origin.batch), target.latest().last_batches.get(origin.stream)
     if seen is None or source.record(origin.batch).since > seen:
         target.overwrite(summary.compute(rows), origin)
-    elif (arrived := appended_rows(source, range(seen + 1, origin.batch + 1))) is not None:
-        touched = in_same_periods(rows, arrived.select(utc_day(summary.time)), summary.time, summary.grain)
+    elif (arrived := appended_rows(source, unseen := range(seen + 1, origin.batch + 1))) is not None:
+        known = {arrival.version: arrival.days for arrival in arrivals if arrival.time == summary.time}
+        if all(version in known for version in unseen):
+            days = {day for version in unseen for day in known[version]}
+        else:
+            days = arrived.select(utc_day(summary.time))
+        touched = in_same_periods(rows, days, summary.time, summary.grain, summary.month)
         merge_into(target, summary.compute(touched), summary.keys, unique=True, origin=origin)
 
 
