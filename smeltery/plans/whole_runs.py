@@ -32,7 +32,7 @@ def refresh_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     (sources, arrivals), target = _sources(extract), extract.workspace()
     after_each_delivery(lambda: declared.refresh_declared(sources, target), *arrivals)
-    return target.row_counts(declared.TABLES)
+    return target.row_counts(declared.TABLES, recount=False)
 
 
 def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,10 +57,19 @@ class Namespace:
         inputs = sorted({used for _, used, _ in self._mentions(query)})
         return self[name].overwrite(self.sql(query), derived_from(*(self[used] for used in inputs)))
 
-    def row_counts(self, names: Iterable[str]) -> DataFrame:
-        """`table_name` and `row_count`, counted from the stored rows."""
-        counts = {name: self[name].read().agg(F.count("*").alias("row_count")) for name in names}
-        return stack_labelled(counts, "table_name")
+    def row_counts(self, names: Iterable[str], *, recount: bool = True) -> DataFrame:
+        """`table_name` and `row_count`, counted from the stored rows.
+
+        Without `recount`, the counts taken while those rows were written are used. They include tombstones, so a
+        table that hides those is still read.
+        """
+
+        def count(table: Table) -> DataFrame:
+            if recount or not table.exists() or table.latest().tombstone:
+                return table.read().agg(F.count("*").alias("row_count"))
+            return self.spark.sql(f"VALUES {table.latest().row_count}L AS written(row_count)")
+
+        return stack_labelled({name: count(self[name]) for name in names}, "table_name")
 
     def lineage(self) -> DataFrame:
         """One row for each table that a write has read. The source is null for a write from files."""

@@ -56,6 +56,24 @@ def test_a_retried_task_neither_repeats_rows_nor_counts_them_twice(spark, target
     assert (write.rows_written, write.metrics, target["numbers"].read().count()) == (100, {"small": 10}, 100)
 
 
+def test_counts_taken_while_writing_equal_a_recount_and_spare_the_scans(spark, target):
+    rows = frame(spark, "key int, flag boolean", [(1, False), (1, False), (None, False), (2, True)])
+    target["empty"].create(rows.schema)
+    target["hiding"].create(rows.schema, tombstone="flag")
+    target["open"].create(rows.schema, open_flag="flag")
+    for name in ("appended", "hiding", "open", "merged"):
+        for batch in (0, 1, 1):
+            target[name].append(rows, Origin(stream="rows", batch=batch))
+    merge_into(target["merged"], frame(spark, "key int, flag boolean", [(None, True), (3, True)]), ["key"])
+
+    counts = target.row_counts(target.table_names(), recount=False)
+    assert dict(tuples(counts)) == {"empty": 0, "appended": 8, "hiding": 6, "open": 7, "merged": 9}
+    assert_rows(counts, target.row_counts(target.table_names()))
+    assert all("/hiding/" in path for path in counts.inputFiles())
+    with pytest.raises(TableNotFound):
+        target.row_counts(["missing"], recount=False)
+
+
 def test_each_stream_numbers_its_own_batches(spark, target):
     table = target["numbers"]
     for stream, batch in [("a", 0), ("a", 1), ("a", 1), ("a", 0), ("b", 0)]:
